@@ -116,7 +116,7 @@ def estimate_frequent_values(records: DataFrame, share: float = 0.01) -> DataFra
     reported, tracked = F.lit(round(2 / share)), F.lit(round(40 / share))
     sketched = _sketch_columns(records, lambda cell: F.call_function("approx_top_k", cell, reported, tracked))
     values = sketched.select(*FEATURE, F.inline("sketch").alias("value", "records_estimate"), "filled")
-    return values.where(F.col("records_estimate") >= 0.75 * share * F.col("filled"))
+    return values.dropna(subset=["value"]).where(F.col("records_estimate") >= 0.75 * share * F.col("filled"))
 
 
 def _decoded(cell: Column, parsed: Column) -> Column:

@@ -8,7 +8,7 @@ from siftwork.plans.review import clean_search_results, resume_state, review_res
 from siftwork.runtime import materialize, workspace
 from siftwork.sources.search_results import ACCOUNT, KINDS, REPOSITORY, EntityKind, Snapshots, load_hits
 from siftwork.sources.tables import ENTITY_DECISIONS, LABEL_COLUMNS, REPO_RESULTS, USER_RESULTS, write_table
-from siftwork.streaming.decisions import follow_entity_decisions
+from siftwork.streaming.decisions import follow_entity_decisions, follow_review_pace
 
 HIT = ("kind", "ord", "entity")
 VERDICT = ("finalized_language", "keep_resource")
@@ -75,6 +75,11 @@ def review_progress(spark: SparkSession, folder: str) -> DataFrame:
     return review.review_progress(_hits(spark, folder), log, [kind.name for kind in KINDS])
 
 
+def review_pace_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers per day with a running total, as a streaming job counts them while they arrive."""
+    return follow_review_pace(spark, ENTITY_DECISIONS.location(folder), workspace(spark, "pace"))
+
+
 def decision_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which answers were repeated, superseded, aimed at unknown entities or probably mistyped."""
     return review.audit_log(ENTITY_DECISIONS.load(spark, folder), load_hits(spark, folder))
