@@ -9,55 +9,69 @@ other name *offers* all its subsets.
 the alphabet into d + 2 groups; at least two are untouched, so both names read the same in the letters of those two.
 Such a signature draws on the whole name, so a common first name does not make a large block.
 
-Both enumerate subsets, so they serve *short* keys. Where a long key is involved, it needs one of its longest tokens
-or one of d + 1 disjoint fragments instead.
+Both enumerate subsets, so they serve *short* keys. A long key offers its single tokens and all their fragments
+instead, and its partner needs one of its own longest tokens, or one of d + 1 disjoint fragments.
 """
 
 import re
 from collections.abc import Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHARED, NEEDED, OFFERED = 0, 1, -1
 SHORT_TOKENS, SHORT_LENGTH = 4, 40
 LONGEST_FRAGMENT = 4
 
 # Below this, names may differ in so many places that they have too few fragments to spare.
 LOWEST_THRESHOLD = 80
 
-# Latin letters, most common first. Dealing them back and forth gives groups of similar weight.
-LETTERS_BY_FREQUENCY = "aeirnolstduhmckgbypvwfjzxq"
+# Vowels, then consonants from common to rare. Dealing them back and forth gives groups of similar weight.
+LETTERS = "aeiournlstdhmckgbypvwfjzxq"
+
+
+class Signatures(NamedTuple):
+    """Shared signatures meet the other name's shared ones, and needed ones meet its offered ones."""
+
+    shared: list[str]
+    needed: list[str]
+    offered: list[str]
 
 
 class NameSigner:
-    """Signatures of token keys for one threshold."""
+    """Signatures of token keys for one threshold.
+
+    With ``max_edits``, names have fewer signatures, but a pair that is further apart than this, or that involves a
+    long key, is found only by luck. Names with equal keys always share a signature.
+    """
 
-    def __init__(self, threshold: int):
+    def __init__(self, threshold: int, max_edits: int | None = None):
         # A rounded score above the threshold is at least ``bar / 2`` before rounding.
         self._bar = 2 * threshold + 1
-        self._outside_groups: dict[int, list[re.Pattern[str]]] = {}
-
-    def sign(self, key: str) -> list[tuple[int, str]]:
-        """``(role, signature)`` pairs. Shared signatures meet each other, and needed ones meet offered ones."""
-        tokens = key.split()
-        if not tokens:
-            return []
-        short = len(tokens) <= SHORT_TOKENS and len(key) <= SHORT_LENGTH
-        signed = {(NEEDED, f"long:{token}") for token in self._anchors(tokens, len(key))}
-        if short:
-            signed.update(self._subsets(tokens, len(key)))
-            signed.update((SHARED, reading) for reading in self._readings(tokens, len(key)))
+        self._max_edits = max_edits
+        self._ignored: dict[int, list[bytes]] = {}
+
+    def sign(self, key: str) -> Signatures:
+        tokens, length = key.split(), len(key)
+        anchors = list(self._anchors(tokens, length))
+        needed = {f"long:{token}" for token in anchors}
+        if len(tokens) <= SHORT_TOKENS and length <= SHORT_LENGTH:
+            subsets = [" ".join(subset) for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+            shared = set(self._readings(tokens, length)) if tokens else set()
+            needed.update(f"set:{subset}" for subset in subsets if self._is_heavy(len(subset), length))
+            offered = {f"set:{subset}" for subset in subsets}
         else:
-            signed.update((NEEDED, f"set:{token}") for token in self._anchors(tokens, len(key)))
-            signed.update((OFFERED, f"long:{token}") for token in tokens)
-            signed.update((NEEDED, fragment) for fragment in self._disjoint_fragments(tokens, len(key)))
-        slack = self._most_edits(len(key))
-        if len(tokens) + slack > SHORT_TOKENS or len(key) + slack > SHORT_LENGTH:
-            signed.update((OFFERED, fragment) for fragment in self._all_fragments(tokens, len(key)))
-        return list(signed)
+            shared = set()
+            needed.update(f"set:{token}" for token in anchors)
+            offered = {f"long:{token}" for token in tokens}
+            if self._max_edits is None:
+                offered.update(self._all_fragments(tokens, length))
+        slack = self._most_edits(length)
+        if self._max_edits is None and (len(tokens) + slack > SHORT_TOKENS or length + slack > SHORT_LENGTH):
+            needed.update(self._disjoint_fragments(tokens, length))
+        return Signatures(list(shared), list(needed), list(offered))
 
     def _most_edits(self, length: int) -> int:
         """The most edits that can separate a key of this length from any match."""
@@ -65,18 +79,15 @@ class NameSigner:
 
     def _edit_budget(self, longer: int) -> int:
         """The most edits within a matching pair whose longer key has this length."""
-        return 2 * longer * (200 - self._bar) // 200
+        budget = 2 * longer * (200 - self._bar) // 200
+        if budget % 2:
+            # An odd number of edits cannot leave the keys equally long.
+            budget = (2 * longer - 1) * (200 - self._bar) // 200
+        return budget if self._max_edits is None else min(budget, self._max_edits)
 
     def _is_heavy(self, part: int, whole: int) -> bool:
         return 400 * part >= self._bar * (part + whole)
 
-    def _subsets(self, tokens: list[str], length: int) -> Iterator[tuple[int, str]]:
-        for size in range(1, len(tokens) + 1):
-            for subset in map(" ".join, combinations(tokens, size)):
-                yield OFFERED, f"set:{subset}"
-                if self._is_heavy(len(subset), length):
-                    yield NEEDED, f"set:{subset}"
-
     def _anchors(self, tokens: list[str], length: int) -> Iterator[str]:
         """The longest tokens, until the others are too light to make a match by themselves."""
         rest = length
@@ -87,26 +98,28 @@ class NameSigner:
             rest -= len(token) + 1
 
     def _readings(self, tokens: list[str], length: int) -> Iterator[str]:
-        """Each order the tokens can take, read in each two letter groups, for each budget a partner can bring."""
+        """Each order the tokens can take, read in each choice of groups, for each budget a partner can bring."""
         orders = {
             "".join(sorted(tokens, key=lambda token: token not in common))
             for size in range(len(tokens))
             for common in combinations(tokens, size)
         }
-        latin = re.sub("[^a-z ]", lambda other: LETTERS_BY_FREQUENCY[ord(other[0]) % 26], " ".join(orders))
+        latin = re.sub("[^a-z ]", lambda other: LETTERS[ord(other[0]) % 26], " ".join(orders))
         longest = min(length + self._most_edits(length), SHORT_LENGTH)
         for budget in range(self._edit_budget(length), self._edit_budget(longest) + 1):
-            for choice, outside in enumerate(self._letters_outside(budget + 2)):
-                for reading in outside.sub("", latin).split(" "):
+            for choice, ignored in enumerate(self._letters_outside(budget)):
+                for reading in latin.encode().translate(None, ignored).decode().split(" "):
                     yield f"{budget}.{choice}:{reading}"
 
-    def _letters_outside(self, groups: int) -> list[re.Pattern[str]]:
-        """For each two of ``groups`` letter groups, a pattern for the letters in neither."""
-        if groups not in self._outside_groups:
+    def _letters_outside(self, budget: int) -> list[bytes]:
+        """The letters to ignore, for each choice of the ``budget`` groups that the edits may have touched."""
+        if budget not in self._ignored:
+            # Names of the usual length have a budget of 3. Two groups out of five say too little about them.
+            groups = 6 if budget == 3 else budget + 2
             step = 2 * groups
-            dealt = [LETTERS_BY_FREQUENCY[at::step] + LETTERS_BY_FREQUENCY[step - 1 - at :: step] for at in range(groups)]
-            self._outside_groups[groups] = [re.compile(f"[^ {one}{two}]+") for one, two in combinations(dealt, 2)]
-        return self._outside_groups[groups]
+            dealt = [LETTERS[at::step] + LETTERS[step - 1 - at :: step] for at in range(groups)]
+            self._ignored[budget] = ["".join(touched).encode() for touched in combinations(dealt, budget)]
+        return self._ignored[budget]
 
     def _disjoint_fragments(self, tokens: list[str], length: int) -> Iterator[str]:
         """One more fragment than edits can break, each as long as possible, for each length band of a partner."""
@@ -135,19 +148,12 @@ class NameSigner:
                     yield f"part{length.bit_length()}:{padded[at : at + size]}"
 
 
-def name_signatures(key: Column, threshold: int) -> Column:
-    """An array of ``struct(role, signature)`` for a token key."""
-    if not LOWEST_THRESHOLD <= threshold < 100:
-        raise ValueError(f"The threshold must be between {LOWEST_THRESHOLD} and 99, not {threshold}.")
+def name_signatures(key: Column, threshold: int, max_edits: int | None = None) -> Column:
+    """The ``Signatures`` of a token key as a struct of three arrays."""
 
-    @F.arrow_udf("array<struct<role: tinyint, signature: string>>")
+    @F.arrow_udf("struct<shared: array<string>, needed: array<string>, offered: array<string>>")
     def sign_names(keys: pa.Array) -> pa.Array:
-        signer = NameSigner(threshold)
-        arrow_type = pa.list_(pa.struct([("role", pa.int8()), ("signature", pa.string())]))
-        return pa.array(map(signer.sign, keys.to_pylist()), arrow_type, size=len(keys))
+        signed = list(map(NameSigner(threshold, max_edits).sign, keys.to_pylist()))
+        return pa.array(signed, pa.struct([(role, pa.list_(pa.string())) for role in Signatures._fields]))
 
     return sign_names(key)
-
-
-def likely_signatures(key: Column, threshold: int) -> Column:
-    return name_signatures(key, threshold)

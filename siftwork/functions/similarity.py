@@ -9,6 +9,7 @@ Subsequence lengths use the bit-vector method of Crochemore et al. (Information
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import takewhile, zip_longest
 
 import numpy as np
 from pyspark.sql import Column
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 # Two names match if their score is strictly above this.
 MATCH_THRESHOLD = 90
 
-_WORD_BITS = 64
+_WORDS = {16: np.uint16, 32: np.uint32, 64: np.uint64}
 
 
 def token_key(name: Column) -> Column:
@@ -54,40 +55,50 @@ def key_score(left: str, right: str) -> int:
     return round(max(against_shared, against_each_other))
 
 
-def _code_points(keys: Sequence[str]) -> np.ndarray:
-    """One zero-padded row per key. A key that outgrows a machine word gets an empty row."""
-    padded = np.array([key if len(key) <= _WORD_BITS else "" for key in keys], dtype=str)
-    return padded.view(np.uint32).reshape(len(keys), -1)
+def _word_common_lengths(texts: Sequence[str], patterns: Sequence[str], word: type) -> np.ndarray:
+    """``_common_length`` of all texts with all patterns that fit into a ``word``, one word per pair."""
+    letters = {letter: row for row, letter in enumerate(set("".join(patterns)), start=1)}
+    bits = [[0] * len(patterns) for _ in range(len(letters) + 1)]
+    for column, pattern in enumerate(patterns):
+        for at, letter in enumerate(pattern):
+            bits[letters[letter]][column] |= 1 << at
+    places = np.array(bits, word)
+    longest_first = np.argsort([-len(text) for text in texts])
+    unmatched = ~np.zeros((len(texts), len(patterns)), word)
+    for step in zip_longest(*(texts[at] for at in longest_first)):
+        matched = places[[letters.get(letter, 0) for letter in takewhile(bool, step)]]
+        state = unmatched[: len(matched)]
+        matched &= state
+        np.bitwise_or(state + matched, state - matched, out=state)
+    return np.bitwise_count(~unmatched)[np.argsort(longest_first)]
 
 
 def _common_lengths(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
-    """``_common_length`` for all pairs at once, one machine word per pair."""
-    left_codes, right_codes = _code_points(left), _code_points(right)
-    alphabet = np.union1d(left_codes, right_codes)
-    places = np.zeros((len(alphabet), len(right)), np.uint64)
-    for at, codes in enumerate(right_codes.T):
-        present = np.flatnonzero(codes)
-        places[np.searchsorted(alphabet, codes[present]), present] |= np.uint64(1 << at)
-    unmatched = ~np.zeros((len(left), len(right)), np.uint64)
-    for codes in left_codes.T:
-        present = np.flatnonzero(codes)
-        state = unmatched[present]
-        matched = state & places[np.searchsorted(alphabet, codes[present])]
-        unmatched[present] = (state + matched) | (state - matched)
-    return np.bitwise_count(~unmatched).astype(np.int64)
+    """``_common_length`` for all pairs. Each right key takes the narrowest word that holds it."""
+    columns = defaultdict(list)
+    for at, key in enumerate(right):
+        columns[next((word for bits, word in _WORDS.items() if len(key) <= bits), None)].append(at)
+    lengths = np.empty((len(left), len(right)), np.int32)
+    for word, places in columns.items():
+        keys = [right[at] for at in places]
+        if word:
+            lengths[:, places] = _word_common_lengths(left, keys, word)
+        elif min(map(len, left)) <= max(_WORDS):
+            lengths[:, places] = _common_lengths(keys, left).T
+        else:
+            lengths[:, places] = [[_common_length(text, key) for key in keys] for text in left]
+    return lengths
 
 
 def score_matrix(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
-    """``key_score`` for a tile of keys. Only pairs with a common token or a very long key are scored one by one."""
-    lengths = np.add.outer([len(key) for key in left], [len(key) for key in right])
-    scores = np.rint(200 * _common_lengths(left, right) / np.maximum(lengths, 1)).astype(np.int64)
+    """``key_score`` for a tile of keys. Only the few pairs with a common token are scored one by one."""
+    lengths = np.add.outer([len(key) for key in left], [len(key) or 1 for key in right])
+    scores = np.rint(200.0 * _common_lengths(left, right) / lengths).astype(np.int8)
     holders = defaultdict(list)
     for at, key in enumerate(right):
         for token in key.split():
             holders[token].append(at)
-    long_keys = {at for at, key in enumerate(right) if len(key) > _WORD_BITS}
     for row, key in enumerate(left):
-        sharing = long_keys.union(*(holders.get(token, ()) for token in key.split()))
-        for at in range(len(right)) if len(key) > _WORD_BITS else sharing:
+        for at in {at for token in key.split() for at in holders.get(token, ())}:
             scores[row, at] = key_score(key, right[at])
     return scores

@@ -15,6 +15,7 @@ ROLE_MARKERS = ("(ex officio)", "(Chair)", "ex officio)", "(Chair")
 _SPACE = r"[\s\x1c-\x1f]"
 _OUTER_SPACE = rf"(?U)\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 _NOT_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+_NEEDS_XML_CARE = r'[\x00-\x1f&<>"\x{fffe}\x{ffff}]'
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
 
@@ -73,7 +74,7 @@ def xml_safe(text: Column) -> Column:
 
 def xml_attribute(text: Column) -> Column:
     """Escape text for a double-quoted XML attribute, so that even tabs and line breaks survive parsing."""
-    text = xml_safe(text)
+    escaped = xml_safe(text)
     for character, escape in _XML_ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    return F.when(text.rlike(_NEEDS_XML_CARE), escaped).otherwise(text)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.groups import apply_to_small_groups, dense_ids, measure_groups
+from siftwork.operators.groups import apply_to_small_groups, dense_ids, split_by_size
 from siftwork.operators.neighbours import count_neighbours
-from siftwork.operators.skew import hot_keys, lookup_join
+from siftwork.operators.skew import lookup_join, stored_hot_keys
 from siftwork.runtime import in_memory_rows, materialize
 
 
@@ -30,14 +30,9 @@ def centrality(
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
     on = [*within, "node"]
-    limit = in_memory_rows(nodes.sparkSession)
-    total, largest = measure_groups(members, within)
-    if largest <= limit:
-        visits = _visits_in_tasks(members, within, total, damping, tolerance)
-    else:
-        sized = materialize(lookup_join(members, members.groupBy(*within).count(), within, ["node", "group"]))
-        small, large = (sized.where((F.col("count") > limit) == is_large).drop("count") for is_large in (False, True))
-        visits = _visits_in_tasks(small, within, total, damping, tolerance)
+    small, large = split_by_size(members, within, ["node", "group"], in_memory_rows(nodes.sparkSession))
+    visits = _visits_in_tasks(small, within, damping, tolerance)
+    if large is not None:
         visits = visits.unionByName(_visits_in_passes(large, within, damping, tolerance))
     everyone = nodes.select(*on).dropna().distinct().join(visits, on, "left")
     described = everyone.join(count_neighbours(members, within), on, "left")
@@ -54,9 +49,7 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _visits_in_tasks(
-    members: DataFrame, within: Sequence[str], total: int, damping: float, tolerance: float
-) -> DataFrame:
+def _visits_in_tasks(members: DataFrame, within: Sequence[str], damping: float, tolerance: float) -> DataFrame:
     def solve(table: pa.Table) -> pa.Table:
         scope = [table[name] for name in within]
         node, examples = dense_ids(*scope, table["node"])
@@ -73,12 +66,12 @@ def _visits_in_tasks(
         return solved.append_column("strength", [strength.astype(np.int64)]).append_column("visits", [stepped])
 
     shape = members.select(*within, "node", F.lit(0).cast("long").alias("strength"), F.lit(0.0).alias("visits"))
-    return apply_to_small_groups(members, within, total, solve, shape.schema.toNullable())
+    return apply_to_small_groups(members, within, members.count(), solve, shape.schema.toNullable())
 
 
 def _visits_in_passes(members: DataFrame, within: Sequence[str], damping: float, tolerance: float) -> DataFrame:
     by_node, by_group = [*within, "node"], [*within, "group"]
-    hot_nodes, hot_groups = materialize(hot_keys(members, by_node)), materialize(hot_keys(members, by_group))
+    hot_nodes, hot_groups = stored_hot_keys(members, by_node), stored_hot_keys(members, by_group)
 
     def received(senders: DataFrame) -> DataFrame:
         """Per node, the sum of ``sent`` over all memberships of its groups, its own included."""

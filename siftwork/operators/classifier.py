@@ -7,13 +7,14 @@ up, the models of all cross-validation folds come from one pass over the documen
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.skew import hot_keys, lookup_join
-from siftwork.runtime import in_memory_rows, materialize
+from siftwork.runtime import is_small, materialize
 
 FOLDS = 5
 ALL_FOLDS = -1
@@ -21,6 +22,9 @@ ALL_FOLDS = -1
 # How many imagined sightings, spread evenly over the labels, are added to each token's real ones.
 SMOOTHING = 5.0
 
+# Up to this many labels are summed side by side in one row per sighting, rather than in one row each.
+MAX_LABEL_COLUMNS = 64
+
 # A token that every document holds. Its weights are the labels' priors.
 _PRIOR_TOKEN = 0
 
@@ -67,33 +71,29 @@ def predict(sightings: DataFrame, key: str, model: DataFrame, temperature: float
     With a result of ``train_folds``, each document is scored by the model of its ``fold``. Naive Bayes is too sure of
     itself when tokens repeat each other's evidence; a ``temperature`` above 1 makes up for that.
     """
-    on = ["fold", "token"] if "fold" in model.columns else ["token"]
-    tokens = sightings.select(key, *on)
-    if model.count() <= in_memory_rows(model.sparkSession):
-        evidence = tokens.join(F.broadcast(model), on)
-    else:
-        evidence = lookup_join(tokens, model, on, [key], "inner")
-    scores = evidence.groupBy(key, "label").agg((F.round(F.sum("weight"), 6) / temperature).alias("score"))
     best = F.col("ranked")[0]
+    odds = F.transform("ranked.score", lambda score: F.exp((score - best["score"]) / temperature))
+    shares = F.transform("odds", lambda odd: odd / F.col("all"))
     return (
-        scores.groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("score", "label")), asc=False).alias("ranked"))
-        .withColumn("odds", F.transform("ranked.score", lambda score: F.exp(score - best["score"])))
+        _score_labels(sightings, key, model)
+        .withColumn("ranked", F.sort_array("scores", asc=False))
+        .withColumn("odds", odds)
         .withColumn("all", F.aggregate("odds", F.lit(0.0), lambda total, odd: total + odd))
         .select(
             key,
             best["label"].alias("prediction"),
             (1 / F.col("all")).alias("confidence"),
-            F.map_from_arrays("ranked.label", F.transform("odds", lambda odd: odd / F.col("all"))).alias("probabilities"),
+            F.map_from_arrays("ranked.label", shares).alias("probabilities"),
         )
     )
 
 
-def probability_of_true(documents: DataFrame, predictions: DataFrame, key: str) -> DataFrame:
-    """``(key, label, probability)`` for boolean labels; one half where there was nothing to learn from."""
+def probability_of_true(documents: DataFrame, sightings: DataFrame, key: str, model: DataFrame) -> DataFrame:
+    """Add each document's ``probability`` under a model of boolean labels; one half if the model knows nothing."""
     never_seen = F.when(F.isnull("probabilities"), 0.5).otherwise(0.0)
     probability = F.coalesce(F.try_element_at("probabilities", F.lit(True)), never_seen)
-    return documents.join(predictions, key, "left").select(key, "label", probability.alias("probability"))
+    scored = documents.join(predict(sightings, key, model), key, "left")
+    return scored.select(*documents.columns, probability.alias("probability"))
 
 
 def area_under_roc(scores: DataFrame) -> DataFrame:
@@ -126,6 +126,31 @@ def precision_and_recall(rows: DataFrame, label: str, prediction: str) -> DataFr
     )
 
 
+def _score_labels(sightings: DataFrame, key: str, model: DataFrame) -> DataFrame:
+    """``(key, scores)`` with one ``struct(score, label)`` per label that the document's model knows."""
+    on = ["fold", "token"] if "fold" in model.columns else ["token"]
+
+    def evidence(weights: DataFrame) -> DataFrame:
+        if is_small(model):
+            return sightings.select(key, *on).join(F.broadcast(weights), on)
+        return lookup_join(sightings.select(key, *on), weights, on, [key], "inner")
+
+    def entry(weight: str, label: Column) -> Column:
+        # Rounding keeps the order of summation from deciding a tie.
+        return F.struct(F.round(F.sum(weight), 6).alias("score"), label.alias("label"))
+
+    labels = [row.label for row in model.select("label").distinct().take(MAX_LABEL_COLUMNS + 1)]
+    if not 0 < len(labels) <= MAX_LABEL_COLUMNS:
+        entries = evidence(model).groupBy(key, "label").agg(entry("weight", F.col("label")).alias("entry"))
+        return entries.groupBy(key).agg(F.collect_list("entry").alias("scores"))
+    columns = {f"weight{at}": F.lit(label) for at, label in enumerate(labels)}
+    wide = model.groupBy(*on).agg(
+        *(F.max(F.when(F.col("label") == label, F.col("weight"))).alias(name) for name, label in columns.items())
+    )
+    entries = evidence(wide).groupBy(key).agg(F.array(*starmap(entry, columns.items())).alias("entries"))
+    return entries.select(key, F.filter("entries", lambda found: found["score"].isNotNull()).alias("scores"))
+
+
 def _hashed(sightings: DataFrame) -> DataFrame:
     """Tokens become 64-bit hashes, which gives the model's rows a fixed size. Null stands for the prior token."""
     return sightings.withColumn("token", F.when(F.isnull("token"), _PRIOR_TOKEN).otherwise(F.xxhash64("token")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftwork.operators.components import connected_components
 from siftwork.operators.ordering import with_position
-from siftwork.operators.skew import hot_keys, lookup_join
+from siftwork.operators.skew import hot_keys, lookup_join, stored_hot_keys
 from siftwork.runtime import materialize
 
 
@@ -33,7 +33,7 @@ def find_communities(
     label to which its groups give most weight, until under ``settled_share`` of the nodes move. A community that ends
     up above ``max_size`` is cut along the smaller communities that it grew from. The result is repeatable.
     """
-    hot_nodes, hot_groups = materialize(hot_keys(members, ["node"])), materialize(hot_keys(members, ["group"]))
+    hot_nodes, hot_groups = stored_hot_keys(members, ["node"]), stored_hot_keys(members, ["group"])
     # Labels compare by their first node's number of groups, so ties gather around well-connected nodes.
     own_label = F.struct(F.count("*").alias("groups"), F.xxhash64("node").alias("seed"))
     labels = members.groupBy("node").agg(F.array(own_label).alias("history"))
@@ -69,7 +69,7 @@ def modularity(communities: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    labels: DataFrame, members: DataFrame, max_size: int, hot_nodes: DataFrame, hot_groups: DataFrame
+    labels: DataFrame, members: DataFrame, max_size: int, hot_nodes: DataFrame | None, hot_groups: DataFrame | None
 ) -> DataFrame:
     """Put each node's next label before its ``history``."""
     current = labels.select("node", F.col("history")[0].alias("label"))

@@ -1,8 +1,9 @@
 """From a table of fetched pages to tables of records."""
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.html import Field, Selector, html_records
@@ -66,12 +67,12 @@ def explode_roster(
     holds a stop word is not a name.
     """
 
-    def is_name(piece):
+    def is_name(piece: Column) -> Column:
         keep = F.length(piece) > 1
         for word in stop_words:
-            keep &= ~F.lower(piece).contains(word.lower())
+            keep &= ~piece.rlike(f"(?iu){re.escape(word)}")
         return keep
 
-    lines = F.flatten(F.transform(F.split("body", ","), lambda piece: F.split(strip_markers(piece, markers), "\r\n")))
-    names = F.posexplode(F.filter(F.transform(lines, trim_space), is_name)).alias("seat_index", "committee_member")
-    return sections.select("*", names).withColumn("seat_index", F.col("seat_index").cast("long")).drop("body")
+    pieces = F.transform(F.split(strip_markers(F.col("body"), markers), ",|\r\n"), trim_space)
+    seats = sections.select("*", F.posexplode(F.filter(pieces, is_name)).alias("seat_index", "committee_member"))
+    return seats.withColumn("seat_index", F.col("seat_index").cast("long")).drop("body")

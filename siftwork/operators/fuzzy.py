@@ -1,7 +1,8 @@
 """Match names by token-set similarity.
 
-Thresholded joins are equi-joins on signatures (see ``functions.signatures``) and miss nothing. Where a report needs
-even the lowest scores, each site is cut into tiles that are scored and reduced inside their task.
+Matching is an equi-join on signatures (see ``functions.signatures``) that misses nothing and yields only a few
+candidates per true match. Where a group is counted to be small, or a report needs even the lowest scores, names are
+scored in tiles of bounded size and reduced inside the task, so their pairs never become rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -9,18 +10,21 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siftwork.functions.signatures import name_signatures
+from siftwork.functions.signatures import LOWEST_THRESHOLD, name_signatures
 from siftwork.functions.similarity import MATCH_THRESHOLD, key_score, score_matrix, token_key
+from siftwork.operators.columns import union_by_name
 from siftwork.operators.components import connected_components
+from siftwork.operators.groups import split_by_size
 from siftwork.operators.ordering import top_per_group
 from siftwork.operators.skew import gather_tiles, lookup_join, tiled_join
-from siftwork.runtime import materialize, task_count
+from siftwork.runtime import materialize, task_count, tile_side
 
-Signer = Callable[[Column, int], Column]
+# From a tile's scores, the rows and the columns of the pairs to keep.
+Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def fuzzy_join(
@@ -30,24 +34,18 @@ def fuzzy_join(
     right_name: str,
     within: Sequence[str] = (),
     threshold: int = MATCH_THRESHOLD,
-    signer: Signer = name_signatures,
+    max_edits: int | None = None,
 ) -> DataFrame:
     """``(within..., left_name, right_name, score)`` for all distinct names that score above ``threshold``.
 
-    Spellings with the same tokens are matched once, as one key, and spelled out again at the end.
+    ``max_edits`` trades completeness for speed: names that are more insertions and deletions apart may be missed.
     """
-    sides = left.select(*within, F.col(left_name).alias("name"), F.lit(True).alias("is_left")).union(
+    sides = left.select(*within, F.col(left_name).alias("name"), F.lit(True).alias("side")).union(
         right.select(*within, right_name, F.lit(False))
     )
-    names = materialize(_keyed(sides, "name", [*within, "is_left"]))
-    signed = _signed(names, within, ["is_left"], threshold, signer)
-    matches = materialize(_verified(_candidates(signed.where("is_left"), signed.where("not is_left"), within), threshold))
-    left_names = names.where("is_left").select(*within, F.col("key").alias("left"), F.col("name").alias(left_name))
-    right_names = names.where("not is_left").select(
-        *within, F.col("key").alias("right"), F.col("name").alias(right_name)
-    )
-    half_spelled = materialize(tiled_join(matches, left_names, [*within, "left"]))
-    return tiled_join(half_spelled, right_names, [*within, "right"]).select(*within, left_name, right_name, "score")
+    flags = F.bool_or("side").alias("is_left"), F.bool_or(~F.col("side")).alias("is_right")
+    names = sides.dropna().groupBy(*within, "name").agg(*flags)
+    return _matches(names, within, threshold, max_edits).toDF(*within, left_name, right_name, "score")
 
 
 def cluster_names(
@@ -55,20 +53,25 @@ def cluster_names(
 ) -> DataFrame:
     """Group spellings by chains of matches: ``(within..., name, mentions, canonical_name, cluster_size)``.
 
-    The canonical name is the cluster's most mentioned spelling, the first in code-point order among equals.
+    The canonical name is the cluster's most mentioned spelling, the first in code-point order among equals. Spellings
+    with the same tokens form a *family*, which is matched once, through its best spelling.
     """
-    counted = mentions.dropna(subset=[name]).groupBy(*within, name).agg(F.count("*").alias("mentions"))
-    spellings = materialize(counted.withColumn("key", token_key(F.col(name))))
-    signed = _signed(spellings, within, [], threshold, name_signatures)
-    links = _verified(_candidates(signed, signed, within).where(F.col("left") < F.col("right")), threshold)
-    linked = connected_components(links, "left", "right", within).select(*within, F.col("node").alias("key"), "component")
     # Spellings without tokens match nothing, not even each other.
-    cluster = F.when(F.col("key") == "", F.concat(F.lit(" "), name)).otherwise(F.coalesce("component", "key"))
-    members = materialize(lookup_join(spellings, linked, [*within, "key"], [name]).withColumn("cluster", cluster))
-    clusters = members.groupBy(*within, "cluster").agg(
-        F.min_by(name, F.struct(-F.col("mentions"), name)).alias("canonical_name"), F.count("*").alias("cluster_size")
+    family = F.coalesce(F.nullif(token_key(F.col(name)), F.lit("")), F.concat(F.lit(" "), name))
+    counted = mentions.dropna(subset=[name]).groupBy(*within, name).agg(F.count("*").alias("mentions"))
+    spellings = materialize(counted.withColumn("family", family))
+    best = F.min(F.struct((-F.col("mentions")).alias("rank"), F.col(name).alias("name"))).alias("best")
+    families = spellings.groupBy(*within, "family").agg(best, F.count("*").alias("size"))
+    leaders = families.select(*within, "best.name", F.lit(True).alias("is_left"), F.lit(True).alias("is_right"))
+    links = _matches(leaders, within, threshold).where(F.col("left") < F.col("right"))
+    linked = connected_components(links, "left", "right", within).select(*within, "node", "component")
+    placed = families.withColumn("node", F.col("best.name")).join(linked, [*within, "node"], "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
+    clusters = placed.groupBy(*within, "component").agg(
+        F.min("best")["name"].alias("canonical_name"), F.sum("size").alias("cluster_size")
     )
-    named = lookup_join(members, clusters, [*within, "cluster"], [name])
+    by_family = lookup_join(placed, clusters, [*within, "component"], ["family"])
+    named = lookup_join(spellings, by_family, [*within, "family"], [name])
     return named.select(*within, name, "mentions", "canonical_name", "cluster_size")
 
 
@@ -85,9 +88,8 @@ def score_histogram(
     tiles = _name_tiles(left, left_name, right, right_name, within)
     counts = tiles.select(F.posexplode(count_scores("left.key", "right.key"))).where("col > 0")
     totals = counts.groupBy(F.col("pos").cast("long").alias("score")).agg(F.sum("col").alias("pairs"))
-    higher = Window.orderBy(F.desc("score"))
     # The window sees at most 101 rows, one per score.
-    return totals.withColumn("pairs_above", F.sum("pairs").over(higher) - F.col("pairs"))
+    return totals.withColumn("pairs_above", F.sum("pairs").over(Window.orderBy(F.desc("score"))) - F.col("pairs"))
 
 
 def closest_names(
@@ -95,68 +97,99 @@ def closest_names(
 ) -> DataFrame:
     """For each left name, the ``count`` best right names however low they score, with ``score`` and ``rank``."""
 
-    @F.arrow_udf("array<struct<left_at: int, right_at: int, score: bigint>>")
-    def best_in_tile(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        tiles = []
-        for scores in _tile_scores(lefts, rights):
-            best = np.argsort(-scores.astype(np.int8), axis=1, kind="stable")[:, :count]
-            tiles.append([(row, at, scores[row, at]) for row, places in enumerate(best) for at in places])
-        entry = pa.struct([("left_at", pa.int32()), ("right_at", pa.int32()), ("score", pa.int64())])
-        return pa.array(tiles, pa.list_(entry))
+    def best_per_row(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        return np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
 
-    tiles = _name_tiles(left, left_name, right, right_name, within)
-    finalists = tiles.select("*", F.inline(best_in_tile("left.key", "right.key"))).select(
-        *within,
-        F.col("left")[F.col("left_at")]["name"].alias(left_name),
-        F.col("right")[F.col("right_at")]["name"].alias(right_name),
-        "score",
-    )
+    # With the right side in name order, a stable sort gives ties to the first name.
+    tiles = _name_tiles(left, left_name, right, right_name, within).withColumn("right", F.sort_array("right"))
+    finalists = _choose_in_tiles(tiles, within, best_per_row).toDF(*within, left_name, right_name, "score")
     return top_per_group(finalists, [*within, left_name], [F.desc("score"), right_name], count)
 
 
-def _keyed(rows: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
-    names = rows.select(*keep, F.col(name).alias("name")).dropna(subset=["name"]).distinct()
-    return names.withColumn("key", token_key(F.col("name")))
+def _matches(names: DataFrame, within: Sequence[str], threshold: int, max_edits: int | None = None) -> DataFrame:
+    """``(within..., left, right, score)`` among the distinct ``(within..., name, is_left, is_right)``."""
+    if not LOWEST_THRESHOLD <= threshold < 100:
+        raise ValueError(f"The threshold must be between {LOWEST_THRESHOLD} and 99, not {threshold}.")
+    if not within:
+        return _match_by_signature(names, within, threshold, max_edits)
+    small, large = split_by_size(materialize(names), within, ["name"], 4 * tile_side(names.sparkSession))
+    return union_by_name(
+        _match_in_one_tile(small, within, threshold),
+        None if large is None else _match_by_signature(large, within, threshold, max_edits),
+    )
+
+
+def _match_in_one_tile(names: DataFrame, within: Sequence[str], threshold: int) -> DataFrame:
+    item = F.struct("name", token_key(F.col("name")).alias("key"))
+    sides = [F.collect_list(F.when(F.col(f"is_{side}"), item)).alias(side) for side in ("left", "right")]
+    tiles = names.repartition(task_count(names.sparkSession), *within).groupBy(*within).agg(*sides)
+    filled = tiles.where(F.least(F.size("left"), F.size("right")) > 0)
+    return _choose_in_tiles(filled, within, lambda scores: np.nonzero(scores > threshold))
 
 
-def _signed(names: DataFrame, within: Sequence[str], keep: Sequence[str], threshold: int, signer: Signer) -> DataFrame:
-    """One row per distinct key and signature. A hash collision only adds a candidate, which scoring then rejects."""
-    keys = names.select(*within, *keep, "key").where("key != ''").distinct()
-    spread = keys.repartition(task_count(names.sparkSession), "key", *within)
-    hashed = F.transform(
-        signer(F.col("key"), threshold),
-        lambda entry: F.struct(entry["role"].alias("role"), F.xxhash64(*within, entry["signature"]).alias("signature")),
+def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int, max_edits: int | None) -> DataFrame:
+    """Signatures are joined as hashes. A collision only adds a candidate, which scoring then rejects."""
+    tasks = task_count(names.sparkSession)
+    signed = names.repartition(tasks, "name", *within).withColumn(
+        "signatures", name_signatures(token_key(F.col("name")), threshold, max_edits)
     )
-    stored = materialize(spread.withColumn("signatures", hashed))
-    return stored.select(*within, *keep, "key", F.inline("signatures"))
 
+    def hashes(role: str):
+        return F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role)
+
+    hashed = materialize(signed.select(*names.columns, *map(hashes, ("shared", "needed", "offered"))))
+
+    def side(name: str, plain: str, inverted: str) -> DataFrame:
+        """Each side inverts the bits of another role, so that needed hashes meet only offered ones."""
+        signatures = F.concat("shared", plain, F.transform(inverted, F.bitwise_not))
+        holder = F.struct(F.struct(F.lit(0), *within).alias("scope"), "name").alias(name)
+        return hashed.where(f"is_{name}").select(F.explode(signatures).alias("signature"), holder)
 
-def _candidates(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Pairs of keys that share a signature in opposite roles; the shared role, 0, is its own opposite."""
-    asking = left.select("signature", "role", *within, F.col("key").alias("left"))
-    scope = F.struct(F.lit(0).alias("anywhere"), *within)
-    answering = right.select(
-        "signature", (-F.col("role")).alias("role"), scope.alias("scope"), F.col("key").alias("right")
+    met = tiled_join(side("left", "needed", "offered"), side("right", "offered", "needed"), ["signature"])
+    candidates = met.where(F.col("left.scope") == F.col("right.scope")).select(
+        *(f"left.scope.{name}" for name in within), *(F.col(f"{end}.name").alias(end) for end in ("left", "right"))
     )
-    met = tiled_join(asking, answering, ["signature", "role"]).where(F.array_contains(F.array("scope"), scope))
-    return met.select(*within, "left", "right")
+    return _verify(candidates.distinct().repartition(tasks, "left", "right"), threshold)
 
 
-def _verified(candidates: DataFrame, threshold: int) -> DataFrame:
+def _verify(candidates: DataFrame, threshold: int) -> DataFrame:
+    keys = {"left_key": token_key(F.col("left")), "right_key": token_key(F.col("right"))}
+
     def keep_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(list(map(key_score, batch["left"].to_pylist(), batch["right"].to_pylist())), pa.int64())
-            yield batch.append_column("score", scores).filter(pc.greater(scores, threshold))
+            scores = list(map(key_score, batch["left_key"].to_pylist(), batch["right_key"].to_pylist()))
+            scored = batch.drop_columns(["left_key", "right_key"]).append_column("score", pa.array(scores, pa.int64()))
+            yield scored.filter(pc.greater(scored["score"], threshold))
 
-    pairs = candidates.repartition(task_count(candidates.sparkSession), *candidates.columns).distinct()
-    return pairs.mapInArrow(keep_matches, StructType([*pairs.schema, StructField("score", LongType())]))
+    schema = StructType([*candidates.schema, StructField("score", LongType())])
+    return candidates.withColumns(keys).mapInArrow(keep_matches, schema)
 
 
 def _name_tiles(left: DataFrame, left_name: str, right: DataFrame, right_name: str, within: Sequence[str]) -> DataFrame:
-    """Tiles of ``struct(name, key)``, the right side in name order so that ties go to the first name."""
-    item = F.struct("name", "key").alias("item")
-    sides = [_keyed(side, name, within).select(*within, item) for side, name in ((left, left_name), (right, right_name))]
-    return gather_tiles(*sides, within).withColumn("right", F.sort_array("right"))
+    item = F.struct("name", token_key(F.col("name")).alias("key")).alias("item")
+    sides = [
+        rows.select(*within, F.col(name).alias("name")).dropna().distinct().select(*within, item)
+        for rows, name in ((left, left_name), (right, right_name))
+    ]
+    return gather_tiles(*sides, within)
+
+
+def _choose_in_tiles(tiles: DataFrame, within: Sequence[str], choose: Choice) -> DataFrame:
+    """``(within..., left, right, score)`` of the chosen pairs of each tile of ``struct(name, key)``."""
+
+    @F.arrow_udf("array<struct<left_at: int, right_at: int, score: bigint>>")
+    def choose_pairs(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        chosen = []
+        for scores in _tile_scores(lefts, rights):
+            rows, columns = choose(scores)
+            chosen.append(list(zip(rows.tolist(), columns.tolist(), scores[rows, columns].tolist())))
+        pair = pa.struct([("left_at", pa.int32()), ("right_at", pa.int32()), ("score", pa.int64())])
+        return pa.array(chosen, pa.list_(pair))
+
+    pairs = tiles.select("*", F.inline(choose_pairs("left.key", "right.key")))
+    ends = [F.col(end)[F.col(f"{end}_at")]["name"].alias(end) for end in ("left", "right")]
+    return pairs.select(*within, *ends, "score")
 
 
 def _tile_scores(lefts: pa.Array, rights: pa.Array) -> Iterator[np.ndarray]:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwork.runtime import in_memory_rows, task_count
+from siftwork.operators.skew import lookup_join
+from siftwork.runtime import in_memory_rows, materialize, task_count
 
 
 def measure_groups(rows: DataFrame, within: Sequence[str]) -> tuple[int, int]:
@@ -18,6 +19,17 @@ def measure_groups(rows: DataFrame, within: Sequence[str]) -> tuple[int, int]:
     return total or 0, largest or 0
 
 
+def split_by_size(
+    rows: DataFrame, within: Sequence[str], spread_by: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored ``rows`` of the groups with at most ``limit`` rows, and those of the larger groups if there are any."""
+    large = rows.groupBy(*within).count().where(F.col("count") > limit).select(*within)
+    if large.isEmpty():
+        return rows, None
+    large = materialize(large)
+    return tuple(lookup_join(rows, large, within, spread_by, how) for how in ("left_anti", "left_semi"))
+
+
 def apply_to_small_groups(
     rows: DataFrame, within: Sequence[str], total: int, solve: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:

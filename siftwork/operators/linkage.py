@@ -29,8 +29,7 @@ def link_records(listings: DataFrame, seats: DataFrame, threshold: int = MATCH_T
 
     A seat goes by every listed name that it matches, or by its own spelling, with a null ``score``, if there is none.
     """
-    # Every match stems from a seat, so this full join is a left join.
-    matched = tiled_join(seats, match_members(listings, seats, threshold), MEMBER, "full")
+    matched = tiled_join(seats, match_members(listings, seats, threshold), MEMBER, "left")
     links = materialize(fill_missing(matched, {"name": F.col("committee_member")}))
     return tiled_join(listings, links, ["site", "name"], "full")
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import column
-from siftwork.runtime import materialize
+from siftwork.operators.groups import split_by_size
+from siftwork.runtime import checkpoint, is_small, materialize, rows_per_task
 
 
 def with_position(
@@ -22,8 +23,10 @@ def with_position(
     goes through a window, to learn how many rows lie in earlier partitions. The sorted rows are checkpointed because
     a recomputed range partitioning may cut in other places. Without groups, the result keeps that sorted layout.
     """
+    if within and is_small(rows):
+        return _number_by_window(rows, order, within, position, total)
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    placed = materialize(ranged.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    placed = checkpoint(ranged.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
     group = Window.partitionBy(*within or [F.isnull("_part")]).orderBy("_part")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     run = F.struct("_part", *within)
@@ -41,6 +44,17 @@ def with_position(
     return numbered.select(*map(column, rows.columns), *added)
 
 
+def position_in_groups(
+    rows: DataFrame, order: str, within: Sequence[str], position: str, total: str | None = None
+) -> DataFrame:
+    """``with_position`` for many groups, most of them tiny. Only those counted to be large are range-partitioned."""
+    if is_small(rows):
+        return _number_by_window(rows, [order], within, position, total)
+    small, large = split_by_size(materialize(rows), within, [order], rows_per_task(rows.sparkSession))
+    numbered = _number_by_window(small, [order], within, position, total)
+    return numbered if large is None else numbered.unionByName(with_position(large, [order], within, position, total))
+
+
 def as_queue(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add the progress count that a curator sees: ``queue_position`` out of ``queue_length``."""
     return with_position(rows, order, within, "queue_position", "queue_length")
@@ -63,3 +77,11 @@ def preview_rows(rows: DataFrame, order: Sequence[Column | str], count: int = 5)
     """The first rows with every cell as text, for a quick look at a table."""
     first = rows.orderBy(*order).limit(count)
     return first.select(*(column(name).cast("string").alias(name) for name in rows.columns))
+
+
+def _number_by_window(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str], position: str, total: str | None
+) -> DataFrame:
+    group = Window.partitionBy(*within)
+    numbered = rows.withColumn(position, F.row_number().over(group.orderBy(*order)).cast("long") - 1)
+    return numbered.withColumn(total, F.count("*").over(group)) if total else numbered

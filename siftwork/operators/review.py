@@ -14,7 +14,7 @@ from siftwork.operators.columns import union_by_name
 from siftwork.operators.dedupe import keep_last
 from siftwork.operators.hits import ENTITY, LANGUAGE_COLUMNS, named
 from siftwork.operators.joins import anti_join, semi_join, update_by_key
-from siftwork.operators.ordering import as_queue, with_position
+from siftwork.operators.ordering import as_queue, position_in_groups
 from siftwork.operators.skew import lookup_join
 
 REVIEW_STAGE, CONFLICT_STAGE = "review", "conflict"
@@ -97,7 +97,7 @@ def entity_evidence(hits: DataFrame, entities: DataFrame, fields: Mapping[str, M
     ]
     cells = shown.select(*ENTITY, "ord", F.explode(F.coalesce(*per_kind)).alias("field", "value"))
     values = cells.groupBy(*ENTITY, "field", "value").agg(F.count("*").alias("hits"), F.min("ord").alias("ord"))
-    numbered = with_position(values, ["ord"], [*ENTITY, "field"], "value_index")
+    numbered = position_in_groups(values, "ord", [*ENTITY, "field"], "value_index")
     return numbered.select(*ENTITY, "field", "value_index", "value", "hits")
 
 
@@ -105,7 +105,7 @@ def conflict_evidence(hits: DataFrame, summary: DataFrame) -> DataFrame:
     """The labels, row by row, of the entities whose final and detected languages both disagree."""
     torn = summary.where("final_labels > 1 and detected_labels > 1")
     rows = semi_join(hits.select(*ENTITY, "ord", *LANGUAGE_COLUMNS), torn, ENTITY, "ord")
-    numbered = with_position(rows, ["ord"], ENTITY, "row_index", "hits")
+    numbered = position_in_groups(rows, "ord", ENTITY, "row_index", "hits")
     return numbered.select("kind", "ord", "entity", "row_index", "hits", *LANGUAGE_COLUMNS)
 
 

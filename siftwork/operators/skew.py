@@ -3,6 +3,8 @@
 Keys are counted with a map-side aggregate, and the heaviest ``MAX_HOT_KEYS`` are broadcast with the number of slices
 to cut them into. Any other key is lighter than all of those, so it holds under a thousandth of the work. A row's slice
 is a hash of its own values, so a retried task deals its rows out the same way. No row is ever dropped.
+
+The count is skipped where ``is_small`` shows that a side cannot need it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import column
-from siftwork.runtime import rows_per_task, task_count, tile_side
+from siftwork.runtime import is_small, materialize, rows_per_task, task_count, tile_side
 
 MAX_HOT_KEYS = 1024
 MAX_SLICES = 8192
@@ -34,13 +36,17 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
-    hot = hot_keys(rows, on) if hot is None else hot
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = _attach(rows, hot, on).withColumn("_slice", _slice_of(spread_by, slices)).drop("_slices")
-    copied = _attach(lookup, hot, on).withColumn("_slice", _every_slice(slices)).drop("_slices")
-    if nulls_match:
-        return dealt.join(copied.drop(*on), ["_key", "_slice"], how).drop("_key", "_slice")
-    return dealt.drop("_key").join(copied.drop("_key"), [*on, "_slice"], how).drop("_slice")
+    keys = ["_key"] if nulls_match else list(on)
+    left, right = _keyed(rows, on), _keyed(lookup, on)
+    if is_small(lookup):
+        right = F.broadcast(right)
+    elif not is_small(rows):
+        hot = hot_keys(rows, on) if hot is None else hot
+        slices = F.coalesce("_slices", F.lit(1))
+        left = _attach(left, hot).withColumn("_slice", _slice_of(spread_by, slices))
+        right = _attach(right, hot).withColumn("_slice", _every_slice(slices))
+        keys.append("_slice")
+    return left.join(right.drop(*on) if nulls_match else right, keys, how).drop("_key", "_slices", "_slice")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], size: Column | None = None) -> DataFrame:
@@ -50,42 +56,32 @@ def hot_keys(rows: DataFrame, on: Sequence[str], size: Column | None = None) ->
     return _heaviest(sliced.where(F.col("_slices") > 1), on, ["_slices"])
 
 
+def stored_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """``hot_keys`` computed once, for rows that a loop joins again and again."""
+    return None if is_small(rows) else materialize(hot_keys(rows, on))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Many-to-many ``inner`` or ``full`` join in which a hot key is cut into a grid of tiles.
+    """Many-to-many ``inner``, ``left`` or ``full`` join in which a hot key is cut into a grid of tiles.
 
-    Left rows pick a row of the grid and right rows a column, so each pair meets in exactly one tile. Apart from
-    ``on``, the sides must not share column names.
+    Left rows pick a row of the grid and right rows a column, so each pair meets in exactly one tile. A small right
+    side is instead broadcast to evenly spread left rows. Apart from ``on``, the sides must not share column names.
     """
-    if how not in ("inner", "full"):
+    if how not in ("inner", "left", "full"):
         raise ValueError(f"Tiles cannot be joined as {how!r}.")
-    spark = left.sparkSession
-    sizes = _side_sizes(left, right, on).withColumns(
-        {
-            "_work": (F.col("_left") + 1.0) * (F.col("_right") + 1.0),
-            "_rows": _slice_count(F.col("_left"), tile_side(spark)),
-            "_columns": _slice_count(F.col("_right"), tile_side(spark)),
-            "_paired": (F.least("_left", "_right") > 0) & (F.lit(nulls_match) | _all_present(on)),
-        }
-    )
-    hot = _heaviest(sizes.where(F.greatest("_rows", "_columns") > 1), on, ["_rows", "_columns", "_paired"])
-    keys = [*(["_key"] if nulls_match else on), "_rows", "_columns"]
-
-    def in_tiles(side: DataFrame, own: str, other: str, paired: str) -> DataFrame:
-        placed = _attach(side, hot, on).withColumns(
-            {own: _slice_of(side.columns, F.coalesce(own, F.lit(1))), paired: F.coalesce("_paired", F.lit(False))}
-        )
-        copied = placed.withColumn(other, _every_slice(F.when(F.col(paired), F.col(other)).otherwise(1)))
-        return copied.drop("_paired", *(on if nulls_match else ["_key"])).repartition(task_count(spark), *keys)
-
-    joined = in_tiles(left, "_rows", "_columns", "_left_paired").join(
-        in_tiles(right, "_columns", "_rows", "_right_paired").hint("merge"), keys, how
-    )
-    if how == "full":
-        # A copy that is alone in its tile is not unmatched if its key has partners in other tiles.
-        matched = _all_present(["_left_paired", "_right_paired"])
-        joined = joined.where(matched | ~F.coalesce("_left_paired", "_right_paired"))
+    keys = ["_key"] if nulls_match else list(on)
+    sides = [_keyed(side, on) for side in (left, right)]
+    if is_small(right) and (how != "full" or is_small(left)):
+        spread = sides[0].repartition(task_count(left.sparkSession), *map(column, left.columns))
+        joined = spread.join(F.broadcast(sides[1]), keys, "inner" if how == "inner" else "left")
+        joined = joined.drop(*on) if nulls_match else joined.drop("_key")
+        if how == "full":
+            unmatched = sides[1].join(F.broadcast(sides[0].select(*keys)), keys, "left_anti")
+            joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    else:
+        joined = _join_in_tiles(*sides, keys, how, _hot_grids(left, right, on, nulls_match))
     payload = [column(name) for name in (*left.columns, *right.columns) if name not in on]
     return joined.select(*(["_key.*"] if nulls_match else on), *payload)
 
@@ -122,6 +118,38 @@ def gather_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     )
 
 
+def _hot_grids(left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:
+    side = tile_side(left.sparkSession)
+    grids = _side_sizes(left, right, on).withColumns(
+        {
+            "_work": (F.col("_left") + 1.0) * (F.col("_right") + 1.0),
+            "_rows": _slice_count(F.col("_left"), side),
+            "_columns": _slice_count(F.col("_right"), side),
+            "_paired": (F.least("_left", "_right") > 0) & (F.lit(nulls_match) | _all_present(on)),
+        }
+    )
+    return _heaviest(grids.where(F.greatest("_rows", "_columns") > 1), on, ["_rows", "_columns", "_paired"])
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, grids: DataFrame) -> DataFrame:
+    tile = [*keys, "_rows", "_columns"]
+
+    def in_tiles(side: DataFrame, own: str, other: str, paired: str) -> DataFrame:
+        placed = _attach(side, grids).withColumns(
+            {own: _slice_of(side.columns, F.coalesce(own, F.lit(1))), paired: F.coalesce("_paired", F.lit(False))}
+        )
+        copied = placed.withColumn(other, _every_slice(F.when(F.col(paired), F.col(other)).otherwise(1)))
+        return copied.repartition(task_count(side.sparkSession), *tile)
+
+    joined = in_tiles(left, "_rows", "_columns", "_left_paired").join(
+        in_tiles(right, "_columns", "_rows", "_right_paired").hint("merge"), tile, how
+    )
+    if how == "inner":
+        return joined
+    # A copy that is alone in its tile is not unmatched if its key has partners in other tiles.
+    return joined.where(_all_present(["_left_paired", "_right_paired"]) | ~F.coalesce("_left_paired", "_right_paired"))
+
+
 def _both_sides(left: DataFrame, right: DataFrame, names: Sequence[str]) -> DataFrame:
     return left.select(*names, F.lit(True).alias("_is_left")).union(right.select(*names, F.lit(False)))
 
@@ -136,9 +164,13 @@ def _heaviest(keys: DataFrame, on: Sequence[str], payload: Sequence[str]) -> Dat
     return keys.orderBy(F.desc("_work"), *on).limit(MAX_HOT_KEYS).select(F.struct(*on).alias("_key"), *payload)
 
 
-def _attach(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys are compared as structs, in which null equals null, because null is often the hottest key."""
-    return rows.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
+def _keyed(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keys are also kept as a struct, in which null equals null, because null is often the hottest key."""
+    return rows.withColumn("_key", F.struct(*on))
+
+
+def _attach(keyed: DataFrame, hot: DataFrame) -> DataFrame:
+    return keyed.join(F.broadcast(hot), "_key", "left")
 
 
 def _all_present(names: Sequence[str]) -> Column:

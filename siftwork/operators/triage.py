@@ -107,5 +107,5 @@ def classify_features(combined: DataFrame, log: DataFrame) -> DataFrame:
 def feature_queue(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Mapped names in order with a progress count, once per counted value of their column, or once with nulls."""
     values = counts.withColumnRenamed("feature", "corpus_column")
-    queue = tiled_join(as_queue(names, NAME), values, ["corpus_column"], "full").dropna(subset=NAME)
+    queue = tiled_join(as_queue(names, NAME), values, ["corpus_column"], "left")
     return queue.select(*NAME, "queue_position", "queue_length", "corpus_column", "classification", "value", "records")

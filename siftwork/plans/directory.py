@@ -48,7 +48,8 @@ def research_areas(pages: DataFrame) -> DataFrame:
 
 def list_people(areas: DataFrame) -> DataFrame:
     """One row per area and person, from areas that carry the ``records`` of their page."""
-    people = areas.select("*", F.posexplode("records")).select("*", "col.*")
+    # From an inner explode Spark infers a filter that it pushes to the scan, which would parse every page twice.
+    people = areas.select("*", F.posexplode_outer("records")).dropna(subset=["pos"]).select("*", "col.*")
     located = people.withColumn("url", absolute_url(F.col("site"), F.col("url")))
     return located.select("site", "area_index", F.col("pos").cast("long").alias("person_index"), *LISTING_COLUMNS)
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from siftwork.operators.communities import find_communities, modularity
 from siftwork.operators.graphs import Graph, Side, bipartite_from_events, unipartite_graph
+from siftwork.operators.projection import memberships
 from siftwork.sources.files import require_separate
 from siftwork.sources.tables import BORROW_EVENTS, write_table
 
@@ -41,5 +43,16 @@ def build_side_network(
     return _save(unipartite_graph(rows, nodes.key, through.key, "event_id", nodes.attributes, edge_attributes), output)
 
 
+def find_reading_communities(spark: SparkSession, events: str, output: str, max_size: int = 500) -> DataFrame:
+    """Save each member's community as ``communities`` and the division's modularity as ``report``; return the first."""
+    require_separate(spark, output, [events])
+    rows = BORROW_EVENTS.read(spark, events)
+    loans = memberships(rows, MEMBERS.key, BOOKS.key)
+    found = find_communities(rows.select(MEMBERS.key).toDF("node"), loans, max_size)
+    saved = write_table(found.withColumnRenamed("node", MEMBERS.key), f"{output}/communities")
+    write_table(modularity(saved.withColumnRenamed(MEMBERS.key, "node"), loans), f"{output}/report")
+    return saved
+
+
 def _save(graph: Graph, output: str) -> Graph:
     return Graph(write_table(graph.nodes, f"{output}/nodes"), write_table(graph.edges, f"{output}/edges"))

@@ -3,6 +3,8 @@
 Every job saves its model as a Parquet table that a later run can score with, without training again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,76 +27,115 @@ from siftwork.sources.tables import (
 
 
 def learn_languages(spark: SparkSession, repos: str, users: str, output: str) -> DataFrame:
-    """Save a ``detector`` learned from the reviewed texts, and return its answer for every distinct text."""
-    texts = materialize(_texts(spark, repos, users, output))
-    return languages.detect_languages(texts, write_table(languages.train_detector(texts), f"{output}/detector"))
+    """Save a ``detector`` learned from the reviewed texts, and its answer for every distinct text as ``texts``."""
+    require_separate(spark, output, [repos, users])
+    texts = materialize(_labelled_texts(spark, repos, users))
+    detector = write_table(languages.train_detector(texts), f"{output}/detector")
+    return write_table(languages.detect_languages(texts, detector), f"{output}/texts")
 
 
 def validate_detector(spark: SparkSession, repos: str, users: str, output: str) -> DataFrame:
-    """Save the held-out precision and recall per language as ``report``, and return the held-out answers."""
-    held_out = materialize(languages.cross_validate_detector(_texts(spark, repos, users, output)))
-    write_table(classifier.precision_and_recall(held_out, "label", "detected_language"), f"{output}/report")
-    return held_out.withColumnRenamed("detected_language", "predicted_language")
-
-
-def repository_tokens(results: DataFrame) -> DataFrame:
-    """``(full_name, token)``: the words, size class and searches of each repository, never its keep flag."""
-    searched = ["search_term_source", "natural_language"]
-    size_class = F.floor(F.log2(F.abs(F.col("size").cast("double")) + 1)).alias("size")
-    facts = results.dropna(subset=["full_name"]).select("full_name", "description", size_class, *searched).distinct()
-    described = F.coalesce(words(F.col("description")), F.array(F.lit("no description")))
-    tokens = F.concat(described, F.array(*(_fact(name) for name in ("size", *searched))))
-    spread = facts.repartition(task_count(results.sparkSession), "full_name", "description")
-    return spread.select("full_name", F.explode(tokens).alias("token")).distinct()
+    """Save the held-out answers as ``texts`` and their precision and recall per language as ``report``."""
+    require_separate(spark, output, [repos, users])
+    answers = languages.cross_validate_detector(_labelled_texts(spark, repos, users))
+    held_out = write_table(answers.withColumnRenamed("detected_language", "predicted_language"), f"{output}/texts")
+    write_table(classifier.precision_and_recall(held_out, "label", "predicted_language"), f"{output}/report")
+    return held_out
 
 
 def learn_rejections(spark: SparkSession, repos: str, decisions: str, output: str) -> DataFrame:
-    """Save a ``model`` of which repositories curators reject and its held-out ``report``; return every one's score."""
+    """Save a ``model`` of which repositories curators reject, every one's held-out ``scores``, and a ``report``."""
     require_separate(spark, output, [repos, decisions])
     results = REPO_RESULTS.read(spark, repos)
     answers = review.answers(ENTITY_DECISIONS.read(spark, decisions), review.REVIEW_STAGE)
     outcomes = answers.where(F.col("kind") == REPOSITORY.name).selectExpr("entity as full_name", "rejected as label")
-    documents = results.select("full_name").dropna().distinct().join(outcomes, "full_name", "left")
+    documents = _repositories(results).join(outcomes, "full_name", "left")
     documents = materialize(documents.withColumn("fold", classifier.assign_fold("full_name")))
-    sightings = materialize(classifier.join_tokens(documents, repository_tokens(results), "full_name"))
-    return _cross_fit(documents, sightings, "full_name", output).toDF("full_name", "rejected", "reject_probability")
+    sightings = materialize(classifier.join_tokens(documents, _repository_tokens(results), "full_name"))
+    return _cross_fit(documents, sightings, ["full_name", "rejected", "reject_probability"], output)
 
 
-def record_tokens(records: DataFrame, features: list[str]) -> DataFrame:
-    """``(record_id, classification, tokens)``: the decoded value of each of the ``features`` that a record has."""
-    tokens = F.array_compact(F.array(*(F.when(F.isnotnull(name), _fact(name)) for name in features)))
-    decoded = profiling.decode_columns(records, {name: name for name in features})
-    return decoded.select(*profiling.RECORD_COLUMNS, tokens.cast("array<string>").alias("tokens"))
+def score_repositories(spark: SparkSession, repos: str, model: str, output: str) -> DataFrame:
+    """Save as ``scores`` how likely each repository of a crawl is to be rejected, by a model of an earlier run."""
+    require_separate(spark, output, [repos, model])
+    results = REPO_RESULTS.read(spark, repos)
+    documents = materialize(_repositories(results))
+    sightings = classifier.join_tokens(documents, _repository_tokens(results), "full_name")
+    scores = classifier.probability_of_true(documents, sightings, "full_name", spark.read.parquet(model))
+    return write_table(scores.toDF("full_name", "reject_probability"), f"{output}/scores")
 
 
 def learn_corpora(spark: SparkSession, records: str, mapping: str, decisions: str, output: str) -> DataFrame:
-    """Save a ``model`` that tells the corpora apart by the kept features and its held-out ``report``; score all records."""
+    """Save a ``model`` that tells the corpora apart by the kept features, held-out ``scores``, and a ``report``."""
     require_separate(spark, output, [records, mapping, decisions])
     catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records), records)
     kept = triage.kept_names(FEATURE_DECISIONS.read(spark, decisions))
     features = triage.features_among(triage.with_corpus_column(kept, COLUMN_MAPPING.read(spark, mapping)), catalogue)
     corpus = F.col("classification")
     label = F.when(corpus.isin(*profiling.CORPORA.values()), corpus == profiling.CORPORA["tw"])
-    documents = materialize(record_tokens(catalogue, features).select("record_id", label.alias("label"), "tokens"))
+    documents = materialize(_record_tokens(catalogue, features).select("record_id", label.alias("label"), "tokens"))
     folded = documents.withColumn("fold", classifier.assign_fold("tokens"))
     sightings = classifier.sight_tokens(folded, ["record_id", "label", "fold"], F.col("tokens"))
-    return _cross_fit(documents, sightings, "record_id", output).toDF("record_id", "is_tw", "tw_probability")
+    return _cross_fit(documents, sightings, ["record_id", "is_tw", "tw_probability"], output)
 
 
-def _texts(spark: SparkSession, repos: str, users: str, output: str) -> DataFrame:
-    require_separate(spark, output, [repos, users])
-    tables = [kind.to_hits(kind.table.read(spark, place)) for kind, place in ((REPOSITORY, repos), (ACCOUNT, users))]
-    return languages.label_texts(clean_labels(ensure_labels(union_by_name(*tables))))
+def score_records(spark: SparkSession, records: str, model: str, output: str) -> DataFrame:
+    """Save as ``scores`` how likely each record is to belong to the ``tw`` corpus, by a model of an earlier run."""
+    require_separate(spark, output, [records, model])
+    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records), records)
+    # The model gives no weight to the features that were not kept.
+    documents = materialize(_record_tokens(catalogue, profiling.feature_names(catalogue)))
+    sightings = classifier.sight_tokens(documents, ["record_id"], F.col("tokens"))
+    ids = documents.select("record_id")
+    scores = classifier.probability_of_true(ids, sightings, "record_id", spark.read.parquet(model))
+    return write_table(scores.toDF("record_id", "tw_probability"), f"{output}/scores")
+
+
+def _labelled_texts(spark: SparkSession, repos: str, users: str) -> DataFrame:
+    hits = union_by_name(REPOSITORY.read_hits(spark, repos), ACCOUNT.read_hits(spark, users))
+    return languages.label_texts(clean_labels(ensure_labels(hits)))
+
+
+def _repositories(results: DataFrame) -> DataFrame:
+    return results.select("full_name").dropna().distinct()
+
+
+def _repository_tokens(results: DataFrame) -> DataFrame:
+    """``(full_name, token)``: the words, size class and searches of each repository, never its keep flag."""
+    searched = ["search_term_source", "natural_language"]
+    size_class = F.floor(F.log2(F.abs(F.col("size").cast("double")) + 1)).alias("size")
+    named = results.dropna(subset=["full_name"])
+    facts = named.select("full_name", size_class, *searched)
+    texts = named.select("full_name", "description").distinct()
+    texts = texts.repartition(task_count(results.sparkSession), *texts.columns)
+    described = F.coalesce(words(F.col("description")), F.array(F.lit("no description")))
+    tokens = [
+        rows.select("full_name", F.explode(found).alias("token"))
+        for rows, found in ((texts, described), (facts, F.array(*map(_fact, ["size", *searched]))))
+    ]
+    return union_by_name(*tokens).distinct()
+
+
+def _record_tokens(records: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``(record_id, classification, tokens)``: the decoded value of each of the ``features`` that a record has."""
+    tokens = F.array_compact(F.array(*(F.when(F.isnotnull(name), _fact(name)) for name in features)))
+    decoded = profiling.decode_columns(records, {name: name for name in features})
+    return decoded.select(*profiling.RECORD_COLUMNS, tokens.cast("array<string>").alias("tokens"))
 
 
 def _fact(name: str) -> Column:
     return F.concat_ws("=", F.lit(f"#{name}"), name)
 
 
-def _cross_fit(documents: DataFrame, sightings: DataFrame, key: str, output: str) -> DataFrame:
-    """Score each labelled document by a model that has not seen it, and the others by the whole model."""
+def _cross_fit(documents: DataFrame, sightings: DataFrame, names: Sequence[str], output: str) -> DataFrame:
+    """Score each labelled document by a model that has not seen it, and the others by the whole model.
+
+    ``names`` are those of the key, the label and the probability in the saved scores.
+    """
+    key = names[0]
     models = classifier.train_folds(sightings)
-    scores = materialize(classifier.probability_of_true(documents, classifier.predict(sightings, key, models), key))
     write_table(classifier.whole_model(models), f"{output}/model")
-    write_table(classifier.area_under_roc(scores), f"{output}/report")
-    return scores
+    scores = classifier.probability_of_true(documents.select(key, "label"), sightings, key, models)
+    saved = write_table(scores.toDF(*names), f"{output}/scores")
+    write_table(classifier.area_under_roc(saved.toDF(*scores.columns)), f"{output}/report")
+    return saved

@@ -47,7 +47,7 @@ def export_affiliation_graph(spark: SparkSession, people: str, output: str) -> D
 
 
 def _node_id(side: int | Column, label: str) -> Column:
-    return element_id("site", F.lit(side), label)
+    return element_id("site", F.lit(side).cast("long"), label)
 
 
 def _identified(nodes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.operators import hits as hit_steps
@@ -13,7 +13,7 @@ from siftwork.operators.languages import label_incrementally, label_texts, train
 from siftwork.runtime import materialize
 from siftwork.sources.csv import write_csv
 from siftwork.sources.files import require_separate
-from siftwork.sources.search_results import SnapshotHits, Snapshots
+from siftwork.sources.search_results import SnapshotHits, Snapshots, locations_of
 from siftwork.sources.tables import LABEL_COLUMNS, write_table
 
 # Earlier snapshots win ties, so that what curators have seen stays.
@@ -39,7 +39,7 @@ def reconcile_results(
     found. Queries are repaired only if a ``trigger`` is given. Unless the location of a saved ``detector`` is given,
     one is learned from the inputs and saved.
     """
-    require_separate(spark, output, [detector, *(location for source in inputs for location in source.locations)])
+    require_separate(spark, output, [detector, *locations_of(inputs)])
     snapshots = [source.read(spark) for source in inputs]
     merged = materialize(union_by_name(*(_merge(hits, terms, keep_stored_labels) for hits in snapshots)))
     write_table(consistency_report(merged), f"{output}/inconsistencies")
@@ -55,7 +55,7 @@ def reconcile_results(
     return labelled
 
 
-def _order():
+def _order() -> Column:
     return F.struct(*_ROW_ORDER)
 
 

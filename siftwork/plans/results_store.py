@@ -12,7 +12,7 @@ from siftwork.operators.ordering import largest_first, with_position
 from siftwork.runtime import materialize
 from siftwork.sources.csv import read_csv, read_written_csv, write_csv
 from siftwork.sources.files import require_separate
-from siftwork.sources.search_results import EntityKind, Snapshots
+from siftwork.sources.search_results import EntityKind, Snapshots, locations_of
 from siftwork.sources.tables import write_table
 from siftwork.sources.versions import Versions, load_or_build
 
@@ -40,18 +40,18 @@ def export_csv(spark: SparkSession, kind: EntityKind, results: str, output: str)
     return read_written_csv(spark, f"{output}/{kind.name}", rows.schema)
 
 
-def upsert_results(spark: SparkSession, source: Snapshots, output: str) -> DataFrame:
+def upsert_results(spark: SparkSession, inputs: Sequence[Snapshots], output: str) -> DataFrame:
     """Merge the fresh crawl into the next version of ``stored``, which starts out as the saved snapshot."""
-    require_separate(spark, output, source.locations)
-    hits = source.read(spark)
-    crawl = normalize_searches(named(hits.fresh))
+    require_separate(spark, output, locations_of(inputs))
+    snapshots = [source.read(spark) for source in inputs]
+    crawl = union_by_name(*(hits.fresh for hits in snapshots))
 
     def first_version() -> DataFrame:
-        saved = crawl.limit(0) if hits.saved is None else normalize_searches(named(hits.saved))
-        return newest_per_search(ensure_labels(saved))
+        saved = union_by_name(crawl.where(F.lit(False)), *(hits.saved for hits in snapshots))
+        return newest_per_search(ensure_labels(normalize_searches(named(saved))))
 
     stored = load_or_build(spark, f"{output}/stored", first_version)
-    return Versions(spark, f"{output}/stored").write(upsert_hits(stored, crawl))
+    return Versions(spark, f"{output}/stored").write(upsert_hits(stored, normalize_searches(named(crawl))))
 
 
 def write_newest_first(spark: SparkSession, kind: EntityKind, results: str, output: str) -> DataFrame:

@@ -12,7 +12,7 @@ from siftwork.plans.reconcile import ADDED_COLUMNS, reconcile_results
 from siftwork.runtime import materialize
 from siftwork.sources.csv import write_csv
 from siftwork.sources.files import exists, modification_time, require_separate, total_bytes
-from siftwork.sources.search_results import Snapshots
+from siftwork.sources.search_results import Snapshots, locations_of
 from siftwork.sources.tables import ENTITY_DECISIONS, write_table
 from siftwork.sources.versions import Versions, load_or_build
 
@@ -22,7 +22,7 @@ def resume_state(spark: SparkSession, inputs: Sequence[Snapshots], output: str)
 
     The first version starts from the saved snapshot among the inputs, if any; later ones from the version before.
     """
-    require_separate(spark, output, _locations(inputs))
+    require_separate(spark, output, locations_of(inputs))
     versions = Versions(spark, f"{output}/state")
     return versions.write(review.mark_pending(_resumed(spark, inputs, versions.latest())))
 
@@ -33,7 +33,7 @@ def review_results(spark: SparkSession, inputs: Sequence[Snapshots], decisions:
     What still needs a curator is saved as ``queue``, ``evidence`` and ``conflicts``. Each run derives its result from
     the untouched inputs and the whole log, so it can be stopped and repeated freely.
     """
-    require_separate(spark, output, [decisions, *_locations(inputs)])
+    require_separate(spark, output, [decisions, *locations_of(inputs)])
     reviewed = _review(_resumed(spark, inputs), ENTITY_DECISIONS.read(spark, decisions), inputs, output)
     for source in inputs:
         Versions(spark, f"{output}/{source.kind.name}").write_csv(source.kind.from_hits(reviewed))
@@ -53,7 +53,7 @@ def clean_search_results(
     The reconciled rows are kept for as long as the results and options stay the same, so a restart, or a run with more
     answers, only repeats the review.
     """
-    require_separate(spark, output, [decisions, *_locations(inputs)])
+    require_separate(spark, output, [decisions, *locations_of(inputs)])
     log = ENTITY_DECISIONS.read(spark, decisions)
     stage = f"{output}/reconciled/{_fingerprint(spark, inputs, list(terms), trigger)}"
     reconciled = load_or_build(spark, f"{stage}/hits", lambda: reconcile_results(spark, inputs, stage, terms, trigger))
@@ -63,12 +63,8 @@ def clean_search_results(
     return reviewed
 
 
-def _locations(inputs: Sequence[Snapshots]) -> list[str]:
-    return [location for source in inputs for location in source.locations]
-
-
 def _fingerprint(spark: SparkSession, inputs: Sequence[Snapshots], *options: object) -> str:
-    present = [location for location in _locations(inputs) if exists(spark, location)]
+    present = [location for location in locations_of(inputs) if exists(spark, location)]
     stamps = [(total_bytes(spark, location), modification_time(spark, location)) for location in present]
     files = [sorted(source.read(spark).everything.inputFiles()) for source in inputs]
     return hashlib.sha256(repr((list(inputs), stamps, files, options)).encode()).hexdigest()[:16]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftwork.operators import communities, cooccurrence, neighbours, projection
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.graphs import Side
-from siftwork.plans.loans import BOOKS, MEMBERS, build_loan_graph, build_side_network
+from siftwork.plans.loans import BOOKS, MEMBERS, build_loan_graph, build_side_network, find_reading_communities
 from siftwork.runtime import workspace
 from siftwork.sources.tables import BORROW_EVENTS, ORDER_LINES
 from siftwork.streaming.deliveries import follow_co_borrowing
@@ -54,7 +54,7 @@ def borrow_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's reading community, of at most 500 members and named after its lowest one."""
-    return communities.find_communities(*_members_and_loans(spark, folder)).withColumnRenamed("node", "member_id")
+    return find_reading_communities(spark, BORROW_EVENTS.location(folder), workspace(spark, "communities"))
 
 
 def member_reach_approx(spark: SparkSession, folder: str) -> DataFrame:

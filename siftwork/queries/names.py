@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwork.functions.signatures import likely_signatures
 from siftwork.operators import fuzzy, linkage
 from siftwork.operators.joins import outer_merge
 from siftwork.sources.tables import COMMITTEE_SEATS, PEOPLE_ROWS
@@ -15,9 +14,9 @@ def fuzzy_name_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuzzy_name_join_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """``fuzzy_name_join`` with far fewer signatures. It may miss a few pairs, but reports no false one."""
+    """A quicker ``fuzzy_name_join`` that may miss names more than one typo apart, but reports no false pair."""
     people, seats = _tables(spark, folder)
-    return fuzzy.fuzzy_join(people, "name", seats, "committee_member", signer=likely_signatures)
+    return fuzzy.fuzzy_join(people, "name", seats, "committee_member", max_edits=2)
 
 
 def candidate_score_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,7 @@ def results_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored repository results after merging the fresh crawl into them."""
     source = Snapshots.in_one_table(REPOSITORY, REPO_RESULTS.location(folder))
-    stored = results_store.upsert_results(spark, source, workspace(spark, "upsert"))
+    stored = results_store.upsert_results(spark, [source], workspace(spark, "upsert"))
     names = "full_name cleaned_search_query action ord query_time description finalized_language keep_resource"
     return REPOSITORY.from_hits(stored, "cleaned_search_query", "query_time", "action").select(*names.split())
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK = "spark.siftwork.rowsPerTask"
 TILE_SIDE = "spark.siftwork.tileSide"
 IN_MEMORY_ROWS = "spark.siftwork.inMemoryRows"
+SMALL_BYTES = "spark.siftwork.smallBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,6 +42,15 @@ def in_memory_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(IN_MEMORY_ROWS, "1000000"))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate, the one behind its own broadcasts, is too low for any key to be worth splitting.
+
+    The estimate comes from file sizes and runs no job. It is huge for joins and for sources of unknown size.
+    """
+    limit = int(frame.sparkSession.conf.get(SMALL_BYTES, str(10 << 20)))
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input, which adaptive coalescing would undersize."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
@@ -51,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="siftwork-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -64,6 +76,16 @@ def workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
+    """Compute ``frame`` once into a table in the shared folder, where it outlives the loss of any executor.
+
+    Unlike a checkpoint, a Parquet table has a known size and lets each later step read only the columns it needs.
+    """
+    location = workspace(frame.sparkSession, "stage")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order within them."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, S
 from siftwork.functions.text import column, nan_to_null, sentinels_to_null
 from siftwork.operators.columns import require_columns, union_by_name
 from siftwork.operators.ordering import with_position
-from siftwork.sources.files import exists, replacing
+from siftwork.sources.files import escape_glob, exists, replacing
 
 # What spreadsheet and data frame tools write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "None", "NaN", "nan", "NULL", "null")
@@ -58,7 +58,8 @@ def read_csv(
     for names, line_end, files in layouts:
         require_columns(names, required, files[0])
         cells = StructType([StructField(_cell_name(names, at, schema), StringType()) for at in range(len(names))])
-        text = spark.read.schema(cells).options(**DIALECT, multiLine=True, lineSep=line_end).csv(files)
+        reader = spark.read.schema(cells).options(**DIALECT, multiLine=True, lineSep=line_end)
+        text = reader.csv(list(map(escape_glob, files)))
         place = [F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("_place")] if numbered else []
         parts.append(text.select(*(_typed(field, missing_tokens) for field in schema if field.name in names), *place))
     rows = union_by_name(*parts)
@@ -72,7 +73,7 @@ def _layouts(spark: SparkSession, locations: Sequence[str]) -> list[tuple[list[s
     for location in locations:
         if not exists(spark, location):
             raise FileNotFoundError(f"There is no CSV input at {location}.")
-    lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(list(locations))
+    lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(list(map(escape_glob, locations)))
     opening = lines.where("_metadata.file_block_start = 0").select(
         "_metadata.file_path", "value", F.monotonically_increasing_id().alias("line")
     )

@@ -1,5 +1,6 @@
 """Questions about locations on any file system that Spark can read. Nothing here deletes or moves a file."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def escape_glob(location: str) -> str:
+    """A pattern for exactly this location, whose name may hold brackets or stars."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that a glob pattern matches."""
     system, path = _open(spark, pattern)

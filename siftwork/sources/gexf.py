@@ -20,11 +20,13 @@ OPENING = """<?xml version="1.0" encoding="UTF-8"?>
 NODE_COLUMNS = ("id", "label")
 EDGE_COLUMNS = ("id", "source", "target", "weight")
 
+# Part files are numbered with five digits, so only so many sort by name.
+_MAX_PARTS = 49_000
+
 
 def element_id(*parts: Column | str) -> Column:
-    """A stable id for whatever these values identify, such as a site, a side and a label."""
-    texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
-    return F.substring(F.sha2(F.to_json(F.array(*texts)), 256), 1, 32)
+    """A stable 128-bit id for whatever these non-null values identify, such as a site, a side and a label."""
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *parts)) for seed in (1, 2)))
 
 
 def write_gexf(nodes: DataFrame, edges: DataFrame, folder: str) -> None:
@@ -46,13 +48,9 @@ def write_gexf(nodes: DataFrame, edges: DataFrame, folder: str) -> None:
         (edges, _element("edge", tuple(name for name in EDGE_COLUMNS if name in edges.columns), edge_types)),
         (one_row, F.lit("</edges>\n</graph>\n</gexf>")),
     ]
-    lines = union_by_name(
-        *(
-            rows.select(F.concat(F.lit(str(number)), F.col("id").cast("string")).alias("place"), line.alias("line"))
-            for number, (rows, line) in enumerate(sections)
-        )
-    )
-    replacing(lines.orderBy("place").select("line"), folder).text(folder)
+    # A union keeps its inputs' partitions in order, so the parts follow each other without a sort.
+    lines = union_by_name(*(rows.select(line.alias("line")).coalesce(_MAX_PARTS) for rows, line in sections))
+    replacing(lines, folder).option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
 
 
 def read_gexf(

@@ -1,5 +1,6 @@
 """The two tables of search results, and their translation to and from the common shape of ``operators.hits``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ class EntityKind:
         renamed = rows.withColumnsRenamed({self.key: "entity", self.text: "entity_text"})
         return renamed.select(F.lit(self.name).alias("kind"), "*")
 
+    def read_hits(self, spark: SparkSession, location: str) -> DataFrame:
+        return self.to_hits(self.table.read(spark, location))
+
     def from_hits(self, hits: DataFrame, *extra: str) -> DataFrame:
         """The hits of this kind under the table's own column names."""
         rows = hits.where(F.col("kind") == self.name).withColumnsRenamed({"entity": self.key, "entity_text": self.text})
@@ -68,17 +72,10 @@ class Snapshots:
     def in_one_table(cls, kind: EntityKind, location: str) -> "Snapshots":
         return cls(kind, location, location, location, tagged=True)
 
-    @property
-    def locations(self) -> list[str]:
-        return list(dict.fromkeys(filter(None, (self.saved, self.older, self.fresh))))
-
     def read(self, spark: SparkSession) -> SnapshotHits:
         saved = self.saved if self.saved and exists(spark, self.saved) else None
         roles = {"saved": saved, "older": self.older, "fresh": self.fresh}
-        tables = {
-            location: self.kind.to_hits(self.kind.table.read(spark, location))
-            for location in dict.fromkeys(filter(None, roles.values()))
-        }
+        tables = {place: self.kind.read_hits(spark, place) for place in dict.fromkeys(roles.values()) if place}
         picked = [self._pick(tables[location], role) if location else None for role, location in roles.items()]
         return SnapshotHits(*picked, union_by_name(*tables.values()))
 
@@ -86,6 +83,10 @@ class Snapshots:
         return hits.where(F.col("snapshot") == role) if self.tagged else hits.withColumn("snapshot", F.lit(role))
 
 
+def locations_of(inputs: Sequence[Snapshots]) -> list[str]:
+    return sorted({place for source in inputs for place in (source.saved, source.older, source.fresh) if place})
+
+
 def load_hits(spark: SparkSession, folder: str, kinds: tuple[EntityKind, ...] = KINDS) -> DataFrame:
     """The hits of some kinds from a folder of Parquet tables."""
     return union_by_name(*(kind.to_hits(kind.table.load(spark, folder)) for kind in kinds))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,10 @@ class Table:
             raise FileNotFoundError(f"There is no {self.name} table at {location}.")
         if "csv" in file.lower().split(".")[1:]:
             return read_csv(spark, [location], self.schema, self.optional, missing_tokens=[""], row_id=self.row_id)
-        present = spark.read.parquet(location).columns
+        try:
+            present = spark.read.parquet(location).columns
+        except Py4JJavaError as error:
+            raise ValueError(f"{location} is neither readable Parquet nor named as a CSV file.") from error
         require_columns(present, [name for name in self.schema.names if name not in self.optional], location)
         return spark.read.schema(StructType([f for f in self.schema if f.name in present])).parquet(location)
 

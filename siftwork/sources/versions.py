@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftwork.sources.csv import write_csv
-from siftwork.sources.files import matching
+from siftwork.sources.files import escape_glob, matching
 
 _COMPLETE = re.compile(r"(.*/v(\d+)-\w+)/_SUCCESS")
 
@@ -23,7 +23,7 @@ class Versions:
 
     def complete(self) -> dict[int, str]:
         """The location of each completely written version, oldest first."""
-        markers = map(_COMPLETE.fullmatch, sorted(matching(self.spark, f"{self.folder}/v*/_SUCCESS")))
+        markers = map(_COMPLETE.fullmatch, sorted(matching(self.spark, f"{escape_glob(self.folder)}/v*/_SUCCESS")))
         return {int(marker[2]): marker[1] for marker in markers if marker}
 
     def latest_location(self) -> str | None:

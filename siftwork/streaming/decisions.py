@@ -29,7 +29,7 @@ def follow_entity_decisions(
 ) -> DataFrame:
     """Save the search results with all answers so far under ``snapshots`` after each batch; return the last."""
     require_separate(spark, output, [decisions, repos, users])
-    tables = [kind.to_hits(kind.table.read(spark, place)) for kind, place in ((REPOSITORY, repos), (ACCOUNT, users))]
+    tables = REPOSITORY.read_hits(spark, repos), ACCOUNT.read_hits(spark, users)
     hits = clean_labels(union_by_name(*map(ensure_labels, tables)))
     summary = materialize(review.summarize_entities(hits))
     stream = ENTITY_DECISIONS.read_stream(spark, decisions, pace.files_per_batch)

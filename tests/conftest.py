@@ -35,7 +35,7 @@ def awkward_folder(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_tasks(spark):
     """Make a handful of rows count as huge, so that salting, tiling and the distributed passes all take effect."""
-    settings = {runtime.ROWS_PER_TASK: 7, runtime.TILE_SIDE: 4, runtime.IN_MEMORY_ROWS: 30}
+    settings = {runtime.ROWS_PER_TASK: 7, runtime.TILE_SIDE: 4, runtime.IN_MEMORY_ROWS: 30, runtime.SMALL_BYTES: 0}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

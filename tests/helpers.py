@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,11 @@ def csv_rows(folder: Path | str) -> list[dict]:
     return rows
 
 
+def gexf_document(folder: Path) -> ElementTree.Element:
+    """The parts of a GEXF folder, joined by name and parsed by the standard library."""
+    return ElementTree.fromstring(b"".join(file.read_bytes() for file in sorted(folder.glob("part-*"))))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     """Compare as multisets. Rows may be tuples or dicts, which compare by their values in order."""
     got, wanted = _bag(records(actual) if isinstance(actual, DataFrame) else actual), _bag(expected)

@@ -65,10 +65,10 @@ def test_the_detector_is_accurate_on_held_out_texts(spark, sample_folder, tmp_pa
 
 
 def test_a_fold_never_sees_its_own_labels(spark):
-    texts = spark.range(40).selectExpr("concat('word ', repeat('x', id + 1)) as entity_text", "string(id) as label")
+    texts = spark.range(80).selectExpr("concat('word ', repeat('x', id + 1)) as entity_text", "string(id) as label")
     found = languages.cross_validate_detector(texts).collect()
     fold_of = {row.label: row.fold for row in found}
-    assert len(found) == 40 and all(fold_of[row.detected_language] != row.fold for row in found)
+    assert len(found) == 80 and all(fold_of[row.detected_language] != row.fold for row in found)
 
 
 def test_without_labels_nothing_is_detected(spark):
@@ -92,19 +92,25 @@ def test_every_record_gets_a_corpus_probability(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("job", "inputs"),
+    ("learn", "score", "inputs"),
     [
-        (jobs.learn_rejections, (tables.REPO_RESULTS, tables.ENTITY_DECISIONS)),
-        (jobs.learn_corpora, (tables.SERIAL_RECORDS, tables.COLUMN_MAPPING, tables.FEATURE_DECISIONS)),
+        (jobs.learn_rejections, jobs.score_repositories, (tables.REPO_RESULTS, tables.ENTITY_DECISIONS)),
+        (
+            jobs.learn_corpora,
+            jobs.score_records,
+            (tables.SERIAL_RECORDS, tables.COLUMN_MAPPING, tables.FEATURE_DECISIONS),
+        ),
     ],
     ids=["rejections", "corpora"],
 )
-def test_held_out_scores_separate_the_classes_as_reported(spark, sample_folder, tmp_path, job, inputs):
-    _, labels, scores = zip(*job(spark, *locations(sample_folder, *inputs), str(tmp_path)).collect())
+def test_held_out_scores_separate_the_classes_as_reported(spark, sample_folder, tmp_path, learn, score, inputs):
+    places = locations(sample_folder, *inputs)
+    keys, labels, scores = zip(*learn(spark, *places, str(tmp_path)).collect())
     (report,) = records(spark.read.parquet(str(tmp_path / "report")))
     assert auc(labels, scores) > 0.75
     assert report["auc"] == pytest.approx(auc(labels, scores), abs=0.005)
-    assert spark.read.parquet(str(tmp_path / "model")).columns == ["token", "label", "weight"]
+    by_saved_model = dict(score(spark, places[0], str(tmp_path / "model"), str(tmp_path / "later")).collect())
+    assert auc(labels, [by_saved_model[key] for key in keys]) > auc(labels, scores)
 
 
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, request):

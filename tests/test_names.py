@@ -107,7 +107,9 @@ def test_matching_names_always_share_a_signature(threshold):
     for left, right in (near_pair(dice) for _ in range(8000)):
         if key_score(left, right) > threshold:
             matches += 1
-            assert {(-role, text) for role, text in signer.sign(left)} & set(signer.sign(right)), (left, right)
+            a, b = signer.sign(left), signer.sign(right)
+            meetings = (a.shared, b.shared), (a.needed, b.offered), (a.offered, b.needed)
+            assert any(set(ours) & set(theirs) for ours, theirs in meetings), (left, right)
     assert matches > 1000
 
 
