@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -41,8 +41,10 @@ class Command:
     fixed: dict[str, object] = field(default_factory=dict)
 
     @property
-    def parameters(self) -> list[str]:
-        return [name for name in inspect.signature(self.job).parameters if name not in self.fixed]
+    def parameters(self) -> dict[str, object]:
+        """The type of each open parameter."""
+        declared = inspect.signature(self.job).parameters
+        return {name: parameter.annotation for name, parameter in declared.items() if name not in self.fixed}
 
 
 COMMANDS = {
@@ -50,6 +52,7 @@ COMMANDS = {
     "directory-network": Command(directory.build_network, "turn crawled pages into a people table and two graphs"),
     "clean-people": Command(people.clean_people, "apply corrected names and added areas to the people table"),
     "export-graph": Command(networks.export_affiliation_graph, "save the people table's graph as GEXF"),
+    "export-network": Command(networks.export_person_network, "save the people table's person network as GEXF"),
     "ingest-results": Command(results_store.ingest_csv, "load raw search-result CSV files into a typed table"),
     "export-results": Command(results_store.export_csv, "save search results as CSV"),
     "upsert-results": Command(results_store.upsert_results, "merge a fresh crawl into the stored results"),
@@ -110,9 +113,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_options(parser: argparse.ArgumentParser, parameters: Sequence[str]) -> None:
+def _add_options(parser: argparse.ArgumentParser, parameters: Mapping[str, object]) -> None:
     for name in filter(LOCATIONS.get, parameters):
-        parser.add_argument(f"--{name}", required=True, metavar="PATH", help=LOCATIONS[name])
+        parser.add_argument(f"--{name}", required=parameters[name] is str, metavar="PATH", help=LOCATIONS[name])
     if "inputs" in parameters:
         for kind in KINDS:
             group = parser.add_argument_group(f"{kind.name} results, in one table or in one place per snapshot")
@@ -137,7 +140,7 @@ def _add_options(parser: argparse.ArgumentParser, parameters: Sequence[str]) ->
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
 
 
-def _job_arguments(options: argparse.Namespace, parameters: Sequence[str]) -> dict[str, object]:
+def _job_arguments(options: argparse.Namespace, parameters: Mapping[str, object]) -> dict[str, object]:
     values = {name: value for name, value in vars(options).items() if name in parameters}
     if "inputs" in parameters:
         values["inputs"] = _snapshots(vars(options))

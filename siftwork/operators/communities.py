@@ -55,7 +55,7 @@ def find_communities(
 
 
 def modularity(communities: DataFrame, members: DataFrame) -> DataFrame:
-    """One row ``(communities, modularity)``: how much more weight lies inside communities than chance would put there."""
+    """One row ``(communities, modularity)``: the weight inside communities beyond what chance would give."""
     placed = lookup_join(members, communities.select("node", "community"), ["node"], ["group"], "inner")
     cells = materialize(placed.groupBy("group", "community").agg(F.count("*").cast("double").alias("inside")))
     sized = lookup_join(cells, cells.groupBy("group").agg(F.sum("inside").alias("size")), ["group"], ["community"])

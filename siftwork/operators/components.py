@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.groups import apply_to_small_groups, dense_ids, measure_groups
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, source: str, target: str, within: Seq
     has an odd cycle or a self-link. Rows that differ in ``within``, which must not be null, are separate graphs.
     """
     ends = F.least(source, target).alias("a"), F.greatest(source, target).alias("b")
-    links = materialize(edges.dropna(subset=[source, target]).select(*within, *ends, F.lit(True).alias("flip")).distinct())
+    complete = edges.dropna(subset=[source, target])
+    links = materialize(complete.select(*within, *ends, F.lit(True).alias("flip")).distinct())
     merges = []
     for seed in count():
         total, largest = measure_groups(links, within)
@@ -49,9 +50,9 @@ def connected_components(edges: DataFrame, source: str, target: str, within: Seq
 
 
 def _choose_merges(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
-    """For each node: the ``root`` it merges into, whether that lies on the other side, and whether it has an odd loop."""
+    """Per node: the ``root`` it merges into, whether that is on the other side, and whether it has an odd loop."""
 
-    def option(node: str, root: str):
+    def option(node: str, root: str) -> Column:
         flip = F.col("flip") & (F.col(node) != F.col(root))
         return F.struct(F.col(node).alias("node"), F.col(root).alias("root"), flip.alias("flip"))
 
@@ -111,7 +112,7 @@ def _solve_small_graphs(links: DataFrame, within: Sequence[str], total: int) ->
         found = {"root": nodes["node"].take(lowest[::2] // 2), "flip": lowest[::2] % 2 == 1}
         return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **found, "odd": lowest[::2] == lowest[1::2]})
 
-    shape = links.select(*within, F.col("a").alias("node"), F.col("a").alias("root"), "flip", F.col("flip").alias("odd"))
+    shape = links.selectExpr(*within, "a as node", "a as root", "flip", "flip as odd")
     return apply_to_small_groups(links, within, total, solve, shape.schema.toNullable())
 
 

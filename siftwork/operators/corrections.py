@@ -42,6 +42,24 @@ def apply_row_decisions(people: DataFrame, log: DataFrame) -> DataFrame:
     return append_areas(correct_names(people, log), log)
 
 
+def audit_row_decisions(people: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per answer, with its ``deliveries`` and what became of the name and of the areas that it gave."""
+    answers = log.groupBy(
+        "seq", "row_id", F.isnotnull("corrected_name").alias("renames"), F.isnotnull("additional_areas").alias("adds")
+    ).agg(F.count("*").alias("deliveries"))
+    last = log.groupBy("row_id").agg(F.max(F.when(F.isnotnull("corrected_name"), F.col("seq"))).alias("last_seq"))
+    rows = people.select("row_id", differs(F.col("name"), F.col("committee_member")).alias("mismatches"))
+    unknown = F.when(F.isnull("mismatches"), "unknown_row")
+    name_status = unknown.when(~F.col("mismatches"), "names_agree").when(F.col("seq") < F.col("last_seq"), "superseded")
+    return lookup_join(answers, last.join(rows, "row_id"), ["row_id"], ["seq"]).select(
+        "seq",
+        "row_id",
+        "deliveries",
+        F.when(F.col("renames"), name_status.otherwise("applied")).alias("name_status"),
+        F.when(F.col("adds"), unknown.otherwise("applied")).alias("areas_status"),
+    )
+
+
 def added_areas(people: DataFrame, log: DataFrame) -> DataFrame:
     """``(site, name, affiliation)`` for each comma-separated area that was added to a row."""
     pieces = log.select("row_id", F.explode(F.split("additional_areas", ",")).alias("piece"))

@@ -16,12 +16,12 @@ def current_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFram
 
     Fetches are compared by id alone. The markup moves once, spread evenly by ``page_id`` for the parsing to come.
     """
-    fetched = pages.where(F.col("html").isNotNull())
+    fetched = pages.select("site", "url", "page_id", "html").where(F.col("html").isNotNull())
     latest = fetched.groupBy("site", "url").agg(F.max("page_id").alias("page_id"))
     if wanted is not None:
         latest = latest.join(wanted.select("site", "url").distinct(), ["site", "url"], "left_semi")
     spread = fetched.repartition(task_count(pages.sparkSession), "page_id")
-    return spread.join(latest.select("page_id").hint("shuffle_hash"), "page_id").select("site", "url", "page_id", "html")
+    return spread.join(latest.select("page_id").hint("shuffle_hash"), "page_id")
 
 
 def extract_records(

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siftwork.functions.signatures import LOWEST_THRESHOLD, name_signatures
+from siftwork.functions.signatures import LOWEST_THRESHOLD, Signatures, name_signatures
 from siftwork.functions.similarity import MATCH_THRESHOLD, key_score, score_matrix, token_key
-from siftwork.operators.columns import union_by_name
+from siftwork.operators.columns import prefix_columns, union_by_name
 from siftwork.operators.components import connected_components
 from siftwork.operators.groups import split_by_size
 from siftwork.operators.ordering import top_per_group
-from siftwork.operators.skew import gather_tiles, lookup_join, tiled_join
+from siftwork.operators.skew import gather_tiles, hot_keys, lookup_join, tiled_join
 from siftwork.runtime import materialize, task_count, tile_side
 
 # From a tile's scores, the rows and the columns of the pairs to keep.
@@ -129,28 +129,31 @@ def _match_in_one_tile(names: DataFrame, within: Sequence[str], threshold: int)
 
 
 def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int, max_edits: int | None) -> DataFrame:
-    """Signatures are joined as hashes. A collision only adds a candidate, which scoring then rejects."""
+    """Only 64-bit hashes and ids are joined. A collision merely adds a candidate, which is then rejected."""
     tasks = task_count(names.sparkSession)
-    signed = names.repartition(tasks, "name", *within).withColumn(
-        "signatures", name_signatures(token_key(F.col("name")), threshold, max_edits)
-    )
-
-    def hashes(role: str):
-        return F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role)
-
-    hashed = materialize(signed.select(*names.columns, *map(hashes, ("shared", "needed", "offered"))))
+    signatures = name_signatures(token_key(F.col("name")), threshold, max_edits)
+    hashes = [
+        F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role)
+        for role in Signatures._fields
+    ]
+    spread = names.repartition(tasks, "name", *within).withColumn("signatures", signatures)
+    signed = materialize(spread.select(*names.columns, F.monotonically_increasing_id().alias("id"), *hashes))
 
-    def side(name: str, plain: str, inverted: str) -> DataFrame:
+    def side(end: str, plain: str, inverted: str) -> DataFrame:
         """Each side inverts the bits of another role, so that needed hashes meet only offered ones."""
-        signatures = F.concat("shared", plain, F.transform(inverted, F.bitwise_not))
-        holder = F.struct(F.struct(F.lit(0), *within).alias("scope"), "name").alias(name)
-        return hashed.where(f"is_{name}").select(F.explode(signatures).alias("signature"), holder)
+        held = F.explode(F.concat("shared", plain, F.transform(inverted, F.bitwise_not)))
+        return signed.where(f"is_{end}").select(held.alias("signature"), F.col("id").alias(f"{end}_id"))
 
     met = tiled_join(side("left", "needed", "offered"), side("right", "offered", "needed"), ["signature"])
-    candidates = met.where(F.col("left.scope") == F.col("right.scope")).select(
-        *(f"left.scope.{name}" for name in within), *(F.col(f"{end}.name").alias(end) for end in ("left", "right"))
-    )
-    return _verify(candidates.distinct().repartition(tasks, "left", "right"), threshold)
+    named = candidates = materialize(met.select("left_id", "right_id").distinct())
+    for end in ("left", "right"):
+        on = [f"{end}_id"]
+        spelled = prefix_columns(signed.select("id", "name", *within), f"{end}_")
+        named = lookup_join(named, spelled, on, candidates.columns, hot=hot_keys(candidates, on))
+    for name in within:
+        named = named.where(F.col(f"left_{name}") == F.col(f"right_{name}")).withColumnRenamed(f"left_{name}", name)
+    pairs = named.selectExpr(*within, "left_name as left", "right_name as right")
+    return _verify(pairs.repartition(tasks, "left", "right"), threshold)
 
 
 def _verify(candidates: DataFrame, threshold: int) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from siftwork.operators.columns import melt, project_columns, require_columns, union_by_name
 from siftwork.operators.cooccurrence import ordered_pair_counts
 from siftwork.operators.dedupe import first_non_null, first_present, keep_last
+from siftwork.operators.neighbours import count_neighbours
+from siftwork.operators.projection import memberships
 
 AFFILIATION_COLUMNS = ("research_area", "committee_title")
 PERSON_ATTRIBUTES = ("description", "url")
@@ -48,12 +50,12 @@ def affiliation_graph(people: DataFrame, order: str = "row_id") -> Graph:
         F.when(F.bool_or(is_area), "research_area").otherwise("committee_title").alias("variable"),
         *(first_present(F.when(is_area, F.col(name)), order).alias(name) for name in AREA_ATTRIBUTES),
     )
-    nodes = [
-        side.select("site", F.lit(number).cast("long").alias("bipartite"), F.col(label).alias("label"), *side.columns[2:])
+    sides = [
+        side.selectExpr("site", f"bigint({number}) as bipartite", f"{label} as label", *side.columns[2:])
         for side, number, label in ((persons, PEOPLE_SIDE, "name"), (groups, AFFILIATION_SIDE, "affiliation"))
     ]
     edges = long.select("site", F.col("name").alias("person"), "affiliation").dropna().distinct()
-    return Graph(union_by_name(*nodes), edges)
+    return Graph(union_by_name(*sides), edges)
 
 
 def nodes_with_degree(graph: Graph) -> DataFrame:
@@ -64,6 +66,21 @@ def nodes_with_degree(graph: Graph) -> DataFrame:
     return graph.nodes.join(degrees, on, "left").fillna({"degree": 0})
 
 
+def links_through_missing(people: DataFrame) -> DataFrame:
+    """Per site with any, its ``links`` between people and the ``false_links`` that a missing value would add.
+
+    A tool that treats a missing affiliation as one more node links all people who have a gap on some row.
+    """
+    ties = melt(people, ["site", "name"], AFFILIATION_COLUMNS)
+    members = memberships(ties.withColumn("value", F.concat_ws("=", F.lit(""), "value")), "name", "value", ["site"])
+    real, inflated = (
+        count_neighbours(rows, ["site"]).groupBy("site").agg(F.expr("sum(degree) div 2").alias(name))
+        for rows, name in ((members.where("group != ''"), "links"), (members, "all_links"))
+    )
+    sites = inflated.join(real, "site", "left").fillna({"links": 0})
+    return sites.select("site", "links", (F.col("all_links") - F.col("links")).alias("false_links"))
+
+
 def bipartite_from_events(
     events: DataFrame, first: Side, second: Side, edge_attributes: Mapping[str, str], order: str
 ) -> Graph:

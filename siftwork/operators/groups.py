@@ -22,7 +22,7 @@ def measure_groups(rows: DataFrame, within: Sequence[str]) -> tuple[int, int]:
 def split_by_size(
     rows: DataFrame, within: Sequence[str], spread_by: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The stored ``rows`` of the groups with at most ``limit`` rows, and those of the larger groups if there are any."""
+    """The stored ``rows`` of the groups with at most ``limit`` rows, and those of the larger groups, if any."""
     large = rows.groupBy(*within).count().where(F.col("count") > limit).select(*within)
     if large.isEmpty():
         return rows, None

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.search import normalize_query, parse_timestamp
-from siftwork.functions.text import nan_to_null, sentinels_to_null
+from siftwork.functions.text import column, nan_to_null, sentinels_to_null
 from siftwork.operators.columns import ensure_columns, filter_values, union_by_name
 from siftwork.operators.dedupe import first_present, keep_last, recency
 from siftwork.operators.joins import anti_join, update_by_key
@@ -84,7 +84,7 @@ def harmonize(hits: DataFrame, order: Column | str = "ord") -> DataFrame:
 def relabel(hits: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace columns by those of ``labels``, which has one row for every entity."""
     replaced = [name for name in labels.columns if name not in ENTITY]
-    return lookup_join(hits.drop(*replaced), labels, ENTITY, ["ord"]).select(*hits.columns)
+    return lookup_join(hits.drop(*replaced), labels, ENTITY, ["ord"]).select(*map(column, hits.columns))
 
 
 def newest_per_search(hits: DataFrame, *extras: Column, ties: Sequence[str] = ("ord",)) -> DataFrame:
@@ -122,7 +122,7 @@ def upsert_hits(stored: DataFrame, crawl: DataFrame) -> DataFrame:
     names = [name for name in stored.columns if name not in (*SEARCH, "action")]
     incoming = newest_per_search(union_by_name(stored.where(F.lit(False)), crawl))
     sides = [
-        side.select(F.struct(*SEARCH).alias("key"), F.struct(*names, "action").alias(name))
+        side.select(F.struct(*SEARCH).alias("key"), F.struct(*map(column, names), "action").alias(name))
         for side, name in ((stored, "old"), (incoming, "new"))
     ]
     old, new = F.col("old"), F.col("new")

@@ -8,7 +8,11 @@ from siftwork.operators.hits import CONFIDENCE, ENTITY, entity_labels, named
 
 def consistency_report(hits: DataFrame) -> DataFrame:
     """The entities that lack a final language, or whose rows disagree on a label or on the keep flag."""
-    counted = {"detected_labels": "detected_language", "final_labels": "finalized_language", "keep_flags": "keep_resource"}
+    counted = {
+        "detected_labels": "detected_language",
+        "final_labels": "finalized_language",
+        "keep_flags": "keep_resource",
+    }
     combinations = (
         named(hits)
         .groupBy(*ENTITY, *counted.values())

@@ -86,7 +86,8 @@ def finalize_language(hits: DataFrame) -> DataFrame:
         .when(final.isNull() & (natural == UNINFORMATIVE_TERM_LANGUAGE), detected)
         .otherwise(final)
     )
-    return hits.join(F.broadcast(gates), "kind", "left").withColumn("finalized_language", settled).select(*hits.columns)
+    gated = hits.join(F.broadcast(gates), "kind", "left")
+    return gated.withColumn("finalized_language", settled).drop("_chinese_open", "_french_open")
 
 
 def reject_empty_repositories(hits: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ as hubs go, so hub links are worked out between classes rather than between node
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.ordering import top_per_group
-from siftwork.operators.projection import pair_members
+from siftwork.operators.projection import pair_members, weighted_projection
 from siftwork.operators.skew import MAX_HOT_KEYS, lookup_join, tiled_join
 from siftwork.runtime import materialize, tile_side
 
@@ -21,6 +21,9 @@ SKETCH_BITS = 13
 def count_neighbours(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``(within..., node, degree)`` for the nodes that share a group with at least one other."""
     classed = _with_hubs(members, within)
+    if classed is None:
+        links = _both_ways(weighted_projection(members, within))
+        return links.groupBy(*within, "node").agg(F.count("*").alias("degree"))
     on = [*within, "hubs"]
     in_hubs = _hub_members(classed, within)
     classes = in_hubs.groupBy(*on).agg(F.count("*").alias("size"))
@@ -37,16 +40,8 @@ def top_neighbours(members: DataFrame, count: int) -> DataFrame:
     ``count + 1`` of each class (one may be the node itself) can place. The result is exact.
     """
     classed = _with_hubs(members, ())
-    in_hubs = _hub_members(classed, ())
-    smallest = top_per_group(in_hubs, ["hubs"], ["node"], count + 1).select("hubs", F.col("node").alias("neighbour"))
-    offers = _linked_classes(in_hubs.select("hubs").distinct(), smallest, ())
-    best_offers = top_per_group(offers, ["hubs"], [F.desc("shared_hubs"), "neighbour"], count + 1)
-    through_hubs = lookup_join(in_hubs, best_offers, ["hubs"], ["node"], "inner").where("node != neighbour")
-    weight = (F.col("shared_others") + F.col("shared_hubs")).alias("weight")
-    candidates = _links_outside_hubs(classed, ()).select("node", "neighbour", weight)
-    candidates = candidates.union(through_hubs.select("node", "neighbour", "shared_hubs"))
-    weights = candidates.groupBy("node", "neighbour").agg(F.max("weight").alias("weight"))
-    return top_per_group(weights, ["node"], [F.desc("weight"), "neighbour"], count)
+    links = _both_ways(weighted_projection(members)) if classed is None else _possible_best_links(classed, count)
+    return top_per_group(links, ["node"], [F.desc("weight"), "neighbour"], count)
 
 
 def estimate_neighbours(members: DataFrame) -> DataFrame:
@@ -54,47 +49,57 @@ def estimate_neighbours(members: DataFrame) -> DataFrame:
 
     The large sketches of hubs are merged once per class, and are never shuffled once per member.
     """
+    hubs = _hubs(members, ())
     sketches = members.groupBy("group").agg(F.hll_sketch_agg("node", SKETCH_BITS).alias("sketch"))
-    marked = _mark_hubs(members, ())
-    small = _mark_hubs(sketches, (), members).where("not is_hub").drop("is_hub")
-    nodes = (
-        lookup_join(marked, small, ["group"], ["node"])
-        .groupBy("node")
-        .agg(F.count("*").alias("groups"), _hub_list(), F.hll_union_agg("sketch").alias("own"))
-    )
-    classes = marked.where("is_hub").groupBy("node").agg(_hub_list()).select("hubs")
-    merged = (
-        lookup_join(classes.distinct().withColumn("group", F.explode("hubs")), sketches, ["group"], ["hubs"])
-        .groupBy("hubs")
-        .agg(F.hll_union_agg("sketch").alias("shared"))
-    )
+    sketches = materialize(_mark(sketches, hubs))
+    sketched = lookup_join(members, sketches.withColumn("sketch", _unless_hub("sketch")), ["group"], ["node"])
+    own = F.hll_union_agg("sketch").alias("own")
+    nodes = materialize(sketched.groupBy("node").agg(F.count("*").alias("groups"), _hub_list(), own))
+    classes = nodes.select("hubs").distinct().withColumn("group", F.explode("hubs"))
+    merged = classes.join(F.broadcast(sketches.where("is_hub")), "group").groupBy("hubs")
+    reached = lookup_join(nodes, merged.agg(F.hll_union_agg("sketch").alias("shared")), ["hubs"], ["node"])
     everyone = (
         F.when(F.size("hubs") == 0, F.col("own"))
         .when(F.size("hubs") == F.col("groups"), F.col("shared"))
         .otherwise(F.hll_union("own", "shared"))
     )
-    estimate = F.greatest(F.hll_sketch_estimate(everyone) - 1, F.lit(0))
-    return lookup_join(materialize(nodes), merged, ["hubs"], ["node"]).select("node", "groups", estimate.alias("estimate"))
+    return reached.select("node", "groups", F.greatest(F.hll_sketch_estimate(everyone) - 1, F.lit(0)).alias("estimate"))
 
 
-def _mark_hubs(rows: DataFrame, within: Sequence[str], members: DataFrame | None = None) -> DataFrame:
+def _hubs(members: DataFrame, within: Sequence[str]) -> DataFrame:
     on = [*within, "group"]
-    sizes = (rows if members is None else members).groupBy(*on).count()
-    hubs = sizes.where(F.col("count") > tile_side(rows.sparkSession)).orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
-    return rows.join(F.broadcast(hubs), on, "left").withColumn("is_hub", F.isnotnull("count")).drop("count")
+    large = members.groupBy(*on).count().where(F.col("count") > tile_side(members.sparkSession))
+    return large.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS).select(*on)
+
+
+def _mark(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    flags = F.broadcast(hubs.withColumn("is_hub", F.lit(True)))
+    return rows.join(flags, hubs.columns, "left").fillna({"is_hub": False})
+
+
+def _unless_hub(name: str) -> Column:
+    return F.when(~F.col("is_hub"), F.col(name))
 
 
-def _hub_list():
+def _hub_list() -> Column:
     return F.sort_array(F.collect_list(F.when(F.col("is_hub"), F.col("group")))).alias("hubs")
 
 
-def _with_hubs(members: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Memberships with ``is_hub`` and the node's class, ``hubs``, which is null outside all hubs."""
-    marked = _mark_hubs(members, within)
+def _with_hubs(members: DataFrame, within: Sequence[str]) -> DataFrame | None:
+    """Memberships with ``is_hub`` and the node's class, ``hubs``, null outside all hubs; ``None`` without hubs."""
+    hubs = _hubs(members, within)
+    if hubs.isEmpty():
+        return None
+    marked = materialize(_mark(members, hubs))
     classes = marked.where("is_hub").groupBy(*within, "node").agg(_hub_list())
     return materialize(lookup_join(marked, classes, [*within, "node"], ["group"]))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    directions = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
+    return links.select(directions, "*").drop("source", "target")
+
+
 def _hub_members(classed: DataFrame, within: Sequence[str]) -> DataFrame:
     return classed.where(F.col("group") == F.col("hubs")[0]).select(*within, "node", "hubs")
 
@@ -116,5 +121,16 @@ def _links_outside_hubs(classed: DataFrame, within: Sequence[str]) -> DataFrame:
         .groupBy(*within, "source", "target")
         .agg(F.count("*").alias("shared_others"), F.max(shared_hubs).alias("shared_hubs"))
     )
-    directions = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
-    return pairs.select(*within, directions, "shared_others", "shared_hubs")
+    return _both_ways(pairs)
+
+
+def _possible_best_links(classed: DataFrame, count: int) -> DataFrame:
+    in_hubs = _hub_members(classed, ())
+    smallest = top_per_group(in_hubs, ["hubs"], ["node"], count + 1).select("hubs", F.col("node").alias("neighbour"))
+    offers = _linked_classes(in_hubs.select("hubs").distinct(), smallest, ())
+    best_offers = top_per_group(offers, ["hubs"], [F.desc("shared_hubs"), "neighbour"], count + 1)
+    through_hubs = lookup_join(in_hubs, best_offers, ["hubs"], ["node"], "inner").where("node != neighbour")
+    weight = (F.col("shared_others") + F.col("shared_hubs")).alias("weight")
+    candidates = _links_outside_hubs(classed, ()).select("node", "neighbour", weight)
+    candidates = candidates.union(through_hubs.select("node", "neighbour", "shared_hubs"))
+    return candidates.groupBy("node", "neighbour").agg(F.max("weight").alias("weight"))

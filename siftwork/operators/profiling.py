@@ -40,7 +40,7 @@ def decode_values(cells: DataFrame) -> DataFrame:
 
 def decode_columns(records: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """One row per record with one decoded column per entry of an ``{output: input}`` map."""
-    decoded = [_decoded(column(source), parse_literal(column(source))).alias(name) for name, source in sources.items()]
+    decoded = [_decoded(_text(source), parse_literal(_text(source))).alias(name) for name, source in sources.items()]
     return records.select(*RECORD_COLUMNS, *decoded)
 
 
@@ -77,7 +77,8 @@ def column_profile(records: DataFrame) -> DataFrame:
         F.count("*").alias("unique_values"),
         F.count_if(F.col("records") == 1).alias("singletons"),
     )
-    return sizes.withColumn("feature", F.explode(F.lit(feature_names(records)))).join(measures, FEATURE, "left").fillna(0)
+    every_feature = sizes.withColumn("feature", F.explode(F.lit(feature_names(records))))
+    return every_feature.join(measures, FEATURE, "left").fillna(0)
 
 
 def distribution_gap(records: DataFrame) -> DataFrame:
@@ -119,6 +120,10 @@ def estimate_frequent_values(records: DataFrame, share: float = 0.01) -> DataFra
     return values.dropna(subset=["value"]).where(F.col("records_estimate") >= 0.75 * share * F.col("filled"))
 
 
+def _text(name: str) -> Column:
+    return column(name).cast("string")
+
+
 def _decoded(cell: Column, parsed: Column) -> Column:
     return sentinels_to_null(F.when(parsed.isNull(), cell).otherwise(parsed["value"]), BLANKS)
 
@@ -129,11 +134,12 @@ def _classified(records: DataFrame) -> DataFrame:
 
 def _cells(records: DataFrame, ids: Sequence[str], features: Sequence[str] | None) -> DataFrame:
     features = feature_names(records) if features is None else features
-    return melt(records, ids, features, "feature").dropna(subset=["value"])
+    texts = records.select(*ids, *(_text(name).alias(name) for name in features))
+    return melt(texts, ids, features, "feature").dropna(subset=["value"])
 
 
 def _sketch_columns(records: DataFrame, sketch: Callable[[Column], Column]) -> DataFrame:
-    cells = {name: sentinels_to_null(column(name)) for name in feature_names(records)}
+    cells = {name: sentinels_to_null(_text(name)) for name in feature_names(records)}
     summaries = [
         F.struct(F.lit(name).alias("feature"), F.count(cell).alias("filled"), sketch(cell).alias("sketch"))
         for name, cell in cells.items()

@@ -23,8 +23,9 @@ def memberships(rows: DataFrame, node: str, group: str, within: Sequence[str] =
 def pair_members(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per group and two of its nodes, ``source < target``. Further columns appear once per end, prefixed."""
     on = [*within, "group"]
-    ends = [prefix_columns(members, f"{end}_", on).withColumnRenamed(f"{end}_node", end) for end in ("source", "target")]
-    return tiled_join(*ends, on).where(F.col("source") < F.col("target"))
+    sources = prefix_columns(members, "source_", on).withColumnRenamed("source_node", "source")
+    targets = prefix_columns(members, "target_", on).withColumnRenamed("target_node", "target")
+    return tiled_join(sources, targets, on).where(F.col("source") < F.col("target"))
 
 
 def weighted_projection(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -117,8 +117,8 @@ def resume_review(saved: DataFrame | None, fresh: DataFrame) -> DataFrame:
     if saved is None:
         return fresh
     alone = F.when(F.isnull("entity"), F.col("ord"))
-    new = anti_join(fresh.withColumn("_alone", alone), saved.withColumn("_alone", alone), [*ENTITY, "_alone"], "ord", True)
-    return union_by_name(saved, new.drop("_alone"))
+    sides = fresh.withColumn("_alone", alone), saved.withColumn("_alone", alone)
+    return union_by_name(saved, anti_join(*sides, [*ENTITY, "_alone"], "ord", nulls_match=True).drop("_alone"))
 
 
 def mark_pending(hits: DataFrame) -> DataFrame:
@@ -190,8 +190,9 @@ def review_and_double_check(hits: DataFrame, summary: DataFrame, log: DataFrame)
         reviewed.select(*ENTITY, "finalized_language", F.col("keep_resource").alias("_keep")),
         conflicts.where("resolution != 'open'").select(*ENTITY, F.col("language").alias("finalized_language")),
     )
-    updated = update_by_key(hits, updates, ENTITY, "ord").withColumn("keep_resource", F.coalesce("_keep", "keep_resource"))
-    return updated.drop("_keep"), conflicts.where("resolution = 'open'")
+    updated = update_by_key(hits, updates, ENTITY, "ord")
+    flagged = updated.withColumn("keep_resource", F.coalesce("_keep", "keep_resource")).drop("_keep")
+    return flagged, conflicts.where("resolution = 'open'")
 
 
 def review_progress(hits: DataFrame, log: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -231,5 +232,5 @@ def audit_log(log: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def _suggestion(candidates: Column) -> Column:
-    several = candidates.contains(",")
-    return F.coalesce(*(F.when(several & candidates.contains(code), pick) for code, pick in PREFERRED_LANGUAGES), candidates)
+    picks = [F.when(candidates.contains(code), pick) for code, pick in PREFERRED_LANGUAGES]
+    return F.when(candidates.contains(","), F.coalesce(*picks, candidates)).otherwise(candidates)

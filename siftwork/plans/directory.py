@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from siftwork.functions.html import Field, Selector
 from siftwork.functions.text import absolute_url, trim_space
 from siftwork.operators.extraction import current_pages, explode_roster, extract_records, extract_sections, follow_links
-from siftwork.operators.graphs import Graph, affiliation_graph
+from siftwork.operators.graphs import affiliation_graph
 from siftwork.operators.linkage import link_records, title_untitled
-from siftwork.operators.projection import weighted_projection
-from siftwork.plans.networks import write_affiliation_graph, write_person_network
+from siftwork.plans.networks import person_links, write_affiliation_graph, write_person_network
 from siftwork.runtime import materialize
 from siftwork.sources.csv import write_csv
 from siftwork.sources.files import require_separate
@@ -92,8 +91,8 @@ def export_people(spark: SparkSession, pages: str, output: str) -> DataFrame:
 def build_network(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Save ``people`` as CSV, ``affiliation_graph`` and ``person_network`` as GEXF, and return the network's edges."""
     people = _save_people(spark, pages, output).withColumn("place", F.struct("area_index", "person_index"))
-    graph = Graph(*map(materialize, affiliation_graph(people, "place")))
-    links = materialize(weighted_projection(graph.edges.toDF("site", "node", "group"), ["site"]))
+    graph = affiliation_graph(people, "place")
+    links = materialize(person_links(graph))
     write_affiliation_graph(graph, f"{output}/affiliation_graph")
     write_person_network(graph.nodes, links, f"{output}/person_network")
     return links

@@ -29,7 +29,7 @@ def combined_profile(spark: SparkSession, profiles: str, output: str) -> DataFra
 
 
 def triage_features(
-    spark: SparkSession, profiles: str, mapping: str, records: str, decisions: str, output: str
+    spark: SparkSession, profiles: str, mapping: str, records: str, decisions: str | None, output: str
 ) -> DataFrame:
     """Apply the answers to the combined profile, save it as a new CSV version under ``classified``, and return it.
 
@@ -37,7 +37,7 @@ def triage_features(
     """
     require_separate(spark, output, [mapping, records, decisions])
     combined = combined_profile(spark, profiles, output)
-    log = FEATURE_DECISIONS.read(spark, decisions)
+    log = FEATURE_DECISIONS.read_if_given(spark, decisions)
     catalogue = SERIAL_RECORDS.read(spark, records)
     names = materialize(triage.with_corpus_column(triage.disputed_names(combined), COLUMN_MAPPING.read(spark, mapping)))
     features = triage.features_among(names, catalogue)

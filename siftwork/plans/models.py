@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.text import words
+from siftwork.functions.text import column, words
 from siftwork.operators import classifier, languages, profiling, review, triage
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.hits import clean_labels, ensure_labels
@@ -118,13 +118,13 @@ def _repository_tokens(results: DataFrame) -> DataFrame:
 
 def _record_tokens(records: DataFrame, features: Sequence[str]) -> DataFrame:
     """``(record_id, classification, tokens)``: the decoded value of each of the ``features`` that a record has."""
-    tokens = F.array_compact(F.array(*(F.when(F.isnotnull(name), _fact(name)) for name in features)))
+    tokens = F.array_compact(F.array(*(F.when(column(name).isNotNull(), _fact(name)) for name in features)))
     decoded = profiling.decode_columns(records, {name: name for name in features})
     return decoded.select(*profiling.RECORD_COLUMNS, tokens.cast("array<string>").alias("tokens"))
 
 
 def _fact(name: str) -> Column:
-    return F.concat_ws("=", F.lit(f"#{name}"), name)
+    return F.concat_ws("=", F.lit(f"#{name}"), column(name))
 
 
 def _cross_fit(documents: DataFrame, sightings: DataFrame, names: Sequence[str], output: str) -> DataFrame:

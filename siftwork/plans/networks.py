@@ -1,10 +1,13 @@
 """Save the networks of the linked people table as GEXF documents for graph tools."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import xml_safe
 from siftwork.operators.graphs import AFFILIATION_SIDE, PEOPLE_SIDE, PERSON_ATTRIBUTES, Graph, affiliation_graph
+from siftwork.operators.projection import weighted_projection
 from siftwork.operators.skew import hot_keys, lookup_join
 from siftwork.runtime import materialize
 from siftwork.sources.files import require_separate
@@ -12,6 +15,11 @@ from siftwork.sources.gexf import element_id, read_gexf, write_gexf
 from siftwork.sources.tables import PEOPLE_ROWS
 
 
+def person_links(graph: Graph) -> DataFrame:
+    """``(site, source, target, weight)``: the people of an ``affiliation_graph`` by the affiliations they share."""
+    return weighted_projection(materialize(graph.edges.toDF("site", "node", "group")), ["site"])
+
+
 def write_affiliation_graph(graph: Graph, folder: str) -> None:
     """Write the result of ``affiliation_graph``."""
     ends = _node_id(PEOPLE_SIDE, "person").alias("source"), _node_id(AFFILIATION_SIDE, "affiliation").alias("target")
@@ -25,25 +33,46 @@ def write_person_network(nodes: DataFrame, links: DataFrame, folder: str) -> Non
     write_gexf(_identified(people), edges, folder)
 
 
-def read_affiliation_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Each edge of a written affiliation graph, with the attributes of its two nodes."""
-    attributes = dict.fromkeys(["site", *PERSON_ATTRIBUTES, "variable", "research_url"], "string")
-    nodes, edges = map(materialize, read_gexf(spark, folder, attributes))
-    people = nodes.select(F.col("id").alias("source"), "site", F.col("label").alias("person"), *PERSON_ATTRIBUTES)
-    groups = nodes.select(F.col("id").alias("target"), F.col("label").alias("affiliation"), "variable", "research_url")
+def read_edges(spark: SparkSession, folder: str, attributes: Sequence[str] = ()) -> DataFrame:
+    """``(source, target, weight)`` of a written graph, each end a struct of its site, label and text ``attributes``."""
+    nodes, edges = map(materialize, read_gexf(spark, folder, dict.fromkeys(["site", *attributes], "string")))
     joined = edges
-    for end, side in (("source", people), ("target", groups)):
-        joined = lookup_join(joined, side, [end], ["id"], hot=hot_keys(edges, [end]))
-    return joined.select("site", "person", "affiliation", *PERSON_ATTRIBUTES, "variable", "research_url")
+    for end in ("source", "target"):
+        described = nodes.select(F.col("id").alias(end), F.struct("site", "label", *attributes).alias(f"{end}_node"))
+        joined = lookup_join(joined, described, [end], ["id"], hot=hot_keys(edges, [end]))
+    return joined.selectExpr("source_node as source", "target_node as target", "weight")
 
 
 def export_affiliation_graph(spark: SparkSession, people: str, output: str) -> DataFrame:
     """Save the graph of a people table under ``affiliation_graph``, and return its edges as the document holds them."""
     require_separate(spark, output, [people])
+    folder = f"{output}/affiliation_graph"
+    write_affiliation_graph(_exportable_graph(spark, people), folder)
+    return read_edges(spark, folder, [*PERSON_ATTRIBUTES, "variable", "research_url"]).selectExpr(
+        "source.site",
+        "source.label as person",
+        "target.label as affiliation",
+        *(f"source.{name}" for name in PERSON_ATTRIBUTES),
+        "target.variable",
+        "target.research_url",
+    )
+
+
+def export_person_network(spark: SparkSession, people: str, output: str) -> DataFrame:
+    """Save the network of a people table under ``person_network``, and return its edges as the document holds them."""
+    require_separate(spark, output, [people])
+    folder = f"{output}/person_network"
+    graph = _exportable_graph(spark, people)
+    write_person_network(graph.nodes, person_links(graph), folder)
+    ends = "source.label as source", "target.label as target"
+    return read_edges(spark, folder).selectExpr("source.site", *ends, "bigint(weight) as weight")
+
+
+def _exportable_graph(spark: SparkSession, people: str) -> Graph:
+    """What XML forbids is deleted first, so that names differing only in such characters become one node."""
     rows = PEOPLE_ROWS.read(spark, people)
-    rows = rows.withColumns({name: xml_safe(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
-    write_affiliation_graph(affiliation_graph(rows), f"{output}/affiliation_graph")
-    return read_affiliation_edges(spark, f"{output}/affiliation_graph")
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return affiliation_graph(rows.withColumns({name: xml_safe(F.col(name)) for name in texts}))
 
 
 def _node_id(side: int | Column, label: str) -> Column:

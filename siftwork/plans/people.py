@@ -11,14 +11,14 @@ from siftwork.sources.tables import PEOPLE_ROWS, ROW_DECISIONS, write_table
 from siftwork.sources.versions import Versions
 
 
-def clean_people(spark: SparkSession, people: str, decisions: str, output: str) -> DataFrame:
+def clean_people(spark: SparkSession, people: str, decisions: str | None, output: str) -> DataFrame:
     """Save a ``preview``, the ``mismatches`` and a new CSV version under ``cleaned``, and return the cleaned table.
 
     Each run derives its result from the untouched table and the whole log, so it can be stopped and repeated freely.
     """
     require_separate(spark, output, [people, decisions])
     rows = PEOPLE_ROWS.read(spark, people)
-    cleaned = materialize(apply_row_decisions(rows, ROW_DECISIONS.read(spark, decisions)))
+    cleaned = materialize(apply_row_decisions(rows, ROW_DECISIONS.read_if_given(spark, decisions)))
     write_csv(preview_rows(rows, ["row_id"]), f"{output}/preview")
     write_table(mismatch_queue(rows), f"{output}/mismatches")
     Versions(spark, f"{output}/cleaned").write_csv(cleaned)

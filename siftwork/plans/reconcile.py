@@ -19,8 +19,6 @@ from siftwork.sources.tables import LABEL_COLUMNS, write_table
 # Earlier snapshots win ties, so that what curators have seen stays.
 SNAPSHOT_ORDER = ("saved", "older", "fresh")
 
-ADDED_COLUMNS = ("cleaned_search_query", "query_time", "newly_detected")
-
 _ROW_ORDER = ("snapshot_rank", "ord")
 
 
@@ -51,7 +49,7 @@ def reconcile_results(
     kept = materialize(hit_steps.relabel(_newest(merged, terms, trigger), hit_steps.entity_labels(merged, _order())))
     labelled = label_incrementally(kept.drop("snapshot_rank"), model)
     for source in inputs:
-        write_csv(source.kind.from_hits(labelled, *ADDED_COLUMNS), f"{output}/{source.kind.name}")
+        write_csv(source.kind.from_hits(labelled), f"{output}/{source.kind.name}")
     return labelled
 
 

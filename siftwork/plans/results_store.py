@@ -10,7 +10,7 @@ from siftwork.operators.columns import ensure_columns, union_by_name
 from siftwork.operators.hits import ensure_labels, named, newest_per_search, normalize_searches, upsert_hits
 from siftwork.operators.ordering import largest_first, with_position
 from siftwork.runtime import materialize
-from siftwork.sources.csv import read_csv, read_written_csv, write_csv
+from siftwork.sources.csv import read_written_csv, write_csv
 from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import EntityKind, Snapshots, locations_of
 from siftwork.sources.tables import write_table
@@ -23,11 +23,9 @@ def ingest_csv(spark: SparkSession, kind: EntityKind, files: Sequence[str], outp
     Returns the rows of both, with their ``problem``.
     """
     require_separate(spark, output, files)
-    schema = kind.table.schema
-    rows = read_csv(spark, files, schema, kind.table.optional, row_id=kind.table.row_id)
-    complete = ensure_columns(rows, {field.name: F.lit(None).cast(field.dataType) for field in schema})
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in kind.table.schema}
     problem = F.when(F.isnull(kind.key), "no_entity").when(F.isnull("search_query"), "no_query")
-    checked = materialize(complete.select(*schema.names, problem.alias("problem")))
+    checked = materialize(ensure_columns(kind.table.read_csv(spark, files), absent).withColumn("problem", problem))
     usable = write_table(checked.where("problem is null").drop("problem"), f"{output}/results")
     return union_by_name(usable, write_table(checked.where("problem is not null"), f"{output}/quarantine"))
 

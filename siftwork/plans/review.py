@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwork.operators import review
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.hits import SOURCE_TERMS, clean_labels, ensure_labels
-from siftwork.plans.reconcile import ADDED_COLUMNS, reconcile_results
+from siftwork.plans.reconcile import reconcile_results
 from siftwork.runtime import materialize
 from siftwork.sources.csv import write_csv
 from siftwork.sources.files import exists, modification_time, require_separate, total_bytes
@@ -27,14 +27,14 @@ def resume_state(spark: SparkSession, inputs: Sequence[Snapshots], output: str)
     return versions.write(review.mark_pending(_resumed(spark, inputs, versions.latest())))
 
 
-def review_results(spark: SparkSession, inputs: Sequence[Snapshots], decisions: str, output: str) -> DataFrame:
+def review_results(spark: SparkSession, inputs: Sequence[Snapshots], decisions: str | None, output: str) -> DataFrame:
     """Resume from the saved state, apply the answers, and save each kind as a new CSV version under its name.
 
     What still needs a curator is saved as ``queue``, ``evidence`` and ``conflicts``. Each run derives its result from
     the untouched inputs and the whole log, so it can be stopped and repeated freely.
     """
     require_separate(spark, output, [decisions, *locations_of(inputs)])
-    reviewed = _review(_resumed(spark, inputs), ENTITY_DECISIONS.read(spark, decisions), inputs, output)
+    reviewed = _review(_resumed(spark, inputs), ENTITY_DECISIONS.read_if_given(spark, decisions), inputs, output)
     for source in inputs:
         Versions(spark, f"{output}/{source.kind.name}").write_csv(source.kind.from_hits(reviewed))
     return reviewed
@@ -43,7 +43,7 @@ def review_results(spark: SparkSession, inputs: Sequence[Snapshots], decisions:
 def clean_search_results(
     spark: SparkSession,
     inputs: Sequence[Snapshots],
-    decisions: str,
+    decisions: str | None,
     output: str,
     terms: Sequence[str] = SOURCE_TERMS,
     trigger: str | None = None,
@@ -54,12 +54,12 @@ def clean_search_results(
     answers, only repeats the review.
     """
     require_separate(spark, output, [decisions, *locations_of(inputs)])
-    log = ENTITY_DECISIONS.read(spark, decisions)
+    log = ENTITY_DECISIONS.read_if_given(spark, decisions)
     stage = f"{output}/reconciled/{_fingerprint(spark, inputs, list(terms), trigger)}"
     reconciled = load_or_build(spark, f"{stage}/hits", lambda: reconcile_results(spark, inputs, stage, terms, trigger))
     reviewed = _review(reconciled, log, inputs, output)
     for source in inputs:
-        write_csv(source.kind.from_hits(reviewed, *ADDED_COLUMNS), f"{output}/{source.kind.name}")
+        write_csv(source.kind.from_hits(reviewed), f"{output}/{source.kind.name}")
     return reviewed
 
 

@@ -65,7 +65,8 @@ def member_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Which suppliers serve the same orders, and how often: the projection of a plain two-column relation."""
-    return projection.weighted_projection(projection.memberships(ORDER_LINES.load(spark, folder), "l_suppkey", "l_orderkey"))
+    served = projection.memberships(ORDER_LINES.load(spark, folder), "l_suppkey", "l_orderkey")
+    return projection.weighted_projection(served)
 
 
 def _members_and_loans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

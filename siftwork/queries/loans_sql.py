@@ -2,7 +2,8 @@
 
 _WITH_LOANS = """
 WITH RECURSIVE complete_events AS (
-    SELECT DISTINCT event_id, member_id, item_uri FROM borrow_events WHERE member_id IS NOT NULL AND item_uri IS NOT NULL
+    SELECT DISTINCT event_id, member_id, item_uri FROM borrow_events
+    WHERE member_id IS NOT NULL AND item_uri IS NOT NULL
 ), loans AS (
     SELECT DISTINCT member_id, item_uri FROM complete_events
 ), book_sequences AS (

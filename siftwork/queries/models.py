@@ -27,5 +27,6 @@ def keep_decision_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def serial_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each record is to belong to the ``tw`` corpus, judged by the kept features alone."""
-    places = [table.location(folder) for table in (tables.SERIAL_RECORDS, tables.COLUMN_MAPPING, tables.FEATURE_DECISIONS)]
+    inputs = tables.SERIAL_RECORDS, tables.COLUMN_MAPPING, tables.FEATURE_DECISIONS
+    places = [table.location(folder) for table in inputs]
     return models.learn_corpora(spark, *places, workspace(spark, "corpora"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from siftwork.operators import corrections, graphs, projection
 from siftwork.operators.centrality import centrality
-from siftwork.operators.columns import union_by_name
+from siftwork.operators.columns import melt, union_by_name
 from siftwork.operators.components import connected_components
-from siftwork.plans.networks import export_affiliation_graph
+from siftwork.operators.ordering import preview_rows
+from siftwork.plans.networks import export_affiliation_graph, export_person_network
 from siftwork.plans.people import clean_people
 from siftwork.runtime import workspace
 from siftwork.sources.tables import PEOPLE_ROWS, ROW_DECISIONS, write_table
@@ -16,6 +17,17 @@ from siftwork.streaming.decisions import follow_row_decisions
 SITE = ["site"]
 
 
+def people_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five rows of the people table with every cell as text."""
+    return preview_rows(PEOPLE_ROWS.load(spark, folder), ["row_id"])
+
+
+def people_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The people table with one row per row and kind of affiliation, missing ones included."""
+    people = PEOPLE_ROWS.load(spark, folder)
+    return melt(people, people.drop(*graphs.AFFILIATION_COLUMNS).columns, graphs.AFFILIATION_COLUMNS)
+
+
 def name_mismatch_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The saved queue of rows whose directory name and roster name differ."""
     return write_table(corrections.mismatch_queue(PEOPLE_ROWS.load(spark, folder)), workspace(spark, "mismatches"))
@@ -32,6 +44,11 @@ def row_decisions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return follow_row_decisions(spark, *places).select("row_id", "name", "committee_member", "research_area")
 
 
+def row_decision_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which corrected names and added areas took effect, and why the others did not."""
+    return corrections.audit_row_decisions(PEOPLE_ROWS.load(spark, folder), ROW_DECISIONS.load(spark, folder))
+
+
 def affiliation_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The people and affiliations of each site as graph nodes, with attributes and degrees."""
     return graphs.nodes_with_degree(graphs.affiliation_graph(PEOPLE_ROWS.load(spark, folder)))
@@ -42,12 +59,23 @@ def affiliation_graph_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_affiliation_graph(spark, PEOPLE_ROWS.location(folder), workspace(spark, "graph"))
 
 
+def person_network_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted links between people as they come back from their GEXF export."""
+    return export_person_network(spark, PEOPLE_ROWS.location(folder), workspace(spark, "graph"))
+
+
+def missing_affiliation_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many false links each site's network would gain if a missing affiliation counted as a shared one."""
+    return graphs.links_through_missing(PEOPLE_ROWS.load(spark, folder))
+
+
 def people_projection(spark: SparkSession, folder: str) -> DataFrame:
     """People linked by the number of affiliations they share. Whoever shares none has one row of weight 0."""
     people = PEOPLE_ROWS.load(spark, folder)
     members = _memberships(people)
-    alone = projection.isolated_nodes(_persons(people), members, SITE).selectExpr("site", "node as source", "0 as weight")
-    return union_by_name(projection.weighted_projection(members, SITE), alone)
+    alone = projection.isolated_nodes(_persons(people), members, SITE)
+    links = projection.weighted_projection(members, SITE)
+    return union_by_name(links, alone.selectExpr("site", "node as source", "0 as weight"))
 
 
 def affiliation_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +88,9 @@ def cleaned_people_network(spark: SparkSession, folder: str) -> DataFrame:
     """The weight of each link between people before and after the curators' corrections."""
     people, log = PEOPLE_ROWS.load(spark, folder), ROW_DECISIONS.load(spark, folder)
     corrected = corrections.correct_names(people, log)
+    before = graphs.affiliations(people)
     after = union_by_name(graphs.affiliations(corrected), corrections.added_areas(corrected, log))
-    states = [ties.selectExpr("site", "name as node", "affiliation as group") for ties in (graphs.affiliations(people), after)]
+    states = [ties.selectExpr("site", "name as node", "affiliation as group") for ties in (before, after)]
     return projection.compare_projections(*states, SITE)
 
 

@@ -20,6 +20,12 @@ ties AS (
 
 _WITH_GRAPH = f"WITH RECURSIVE people AS (SELECT * FROM people_rows), {_GRAPH}"
 
+_NOT_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+
+_WITH_EXPORTED_GRAPH = f"""WITH people AS (
+    SELECT row_id, regexp_replace(COLUMNS(* EXCLUDE row_id), '{_NOT_XML}', '', 'g') FROM people_rows
+), {_GRAPH}"""
+
 _CORRECTED = """
 answers AS (
     SELECT row_id, arg_max(corrected_name, seq) AS corrected, string_agg(additional_areas, ', ' ORDER BY seq) AS added
@@ -31,6 +37,31 @@ answers AS (
     ) FROM people_rows LEFT JOIN answers USING (row_id)
 )"""
 
+FIRST_ROWS = "SELECT COLUMNS(*)::VARCHAR FROM (SELECT * FROM people_rows ORDER BY row_id LIMIT 5)"
+
+LONG_PEOPLE = "SELECT * FROM people_rows UNPIVOT INCLUDE NULLS (value FOR variable IN (research_area, committee_title))"
+
+AUDITED_CORRECTIONS = """
+SELECT seq, row_id, deliveries,
+    CASE
+        WHEN corrected_name IS NULL THEN NULL
+        WHEN site IS NULL THEN 'unknown_row'
+        WHEN name = committee_member THEN 'names_agree'
+        WHEN seq < max(seq) OVER (PARTITION BY row_id, corrected_name IS NULL) THEN 'superseded'
+        ELSE 'applied' END AS name_status,
+    CASE WHEN additional_areas IS NOT NULL THEN if(site IS NULL, 'unknown_row', 'applied') END AS areas_status
+FROM (SELECT *, count(*) AS deliveries FROM row_decisions GROUP BY ALL) LEFT JOIN people_rows USING (row_id)"""
+
+LINKS_THROUGH_MISSING = """
+WITH ties AS (
+    SELECT DISTINCT site, name, unnest([research_area, committee_title]) AS affiliation FROM people_rows
+), pairs AS (
+    SELECT site, count(a.affiliation) AS weight FROM ties a JOIN ties b USING (site)
+    WHERE a.name < b.name AND a.affiliation IS NOT DISTINCT FROM b.affiliation GROUP BY site, a.name, b.name
+)
+SELECT site, count(*) FILTER (weight > 0) AS links, count(*) FILTER (weight = 0) AS false_links
+FROM pairs GROUP BY site"""
+
 MISMATCH_QUEUE = """
 SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS queue_position, count(*) OVER () AS queue_length,
     site, name, committee_member, url
@@ -53,10 +84,9 @@ SELECT site, 1, affiliation, NULL, NULL, coalesce(variable, 'committee_title'),
     count(name)
 FROM ties LEFT JOIN areas USING (site, affiliation) GROUP BY ALL"""
 
-EXPORTED_AFFILIATIONS = rf"""WITH people AS (
-    SELECT row_id, regexp_replace(COLUMNS(* EXCLUDE row_id), '[\x00-\x08\x0b\x0c\x0e-\x1f\x{{fffe}}\x{{ffff}}]', '', 'g')
-    FROM people_rows
-), {_GRAPH}
+EXPORTED_PERSON_LINKS = f"{_WITH_EXPORTED_GRAPH} SELECT * FROM links"
+
+EXPORTED_AFFILIATIONS = f"""{_WITH_EXPORTED_GRAPH}
 SELECT site, name AS person, affiliation, description, url, coalesce(variable, 'committee_title') AS variable,
     research_url
 FROM ties JOIN persons USING (site, name) LEFT JOIN areas USING (site, affiliation)"""

@@ -7,8 +7,8 @@ from siftwork.operators import hits, label_reports, languages
 from siftwork.operators.dedupe import keep_first
 from siftwork.operators.hits import SEARCH, clean_labels, normalize_searches
 from siftwork.plans import results_store
-from siftwork.plans.reconcile import ADDED_COLUMNS, SNAPSHOT_ORDER, reconcile_results
-from siftwork.runtime import workspace
+from siftwork.plans.reconcile import SNAPSHOT_ORDER, reconcile_results
+from siftwork.runtime import materialize, workspace
 from siftwork.sources.search_results import ACCOUNT, KINDS, REPOSITORY, EntityKind, Snapshots, load_hits
 from siftwork.sources.tables import LABEL_COLUMNS, REPO_RESULTS, USER_RESULTS
 from siftwork.streaming.deliveries import follow_results
@@ -58,6 +58,15 @@ def finalize_language(spark: SparkSession, folder: str) -> DataFrame:
     return settled.select("kind", "ord", "finalized_language", "keep_resource")
 
 
+def label_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+    """The first hit of each entity under each search, detected only where it has no label yet and settled by rule."""
+    labelled = normalize_searches(_labels(spark, folder))
+    detector = materialize(languages.train_detector(languages.label_texts(labelled)))
+    needed = labelled.select(*SEARCH, "ord", "entity_text", "size", "natural_language", *LABEL_COLUMNS)
+    settled = languages.label_incrementally(materialize(keep_first(needed, SEARCH, "ord")), detector)
+    return settled.select(*SEARCH, "ord", "newly_detected", *LABEL_COLUMNS)
+
+
 def consistency_report(spark: SparkSession, folder: str) -> DataFrame:
     """The entities that lack a final language or whose rows disagree."""
     return label_reports.consistency_report(_labels(spark, folder))
@@ -101,7 +110,7 @@ def results_upsert(spark: SparkSession, folder: str) -> DataFrame:
     source = Snapshots.in_one_table(REPOSITORY, REPO_RESULTS.location(folder))
     stored = results_store.upsert_results(spark, [source], workspace(spark, "upsert"))
     names = "full_name cleaned_search_query action ord query_time description finalized_language keep_resource"
-    return REPOSITORY.from_hits(stored, "cleaned_search_query", "query_time", "action").select(*names.split())
+    return REPOSITORY.from_hits(stored).select(*names.split())
 
 
 def results_newest_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +123,7 @@ def latest_results_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The newest hit per repository and search, as a streaming job keeps it while results arrive."""
     latest = follow_results(spark, REPOSITORY, REPO_RESULTS.location(folder), workspace(spark, "latest"))
     names = "full_name cleaned_search_query ord query_time description size hits"
-    return REPOSITORY.from_hits(latest, "cleaned_search_query", "query_time", "hits").select(*names.split())
+    return REPOSITORY.from_hits(latest).select(*names.split())
 
 
 def _searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +136,6 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reconcile(spark: SparkSession, folder: str, kind: EntityKind) -> DataFrame:
     inputs = [Snapshots.in_one_table(kind, kind.table.location(folder))]
-    rows = kind.from_hits(reconcile_results(spark, inputs, workspace(spark, "reconcile")), *ADDED_COLUMNS)
+    rows = kind.from_hits(reconcile_results(spark, inputs, workspace(spark, "reconcile")))
     names = "cleaned_search_query ord snapshot query_time natural_language newly_detected"
     return rows.select(kind.key, *names.split(), *LABEL_COLUMNS)

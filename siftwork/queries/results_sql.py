@@ -73,7 +73,8 @@ FROM hits h LEFT JOIN affected a ON h.kind = a.kind AND h.entity = a.entity"""
 FINAL_LANGUAGES = f"""{WITH_HITS}, trusted AS (
     SELECT *,
         coalesce(finalized_language, CASE
-            WHEN detected_language IN (natural_language, 'en', 'ny', 'ha', 'ig', 'lb', 'mg', 'sm', 'sn', 'st', 'tl', 'yo')
+            WHEN detected_language = natural_language
+                OR detected_language IN ('en', 'ny', 'ha', 'ig', 'lb', 'mg', 'sm', 'sn', 'st', 'tl', 'yo')
             THEN detected_language END) AS after_trusted,
         detected_language LIKE '%zh%' AND natural_language = 'zh' AS is_chinese,
         detected_language LIKE '%fr%' AND natural_language LIKE '%fr%' AS is_french
@@ -87,7 +88,8 @@ FINAL_LANGUAGES = f"""{WITH_HITS}, trusted AS (
         'fr', after_chinese) AS after_french
     FROM chinese
 )
-SELECT kind, ord, coalesce(after_french, if(natural_language = 'xh, zu', detected_language, NULL)) AS finalized_language,
+SELECT kind, ord,
+    coalesce(after_french, if(natural_language = 'xh, zu', detected_language, NULL)) AS finalized_language,
     if(kind = 'repo' AND size < 1 AND coalesce(detected_language, after_french, description) IS NULL,
         false, keep_resource) AS keep_resource
 FROM french"""

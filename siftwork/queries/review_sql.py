@@ -83,7 +83,8 @@ SELECT kind, ord, entity, snapshot, finalized_language, keep_resource, coalesce(
 FROM under_review LEFT JOIN entities USING (kind, entity)"""
 
 DECIDED_HITS = f"""{_WITH_ALL}
-SELECT kind, ord, entity, if(seq IS NULL, finalized_language, if(is_overruled, typed, suggestion)) AS finalized_language,
+SELECT kind, ord, entity,
+    if(seq IS NULL, finalized_language, if(is_overruled, typed, suggestion)) AS finalized_language,
     coalesce(NOT is_rejected, keep_resource) AS keep_resource, seq AS decision_seq
 FROM under_review LEFT JOIN entities USING (kind, entity) LEFT JOIN review_answers USING (kind, entity)"""
 
@@ -140,4 +141,5 @@ SELECT ord, entity AS login, finalized_language, keep_resource FROM reviewed WHE
 DAILY_DECISIONS = """
 SELECT entity_kind, stage, decided_on, count(*) AS decisions, count(*) FILTER (keep_answer = 'n') AS rejections,
     (sum(count(*)) OVER (PARTITION BY entity_kind, stage ORDER BY decided_on))::BIGINT AS decisions_so_far
-FROM (SELECT DISTINCT *, decided_at::DATE AS decided_on FROM entity_decisions) GROUP BY entity_kind, stage, decided_on"""
+FROM (SELECT DISTINCT *, decided_at::DATE AS decided_on FROM entity_decisions)
+GROUP BY entity_kind, stage, decided_on"""

@@ -71,8 +71,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new location in this application's part of the shared folder, which can be expired once it has ended."""
+    return f"{shared_folder(spark)}/siftwork-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -45,15 +45,20 @@ def read_csv(
     optional: Collection[str] = (),
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     row_id: str | None = None,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """Read CSV files by column name against a declared schema, although their headers may differ.
 
     A cell that is a missing token or does not fit its type becomes null. An ``optional`` column is null for the files
     that lack it, and absent if all do. If no file has the ``row_id`` column, the rows are numbered in file order.
+    With ``keep_undeclared``, further named columns follow as text. Fields may span lines, so a file is one task.
     """
     layouts = _layouts(spark, locations)
-    numbered = row_id is not None and not any(row_id in names for names, _, _ in layouts)
+    found = dict.fromkeys(name for names, _, _ in layouts for name in names if name)
+    numbered = row_id is not None and row_id not in found
     required = [name for name in schema.names if name not in optional and not (numbered and name == row_id)]
+    if keep_undeclared:
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in found if name not in schema.names)])
     parts = []
     for names, line_end, files in layouts:
         require_columns(names, required, files[0])
@@ -69,7 +74,7 @@ def read_csv(
 
 
 def _layouts(spark: SparkSession, locations: Sequence[str]) -> list[tuple[list[str], str, list[str]]]:
-    """``(column names, line ending, files)`` per distinct header. Executors read the headers; one row per file returns."""
+    """``(column names, line ending, files)`` per distinct header. Tasks find the headers, one row per file."""
     for location in locations:
         if not exists(spark, location):
             raise FileNotFoundError(f"There is no CSV input at {location}.")
@@ -82,8 +87,10 @@ def _layouts(spark: SparkSession, locations: Sequence[str]) -> list[tuple[list[s
         files_by_header.setdefault(header, []).append(unquote(file))
     if not files_by_header:
         raise ValueError(f"There is no CSV header in {', '.join(locations)}.")
-    return [(_names(header, files[0]), "\r\n" if header.endswith("\r") else "\n", files)
-            for header, files in files_by_header.items()]
+    return [
+        (_names(header, files[0]), "\r\n" if header.endswith("\r") else "\n", files)
+        for header, files in sorted(files_by_header.items())
+    ]
 
 
 def _names(header: str, file: str) -> list[str]:

@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.functions.text import column
 from siftwork.operators.columns import union_by_name
 from siftwork.sources.files import exists
 from siftwork.sources.tables import REPO_RESULTS, USER_RESULTS, Table
 
 # The columns that a curator sees for every kind of entity.
-SHARED_EVIDENCE = ("html_url", "natural_language", "detected_language", "search_query", "search_term", "search_term_source")
+SHARED_EVIDENCE = "html_url natural_language detected_language search_query search_term search_term_source".split()
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,11 @@ class EntityKind:
     def read_hits(self, spark: SparkSession, location: str) -> DataFrame:
         return self.to_hits(self.table.read(spark, location))
 
-    def from_hits(self, hits: DataFrame, *extra: str) -> DataFrame:
-        """The hits of this kind under the table's own column names."""
+    def from_hits(self, hits: DataFrame) -> DataFrame:
+        """The hits of this kind in the table's own columns, followed by those that no table declares."""
         rows = hits.where(F.col("kind") == self.name).withColumnsRenamed({"entity": self.key, "entity_text": self.text})
-        return rows.select(*self.table.schema.names, *extra)
+        further = rows.drop("kind", *(name for kind in KINDS for name in kind.table.schema.names)).columns
+        return rows.select(*self.table.schema.names, *map(column, further))
 
 
 REPOSITORY = EntityKind("repo", REPO_RESULTS, "full_name", "description")

@@ -1,5 +1,6 @@
 """The declared input tables, and how they are read and written."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftwork.operators.columns import require_columns
-from siftwork.sources.csv import read_csv
+from siftwork.sources.csv import MISSING_TOKENS, read_csv
 from siftwork.sources.files import exists, first_data_file, replacing, total_bytes
 
 # A Parquet input below this size may be a single row group, which only one task can read.
@@ -16,12 +17,17 @@ SINGLE_SPLIT_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. ``optional`` columns may be absent, and ``row_id`` is the row's position."""
+    """A table's name and schema.
+
+    ``optional`` columns may be absent, and ``row_id`` is the row's position. An ``extensible`` table may have further
+    columns, which jobs carry along.
+    """
 
     name: str
     ddl: str
     optional: tuple[str, ...] = ()
     row_id: str | None = None
+    extensible: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -42,13 +48,27 @@ class Table:
         if file is None:
             raise FileNotFoundError(f"There is no {self.name} table at {location}.")
         if "csv" in file.lower().split(".")[1:]:
-            return read_csv(spark, [location], self.schema, self.optional, missing_tokens=[""], row_id=self.row_id)
+            return self.read_csv(spark, [location], missing_tokens=[""])
         try:
-            present = spark.read.parquet(location).columns
+            actual = spark.read.parquet(location).schema
         except Py4JJavaError as error:
             raise ValueError(f"{location} is neither readable Parquet nor named as a CSV file.") from error
-        require_columns(present, [name for name in self.schema.names if name not in self.optional], location)
-        return spark.read.schema(StructType([f for f in self.schema if f.name in present])).parquet(location)
+        declared = self.schema
+        require_columns(actual.names, [name for name in declared.names if name not in self.optional], location)
+        fields = [field for field in declared if field.name in actual.names]
+        fields += [field for field in actual if self.extensible and field.name not in declared.names]
+        return spark.read.schema(StructType(fields)).parquet(location)
+
+    def read_if_given(self, spark: SparkSession, location: str | None) -> DataFrame:
+        """Like ``read``, but with no rows if there is no location, as for a log before its first answer."""
+        if location is None:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return self.read(spark, location)
+
+    def read_csv(
+        self, spark: SparkSession, locations: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS
+    ) -> DataFrame:
+        return read_csv(spark, locations, self.schema, self.optional, missing_tokens, self.row_id, self.extensible)
 
     def read_stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a folder into which Parquet files are delivered. A single file is a stream of one delivery."""
@@ -92,6 +112,7 @@ PEOPLE_ROWS = Table(
     """row_id bigint, site string, name string, description string, url string, research_area string,
     research_url string, research_description string, committee_member string, committee_title string""",
     row_id="row_id",
+    extensible=True,
 )
 COMMITTEE_SEATS = Table(
     "committee_seats", "seat_id bigint, site string, committee_title string, committee_member string", row_id="seat_id"
@@ -101,17 +122,21 @@ REPO_RESULTS = Table(
     f"ord bigint, snapshot string, full_name string, description string, size bigint, {_SEARCH_DDL}",
     optional=("snapshot", *LABEL_COLUMNS),
     row_id="ord",
+    extensible=True,
 )
 USER_RESULTS = Table(
     "user_results",
     f"ord bigint, snapshot string, login string, bio string, type string, location string, {_SEARCH_DDL}",
     optional=("snapshot", *LABEL_COLUMNS),
     row_id="ord",
+    extensible=True,
 )
 SERIAL_RECORDS = Table(
     "serial_records",
     "record_id bigint, classification string, " + ", ".join(f"{name} string" for name in _FEATURES),
+    optional=tuple(_FEATURES),
     row_id="record_id",
+    extensible=True,
 )
 COLUMN_PROFILES = Table(
     "column_profiles",
@@ -125,7 +150,9 @@ BORROW_EVENTS = Table(
     "borrow_events",
     """event_id bigint, member_id bigint, item_uri string, member_name string, item_title string, item_year int,
     borrowed_at timestamp_ntz, returned_at timestamp_ntz""",
+    optional=("member_name", "item_title", "item_year", "borrowed_at", "returned_at"),
     row_id="event_id",
+    extensible=True,
 )
 ORDER_LINES = Table("lineitem", "l_orderkey bigint, l_suppkey bigint")
 ENTITY_DECISIONS = Table(

@@ -5,6 +5,7 @@ repeated and replayed answers therefore give the same result as one batch job ov
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,15 +34,17 @@ def follow_entity_decisions(
     hits = clean_labels(union_by_name(*map(ensure_labels, tables)))
     summary = materialize(review.summarize_entities(hits))
     stream = ENTITY_DECISIONS.read_stream(spark, decisions, pace.files_per_batch)
-    return _follow(stream, output, review.current_decisions, lambda log: review.apply_decisions(hits, summary, log), pace)
+    return _follow(stream, output, review.current_decisions, partial(review.apply_decisions, hits, summary), pace)
 
 
-def follow_row_decisions(spark: SparkSession, decisions: str, people: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def follow_row_decisions(
+    spark: SparkSession, decisions: str, people: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Save the people table with all corrections so far under ``snapshots`` after each batch; return the last."""
     require_separate(spark, output, [decisions, people])
     rows = PEOPLE_ROWS.read(spark, people)
     stream = ROW_DECISIONS.read_stream(spark, decisions, pace.files_per_batch)
-    return _follow(stream, output, lambda log: log.distinct(), lambda log: apply_row_decisions(rows, log), pace)
+    return _follow(stream, output, lambda log: log.distinct(), partial(apply_row_decisions, rows), pace)
 
 
 def follow_feature_decisions(
@@ -51,7 +54,7 @@ def follow_feature_decisions(
     require_separate(spark, output, [decisions, profiles])
     combined = combined_profile(spark, profiles, output)
     stream = FEATURE_DECISIONS.read_stream(spark, decisions, pace.files_per_batch)
-    return _follow(stream, output, triage.current_answers, lambda log: triage.classify_features(combined, log), pace)
+    return _follow(stream, output, triage.current_answers, partial(triage.classify_features, combined), pace)
 
 
 def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: Pace = Pace()) -> DataFrame:

@@ -12,7 +12,7 @@ ApplyBatch = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """By default a job works off what has arrived and stops. With an ``interval``, such as ``1 minute``, it stays on."""
+    """A job works off what has arrived and stops, unless it is given an ``interval`` such as ``1 minute``."""
 
     files_per_batch: int | None = None
     interval: str | None = None

@@ -20,13 +20,16 @@ NAMES = [
 ]
 GROUPS = ["Maps", "Art", "Art ", "Tides, Kilns", "Board", "", "Quill", "Jon Marlowe", "Ink\x0b", "Ink", None, None]
 SITES = ["https://big.example", "https://b.example", "https://c.example"]
-LANGUAGES = [None, None, "en", "de", "fr", "fr ", "zh", "zh-CN", "yo", "xh", "xh, zu", "fr, it", "EN", "None", "", " ", "  "]
+LANGUAGES = [
+    None, None, "en", "de", "fr", "fr ", "zh", "zh-CN", "yo", "xh", "xh, zu", "fr, it", "EN", "None", "", " ", "  "
+]
 TEXTS = [
     "the quiet harbour", "der stille hafen", "le port tranquille", "静かな港", "", " ", "1234", "None", "NA", None, None,
     ' say "hi", \\ then\r\nleave\n ', "\ttabbed\r", "\U0001f600", "#hash",
 ]
 QUERIES = [
-    "s?q=%22Maps%22+topic%3Agis&per_page=9&page=2", 's?q="Maps"+topic:gis&per_page=9&page=1&page=3', "s?q=Maps+topic%3agis",
+    "s?q=%22Maps%22+topic%3Agis&per_page=9&page=2",
+    's?q="Maps"+topic:gis&per_page=9&page=1&page=3', "s?q=Maps+topic%3agis",
     "s?q=%22Humanities%22&page=1", "s?q=humanities", "&page=1", "s?q=%3%22A", "", None,
 ]
 TIMES = [
@@ -34,15 +37,19 @@ TIMES = [
     "2023-02-30", "2023-1-2", "2023-01-02 24:00:00", "2023-01-02T03:04:05Z", "2023-01-02\n", "2023", "NaT", "",
     "2023-01-02 03:04:05.1234567",
 ]
+TERMS = ["Digital Humanities", "Digital Humanities", "digital humanities", None]
 ANSWERS = ["y", "n", "n", "N", "no", "n ", "", None]
 CELLS = [
     "plain", None, None, "", " ", "  ", "' '", "''", "None", "'None'", "nan", "1985", "1985.0", "1.50", "050", "123-45",
-    "4, 6", "(7,)", "(1861, None)", "(True, 1.0)", "(1, 2, 3)", "[1, 2]", "True", "False", "0", "1e999", "{1: 2}", "{1, 2}",
+    "4, 6", "(7,)", "(1861, None)", "(True, 1.0)", "(1, 2, 3)",
+    "[1, 2]", "True", "False", "0", "1e999", "{1: 2}", "{1, 2}",
     "b'x'", "['a', None, 3, 'é']", '["a",None,3,"é"]', "[]", "{}", "['cut off", "{'a': }", "__import__('os')", "u'x'",
     "{'a': ' P ', 'b': 7, 'c': 1970}", "{'c': True, 'a': None}", "{'c': 99999999999999999999}", "{'c': '1970'}",
     "[{'a': 'S'}, {'a': 1}, 'x', {'z': 'y'}, {'a': 'S'}]", "'\\ud800'", " 12", "-3", "1_0",
 ]
-COLUMN_NAMES = ["title", "Title", "place", "a.b", "year", "notes", "record_id", "gone", "unmapped", "fresh", "\U0001f600"]
+COLUMN_NAMES = [
+    "title", "Title", "place", "a.b", "year", "notes", "record_id", "gone", "unmapped", "fresh", "\U0001f600"
+]
 CATEGORIES = ["well suited for categorical", "could be categorical", None]
 
 
@@ -87,7 +94,8 @@ def write_all(folder: Path, seed: int = 1) -> None:
 
 def _markup(dice: _Dice, pieces: list[str], length: int) -> str:
     noise = [
-        "</li>", "</div>", "</p>", "</a>", "</em>", "<br>", "<br/>", "</br>", "<span>", "<p/>", "&amp;", "&nbsp;", "&#246;",
+        "</li>", "</div>", "</p>", "</a>", "</em>", "<br>", "<br/>",
+        "</br>", "<span>", "<p/>", "&amp;", "&nbsp;", "&#246;",
         "\r\n", "\n", ", ", " a < b ", "<!-- <p><li class='taxonomy-term'> -->", "<script>'</p><li>'</script>",
         "<STYLE>p > b {}</STYLE>",
     ]
@@ -110,7 +118,10 @@ def _site_pages(dice: _Dice) -> list[dict]:
         '<li class="personnel-list__person-item"></li>', '<div class="personnel-list__person-role">',
         '<a class="personnel-list__person-link" href="/p?a=1&amp;b=2">',
     ]
-    roster = ["</p><p>", "</p><p><strong> Board</strong>", "<p><strong>/a1</strong>", " (Chair), ", "(ex officio)", ", ", "Co-chair,"]
+    roster = [
+        "</p><p>", "</p><p><strong> Board</strong>", "<p><strong>/a1</strong>",
+        " (Chair), ", "(ex officio)", ", ", "Co-chair,",
+    ]
     opening = '<div class="text-plus-image"><p>no</p></div><div class="text-plus-image text-plus-image__noimage">'
     pages = []
     for site in SITES:
@@ -139,8 +150,13 @@ def _people(dice: _Dice) -> list[dict]:
         }
         for _ in range(150)
     ]
-    chain = [{"site": "chain", "name": f"p{n * 7 % 41}", "research_area": f"g{n}", "committee_title": f"g{n + 1}"} for n in range(41)]
-    lonely = [{"site": "lonely", "name": "Solo"}, {"site": "lonely", "name": "Uno", "research_area": "Own"}, {"site": "bare"}]
+    chain = [
+        {"site": "chain", "name": f"p{n * 7 % 41}", "research_area": f"g{n}", "committee_title": f"g{n + 1}"}
+        for n in range(41)
+    ]
+    lonely = [
+        {"site": "lonely", "name": "Solo"}, {"site": "lonely", "name": "Uno", "research_area": "Own"}, {"site": "bare"}
+    ]
     everyone = rows + chain + lonely
     return [{"row_id": row_id, **row} for row_id, row in zip(dice.ids(len(everyone)), everyone)]
 
@@ -169,7 +185,8 @@ def _results(dice: _Dice) -> list[dict]:
                 "full_name": entity, "login": entity, "description": text, "bio": text,
                 "size": dice.choice([0, 0, -1, 1, 500, None]), "search_query": dice.hot(QUERIES),
                 "search_query_time": dice.choice(TIMES), "keep_resource": dice.choice([True, False, None]),
-                "search_term_source": dice.hot(["Digital Humanities", "Digital Humanities", "digital humanities", None]),
+                "search_term_source": dice.hot(TERMS),
+                
                 "detected_language_confidence": dice.choice([0.25, 0.5, 0.875, float("nan"), None]),
                 "natural_language": dice.choice(LANGUAGES),
                 **{name: dice.hot(LANGUAGES) for name in ("detected_language", "finalized_language")},
@@ -203,7 +220,10 @@ def _profiles(dice: _Dice) -> list[dict]:
 def _mapping(dice: _Dice) -> list[dict]:
     targets = ["f245_a", "f260", "f650", "f880_a", "f999_a", "F260", "f000", "classification", None]
     names = [name for name in COLUMN_NAMES if name != "unmapped"] + [None]
-    return [{"mapping_id": n, "cleaned_column_name": dice.hot(names), "column_name": dice.hot(targets)} for n in dice.ids(50)]
+    return [
+        {"mapping_id": n, "cleaned_column_name": dice.hot(names), "column_name": dice.hot(targets)}
+        for n in dice.ids(50)
+    ]
 
 
 def _loans(dice: _Dice) -> list[dict]:
@@ -232,7 +252,8 @@ def _entity_decisions(dice: _Dice) -> list[dict]:
         [
             {
                 "seq": seq, "entity_kind": dice.choice(["repo", "user", "repo", "user", "org"]),
-                "entity_key": dice.hot([*_entities(), "unknown"]), "stage": dice.hot(["review", "conflict", "conflict", "x"]),
+                "entity_key": dice.hot([*_entities(), "unknown"]),
+                "stage": dice.hot(["review", "conflict", "conflict", "x"]),
                 "keep_answer": dice.hot(ANSWERS), "language_answer": dice.hot(ANSWERS),
                 "corrected_language": dice.choice(LANGUAGES), "decided_at": dice.moment(),
             }
@@ -245,7 +266,8 @@ def _row_decisions(dice: _Dice) -> list[dict]:
     return dice.with_copies(
         [
             {
-                "seq": seq, "row_id": dice.randrange(dice.choice([12, 600])), "corrected_name": dice.hot([None, *NAMES]),
+                "seq": seq, "row_id": dice.randrange(dice.choice([12, 600])),
+                "corrected_name": dice.hot([None, *NAMES]),
                 "additional_areas": dice.hot([None, " Art , ,Maps", "\tInk", *GROUPS]), "decided_at": dice.moment(),
             }
             for seq in dice.ids(400)
@@ -257,7 +279,8 @@ def _feature_decisions(dice: _Dice) -> list[dict]:
     return dice.with_copies(
         [
             {
-                "seq": seq, "column_name": dice.hot([*COLUMN_NAMES[:8], "unknown"]), "keep_answer": dice.hot(["y"] * 9 + ANSWERS),
+                "seq": seq, "column_name": dice.hot([*COLUMN_NAMES[:8], "unknown"]),
+                "keep_answer": dice.hot(["y"] * 9 + ANSWERS),
                 "source_answer": dice.choice(["tw", "serials", "", "", "both", None]),
                 "category_answer": dice.choice(["1", "2", "3", "0", "-1", " 1", None]), "decided_at": dice.moment(),
             }

@@ -75,7 +75,9 @@ class Node:
 
     def __init__(self, tag: str = "", attributes: str = ""):
         self.tag, self.children = tag, []
-        self.attributes = {name.lower(): html.unescape("".join(value)) for name, *value in self.ATTRIBUTE.findall(attributes)}
+        self.attributes = {
+            name.lower(): html.unescape("".join(value)) for name, *value in self.ATTRIBUTE.findall(attributes)
+        }
 
     @classmethod
     def parse(cls, page: str | None) -> "Node":
@@ -121,7 +123,9 @@ class Crawl:
     """The records on a table of fetched site pages."""
 
     def __init__(self, fetches: list[dict]):
-        successful = sorted((fetch for fetch in fetches if fetch["html"] is not None), key=lambda fetch: fetch["page_id"])
+        successful = sorted(
+            (fetch for fetch in fetches if fetch["html"] is not None), key=lambda fetch: fetch["page_id"]
+        )
         self.pages = {(fetch["site"], fetch["url"]): fetch["html"] for fetch in successful}
         sites = {fetch["site"] for fetch in fetches}
         self.areas = [
@@ -144,11 +148,15 @@ class Crawl:
                 "url": item.link_of(area["site"], "personnel-list__person-link"),
             }
             for area in self.areas
-            for at, item in enumerate(self._page(area["site"], area["research_url"]).all("li", "personnel-list__person-item"))
+            for at, item in enumerate(
+                self._page(area["site"], area["research_url"]).all("li", "personnel-list__person-item")
+            )
         ]
         roster = ("div", "text-plus-image text-plus-image__noimage", "strong")
         self.sections = [
-            (site, *section) for site in sites for section in self._page(site, site + "/people/committees").sections(*roster)
+            (site, *section)
+            for site in sites
+            for section in self._page(site, site + "/people/committees").sections(*roster)
         ]
         self.seats = [
             {

@@ -14,6 +14,7 @@ from tests.brute_force import decode, literal
 from tests.helpers import assert_same_records, assert_same_rows, records, run_sql, stored
 
 FEATURES = [name for name in re.findall(r"(\w+) string", SERIAL_RECORDS.ddl) if name != "classification"]
+LITERAL_PIECES = [*"\t\n\r\f\\ #'\"()[]{}+-.,1rRuUb\N{BYTE ORDER MARK}", "None", "True", "'a'"]
 CORPORA = ("third_world_serials", "sampled_serials")
 
 
@@ -55,7 +56,8 @@ def targets(folder) -> dict[str, str | None]:
         ("'it\\'s'", ("string", "it's")),
         ("7.0", ("float", "7.0")),
         ("None", ("none", None)),
-        *((cell, None) for cell in ("050", "123-45", "1e999", "[{1: 2}]", "{1}", "b'x'", "1j", "...", "exit()", "\x00")),
+        *((cell, None) for cell in ("050", "123-45", "1e999", "[{1: 2}]", "{1}")),
+        *((cell, None) for cell in ("b'x'", "1j", "...", "exit()", "\x00")),
         ("[" * 5000, None),
         ("9" * 5000, None),
     ],
@@ -67,14 +69,16 @@ def test_known_literals(cell, expected):
 
 @pytest.mark.filterwarnings("ignore")
 @settings(deadline=None, database=None, max_examples=3000)
-@given(st.lists(st.sampled_from([*"\t\n\r\f\\ #'\"()[]{}+-.,1rRuUb\N{BYTE ORDER MARK}", "None", "True", "'a'"]), max_size=5))
+@given(st.lists(st.sampled_from(LITERAL_PIECES), max_size=5))
 def test_no_literal_is_kept_from_the_parser(pieces):
     cell = "".join(pieces)
     assert re.match(LITERAL_START, cell, re.ASCII) or read_literal(cell) is None
 
 
 def test_decoded_cells(spark, folder, serials):
-    expected = [(row["record_id"], name, *decode(row[name])) for row in serials for name in FEATURES if row[name] is not None]
+    expected = [
+        (row["record_id"], name, *decode(row[name])) for row in serials for name in FEATURES if row[name] is not None
+    ]
     assert_same_rows(catalogue.decode_literals(spark, folder), expected)
 
 
@@ -133,7 +137,9 @@ def test_distribution_gap(spark, folder, counts):
 
 def test_cardinality_estimates(spark, folder, raw_counts):
     estimates = catalogue.column_cardinality_approx(spark, folder).collect()
-    assert sorted(row[:3] for row in estimates) == sorted((*group, values.total()) for group, values in raw_counts.items())
+    assert sorted(row[:3] for row in estimates) == sorted(
+        (*group, values.total()) for group, values in raw_counts.items()
+    )
     for corpus, feature, filled, estimate in estimates:
         exact = len(raw_counts[corpus, feature])
         assert abs(estimate - exact) <= max(2, 0.05 * exact) and min(filled, 1) <= estimate <= filled
@@ -151,11 +157,15 @@ def test_frequent_value_estimates(spark, folder, raw_counts):
 
 
 def test_disputed_feature_queue(spark, folder, counts, targets):
-    disputed = {row["column_name"] for row in run_sql(catalogue_sql.COMBINED_PROFILE, folder).to_pylist() if row["disputed"]}
+    disputed = {
+        row["column_name"] for row in run_sql(catalogue_sql.COMBINED_PROFILE, folder).to_pylist() if row["disputed"]
+    }
     queued = sorted(disputed - {row["column_name"] for row in stored(FEATURE_DECISIONS, folder)})
     expected = []
     for position, name in enumerate(queued):
-        values = [(corpus, *entry) for corpus in CORPORA for entry in counts.get((corpus, targets.get(name)), {}).items()]
+        values = [
+            (corpus, *entry) for corpus in CORPORA for entry in counts.get((corpus, targets.get(name)), {}).items()
+        ]
         expected += [(name, position, len(queued), targets.get(name), *entry) for entry in values or [(None,) * 3]]
     assert expected
     assert_same_rows(catalogue.disputed_feature_queue(spark, folder), expected)
@@ -176,6 +186,8 @@ def test_kept_features(spark, folder, serials, targets):
     answers = {row["column_name"]: row["keep_answer"] for row in in_order}
     kept = [name for name, answer in answers.items() if answer == "y" and targets.get(name) in FEATURES]
     cells = [(row, name, decode(row[targets[name]] or "")[1]) for row in serials for name in kept]
-    expected = [(row["record_id"], name, row["classification"], value) for row, name, value in cells if value is not None]
+    expected = [
+        (row["record_id"], name, row["classification"], value) for row, name, value in cells if value is not None
+    ]
     assert expected
     assert_same_rows(records(catalogue.kept_feature_table(spark, folder)), expected)

@@ -1,6 +1,7 @@
 """The jobs as a user runs them: what they save, and what a second run does."""
 
 import csv
+import shutil
 from collections import Counter
 from unittest.mock import Mock
 
@@ -41,6 +42,9 @@ QUALIFY row_number() OVER (
     PARTITION BY kind, entity, cleaned_search_query ORDER BY query_time DESC NULLS LAST, snapshot DESC, ord
 ) = 1"""
 
+FIRST_ROWS = f"""{results_sql.WITH_HITS}
+SELECT * FROM labelled QUALIFY ord = min(ord) OVER (PARTITION BY kind, entity, cleaned_search_query)"""
+
 
 def all_inputs(folder: str) -> list[Snapshots]:
     return [Snapshots.in_one_table(kind, kind.table.location(folder)) for kind in KINDS]
@@ -59,14 +63,17 @@ def store_hits(rows: list[dict], folder) -> str:
         (results.reconcile_repo_results, KEPT_ROWS, "repo"),
         (results.reconcile_user_results, KEPT_ROWS, "user"),
         (results.reconcile_first_run, FIRST_RUN_ROWS, None),
+        (results.label_incrementally, FIRST_ROWS, None),
     ],
-    ids=["repositories", "accounts", "first run"],
+    ids=["repositories", "accounts", "first run", "first hits"],
 )
 def test_reconciled_labels_follow_from_the_detections(spark, folder, tmp_path, query, sql, kind):
     result = query(spark, folder)
     found = records(result)
     answers = {(row.get("kind", kind), row["ord"]): row for row in found}
-    expected = {(row["kind"], row["ord"]): row for row in run_sql(sql, folder).to_pylist() if kind in (None, row["kind"])}
+    expected = {
+        (row["kind"], row["ord"]): row for row in run_sql(sql, folder).to_pylist() if kind in (None, row["kind"])
+    }
     for hit, row in expected.items():
         lettered = any(map(str.isalpha, row["entity_text"] or ""))
         row["newly_detected"] = lettered and row["detected_language"] is None and row["finalized_language"] is None
@@ -79,36 +86,42 @@ def test_reconciled_labels_follow_from_the_detections(spark, folder, tmp_path, q
 
 
 def test_the_output_of_one_reconciliation_is_the_saved_state_of_the_next(spark, tmp_path):
+    required = [name for name in tables.USER_RESULTS.schema.names[1:] if name not in tables.USER_RESULTS.optional]
+
     def crawl(name: str, *hits: tuple[str, str, str]) -> str:
-        header = [column for column in tables.USER_RESULTS.schema.names if column not in ("ord", *tables.USER_RESULTS.optional)]
         with (tmp_path / name).open("w", newline="") as file:
-            writer = csv.DictWriter(file, header)
+            writer = csv.DictWriter(file, [*required, "owner.id"])
             writer.writeheader()
-            for hit in hits:
-                writer.writerow({**dict(zip(["login", "search_query", "search_query_time"], hit)), "search_term_source": "Maps"})
+            for login, query, time in hits:
+                search = {"search_query": query, "search_query_time": time, "search_term_source": "Maps"}
+                writer.writerow({"login": login, "owner.id": login.upper(), **search})
         return str(tmp_path / name)
 
     def reconcile(fresh: str, saved: str, output: str, *extra: str) -> list[tuple]:
         places = ["--user-fresh", fresh, "--user-saved", str(tmp_path / saved), "--output", str(tmp_path / output)]
         assert cli.main(["reconcile", *places, "--terms", "Maps", *extra]) == 0
-        shown = ("login", "snapshot", "cleaned_search_query", "keep_resource")
+        shown = ("login", "snapshot", "cleaned_search_query", "keep_resource", "owner.id")
         return sorted(tuple(map(row.get, shown)) for row in csv_rows(tmp_path / output / "user"))
 
     first = crawl("first.csv", ("ada", "q=Maps&page=1", "2023-01-01"), ("ada", "q=Maps&page=2", "2023-01-02"))
-    assert reconcile(first, "nothing yet", "one") == [("ada", "fresh", "q=Maps", "true")]
+    assert reconcile(first, "nothing yet", "one") == [("ada", "fresh", "q=Maps", "true", "ADA")]
     second = crawl("second.csv", ("ada", "q=Maps", "2022-01-01"), ("bo", "q=aps", ""), ("bo", "q=Maps&page=3", ""))
     assert reconcile(second, "one/user", "two", "--trigger", "q=aps") == [
-        ("ada", "saved", "q=Maps", "true"),
-        ("bo", "fresh", "q=Maps&page=3", ""),
+        ("ada", "saved", "q=Maps", "true", "ADA"),
+        ("bo", "fresh", "q=Maps&page=3", "", "BO"),
     ]
 
 
-def test_cleaning_is_a_review_of_the_reconciled_rows_and_restarts_after_them(spark, awkward_folder, tmp_path, monkeypatch):
+def test_cleaning_is_a_review_of_the_reconciled_rows_and_restarts_after_them(
+    spark, awkward_folder, tmp_path, monkeypatch
+):
     log, output = tables.ENTITY_DECISIONS.location(awkward_folder), tmp_path / "out"
     cleaned = records(review.clean_search_results(spark, all_inputs(awkward_folder), log, str(output)))
     (stage,) = output.glob("reconciled/*/hits/v*")
-    folder = store_hits([{**row, "snapshot": "saved"} for row in pq.read_table(stage).to_pylist()], tmp_path / "reconciled")
-    store(tables.ENTITY_DECISIONS, stored(tables.ENTITY_DECISIONS, awkward_folder), tables.ENTITY_DECISIONS.location(folder))
+    folder = store_hits(
+        [{**row, "snapshot": "saved"} for row in pq.read_table(stage).to_pylist()], tmp_path / "reconciled"
+    )
+    shutil.copy(log, folder)
     monkeypatch.setattr(review, "reconcile_results", Mock(side_effect=AssertionError("reconciled again")))
     assert_same_rows(review.clean_search_results(spark, all_inputs(awkward_folder), log, str(output)), cleaned)
     for kind, sql in ((REPOSITORY, review_sql.REVIEWED_REPOSITORIES), (ACCOUNT, review_sql.REVIEWED_ACCOUNTS)):
@@ -125,11 +138,17 @@ def test_a_review_hands_back_what_is_still_open(spark, awkward_folder, tmp_path)
     texts = [{**row, "description": row["entity_text"], "bio": row["entity_text"]} for row in reviewed]
     folder = store_hits(texts, tmp_path / "reviewed")
     assert {row["snapshot"] for row in reviewed} == {"fresh"}
-    handed_back = {"queue": review_sql.REVIEW_QUEUE, "evidence": review_sql.ENTITY_EVIDENCE, "conflicts": review_sql.CONFLICTING_ENTITIES}
+    handed_back = {
+        "queue": review_sql.REVIEW_QUEUE,
+        "evidence": review_sql.ENTITY_EVIDENCE,
+        "conflicts": review_sql.CONFLICTING_ENTITIES,
+    }
     for name, sql in handed_back.items():
         expected = run_sql(sql, folder)
         assert expected.num_rows
-        assert_same_rows(pq.read_table(tmp_path / "out" / name, columns=expected.column_names).to_pylist(), expected.to_pylist())
+        assert_same_rows(
+            pq.read_table(tmp_path / "out" / name, columns=expected.column_names).to_pylist(), expected.to_pylist()
+        )
 
 
 @pytest.mark.parametrize("job", [review.resume_state, results_store.upsert_results])
@@ -158,11 +177,14 @@ def test_the_directory_job_saves_a_table_and_two_graphs_once(spark, small_folder
     for name in ("affiliation_graph", "person_network"):
         document = gexf_document(tmp_path / name)
         nodes = {
-            node.get("id"): {"label": node.get("label"), **{v.get("for"): v.get("value") for v in node.iterfind(".//{*}attvalue")}}
+            node.get("id"): node.attrib | {v.get("for"): v.get("value") for v in node.iterfind(".//{*}attvalue")}
             for node in document.iterfind(".//{*}node")
         }
-        edges = [(nodes[e.get("source")], nodes[e.get("target")], e.get("weight")) for e in document.iterfind(".//{*}edge")]
-        assert max(Counter(e.get("id") for tag in ("node", "edge") for e in document.iterfind(f".//{{*}}{tag}")).values()) == 1
+        edges = [
+            (nodes[e.get("source")], nodes[e.get("target")], e.get("weight")) for e in document.iterfind(".//{*}edge")
+        ]
+        ids = Counter(element.get("id") for tag in ("node", "edge") for element in document.iterfind(f".//{{*}}{tag}"))
+        assert max(ids.values()) == 1
         assert {(node["site"], node["label"]) for node in nodes.values() if node["bipartite"] == "0"} == people
     assert_same_rows(links, [(a["site"], a["label"], b["label"], int(weight)) for a, b, weight in edges])
 
@@ -189,8 +211,8 @@ def test_a_saved_combined_profile_needs_no_profiles(spark, small_folder, tmp_pat
 
 
 def test_unusable_rows_go_to_quarantine(spark, tmp_path):
-    header = "full_name,search_query,description,size,html_url,search_query_time,search_term,search_term_source,natural_language"
-    (tmp_path / "raw.csv").write_text(f"{header}\na/b,q,,3.0\nNone,q\nc/d,N/A\n")
+    header = "full_name,search_query,description,size,html_url,search_query_time,search_term,search_term_source"
+    (tmp_path / "raw.csv").write_text(f"{header},natural_language\na/b,q,,3.0\nNone,q\nc/d,N/A\n")
     results_store.ingest_csv(spark, REPOSITORY, [str(tmp_path / "raw.csv")], str(tmp_path / "out"))
     usable = pq.read_table(tmp_path / "out" / "results", columns=["ord", "full_name", "size", "keep_resource"])
     aside = pq.read_table(tmp_path / "out" / "quarantine", columns=["ord", "problem"])

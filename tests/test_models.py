@@ -13,9 +13,9 @@ from tests.brute_force import auc
 from tests.helpers import assert_same_rows, records, run_sql, stored
 
 TEXT_LABELS = f"""{results_sql.WITH_HITS}
-SELECT entity_text, first(finalized_language ORDER BY finalized_language IS NULL, votes DESC, finalized_language) AS label
-FROM (SELECT entity_text, finalized_language, count(*) AS votes FROM labelled WHERE entity_text IS NOT NULL GROUP BY ALL)
-GROUP BY entity_text"""
+SELECT entity_text, first(language ORDER BY language IS NULL, votes DESC, language) AS label
+FROM (SELECT entity_text, finalized_language AS language, count(*) AS votes FROM labelled GROUP BY ALL)
+WHERE entity_text IS NOT NULL GROUP BY entity_text"""
 
 REJECTIONS = """
 SELECT full_name, rejected FROM (SELECT DISTINCT full_name FROM repo_results WHERE full_name IS NOT NULL) LEFT JOIN (
@@ -37,14 +37,19 @@ def test_every_text_with_a_letter_gets_a_known_language(spark, folder):
     assert_same_rows([row[:2] for row in found], run_sql(TEXT_LABELS, folder).to_pylist())
     labels = {row.label for row in found} - {None}
     for text, _, language, confidence in found:
-        assert (language in labels and 0 <= confidence <= 1) if has_letter(text) else (language, confidence) == (None, None)
+        if has_letter(text):
+            assert language in labels and 0 <= confidence <= 1
+        else:
+            assert language is None and confidence is None
 
 
 def test_a_saved_detector_labels_new_text(spark, sample_folder, tmp_path):
     places = locations(sample_folder, tables.REPO_RESULTS, tables.USER_RESULTS)
     found = jobs.learn_languages(spark, *places, str(tmp_path)).dropna()
     assert found.agg(F.avg((F.col("label") == F.col("detected_language")).cast("int"))).first()[0] > 0.9
-    unseen = found.select(F.concat("entity_text", F.lit(" 2")).alias("entity_text"), F.col("detected_language").alias("before"))
+    unseen = found.select(
+        F.concat("entity_text", F.lit(" 2")).alias("entity_text"), F.col("detected_language").alias("before")
+    )
     again = languages.detect_languages(unseen, spark.read.parquet(str(tmp_path / "detector")))
     assert again.where("not before <=> detected_language").isEmpty()
 
@@ -52,7 +57,8 @@ def test_a_saved_detector_labels_new_text(spark, sample_folder, tmp_path):
 def test_the_detector_is_accurate_on_held_out_texts(spark, sample_folder, tmp_path):
     places = locations(sample_folder, tables.REPO_RESULTS, tables.USER_RESULTS)
     found = jobs.validate_detector(spark, *places, str(tmp_path)).collect()
-    labelled = [row for row in run_sql(TEXT_LABELS, sample_folder).to_pylist() if row["label"] and has_letter(row["entity_text"])]
+    texts = run_sql(TEXT_LABELS, sample_folder).to_pylist()
+    labelled = [row for row in texts if row["label"] and has_letter(row["entity_text"])]
     assert_same_rows([row[:2] for row in found], labelled)
     folds = Counter(row.fold for row in found)
     assert all(0.1 <= folds[fold] / len(found) <= 0.3 for fold in range(5))
@@ -114,7 +120,9 @@ def test_held_out_scores_separate_the_classes_as_reported(spark, sample_folder,
 
 
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, request):
-    documents = spark.range(60).selectExpr("id", "id % 2 = 0 as label", "array(string(id % 2), concat('w', id div 2)) as tokens")
+    documents = spark.range(60).selectExpr(
+        "id", "id % 2 = 0 as label", "array(string(id % 2), concat('w', id div 2)) as tokens"
+    )
     sightings = classifier.sight_tokens(documents, ["id", "label"], F.col("tokens"))
     model = classifier.train(sightings)
     broadcast = records(classifier.predict(sightings, "id", model).drop("probabilities"))

@@ -30,7 +30,9 @@ def near_pair(dice: random.Random) -> tuple[str, str]:
     """A name and a damaged copy: characters and spaces come and go, and so do whole words."""
     letters = dice.choice(["ab", "abcdefghijklmnopqrstuvwxyz", "aeiя7"])
     longest = dice.choice([1, 2, 4, 9, 25])
-    words = ["".join(dice.choices(letters, k=dice.randint(1, longest))) for _ in range(dice.choice([1, 2, 3, 4, 5, 6, 14]))]
+    words = [
+        "".join(dice.choices(letters, k=dice.randint(1, longest))) for _ in range(dice.choice([1, 2, 3, 4, 5, 6, 14]))
+    ]
     kept = [word for word in words if dice.random() > 0.1] + ["extra", "x"][: dice.choice([0, 0, 0, 1, 2])]
     damaged = list(" ".join(kept))
     for _ in range(dice.randint(0, 1 + len(damaged) // 6)):
@@ -88,7 +90,9 @@ def test_known_scores(left, right, expected):
 
 
 @settings(deadline=None, database=None)
-@given(*[st.lists(st.text("ab я", max_size=14) | st.text("abc ", min_size=60, max_size=90), min_size=1, max_size=4)] * 2)
+@given(
+    *[st.lists(st.text("ab я", max_size=14) | st.text("abc ", min_size=60, max_size=90), min_size=1, max_size=4)] * 2
+)
 def test_scores_follow_the_definition(left, right):
     expected = [[score(a, b) for b in right] for a in left]
     assert [[key_score(key(a), key(b)) for b in right] for a in left] == expected
@@ -141,7 +145,9 @@ def test_score_histogram(spark, folder, people, seats):
 def test_linked_records(spark, folder, people, seats):
     triples = {(row["site"], row["name"], row["research_area"]) for row in people}
     listings = [dict(zip(("site", "name", "research_area"), triple)) for triple in triples if None not in triple]
-    titled = [{**seat, "committee_title": "Executive Committee"} if seat["committee_title"] == "" else seat for seat in seats]
+    titled = [
+        {**seat, "committee_title": "Executive Committee"} if seat["committee_title"] == "" else seat for seat in seats
+    ]
     assert_same_records(names.link_records(spark, folder), brute_force.link(listings, titled))
 
 
@@ -160,7 +166,9 @@ def test_ambiguous_matches(spark, folder, seats, ranked_names):
     expected = []
     for member, ranked in ranked_names.items():
         fits = [entry for entry in ranked if entry[1] > 90]
-        expected += [(*member, *entry, len(fits), held[member], entry[1] == fits[0][1]) for entry in fits if len(fits) > 1]
+        expected += [
+            (*member, *entry, len(fits), held[member], entry[1] == fits[0][1]) for entry in fits if len(fits) > 1
+        ]
     assert_same_rows(names.ambiguous_matches(spark, folder), expected)
 
 

@@ -39,7 +39,9 @@ def test_missing_groups_link_nobody(spark):
 
 
 def test_a_repeated_loan_pairs_with_itself(spark):
-    events = spark.createDataFrame([(1, "m", "a"), (2, "m", "b"), (3, "m", "a"), (4, "n", "c")], "at int, who string, book string")
+    events = spark.createDataFrame(
+        [(1, "m", "a"), (2, "m", "b"), (3, "m", "a"), (4, "n", "c")], "at int, who string, book string"
+    )
     expected = [("a", "b", "m", 1), ("a", "a", "m", 1), ("b", "a", "m", 1)]
     assert_same_rows(cooccurrence_edges(events, "book", "who", "at"), expected)
 
@@ -56,7 +58,9 @@ def test_a_long_ring_is_bipartite_only_if_even(spark, tiny_tasks, length):
 def test_attribute_maps_are_checked_against_the_schema(spark):
     events = spark.createDataFrame([(1, "m", "a")], "at int, who string, book string")
     with pytest.raises(MissingColumnsError, match="nickname"):
-        bipartite_from_events(events, Side("members", "who", {"label": "nickname"}), Side("books", "book", {}), {}, "at")
+        bipartite_from_events(
+            events, Side("members", "who", {"label": "nickname"}), Side("books", "book", {}), {}, "at"
+        )
     with pytest.raises(MissingColumnsError, match="shelf"):
         unipartite_graph(events, "who", "book", "at", edge_attributes={"via": "shelf"})
 
@@ -92,18 +96,22 @@ def test_reach_estimates(spark, folder):
 
 def test_reach_estimates_through_a_huge_group(spark):
     everyone = spark.range(30_000)
-    members = everyone.selectExpr("id as node", "id div 3 as group").union(everyone.where("id % 3 > 0").selectExpr("id", "-1"))
+    huge_group = everyone.where("id % 3 > 0").selectExpr("id", "-1")
+    members = everyone.selectExpr("id as node", "id div 3 as group").union(huge_group)
     for node, _, estimate in estimate_neighbours(members).collect():
         assert estimate == pytest.approx(20_000 if node % 3 else 2, rel=0.05)
 
 
 def test_communities_cover_every_member_once(spark, folder):
     found = loans.member_communities(spark, folder).collect()
-    assert sorted(row.member_id for row in found) == sorted({row["member_id"] for row in stored(BORROW_EVENTS, folder)} - {None})
+    assert sorted(row.member_id for row in found) == sorted(
+        {row["member_id"] for row in stored(BORROW_EVENTS, folder)} - {None}
+    )
     members = defaultdict(list)
     for row in found:
         members[row.community].append(row.member_id)
-    assert all((row.community, row.community_size) == (min(members[row.community]), len(members[row.community])) for row in found)
+    for _, community, size in found:
+        assert (community, size) == (min(members[community]), len(members[community]))
 
 
 def test_communities_hold_most_of_the_weight(spark, sample_folder):

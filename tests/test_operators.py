@@ -60,7 +60,9 @@ def test_only_a_missing_time_gets_the_default(spark):
 
 
 def test_column_steps(spark):
-    rows = spark.createDataFrame([("a", "a", 1), ("a", "b", 2), ("a", None, 3), (None, None, 4)], "x string, y string, key int")
+    rows = spark.createDataFrame(
+        [("a", "a", 1), ("a", "b", 2), ("a", None, 3), (None, None, 4)], "x string, y string, key int"
+    )
     assert columns.prefix_columns(rows, "tw_", ["key"]).columns == ["tw_x", "tw_y", "key"]
     assert columns.project_columns(rows, {"a.b": "x", "again": "x"}, ["key"]).columns == ["key", "a.b", "again"]
     assert_same_rows(columns.mismatch_rows(rows, "x", "y").select("key"), [(2,), (3,), (4,)])
@@ -74,16 +76,22 @@ def test_column_steps(spark):
 
 
 def test_whole_rows_and_single_values_are_chosen_differently(spark):
-    rows = spark.createDataFrame([("k", 2, "late"), ("k", 1, None), (None, 3, "keyless")], "key string, ord int, value string")
+    rows = spark.createDataFrame(
+        [("k", 2, "late"), ("k", 1, None), (None, 3, "keyless")], "key string, ord int, value string"
+    )
     assert_same_rows(dedupe.keep_first(rows, ["key"], "ord"), [("k", 1, None), (None, 3, "keyless")])
     assert_same_rows(dedupe.first_non_null(rows, ["key"], ["value"], "ord"), [("k", "late")])
 
 
 def test_lookups(spark, any_sizing):
-    rows = spark.createDataFrame([(1, "a", "old"), (2, "b", "old"), (3, None, "old")], "id int, key string, value string")
+    rows = spark.createDataFrame(
+        [(1, "a", "old"), (2, "b", "old"), (3, None, "old")], "id int, key string, value string"
+    )
     updates = spark.createDataFrame([("a", None), (None, "never")], "key string, value string")
     mapping = spark.createDataFrame([("a", 1, "first"), ("a", 2, "last")], "key string, at int, target string")
-    assert_same_rows(joins.update_by_key(rows, updates, ["key"], "id"), [(1, "a", None), (2, "b", "old"), (3, None, "old")])
+    assert_same_rows(
+        joins.update_by_key(rows, updates, ["key"], "id"), [(1, "a", None), (2, "b", "old"), (3, None, "old")]
+    )
     assert_same_rows(joins.semi_join(rows, mapping, ["key"], "id").select("id"), [(1,)])
     assert_same_rows(joins.anti_join(rows, updates, ["key"], "id", nulls_match=True).select("id"), [(2,)])
     for last_wins, target in ((False, "first"), (True, "last")):

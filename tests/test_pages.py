@@ -39,7 +39,8 @@ def test_paragraph_text_of_malformed_pages(page, texts):
 
 
 def test_a_field_comes_from_the_first_descendant_only():
-    page = '<li class="a item"><a>none</a><a href="/2">two</a></li><li class="items"></li><li class=item></li><a href=x>'
+    page = '<li class="a item"><a>none</a><a href="/2">two</a></li>'
+    page += '<li class="items"></li><li class=item></li><a href=x>'
     fields = {"name": Field(Selector("a")), "link": Field(Selector("a"), "href")}
     assert page_records(page, Selector("li", "item"), fields) == [
         {"name": "none", "link": None},
@@ -75,7 +76,9 @@ def test_crawl_gaps(spark, folder, crawl):
     gaps = []
     for area in crawl.areas:
         page = area["site"], area["research_url"]
-        reasons = {"no_link": page[1] is None, "not_fetched": not fetches[page], "fetch_failed": page not in crawl.pages}
+        reasons = {
+            "no_link": page[1] is None, "not_fetched": not fetches[page], "fetch_failed": page not in crawl.pages
+        }
         if (area["site"], area["area_index"]) not in staffed:
             gaps.append({**area, "reason": next(filter(reasons.get, reasons), "no_people"), "fetches": fetches[page]})
     assert len({gap["reason"] for gap in gaps}) >= 3

@@ -20,6 +20,11 @@ from tests.helpers import assert_same_rows, run_sql
 
 STATED_IN_SQL = [
     (names.exact_name_merge, names_sql.EXACT_NAME_MERGE),
+    (people.people_preview, people_sql.FIRST_ROWS),
+    (people.people_long, people_sql.LONG_PEOPLE),
+    (people.row_decision_audit, people_sql.AUDITED_CORRECTIONS),
+    (people.person_network_export, people_sql.EXPORTED_PERSON_LINKS),
+    (people.missing_affiliation_links, people_sql.LINKS_THROUGH_MISSING),
     (people.name_mismatch_queue, people_sql.MISMATCH_QUEUE),
     (people.people_cleaning, people_sql.CLEANED_PEOPLE),
     (people.row_decisions_stream, people_sql.CORRECTED_COLUMNS),

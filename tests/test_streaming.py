@@ -31,7 +31,9 @@ def deliver(spark, awkward_folder, tmp_path, monkeypatch):
     def run(table, job, *fixed_tables):
         rows = stored(table, awkward_folder)
         random.Random(8).shuffle(rows)
-        places = [str(tmp_path / "inbox"), *(fixed.location(awkward_folder) for fixed in fixed_tables), str(tmp_path / "out")]
+        places = [
+            str(tmp_path / "inbox"), *(fixed.location(awkward_folder) for fixed in fixed_tables), str(tmp_path / "out")
+        ]
         follow = partial(job, *places, pace=Pace(files_per_batch=1))
         for part in (0, 1):
             store(table, rows[part::3], tmp_path / "inbox" / f"{part}.parquet")
