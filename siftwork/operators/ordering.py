@@ -26,20 +26,20 @@ def with_position(
     if within and is_small(rows):
         return _number_by_window(rows, order, within, position, total)
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    placed = checkpoint(ranged.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
-    group = Window.partitionBy(*within or [F.isnull("_part")]).orderBy("_part")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    run = F.struct("_part", *within)
+    place = {"_group": F.struct(F.lit(0), *within), "_part": F.spark_partition_id()}
+    placed = checkpoint(ranged.withColumns({**place, "_at": F.monotonically_increasing_id()}))
+    group = Window.partitionBy("_group")
     runs = (
-        placed.groupBy("_part", *within)
+        placed.groupBy(*place)
         .agg(F.min("_at").alias("_first"), F.count("*").alias("_size"))
         .select(
-            run.alias("_run"),
-            (F.sum("_size").over(group) - F.col("_size") - F.col("_first")).alias("_shift"),
-            F.sum("_size").over(whole_group).alias("_total"),
+            *place,
+            (F.sum("_size").over(group.orderBy("_part")) - F.col("_size") - F.col("_first")).alias("_shift"),
+            F.sum("_size").over(group).alias("_total"),
         )
     )
-    numbered = placed.withColumn("_run", run).join(runs if within else F.broadcast(runs), "_run", "left")
+    # Without groups there is one run per partition. With groups, storing the runs lets Spark check their size.
+    numbered = placed.join(materialize(runs) if within else F.broadcast(runs), list(place), "left")
     added = [(F.col("_at") + F.col("_shift")).alias(position), *([F.col("_total").alias(total)] if total else [])]
     return numbered.select(*map(column, rows.columns), *added)
 

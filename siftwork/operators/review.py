@@ -112,11 +112,11 @@ def conflict_evidence(hits: DataFrame, summary: DataFrame) -> DataFrame:
 def resume_review(saved: DataFrame | None, fresh: DataFrame) -> DataFrame:
     """The saved hits, and the fresh hits of entities that were not saved, so that nothing settled is asked again.
 
-    A hit without an entity stands for itself and is known by its ``ord``, so resuming twice adds it once.
+    A hit without an entity stands for itself and is known by its position and search, so resuming twice adds it once.
     """
     if saved is None:
         return fresh
-    alone = F.when(F.isnull("entity"), F.col("ord"))
+    alone = F.when(F.isnull("entity"), F.struct("ord", "html_url", "search_query", "search_query_time"))
     sides = fresh.withColumn("_alone", alone), saved.withColumn("_alone", alone)
     return union_by_name(saved, anti_join(*sides, [*ENTITY, "_alone"], "ord", nulls_match=True).drop("_alone"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.literals import as_variant, parse_literal, typed_item, typed_items
 from siftwork.operators import profiling, triage
-from siftwork.operators.columns import filter_values, melt, union_by_name
+from siftwork.operators.columns import filter_values, melt, require_columns, union_by_name
 from siftwork.operators.profiling import CORPORA, RECORD_COLUMNS
 from siftwork.runtime import materialize
 from siftwork.sources.files import require_separate
@@ -64,7 +64,9 @@ def type_records(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Save the catalogue's list, dict and tuple cells as the typed columns of ``typed``, and return that table."""
     require_separate(spark, output, [records])
     shapes = {"f041_a": "list", "f650": "list", "f260": "dict", "f362_a": "tuple", "f866_open": "boolean"}
-    cells = spread_if_small(SERIAL_RECORDS.read(spark, records).select("record_id", *shapes), records)
+    catalogue = SERIAL_RECORDS.read(spark, records)
+    require_columns(catalogue.columns, shapes, records)
+    cells = spread_if_small(catalogue.select("record_id", *shapes), records)
     parsed = cells.withColumns({name: as_variant(parse_literal(F.col(name)), kind) for name, kind in shapes.items()})
     imprint, years = F.col("f260"), F.col("f362_a")
     is_span = F.array_size(F.try_variant_get(years, "$", "array<variant>")) == 2

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import xml_safe
-from siftwork.operators.graphs import AFFILIATION_SIDE, PEOPLE_SIDE, PERSON_ATTRIBUTES, Graph, affiliation_graph
+from siftwork.operators.graphs import (
+    AFFILIATION_SIDE,
+    PEOPLE_SIDE,
+    PERSON_ATTRIBUTES,
+    Graph,
+    affiliation_graph,
+    nodes_with_degree,
+)
 from siftwork.operators.projection import weighted_projection
 from siftwork.operators.skew import hot_keys, lookup_join
 from siftwork.runtime import materialize
@@ -23,7 +30,7 @@ def person_links(graph: Graph) -> DataFrame:
 def write_affiliation_graph(graph: Graph, folder: str) -> None:
     """Write the result of ``affiliation_graph``."""
     ends = _node_id(PEOPLE_SIDE, "person").alias("source"), _node_id(AFFILIATION_SIDE, "affiliation").alias("target")
-    write_gexf(_identified(graph.nodes), graph.edges.select(*ends), folder)
+    write_gexf(_identified(nodes_with_degree(graph)), graph.edges.select(*ends), folder)
 
 
 def write_person_network(nodes: DataFrame, links: DataFrame, folder: str) -> None:

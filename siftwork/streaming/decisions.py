@@ -14,6 +14,7 @@ from siftwork.operators import review, triage
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.corrections import apply_row_decisions
 from siftwork.operators.hits import clean_labels, ensure_labels
+from siftwork.operators.joins import semi_join
 from siftwork.plans.features import combined_profile
 from siftwork.runtime import materialize
 from siftwork.sources.files import require_separate
@@ -78,8 +79,10 @@ def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: P
     seen = MergedTable(spark, f"{output}/seen", lambda rows: rows)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        earlier = seen.read(number - 1)
-        new = batch.distinct() if earlier is None else batch.distinct().join(earlier, "seq", "left_anti")
+        new, earlier = batch.distinct(), seen.read(number - 1)
+        if earlier is not None:
+            new = materialize(new)
+            new = new.join(semi_join(earlier, new, ["seq"], "seq"), "seq", "left_anti")
         daily.add(seen.add(new, number), number)
 
     run_stream(answers, output, apply_batch, daily.changes, pace)
