@@ -19,6 +19,8 @@ CODE_TAGS = frozenset({"script", "style"})
 # A character number this long is no character, and is more than Python agrees to convert.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
+_CLASS_WITH_ENTITY = r"""(?i)class\s*=\s*(?:"[^"&]*+|'[^'&]*+|[^\s>&]*+)&"""
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -33,6 +35,12 @@ class Selector:
         classes = attributes.get("class", "").split()
         return self.css_class is None or self.css_class in classes or self.css_class == " ".join(classes)
 
+    def may_occur_in(self, html: Column) -> Column:
+        """False only for pages that cannot hold such an element, which then need no parsing."""
+        if self.css_class is None:
+            return html.rlike(f"(?i)<{re.escape(self.tag)}")
+        return html.contains(self.css_class.partition(" ")[0]) | html.rlike(_CLASS_WITH_ENTITY)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -118,8 +126,10 @@ def page_records(
     page: str | None, record: Selector, fields: Mapping[str, Field], container: Selector | None = None
 ) -> list[dict[str, str | None]]:
     """The fields of each ``record`` element of one page, or of the page's first ``container``."""
+    if not page:
+        return []
     selectors = [record, container, *(field.selector for field in fields.values())]
-    outline = _Outline(page or "", {selector.tag.lower() for selector in selectors if selector})
+    outline = _Outline(page, {selector.tag.lower() for selector in selectors if selector})
     found = outline.positions(record)
     if container:
         boxes = outline.positions(container)
@@ -144,4 +154,4 @@ def html_records(
     def extract_records(pages: pa.Array) -> pa.Array:
         return pa.array([page_records(page.as_py(), record, fields, container) for page in pages], arrow_type)
 
-    return extract_records(html)
+    return extract_records(F.when((container or record).may_occur_in(html), html))

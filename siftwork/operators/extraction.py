@@ -1,7 +1,7 @@
 """From a table of fetched pages to tables of records."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,50 +11,37 @@ from siftwork.functions.text import ROLE_MARKERS, strip_markers, trim_space
 from siftwork.runtime import task_count
 
 
-def current_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """``(site, url, page_id, html)`` of each page's latest successful fetch, or only of the ``wanted`` pages.
+def current_pages(pages: DataFrame) -> DataFrame:
+    """``(page_id, site, url, html)`` of each page's latest successful fetch.
 
     Fetches are compared by id alone. The markup moves once, spread evenly by ``page_id`` for the parsing to come.
     """
-    fetched = pages.select("site", "url", "page_id", "html").where(F.col("html").isNotNull())
-    latest = fetched.groupBy("site", "url").agg(F.max("page_id").alias("page_id"))
-    if wanted is not None:
-        latest = latest.join(wanted.select("site", "url").distinct(), ["site", "url"], "left_semi")
-    spread = fetched.repartition(task_count(pages.sparkSession), "page_id")
-    return spread.join(latest.select("page_id").hint("shuffle_hash"), "page_id")
-
-
-def extract_records(
-    pages: DataFrame,
-    keep: Sequence[str],
-    position: str,
-    record: Selector,
-    fields: Mapping[str, Field],
-    container: Selector | None = None,
-) -> DataFrame:
-    """One row per ``record`` element in the ``html`` column, numbered from 0 within its page."""
-    parsed = pages.select(*keep, F.posexplode(html_records(F.col("html"), record, fields, container)))
-    return parsed.select(*keep, F.col("pos").cast("long").alias(position), "col.*")
+    fetched = pages.select("page_id", "site", "url", "html").dropna(subset=["html"])
+    latest = fetched.groupBy("site", "url").agg(F.max("page_id").alias("page_id")).select("page_id")
+    tasks = task_count(pages.sparkSession)
+    return fetched.repartition(tasks, "page_id").join(latest.repartition(tasks, "page_id"), "page_id", "left_semi")
 
 
-def follow_links(
-    parents: DataFrame, link: str, pages: DataFrame, record: Selector, fields: Mapping[str, Field]
-) -> DataFrame:
-    """Add ``records``, the records of the page that each parent links to, or null if that page is not stored.
+def explode_records(rows: DataFrame, keep: Sequence[str], records: Column | str, position: str) -> DataFrame:
+    """One row per entry of a result of ``html_records``, numbered from 0 within its page."""
+    # From an inner explode Spark infers a filter that it pushes to the scan, which would parse every page twice.
+    exploded = rows.select(*keep, F.posexplode_outer(records)).dropna(subset=["pos"])
+    return exploded.select(*keep, F.col("pos").cast("long").alias(position), "col.*")
 
-    A page is parsed once however many parents link to it, and not at all if none does.
-    """
-    linked = current_pages(pages, parents.select("site", F.col(link).alias("url")))
-    records = html_records(F.col("html"), record, fields).alias("records")
-    return parents.join(linked.select("site", F.col("url").alias(link), records), ["site", link], "left")
 
+def follow_links(parents: DataFrame, link: str, parsed: DataFrame, records: str) -> DataFrame:
+    """Add the ``records`` column of the page of the same site that each parent links to, null if it is not stored."""
+    return parents.join(parsed.select("site", F.col("url").alias(link), records), ["site", link], "left")
 
-def extract_sections(
-    pages: DataFrame, keep: Sequence[str], container: Selector, title: Selector, paragraph: Selector = Selector("p")
-) -> DataFrame:
-    """One row per paragraph of each page's first ``container``: its ``title`` or ``''``, and the rest as ``body``."""
-    fields = {"title": Field(title), "text": Field()}
-    sections = extract_records(pages, keep, "section_index", paragraph, fields, container).fillna({"title": ""})
+
+def paragraphs(html: Column, container: Selector, title: Selector) -> Column:
+    """The ``html_records`` that ``split_sections`` needs: the paragraphs of a page's first ``container``."""
+    return html_records(html, Selector("p"), {"title": Field(title), "text": Field()}, container)
+
+
+def split_sections(rows: DataFrame, keep: Sequence[str], records: Column | str) -> DataFrame:
+    """One row per paragraph, with its ``title`` or ``''``, and the rest of its text as ``body``."""
+    sections = explode_records(rows, keep, records, "section_index").fillna({"title": ""})
     return sections.withColumn("body", F.replace("text", "title")).drop("text")
 
 

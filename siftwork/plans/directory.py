@@ -3,12 +3,19 @@
 A site has an index of research areas, one page of people per area, and one page with all committee rosters.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.html import Field, Selector
+from siftwork.functions.html import Field, Selector, html_records
 from siftwork.functions.text import absolute_url, trim_space
-from siftwork.operators.extraction import current_pages, explode_roster, extract_records, extract_sections, follow_links
+from siftwork.operators.extraction import (
+    current_pages,
+    explode_records,
+    explode_roster,
+    follow_links,
+    paragraphs,
+    split_sections,
+)
 from siftwork.operators.graphs import affiliation_graph
 from siftwork.operators.linkage import link_records, title_untitled
 from siftwork.plans.networks import person_links, write_affiliation_graph, write_person_network
@@ -39,47 +46,63 @@ LISTING_COLUMNS = ("name", "description", "url", "research_area", "research_url"
 PEOPLE_COLUMNS = ("site", *LISTING_COLUMNS, "committee_member", "score", "committee_title")
 
 
-def research_areas(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each page with the ``areas``, ``people`` and ``paragraphs`` on it, in one pass."""
+    html = F.col("html")
+    return current_pages(pages).select(
+        "site",
+        "url",
+        "page_id",
+        html_records(F.when(is_at(INDEX_PATH), html), AREA, AREA_FIELDS).alias("areas"),
+        html_records(html, PERSON, PERSON_FIELDS).alias("people"),
+        paragraphs(F.when(is_at(ROSTER_PATH), html), ROSTER, ROSTER_TITLE).alias("paragraphs"),
+    )
+
+
+def is_at(path: str) -> Column:
+    """Whether a page is the one at this path of its site. The first test is one that a scan can apply."""
+    return F.col("url").endswith(path) & (F.col("url") == absolute_url(F.col("site"), F.lit(path)))
+
+
+def research_areas(parsed: DataFrame) -> DataFrame:
     """One row per entry of each site's index page."""
-    areas = extract_records(_pages_at(pages, INDEX_PATH), ["site"], "area_index", AREA, AREA_FIELDS)
+    areas = explode_records(parsed, ["site"], "areas", "area_index")
     return areas.withColumn("research_url", absolute_url(F.col("site"), F.col("research_url")))
 
 
-def list_people(areas: DataFrame) -> DataFrame:
-    """One row per area and person, from areas that carry the ``records`` of their page."""
-    # From an inner explode Spark infers a filter that it pushes to the scan, which would parse every page twice.
-    people = areas.select("*", F.posexplode_outer("records")).dropna(subset=["pos"]).select("*", "col.*")
+def listings(parsed: DataFrame) -> DataFrame:
+    """The directory: everyone on the page of each research area. ``parsed`` is read twice, so should be stored."""
+    areas = research_areas(parsed)
+    followed = follow_links(areas, "research_url", parsed, "people")
+    people = explode_records(followed, areas.columns, "people", "person_index")
     located = people.withColumn("url", absolute_url(F.col("site"), F.col("url")))
-    return located.select("site", "area_index", F.col("pos").cast("long").alias("person_index"), *LISTING_COLUMNS)
-
-
-def listings(pages: DataFrame) -> DataFrame:
-    """The directory: everyone listed on the page of each research area."""
-    return list_people(_followed_areas(pages))
+    return located.select("site", "area_index", "person_index", *LISTING_COLUMNS)
 
 
 def crawl_gaps(pages: DataFrame) -> DataFrame:
     """The areas that yield no people, with the ``reason`` and the number of ``fetches`` of their page."""
-    fetches = pages.groupBy("site", F.col("url").alias("research_url")).agg(F.count("*").alias("fetches"))
+    parsed = materialize(parse_pages(pages).select("site", "url", "areas", F.size("people").alias("listed")))
+    fetches = pages.groupBy("site", "url").agg(F.count("*").alias("fetches"))
+    areas = follow_links(research_areas(parsed), "research_url", parsed, "listed")
     reason = (
         F.when(F.isnull("research_url"), "no_link")
         .when(F.isnull("fetches"), "not_fetched")
-        .when(F.isnull("records"), "fetch_failed")
-        .when(F.size("records") == 0, "no_people")
+        .when(F.isnull("listed"), "fetch_failed")
+        .otherwise("no_people")
     )
-    areas = _followed_areas(pages).join(fetches, ["site", "research_url"], "left").withColumn("reason", reason)
-    gaps = areas.dropna(subset=["reason"]).fillna({"fetches": 0})
-    return gaps.select("site", "area_index", "research_area", "research_url", "reason", "fetches")
+    gaps = follow_links(areas.where("coalesce(listed, 0) = 0"), "research_url", fetches, "fetches")
+    named = gaps.withColumn("reason", reason).fillna({"fetches": 0})
+    return named.select("site", "area_index", "research_area", "research_url", "reason", "fetches")
 
 
-def roster_sections(pages: DataFrame) -> DataFrame:
+def roster_sections(parsed: DataFrame) -> DataFrame:
     """The titled paragraphs of each site's committee page."""
-    return extract_sections(_pages_at(pages, ROSTER_PATH), ["site"], ROSTER, ROSTER_TITLE)
+    return split_sections(parsed, ["site"], "paragraphs")
 
 
-def roster_seats(pages: DataFrame) -> DataFrame:
+def roster_seats(parsed: DataFrame) -> DataFrame:
     """One row per seat on each site's committee page."""
-    seats = explode_roster(roster_sections(pages).withColumn("committee_title", trim_space(F.col("title"))))
+    seats = explode_roster(roster_sections(parsed).withColumn("committee_title", trim_space(F.col("title"))))
     return title_untitled(seats).select("site", "section_index", "seat_index", "committee_title", "committee_member")
 
 
@@ -98,18 +121,9 @@ def build_network(spark: SparkSession, pages: str, output: str) -> DataFrame:
     return links
 
 
-def _pages_at(pages: DataFrame, path: str) -> DataFrame:
-    at_path = F.col("url").endswith(path) & (F.col("url") == absolute_url(F.col("site"), F.lit(path)))
-    return current_pages(pages.where(at_path))
-
-
-def _followed_areas(pages: DataFrame) -> DataFrame:
-    return follow_links(materialize(research_areas(pages)), "research_url", pages, PERSON, PERSON_FIELDS)
-
-
 def _save_people(spark: SparkSession, location: str, output: str) -> DataFrame:
     require_separate(spark, output, [location])
-    pages = SITE_PAGES.read(spark, location)
-    people = materialize(link_records(materialize(listings(pages)), materialize(roster_seats(pages))))
+    parsed = materialize(parse_pages(SITE_PAGES.read(spark, location)))
+    people = materialize(link_records(materialize(listings(parsed)), roster_seats(parsed)))
     write_csv(people.select(*PEOPLE_COLUMNS), f"{output}/people")
     return people

@@ -38,6 +38,21 @@ def reconcile_results(
     one is learned from the inputs and saved.
     """
     require_separate(spark, output, [detector, *locations_of(inputs)])
+    reconciled = reconcile(spark, inputs, output, terms, trigger, detector, keep_stored_labels)
+    write_per_kind(reconciled, inputs, output)
+    return reconciled
+
+
+def reconcile(
+    spark: SparkSession,
+    inputs: Sequence[Snapshots],
+    output: str,
+    terms: Sequence[str],
+    trigger: str | None,
+    detector: str | None,
+    keep_stored_labels: bool = True,
+) -> DataFrame:
+    """``reconcile_results`` without the CSV files, as the first stage of a longer job."""
     snapshots = [source.read(spark) for source in inputs]
     merged = materialize(union_by_name(*(_merge(hits, terms, keep_stored_labels) for hits in snapshots)))
     write_table(consistency_report(merged), f"{output}/inconsistencies")
@@ -46,11 +61,14 @@ def reconcile_results(
     else:
         examples = clean_labels(ensure_labels(union_by_name(*(hits.everything for hits in snapshots))))
         model = write_table(train_detector(label_texts(examples)), f"{output}/detector")
-    kept = materialize(hit_steps.relabel(_newest(merged, terms, trigger), hit_steps.entity_labels(merged, _order())))
-    labelled = label_incrementally(kept.drop("snapshot_rank"), model)
+    # The labels come from all rows but are written only onto the kept ones, which spares the others a shuffle.
+    kept = hit_steps.relabel(_newest(merged, terms, trigger), hit_steps.entity_labels(merged, _order()))
+    return label_incrementally(materialize(kept.drop("snapshot_rank")), model)
+
+
+def write_per_kind(hits: DataFrame, inputs: Sequence[Snapshots], output: str) -> None:
     for source in inputs:
-        write_csv(source.kind.from_hits(labelled), f"{output}/{source.kind.name}")
-    return labelled
+        write_csv(source.kind.from_hits(hits), f"{output}/{source.kind.name}")
 
 
 def _order() -> Column:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwork.operators import review
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.hits import SOURCE_TERMS, clean_labels, ensure_labels
-from siftwork.plans.reconcile import reconcile_results
+from siftwork.plans.reconcile import reconcile, write_per_kind
 from siftwork.runtime import materialize
-from siftwork.sources.csv import write_csv
 from siftwork.sources.files import exists, modification_time, require_separate, total_bytes
 from siftwork.sources.search_results import Snapshots, locations_of
 from siftwork.sources.tables import ENTITY_DECISIONS, write_table
@@ -47,19 +46,20 @@ def clean_search_results(
     output: str,
     terms: Sequence[str] = SOURCE_TERMS,
     trigger: str | None = None,
+    detector: str | None = None,
 ) -> DataFrame:
     """Reconcile, review and double-check in one go, and save each kind's final rows as CSV under its name.
 
     The reconciled rows are kept for as long as the results and options stay the same, so a restart, or a run with more
     answers, only repeats the review.
     """
-    require_separate(spark, output, [decisions, *locations_of(inputs)])
+    require_separate(spark, output, [decisions, detector, *locations_of(inputs)])
     log = ENTITY_DECISIONS.read_if_given(spark, decisions)
-    stage = f"{output}/reconciled/{_fingerprint(spark, inputs, list(terms), trigger)}"
-    reconciled = load_or_build(spark, f"{stage}/hits", lambda: reconcile_results(spark, inputs, stage, terms, trigger))
+    options = list(terms), trigger, detector
+    stage = f"{output}/reconciled/{_fingerprint(spark, inputs, *options)}"
+    reconciled = load_or_build(spark, f"{stage}/hits", lambda: reconcile(spark, inputs, stage, *options))
     reviewed = _review(reconciled, log, inputs, output)
-    for source in inputs:
-        write_csv(source.kind.from_hits(reviewed), f"{output}/{source.kind.name}")
+    write_per_kind(reviewed, inputs, output)
     return reviewed
 
 

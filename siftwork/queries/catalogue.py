@@ -36,7 +36,7 @@ def feature_distribution_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_cardinality_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """A quick estimate of each feature's distinct values per corpus, to judge which could be categorical."""
+    """A quick estimate of each feature's distinct values per corpus, to see which could be categorical."""
     return profiling.estimate_cardinality(SERIAL_RECORDS.load(spark, folder))
 
 

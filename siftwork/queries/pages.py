@@ -1,33 +1,34 @@
 """Queries on stored web pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siftwork.functions.html import Selector
-from siftwork.operators.extraction import extract_sections
+from siftwork.operators.extraction import paragraphs, split_sections
 from siftwork.plans import directory
-from siftwork.runtime import workspace
+from siftwork.runtime import materialize, workspace
 from siftwork.sources.tables import SITE_PAGES, WEB_PAGES
 from siftwork.streaming.deliveries import follow_directory
 
 
 def research_area_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's research areas in page order, with description and absolute link."""
-    return directory.research_areas(SITE_PAGES.load(spark, folder))
+    return directory.research_areas(_parsed_at(spark, folder, directory.INDEX_PATH))
 
 
 def directory_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The people listed on the page that each research area links to."""
-    return directory.listings(SITE_PAGES.load(spark, folder))
+    return directory.listings(materialize(directory.parse_pages(SITE_PAGES.load(spark, folder)).drop("paragraphs")))
 
 
 def roster_sections(spark: SparkSession, folder: str) -> DataFrame:
     """The paragraphs of each site's committee page, split into title and body."""
-    return directory.roster_sections(SITE_PAGES.load(spark, folder))
+    return directory.roster_sections(_parsed_at(spark, folder, directory.ROSTER_PATH))
 
 
 def committee_roster_extract(spark: SparkSession, folder: str) -> DataFrame:
     """One row per committee seat, with role markers removed from the names."""
-    return directory.roster_seats(SITE_PAGES.load(spark, folder))
+    return directory.roster_seats(_parsed_at(spark, folder, directory.ROSTER_PATH))
 
 
 def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,8 @@ def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_page_sections(spark: SparkSession, folder: str) -> DataFrame:
     """The paragraphs of the first article of arbitrary web pages, titled by their bold text."""
-    return extract_sections(WEB_PAGES.load(spark, folder, spread=True), ["page_id"], Selector("article"), Selector("b"))
+    found = paragraphs(F.col("html"), Selector("article"), Selector("b"))
+    return split_sections(WEB_PAGES.load(spark, folder, spread=True), ["page_id"], found)
 
 
 def directory_people_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +56,7 @@ def directory_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The directory as a streaming job keeps it while pages are fetched and fetched again."""
     listings = follow_directory(spark, SITE_PAGES.location(folder), workspace(spark, "directory"))
     return listings.drop("research_url", "research_description")
+
+
+def _parsed_at(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    return directory.parse_pages(SITE_PAGES.load(spark, folder).where(directory.is_at(path)))

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwork.functions.html import html_records
-from siftwork.functions.text import absolute_url
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.dedupe import keep_last
-from siftwork.operators.extraction import current_pages
 from siftwork.operators.hits import named, newest_per_search, normalize_searches
 from siftwork.operators.joins import semi_join
 from siftwork.operators.projection import added_links, memberships
@@ -40,10 +37,11 @@ def follow_directory(spark: SparkSession, pages: str, output: str, pace: Pace =
     listed = MergedTable(spark, f"{output}/directory", _latest_editions)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        touched = parsed.add(_parse_pages(batch), number).select("site").distinct()
+        touched = parsed.add(directory.parse_pages(batch).drop("paragraphs"), number).select("site").distinct()
         stored = materialize(semi_join(parsed.read(number), touched, ["site"], "page_id"))
         # A row without a person marks the edition of a site, even one that lists nobody any more.
-        listed.add(union_by_name(_listings(stored), touched).withColumn("edition", F.lit(number)), number)
+        edition = union_by_name(directory.listings(stored), touched)
+        listed.add(edition.withColumn("edition", F.lit(number)), number)
 
     run_stream(SITE_PAGES.read_stream(spark, pages, pace.files_per_batch), output, apply_batch, listed.changes, pace)
     return listed.read().dropna(subset=["person_index"]).drop("edition")
@@ -68,26 +66,6 @@ def follow_co_borrowing(spark: SparkSession, events: str, output: str, pace: Pac
     return edges.read()
 
 
-def _parse_pages(batch: DataFrame) -> DataFrame:
-    html = F.col("html")
-    is_index = F.col("url") == absolute_url(F.col("site"), F.lit(directory.INDEX_PATH))
-    return current_pages(batch).select(
-        "site",
-        "url",
-        "page_id",
-        html_records(F.when(is_index, html), directory.AREA, directory.AREA_FIELDS).alias("areas"),
-        html_records(html, directory.PERSON, directory.PERSON_FIELDS).alias("records"),
-    )
-
-
-def _listings(parsed: DataFrame) -> DataFrame:
-    areas = parsed.select("site", F.posexplode("areas"))
-    areas = areas.select("site", F.col("pos").cast("long").alias("area_index"), "col.*")
-    linked = areas.withColumn("research_url", absolute_url(F.col("site"), F.col("research_url")))
-    people = parsed.select("site", F.col("url").alias("research_url"), "records")
-    return directory.list_people(linked.join(people, ["site", "research_url"]))
-
-
 def _latest_editions(rows: DataFrame) -> DataFrame:
     editions = rows.groupBy("site").agg(F.max("edition").alias("edition"))
     placed = rows.withColumn("_place", F.struct("area_index", "person_index"))

@@ -122,7 +122,7 @@ def test_cleaning_is_a_review_of_the_reconciled_rows_and_restarts_after_them(
         [{**row, "snapshot": "saved"} for row in pq.read_table(stage).to_pylist()], tmp_path / "reconciled"
     )
     shutil.copy(log, folder)
-    monkeypatch.setattr(review, "reconcile_results", Mock(side_effect=AssertionError("reconciled again")))
+    monkeypatch.setattr(review, "reconcile", Mock(side_effect=AssertionError("reconciled again")))
     assert_same_rows(review.clean_search_results(spark, all_inputs(awkward_folder), log, str(output)), cleaned)
     for kind, sql in ((REPOSITORY, review_sql.REVIEWED_REPOSITORIES), (ACCOUNT, review_sql.REVIEWED_ACCOUNTS)):
         own = [row for row in cleaned if row["kind"] == kind.name]

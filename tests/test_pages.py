@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from siftwork.functions.html import Field, Selector, page_records
-from siftwork.operators.extraction import explode_roster
+from siftwork.functions.html import Field, Selector, html_records, page_records
+from siftwork.operators.extraction import explode_records, explode_roster
 from siftwork.queries import pages
 from siftwork.sources.tables import SITE_PAGES, WEB_PAGES
 from tests import brute_force
@@ -48,6 +49,13 @@ def test_a_field_comes_from_the_first_descendant_only():
     ]
 
 
+def test_a_class_spelled_with_entities_is_still_found(spark):
+    markup = ["<li class=item>a", "<LI CLASS='x it&#101;m'>b", "<li class=&#105;tem>c", "<li>&amp;", None]
+    found = html_records(F.col("html"), Selector("li", "item"), {"text": Field()})
+    rows = spark.createDataFrame([(page,) for page in markup], "html string")
+    assert_same_rows(explode_records(rows, [], found, "at"), [(0, "a"), (0, "b"), (0, "c")])
+
+
 def test_roster_text_becomes_seats(spark):
     body = "Ada Quill (Chair), Bo Reed\r\nCy Dunn, x, Co-chair Di Moss,\xa0Ed Fay (Chair, ex officio), Gil\nHo (guest)"
     seats = explode_roster(spark.createDataFrame([(body,)], "body string"))
