@@ -148,6 +148,12 @@ class NameSigner:
                     yield f"part{length.bit_length()}:{padded[at : at + size]}"
 
 
+def letter_parities(key: Column) -> Column:
+    """64 bits, of which every insertion or deletion in a key flips exactly one, in whatever order its tokens are."""
+    bits = F.transform(F.split(key, ""), lambda letter: F.call_function("shiftleft", F.expr("1L"), F.ascii(letter)))
+    return F.aggregate(bits, F.expr("0L"), lambda parities, bit: parities.bitwiseXOR(bit))
+
+
 def name_signatures(key: Column, threshold: int, max_edits: int | None = None) -> Column:
     """The ``Signatures`` of a token key as a struct of three arrays."""
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 MATCH_THRESHOLD = 90
 
 _WORDS = {16: np.uint16, 32: np.uint32, 64: np.uint64}
+_PAIRS_WORTH_A_MATRIX = 50
 
 
 def token_key(name: Column) -> Column:
@@ -90,15 +91,32 @@ def _common_lengths(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
     return lengths
 
 
+def _scores_sharing(token: str, left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """``key_score`` for all pairs, supposing that they have just this token in common, or none if it is empty."""
+    rests = [[" ".join(other for other in key.split() if other != token) for key in keys] for keys in (left, right)]
+    lengths = np.array([len(key) for key in left])[:, None], np.array([len(key) for key in right])
+    common = _common_lengths(*rests) + (len(token) + 1 if token else 0)
+    against_shared = 200 * len(token) / np.maximum(len(token) + np.minimum(*lengths), 1)
+    against_each_other = 200.0 * common / np.maximum(np.add(*lengths), 1)
+    return np.rint(np.clip(against_each_other, against_shared, 100)).astype(np.int8)
+
+
 def score_matrix(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
-    """``key_score`` for a tile of keys. Only the few pairs with a common token are scored one by one."""
-    lengths = np.add.outer([len(key) for key in left], [len(key) or 1 for key in right])
-    scores = np.rint(200.0 * _common_lengths(left, right) / lengths).astype(np.int8)
-    holders = defaultdict(list)
-    for at, key in enumerate(right):
-        for token in key.split():
-            holders[token].append(at)
-    for row, key in enumerate(left):
-        for at in {at for token in key.split() for at in holders.get(token, ())}:
-            scores[row, at] = key_score(key, right[at])
+    """``key_score`` for a tile of keys. Only pairs that share a rare token, or several, are scored one by one."""
+    holders = defaultdict(lambda: ([], []))
+    for side, keys in enumerate((left, right)):
+        for at, key in enumerate(keys):
+            for token in key.split():
+                holders[token][side].append(at)
+    scores = _scores_sharing("", left, right)
+    sharing, unsure = np.zeros((2, *scores.shape), bool)
+    for token, (rows, columns) in holders.items():
+        if rows and columns:
+            block, is_rare = np.ix_(rows, columns), len(rows) * len(columns) < _PAIRS_WORTH_A_MATRIX
+            unsure[block] |= sharing[block] | is_rare
+            sharing[block] = True
+            if not is_rare:
+                scores[block] = _scores_sharing(token, [left[at] for at in rows], [right[at] for at in columns])
+    for row, at in np.argwhere(unsure).tolist():
+        scores[row, at] = key_score(left[row], right[at])
     return scores

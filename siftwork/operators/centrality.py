@@ -66,7 +66,7 @@ def _visits_in_tasks(members: DataFrame, within: Sequence[str], damping: float,
         return solved.append_column("strength", [strength.astype(np.int64)]).append_column("visits", [stepped])
 
     shape = members.select(*within, "node", F.lit(0).cast("long").alias("strength"), F.lit(0.0).alias("visits"))
-    return apply_to_small_groups(members, within, members.count(), solve, shape.schema.toNullable())
+    return apply_to_small_groups(members, within, solve, shape.schema.toNullable())
 
 
 def _visits_in_passes(members: DataFrame, within: Sequence[str], damping: float, tolerance: float) -> DataFrame:

@@ -7,14 +7,13 @@ them in memory. Every edge carries the parity of the path that it stands for, wh
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.groups import apply_to_small_groups, dense_ids, measure_groups
+from siftwork.operators.groups import apply_to_small_groups, dense_ids, large_groups, split_by_size
 from siftwork.operators.skew import hot_keys, lookup_join
 from siftwork.runtime import in_memory_rows, materialize
 
@@ -28,18 +27,10 @@ def connected_components(edges: DataFrame, source: str, target: str, within: Seq
     ends = F.least(source, target).alias("a"), F.greatest(source, target).alias("b")
     complete = edges.dropna(subset=[source, target])
     links = materialize(complete.select(*within, *ends, F.lit(True).alias("flip")).distinct())
-    merges = []
-    for seed in count():
-        total, largest = measure_groups(links, within)
-        if largest <= in_memory_rows(edges.sparkSession):
-            break
-        merges.append(materialize(_choose_merges(links, within, seed)))
-        links = materialize(_contract(links, merges[-1], within))
-    nodes = _solve_small_graphs(links, within, total)
-    for merge in reversed(merges):
-        nodes = materialize(_expand(merge, nodes, within))
-    if merges:
-        nodes = _root_at_smallest(nodes, within)
+    small, large = split_by_size(links, within, ["a", "b"], in_memory_rows(edges.sparkSession))
+    nodes = _solve_small_graphs(small, within)
+    if large is not None:
+        nodes = nodes.unionByName(_solve_by_contraction(large, within))
     return nodes.select(
         *within,
         "node",
@@ -49,6 +40,17 @@ def connected_components(edges: DataFrame, source: str, target: str, within: Seq
     )
 
 
+def _solve_by_contraction(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    merges = []
+    while not merges or not large_groups(links, within, in_memory_rows(links.sparkSession)).isEmpty():
+        merges.append(materialize(_choose_merges(links, within, seed=len(merges))))
+        links = materialize(_contract(links, merges[-1], within))
+    nodes = _solve_small_graphs(links, within)
+    for merge in reversed(merges):
+        nodes = materialize(_expand(merge, nodes, within))
+    return _root_at_smallest(nodes, within)
+
+
 def _choose_merges(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     """Per node: the ``root`` it merges into, whether that is on the other side, and whether it has an odd loop."""
 
@@ -100,7 +102,7 @@ def _root_at_smallest(nodes: DataFrame, within: Sequence[str]) -> DataFrame:
     return joined.select(*within, "node", F.col("smallest.node").alias("root"), flip, "odd")
 
 
-def _solve_small_graphs(links: DataFrame, within: Sequence[str], total: int) -> DataFrame:
+def _solve_small_graphs(links: DataFrame, within: Sequence[str]) -> DataFrame:
     def solve(table: pa.Table) -> pa.Table:
         ends = pa.concat_tables(table.select([*within, end]).rename_columns([*within, "node"]) for end in "ab")
         ids, examples = dense_ids(*ends.columns)
@@ -113,7 +115,7 @@ def _solve_small_graphs(links: DataFrame, within: Sequence[str], total: int) ->
         return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **found, "odd": lowest[::2] == lowest[1::2]})
 
     shape = links.selectExpr(*within, "a as node", "a as root", "flip", "flip as odd")
-    return apply_to_small_groups(links, within, total, solve, shape.schema.toNullable())
+    return apply_to_small_groups(links, within, solve, shape.schema.toNullable())
 
 
 def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siftwork.functions.signatures import LOWEST_THRESHOLD, Signatures, name_signatures
+from siftwork.functions.signatures import LOWEST_THRESHOLD, Signatures, letter_parities, name_signatures
 from siftwork.functions.similarity import MATCH_THRESHOLD, key_score, score_matrix, token_key
 from siftwork.operators.columns import prefix_columns, union_by_name
 from siftwork.operators.components import connected_components
 from siftwork.operators.groups import split_by_size
 from siftwork.operators.ordering import top_per_group
 from siftwork.operators.skew import gather_tiles, hot_keys, lookup_join, tiled_join
-from siftwork.runtime import materialize, task_count, tile_side
+from siftwork.runtime import deal_out, materialize, task_count, tile_side
 
 # From a tile's scores, the rows and the columns of the pairs to keep.
 Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -130,22 +130,21 @@ def _match_in_one_tile(names: DataFrame, within: Sequence[str], threshold: int)
 
 def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int, max_edits: int | None) -> DataFrame:
     """Only 64-bit hashes and ids are joined. A collision merely adds a candidate, which is then rejected."""
-    tasks = task_count(names.sparkSession)
-    signatures = name_signatures(token_key(F.col("name")), threshold, max_edits)
-    hashes = [
-        F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role)
-        for role in Signatures._fields
-    ]
-    spread = names.repartition(tasks, "name", *within).withColumn("signatures", signatures)
-    signed = materialize(spread.select(*names.columns, F.monotonically_increasing_id().alias("id"), *hashes))
-
-    def side(end: str, plain: str, inverted: str) -> DataFrame:
-        """Each side inverts the bits of another role, so that needed hashes meet only offered ones."""
-        held = F.explode(F.concat("shared", plain, F.transform(inverted, F.bitwise_not)))
-        return signed.where(f"is_{end}").select(held.alias("signature"), F.col("id").alias(f"{end}_id"))
-
-    met = tiled_join(side("left", "needed", "offered"), side("right", "offered", "needed"), ["signature"])
-    named = candidates = materialize(met.select("left_id", "right_id").distinct())
+    key = F.col("key")
+    spread = deal_out(names, "name", *within).withColumn("key", token_key(F.col("name")))
+    signed = materialize(
+        spread.withColumn("signatures", name_signatures(key, threshold, max_edits)).select(
+            *names.columns,
+            F.monotonically_increasing_id().alias("id"),
+            F.length(key).alias("length"),
+            letter_parities(key).alias("parities"),
+            *(
+                F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role)
+                for role in Signatures._fields
+            ),
+        )
+    )
+    named = candidates = materialize(_candidates(signed, threshold))
     for end in ("left", "right"):
         on = [f"{end}_id"]
         spelled = prefix_columns(signed.select("id", "name", *within), f"{end}_")
@@ -153,7 +152,24 @@ def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int,
     for name in within:
         named = named.where(F.col(f"left_{name}") == F.col(f"right_{name}")).withColumnRenamed(f"left_{name}", name)
     pairs = named.selectExpr(*within, "left_name as left", "right_name as right")
-    return _verify(pairs.repartition(tasks, "left", "right"), threshold)
+    return _verify(deal_out(pairs, *pairs.columns), threshold)
+
+
+def _candidates(signed: DataFrame, threshold: int) -> DataFrame:
+    """The distinct ``(left_id, right_id)`` whose signatures meet."""
+
+    def side(end: str, plain: str, inverted: str) -> DataFrame:
+        """Each side inverts the bits of another role, so that needed hashes meet only offered ones."""
+        held = F.posexplode(F.concat("shared", plain, F.transform(inverted, F.bitwise_not))).alias("at", "signature")
+        parities = F.when(F.col("at") < F.col("shared_count"), F.col("parities")).alias("parities")
+        own = signed.where(f"is_{end}").withColumn("shared_count", F.size("shared")).select("*", held)
+        return prefix_columns(own.select("signature", "id", "length", parities), f"{end}_", ["signature"])
+
+    met = tiled_join(side("left", "needed", "offered"), side("right", "offered", "needed"), ["signature"])
+    # A shared signature stands for few edits, and most chance meetings already differ in too many letters for that.
+    fewest_edits = F.bit_count(F.col("left_parities").bitwiseXOR(F.col("right_parities")))
+    too_far = 200 * fewest_edits > (199 - 2 * threshold) * (F.col("left_length") + F.col("right_length"))
+    return met.where(~F.coalesce(too_far, F.lit(False))).select("left_id", "right_id").distinct()
 
 
 def _verify(candidates: DataFrame, threshold: int) -> DataFrame:

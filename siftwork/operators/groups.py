@@ -1,6 +1,7 @@
 """Run vectorized Python on groups whose size has been counted and found small."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,29 +14,30 @@ from siftwork.operators.skew import lookup_join
 from siftwork.runtime import in_memory_rows, materialize, task_count
 
 
-def measure_groups(rows: DataFrame, within: Sequence[str]) -> tuple[int, int]:
-    """The number of rows in all, and in the largest group."""
-    total, largest = rows.groupBy(*within).count().agg(F.sum("count"), F.max("count")).first()
-    return total or 0, largest or 0
+def large_groups(rows: DataFrame, within: Sequence[str], limit: int) -> DataFrame:
+    """The keys of the groups with more than ``limit`` rows."""
+    return rows.groupBy(*within).count().where(F.col("count") > limit).select(*within)
 
 
 def split_by_size(
     rows: DataFrame, within: Sequence[str], spread_by: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The stored ``rows`` of the groups with at most ``limit`` rows, and those of the larger groups, if any."""
-    large = rows.groupBy(*within).count().where(F.col("count") > limit).select(*within)
+    large = large_groups(rows, within, limit)
     if large.isEmpty():
         return rows, None
-    large = materialize(large)
-    return tuple(lookup_join(rows, large, within, spread_by, how) for how in ("left_anti", "left_semi"))
+    if not within:
+        return rows.limit(0), rows
+    select = partial(lookup_join, rows, materialize(large), within, spread_by, nulls_match=True)
+    return select("left_anti"), select("left_semi")
 
 
 def apply_to_small_groups(
-    rows: DataFrame, within: Sequence[str], total: int, solve: Callable[[pa.Table], pa.Table], schema: StructType
+    rows: DataFrame, within: Sequence[str], solve: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Call ``solve`` on bundles of whole groups, so that millions of tiny groups do not each pay for a call."""
     spark = rows.sparkSession
-    bundles = max(4 * task_count(spark), 4 * total // in_memory_rows(spark))
+    bundles = max(4 * task_count(spark), 4 * rows.count() // in_memory_rows(spark))
     bundled = rows.withColumn("_bundle", F.pmod(F.xxhash64(F.lit(0), *within), F.lit(bundles)))
     return bundled.groupBy("_bundle").applyInArrow(lambda table: solve(table.combine_chunks()), schema)
 

@@ -13,7 +13,7 @@ from siftwork.functions.literals import parse_literal
 from siftwork.functions.text import BLANKS, column, sentinels_to_null
 from siftwork.operators.columns import filter_values, melt
 from siftwork.operators.ordering import largest_first, with_position
-from siftwork.runtime import materialize, task_count
+from siftwork.runtime import deal_out, materialize
 
 # The two corpora, by their short name and by their classification in the catalogue.
 CORPORA = {"tw": "third_world_serials", "serials": "sampled_serials"}
@@ -52,7 +52,7 @@ def decode_cells(records: DataFrame, features: Sequence[str] | None = None) -> D
 def value_counts(records: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """``(classification, feature, value, records)`` for each decoded non-null value in the two corpora."""
     raw = _cells(_classified(records), ["classification"], features).groupBy(*FEATURE, "value").count()
-    decoded = decode_values(raw.repartition(task_count(records.sparkSession), "value")).dropna(subset=["value"])
+    decoded = decode_values(deal_out(raw, "value")).dropna(subset=["value"])
     return decoded.groupBy(*FEATURE, "value").agg(F.sum("count").alias("records"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import column
-from siftwork.runtime import is_small, materialize, rows_per_task, task_count, tile_side
+from siftwork.runtime import deal_out, is_small, materialize, rows_per_task, task_count, tile_side
 
 MAX_HOT_KEYS = 1024
 MAX_SLICES = 8192
@@ -74,7 +74,7 @@ def tiled_join(
     keys = ["_key"] if nulls_match else list(on)
     sides = [_keyed(side, on) for side in (left, right)]
     if is_small(right) and (how != "full" or is_small(left)):
-        spread = sides[0].repartition(task_count(left.sparkSession), *map(column, left.columns))
+        spread = deal_out(sides[0], *map(column, left.columns))
         joined = spread.join(F.broadcast(sides[1]), keys, "inner" if how == "inner" else "left")
         joined = joined.drop(*on) if nulls_match else joined.drop("_key")
         if how == "full":

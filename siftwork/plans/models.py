@@ -12,7 +12,7 @@ from siftwork.functions.text import column, words
 from siftwork.operators import classifier, languages, profiling, review, triage
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.hits import clean_labels, ensure_labels
-from siftwork.runtime import materialize, task_count
+from siftwork.runtime import deal_out, materialize
 from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import ACCOUNT, REPOSITORY
 from siftwork.sources.tables import (
@@ -106,8 +106,7 @@ def _repository_tokens(results: DataFrame) -> DataFrame:
     size_class = F.floor(F.log2(F.abs(F.col("size").cast("double")) + 1)).alias("size")
     named = results.dropna(subset=["full_name"])
     facts = named.select("full_name", size_class, *searched)
-    texts = named.select("full_name", "description").distinct()
-    texts = texts.repartition(task_count(results.sparkSession), *texts.columns)
+    texts = deal_out(named.select("full_name", "description").distinct(), "full_name", "description")
     described = F.coalesce(words(F.col("description")), F.array(F.lit("no description")))
     tokens = [
         rows.select("full_name", F.explode(found).alias("token"))

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = "spark.siftwork.rowsPerTask"
 TILE_SIDE = "spark.siftwork.tileSide"
@@ -57,6 +58,15 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def deal_out(frame: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread rows evenly over ``task_count`` tasks, ahead of a step that is costly per row.
+
+    The hash is spelled out because Spark skips a repartition by the keys of the aggregate before it, and then merges
+    that aggregate's small partitions.
+    """
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*by))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
     context = spark.sparkContext

@@ -99,6 +99,22 @@ def test_scores_follow_the_definition(left, right):
     assert score_matrix(list(map(key, left)), list(map(key, right))).tolist() == expected
 
 
+def test_tiles_with_common_tokens_are_scored_exactly():
+    dice = random.Random(2)
+    words = ["ada", "ada", "ada", "quill", "quil", "m", "van", "marlowe", "marlow", "x" * 70]
+    left, right = ([key(" ".join(dice.choices(words, k=dice.randint(0, 4)))) for _ in range(60)] for _ in range(2))
+    assert score_matrix(left, right).tolist() == [[key_score(a, b) for b in right] for a in left]
+
+
+@pytest.mark.parametrize("threshold", [80, 90])
+def test_the_join_finds_every_damaged_copy(spark, threshold):
+    dice = random.Random(4)
+    pairs = [near_pair(dice) for _ in range(300)]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    expected = {(a, b, value) for a, _ in pairs for _, b in pairs if (value := key_score(a, b)) > threshold}
+    assert_same_rows(fuzzy_join(rows, "a", rows, "b", threshold=threshold), expected)
+
+
 def test_token_keys(spark):
     texts = [name for name in NAMES if name is not None] + ["ΟΔΟΣ İz", "a_b a-B ²x Ⅳ", "\U00010400 ｚ"]
     keys = spark.createDataFrame([(text,) for text in texts], "name string").select("name", token_key(F.col("name")))
