@@ -48,7 +48,8 @@ def _payload(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _keep(rows: DataFrame, keys: Sequence[str], chosen: Column, extras: Sequence[Column]) -> DataFrame:
     """An extra aggregate that is named like a column replaces it."""
-    grouped = rows.groupBy(*keys).agg(chosen.alias("_row"), *extras)
+    # Spark sorts for this aggregate. A leading hash settles nearly all comparisons, where URLs would share a prefix.
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(chosen.alias("_row"), *extras).drop("_hash")
     added = grouped.columns[len(keys) + 1 :]
     kept = [F.col("_row")[name].alias(name) for name in rows.columns if name not in (*keys, *added)]
     return grouped.select(*keys, *kept, *added)

@@ -1,4 +1,4 @@
-"""Run vectorized Python on groups whose size has been counted and found small."""
+"""Tell small groups from large ones by counting, and run vectorized Python on the small ones."""
 
 from collections.abc import Callable, Sequence
 from functools import partial

@@ -13,8 +13,8 @@ from siftwork.runtime import materialize, task_count
 # Detected codes that become final without review.
 TRUSTED_LANGUAGES = ("en", "ny", "ha", "ig", "lb", "mg", "sm", "sn", "st", "tl", "yo")
 
-# A search term that is the same in these languages says nothing, so the detection decides.
-UNINFORMATIVE_TERM_LANGUAGE = "xh, zu"
+# A search term recorded under both of these languages points to neither, so the detection decides.
+AMBIGUOUS_TERM_LANGUAGE = "xh, zu"
 
 # Letters, words and word endings largely repeat each other, which would make the detector too sure.
 TEMPERATURE = 4.0
@@ -70,7 +70,7 @@ def finalize_language(hits: DataFrame) -> DataFrame:
     1. A missing final language takes a detection that is trusted or agrees with the search term.
     2. Chinese hits take their detected variant, if one of their kind still lacks a final language.
     3. French hits become ``fr``, on the same condition.
-    4. A missing final language takes the detection where the search term says nothing.
+    4. A missing final language takes the detection where the search term's language is ambiguous.
     """
     natural, detected, final = F.col("natural_language"), F.col("detected_language"), F.col("finalized_language")
     trusted = final.isNull() & (detected.isin(*TRUSTED_LANGUAGES) | (detected == natural))
@@ -83,7 +83,7 @@ def finalize_language(hits: DataFrame) -> DataFrame:
     settled = (
         F.when(chinese & F.col("_chinese_open"), detected)
         .when(french & F.col("_french_open"), "fr")
-        .when(final.isNull() & (natural == UNINFORMATIVE_TERM_LANGUAGE), detected)
+        .when(final.isNull() & (natural == AMBIGUOUS_TERM_LANGUAGE), detected)
         .otherwise(final)
     )
     gated = hits.join(F.broadcast(gates), "kind", "left")

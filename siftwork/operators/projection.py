@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.columns import prefix_columns, project_columns, union_by_name
+from siftwork.operators.groups import split_by_size
 from siftwork.operators.skew import lookup_join, tiled_join
-from siftwork.runtime import materialize
+from siftwork.runtime import is_small, materialize, task_count, tile_side
 
 
 def memberships(rows: DataFrame, node: str, group: str, within: Sequence[str] = ()) -> DataFrame:
@@ -23,9 +24,15 @@ def memberships(rows: DataFrame, node: str, group: str, within: Sequence[str] =
 def pair_members(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per group and two of its nodes, ``source < target``. Further columns appear once per end, prefixed."""
     on = [*within, "group"]
-    sources = prefix_columns(members, "source_", on).withColumnRenamed("source_node", "source")
-    targets = prefix_columns(members, "target_", on).withColumnRenamed("target_node", "target")
-    return tiled_join(sources, targets, on).where(F.col("source") < F.col("target"))
+    if is_small(members):
+        pairs = _pair_by_join(members, on)
+    else:
+        small, large = split_by_size(members, on, ["node"], tile_side(members.sparkSession))
+        pairs = _pair_in_one_tile(small, on)
+        if large is not None:
+            pairs = pairs.unionByName(_pair_by_join(materialize(large), on))
+    named = pairs.withColumnsRenamed({"source_node": "source", "target_node": "target"})
+    return named.where(F.col("source") < F.col("target"))
 
 
 def weighted_projection(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -82,3 +89,17 @@ def added_links(new: DataFrame, known: DataFrame | None) -> DataFrame:
     pairs = tiled_join(new, partners, ["group"]).where("not is_new or node < partner")
     ends = F.least("node", "partner").alias("source"), F.greatest("node", "partner").alias("target")
     return pairs.groupBy(*ends).agg(F.count("*").alias("weight"))
+
+
+def _pair_by_join(members: DataFrame, on: Sequence[str]) -> DataFrame:
+    return tiled_join(prefix_columns(members, "source_", on), prefix_columns(members, "target_", on), on)
+
+
+def _pair_in_one_tile(members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """For groups counted to fit into a tile, one shuffle does what a join needs two shuffles and two sorts for."""
+    names = members.drop(*on).columns
+    groups = members.repartition(task_count(members.sparkSession), *on).groupBy(*on)
+    pairs = groups.agg(F.collect_list(F.struct(*names)).alias("_members"))
+    for end in ("source", "target"):
+        pairs = pairs.select("*", F.inline("_members").alias(*(f"{end}_{name}" for name in names)))
+    return pairs.drop("_members")

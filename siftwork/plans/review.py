@@ -10,7 +10,7 @@ from siftwork.operators.columns import union_by_name
 from siftwork.operators.hits import SOURCE_TERMS, clean_labels, ensure_labels
 from siftwork.plans.reconcile import reconcile, write_per_kind
 from siftwork.runtime import materialize
-from siftwork.sources.files import exists, modification_time, require_separate, total_bytes
+from siftwork.sources.files import file_stamp, require_separate
 from siftwork.sources.search_results import Snapshots, locations_of
 from siftwork.sources.tables import ENTITY_DECISIONS, write_table
 from siftwork.sources.versions import Versions, load_or_build
@@ -64,10 +64,8 @@ def clean_search_results(
 
 
 def _fingerprint(spark: SparkSession, inputs: Sequence[Snapshots], *options: object) -> str:
-    present = [location for location in locations_of(inputs) if exists(spark, location)]
-    stamps = [(total_bytes(spark, location), modification_time(spark, location)) for location in present]
-    files = [sorted(source.read(spark).everything.inputFiles()) for source in inputs]
-    return hashlib.sha256(repr((list(inputs), stamps, files, options)).encode()).hexdigest()[:16]
+    stamps = [file_stamp(spark, location) for location in locations_of(inputs)]
+    return hashlib.sha256(repr((list(inputs), stamps, options)).encode()).hexdigest()[:16]
 
 
 def _resumed(spark: SparkSession, inputs: Sequence[Snapshots], state: DataFrame | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Questions about locations on any file system that Spark can read. Nothing here deletes or moves a file."""
+"""Locations on any file system that Spark can read, and the checks that keep a job from writing over other data."""
 
 import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # What Spark's file writers leave in an output folder.
 WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
@@ -46,9 +47,12 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def modification_time(spark: SparkSession, location: str) -> int:
-    system, path = _open(spark, location)
-    return system.getFileStatus(path).getModificationTime()
+def file_stamp(spark: SparkSession, location: str) -> int | None:
+    """A number that changes when a file at or below a location is added, removed or rewritten. No file is opened."""
+    if not exists(spark, location):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(location))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def require_separate(spark: SparkSession, output: str, inputs: Iterable[str | None]) -> None:

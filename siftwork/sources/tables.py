@@ -20,7 +20,7 @@ class Table:
     """A table's name and schema.
 
     ``optional`` columns may be absent, and ``row_id`` is the row's position. An ``extensible`` table may have further
-    columns, which jobs carry along.
+    columns, which jobs carry along. In CSV an empty field is null, except in the ``meaningful_blanks`` columns.
     """
 
     name: str
@@ -28,6 +28,7 @@ class Table:
     optional: tuple[str, ...] = ()
     row_id: str | None = None
     extensible: bool = False
+    meaningful_blanks: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -68,7 +69,8 @@ class Table:
     def read_csv(
         self, spark: SparkSession, locations: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS
     ) -> DataFrame:
-        return read_csv(spark, locations, self.schema, self.optional, missing_tokens, self.row_id, self.extensible)
+        rows = read_csv(spark, locations, self.schema, self.optional, missing_tokens, self.row_id, self.extensible)
+        return rows.fillna("", list(self.meaningful_blanks))
 
     def read_stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a folder into which Parquet files are delivered. A single file is a stream of one delivery."""
@@ -168,4 +170,5 @@ FEATURE_DECISIONS = Table(
     "feature_decisions",
     """seq bigint, column_name string, keep_answer string, source_answer string, category_answer string,
     decided_at timestamp_ntz""",
+    meaningful_blanks=("source_answer",),
 )

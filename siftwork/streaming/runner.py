@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwork.sources.files import exists
 from siftwork.sources.versions import Versions
 
 ApplyBatch = Callable[[DataFrame, int], None]
@@ -24,9 +25,12 @@ def run_stream(stream: DataFrame, output: str, apply_batch: ApplyBatch, result:
     After a stop the last batch may come again, so ``apply_batch`` must save by that number. If nothing has ever
     arrived, it is called once with no rows as number 0, so that there always is a ``result`` to read.
     """
+    progress = f"{output}/progress"
+    if result.complete() and not exists(stream.sparkSession, progress):
+        raise FileNotFoundError(f"{output} holds results but no progress, so new batches would pass for saved ones.")
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id + 1))
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{output}/progress").start()
+    query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:

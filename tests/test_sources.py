@@ -1,6 +1,8 @@
 """Readers, writers and saved versions. The damaged files here are made up for the tests."""
 
 import csv
+import os
+from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
@@ -9,9 +11,9 @@ from pyspark.sql.types import StructType
 from siftwork.operators.columns import MissingColumnsError
 from siftwork.runtime import materialize, shared_folder
 from siftwork.sources.csv import read_csv, write_csv
-from siftwork.sources.files import require_separate
+from siftwork.sources.files import file_stamp, require_separate
 from siftwork.sources.gexf import read_gexf, write_gexf
-from siftwork.sources.tables import COMMITTEE_SEATS, PEOPLE_ROWS
+from siftwork.sources.tables import COMMITTEE_SEATS, FEATURE_DECISIONS, PEOPLE_ROWS
 from siftwork.sources.versions import Versions, load_or_build
 from tests.helpers import assert_same_rows, csv_rows, gexf_document
 
@@ -51,6 +53,22 @@ def test_csv_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, schema
     assert_same_rows(rows, enumerate(["zero", "first", "second", "third"]))
 
 
+def test_a_blank_source_answer_in_csv_is_an_answer(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(",".join(FEATURE_DECISIONS.schema.names) + "\n1,title,,,2,2024-01-02 03:04:05\n")
+    log = FEATURE_DECISIONS.read(spark, str(tmp_path))
+    assert_same_rows(log, [(1, "title", None, "", "2", datetime(2024, 1, 2, 3, 4, 5))])
+
+
+def test_a_file_stamp_notices_an_edit_of_the_same_length(spark, tmp_path):
+    file = tmp_path / "crawl.csv"
+    file.write_text("old")
+    os.utime(file, (0, 0))
+    before = file_stamp(spark, str(tmp_path))
+    assert file_stamp(spark, str(tmp_path)) == before
+    file.write_text("new")
+    assert file_stamp(spark, str(tmp_path)) != before
+
+
 def test_bad_inputs_fail_clearly(spark, tmp_path, schema, small_folder):
     (tmp_path / "short.csv").write_text("id\n1\n")
     (tmp_path / "empty.csv").touch()

@@ -106,6 +106,13 @@ def test_before_any_answer_the_snapshot_is_the_table_itself(spark, awkward_folde
     assert_same_records(snapshot, stored(tables.PEOPLE_ROWS, awkward_folder))
 
 
+def test_results_without_their_progress_are_refused(spark, awkward_folder, tmp_path):
+    Versions(spark, str(tmp_path / "snapshots")).write(spark.range(1), 1)
+    places = [table.location(awkward_folder) for table in (tables.ROW_DECISIONS, tables.PEOPLE_ROWS)]
+    with pytest.raises(FileNotFoundError, match="no progress"):
+        decisions.follow_row_decisions(spark, *places, str(tmp_path))
+
+
 def test_compaction_changes_no_result(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), compact_every=2)
     for number in (1, 2, 2, 3, 4, 5):
