@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from siftwork.operators.hits import SOURCE_TERMS
 from siftwork.plans import directory, features, loans, models, networks, people, reconcile, results_store, review
+from siftwork.plans.preview import load_csv
 from siftwork.runtime import build_session
 from siftwork.sources.search_results import KINDS, Snapshots
 from siftwork.streaming import decisions, deliveries
@@ -31,6 +33,12 @@ LOCATIONS = {
     "output": "folder for the results",
 }
 
+# The numeric options. One that is left out takes the job's own default.
+NUMBERS = {
+    "threshold": "link names whose similarity, from 0 to 100, is above this",
+    "max_size": "most members in one community",
+}
+
 
 @dataclass(frozen=True)
 class Command:
@@ -48,6 +56,7 @@ class Command:
 
 
 COMMANDS = {
+    "load-csv": Command(load_csv, "load any CSV files into a table with inferred types"),
     "export-people": Command(directory.export_people, "link the people on crawled pages to their committee seats"),
     "directory-network": Command(directory.build_network, "turn crawled pages into a people table and two graphs"),
     "clean-people": Command(people.clean_people, "apply corrected names and added areas to the people table"),
@@ -101,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     command = COMMANDS[options.command]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("siftwork").setLevel(logging.INFO)
     try:
         values = _job_arguments(options, command.parameters)
         result = command.job(build_session(options.master), **values, **command.fixed)
@@ -116,6 +127,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _add_options(parser: argparse.ArgumentParser, parameters: Mapping[str, object]) -> None:
     for name in filter(LOCATIONS.get, parameters):
         parser.add_argument(f"--{name}", required=parameters[name] is str, metavar="PATH", help=LOCATIONS[name])
+    for name in filter(NUMBERS.get, parameters):
+        parser.add_argument(f"--{name.replace('_', '-')}", type=int, default=argparse.SUPPRESS, help=NUMBERS[name])
     if "inputs" in parameters:
         for kind in KINDS:
             group = parser.add_argument_group(f"{kind.name} results, in one table or in one place per snapshot")

@@ -46,12 +46,15 @@ def split_sections(rows: DataFrame, keep: Sequence[str], records: Column | str)
 
 
 def explode_roster(
-    sections: DataFrame, markers: Sequence[str] = ROLE_MARKERS, stop_words: Sequence[str] = ("chair",)
+    sections: DataFrame,
+    markers: Sequence[str] = ROLE_MARKERS,
+    stop_words: Sequence[str] = ("chair",),
+    retrim: bool = True,
 ) -> DataFrame:
     """Turn each ``body`` into one ``committee_member`` row per name, numbered by ``seat_index``.
 
     Names are separated by commas or CRLF. Role markers are deleted, and a piece that is a single character or still
-    holds a stop word is not a name.
+    holds a stop word is not a name. Without ``retrim``, a name keeps the space that a deleted marker leaves behind.
     """
 
     def is_name(piece: Column) -> Column:
@@ -60,6 +63,7 @@ def explode_roster(
             keep &= ~piece.rlike(f"(?iu){re.escape(word)}")
         return keep
 
-    pieces = F.transform(F.split(strip_markers(F.col("body"), markers), ",|\r\n"), trim_space)
-    seats = sections.select("*", F.posexplode(F.filter(pieces, is_name)).alias("seat_index", "committee_member"))
+    lines = F.flatten(F.transform(F.split("body", ","), lambda piece: F.split(strip_markers(piece, markers), "\r\n")))
+    names = F.filter(F.transform(lines, trim_space) if retrim else lines, is_name)
+    seats = sections.select("*", F.posexplode(names).alias("seat_index", "committee_member"))
     return seats.withColumn("seat_index", F.col("seat_index").cast("long")).drop("body")

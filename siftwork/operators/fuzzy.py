@@ -201,10 +201,10 @@ def _choose_in_tiles(tiles: DataFrame, within: Sequence[str], choose: Choice) ->
     def choose_pairs(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         chosen = []
         for scores in _tile_scores(lefts, rights):
-            rows, columns = choose(scores)
-            chosen.append(list(zip(rows.tolist(), columns.tolist(), scores[rows, columns].tolist())))
-        pair = pa.struct([("left_at", pa.int32()), ("right_at", pa.int32()), ("score", pa.int64())])
-        return pa.array(chosen, pa.list_(pair))
+            places = choose(scores)
+            fields = *(at.astype(np.int32) for at in places), scores[places].astype(np.int64)
+            chosen.append(pa.StructArray.from_arrays(fields, ["left_at", "right_at", "score"]))
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, chosen)]), pa.concat_arrays(chosen))
 
     pairs = tiles.select("*", F.inline(choose_pairs("left.key", "right.key")))
     ends = [F.col(end)[F.col(f"{end}_at")]["name"].alias(end) for end in ("left", "right")]

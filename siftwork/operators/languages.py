@@ -1,5 +1,7 @@
 """Detect the language of search hits, and settle it by rule where no curator is needed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def detect_missing(hits: DataFrame, detector: DataFrame) -> DataFrame:
     return flagged.where("not newly_detected").unionByName(detected)
 
 
-def finalize_language(hits: DataFrame) -> DataFrame:
+def finalize_language(hits: DataFrame, trusted: Sequence[str] = TRUSTED_LANGUAGES) -> DataFrame:
     """Apply the language rules, in order, to hits with clean labels.
 
     1. A missing final language takes a detection that is trusted or agrees with the search term.
@@ -73,8 +75,8 @@ def finalize_language(hits: DataFrame) -> DataFrame:
     4. A missing final language takes the detection where the search term's language is ambiguous.
     """
     natural, detected, final = F.col("natural_language"), F.col("detected_language"), F.col("finalized_language")
-    trusted = final.isNull() & (detected.isin(*TRUSTED_LANGUAGES) | (detected == natural))
-    hits = conditional_update(hits, trusted, {"finalized_language": detected})
+    accepted = final.isNull() & (detected.isin(*trusted) | (detected == natural))
+    hits = conditional_update(hits, accepted, {"finalized_language": detected})
     chinese = detected.contains("zh") & (natural == "zh")
     french = detected.contains("fr") & natural.contains("fr")
     # No row is both, so one pass finds both conditions. The result has a row per kind of entity.

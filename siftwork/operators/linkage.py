@@ -46,7 +46,7 @@ def ambiguous_matches(listings: DataFrame, seats: DataFrame, threshold: int = MA
 
 def suggest_names(listings: DataFrame, seats: DataFrame, count: int = 3, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """The closest listed names for each roster name without a match. Only those names are scored exhaustively."""
-    members = seats.select(*MEMBER).distinct()
-    unmatched = materialize(members.join(match_members(listings, seats, threshold), MEMBER, "left_anti"))
+    matched = match_members(listings, seats, threshold).select(*MEMBER).distinct()
+    unmatched = materialize(seats.select(*MEMBER).distinct().join(matched, MEMBER, "left_anti"))
     closest = closest_names(unmatched, "committee_member", listings, "name", ["site"], count)
     return closest.select(*MEMBER, F.col("rank").alias("suggestion_rank"), "name", "score")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwork.functions.html import Field, Selector, html_records
+from siftwork.functions.similarity import MATCH_THRESHOLD
 from siftwork.functions.text import absolute_url, trim_space
 from siftwork.operators.extraction import (
     current_pages,
@@ -106,24 +107,24 @@ def roster_seats(parsed: DataFrame) -> DataFrame:
     return title_untitled(seats).select("site", "section_index", "seat_index", "committee_title", "committee_member")
 
 
-def export_people(spark: SparkSession, pages: str, output: str) -> DataFrame:
+def export_people(spark: SparkSession, pages: str, output: str, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Link the directory to the rosters, save the table under ``people`` as CSV for review, and return it."""
-    return _save_people(spark, pages, output).select(*PEOPLE_COLUMNS)
+    return _save_people(spark, pages, output, threshold).select(*PEOPLE_COLUMNS)
 
 
-def build_network(spark: SparkSession, pages: str, output: str) -> DataFrame:
+def build_network(spark: SparkSession, pages: str, output: str, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Save ``people`` as CSV, ``affiliation_graph`` and ``person_network`` as GEXF, and return the network's edges."""
-    people = _save_people(spark, pages, output).withColumn("place", F.struct("area_index", "person_index"))
-    graph = affiliation_graph(people, "place")
+    people = _save_people(spark, pages, output, threshold)
+    graph = affiliation_graph(people.withColumn("place", F.struct("area_index", "person_index")), "place")
     links = materialize(person_links(graph))
     write_affiliation_graph(graph, f"{output}/affiliation_graph")
     write_person_network(graph.nodes, links, f"{output}/person_network")
     return links
 
 
-def _save_people(spark: SparkSession, location: str, output: str) -> DataFrame:
+def _save_people(spark: SparkSession, location: str, output: str, threshold: int) -> DataFrame:
     require_separate(spark, output, [location])
     parsed = materialize(parse_pages(SITE_PAGES.read(spark, location)))
-    people = materialize(link_records(materialize(listings(parsed)), roster_seats(parsed)))
+    people = materialize(link_records(materialize(listings(parsed)), roster_seats(parsed), threshold))
     write_csv(people.select(*PEOPLE_COLUMNS), f"{output}/people")
     return people

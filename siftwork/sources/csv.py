@@ -16,6 +16,13 @@ from siftwork.sources.files import escape_glob, exists, replacing
 # What spreadsheet and data frame tools write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "None", "NaN", "nan", "NULL", "null")
 
+# The types that a column without a declared one can take, and how their cells look.
+INFERRED_TYPES = {
+    "bigint": r"\A[-+]?\d{1,18}\z",
+    "double": r"\A[-+]?(\d{1,18}(\.\d*)?|\.\d+)([eE][-+]?\d+)?\z",
+    "boolean": r"(?i)\A(true|false)\z",
+}
+
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -73,6 +80,17 @@ def read_csv(
     return rows.select(*(column(name) for name in schema.names if name in rows.columns))
 
 
+def scan_csv(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``read_csv`` for files without a declared schema. A column takes the first type that all its cells fit."""
+    text = read_csv(spark, locations, StructType(), keep_undeclared=True)
+    fitting = [
+        F.coalesce(*(F.when(F.bool_and(column(name).rlike(form)), kind) for kind, form in INFERRED_TYPES.items()))
+        for name in text.columns
+    ]
+    kinds = zip(text.columns, text.agg(*fitting).first())
+    return text.withColumns({name: column(name).cast(kind) for name, kind in kinds if kind})
+
+
 def _layouts(spark: SparkSession, locations: Sequence[str]) -> list[tuple[list[str], str, list[str]]]:
     """``(column names, line ending, files)`` per distinct header. Tasks find the headers, one row per file."""
     for location in locations:

@@ -1,11 +1,14 @@
 """Locations on any file system that Spark can read, and the checks that keep a job from writing over other data."""
 
+import logging
 import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # What Spark's file writers leave in an output folder.
 WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
@@ -75,4 +78,5 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
         for status in system.listStatus(path):
             if not status.getPath().getName().startswith(WRITER_FILES):
                 raise FileExistsError(f"{status.getPath().toString()} is not part of an earlier result.")
+    logger.info("Writing %s", folder)
     return rows.write.mode("overwrite")

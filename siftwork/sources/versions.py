@@ -1,5 +1,6 @@
 """Numbered snapshots that are written once and never changed, so that a stop cannot damage saved work."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from siftwork.sources.csv import write_csv
 from siftwork.sources.files import escape_glob, matching
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = re.compile(r"(.*/v(\d+)-\w+)/_SUCCESS")
 
 
@@ -55,6 +58,7 @@ class Versions:
 
     def _new_location(self, number: int | None) -> str:
         number = max(self.complete(), default=-1) + 1 if number is None else number
+        logger.info("Writing version %d of %s", number, self.folder)
         return f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -62,4 +66,7 @@ def load_or_build(spark: SparkSession, folder: str, build: Callable[[], DataFram
     """The result saved in ``folder``. Only if none is complete is ``build`` called and its result saved."""
     versions = Versions(spark, folder)
     saved = versions.latest()
-    return versions.write(build()) if saved is None else saved
+    if saved is None:
+        return versions.write(build())
+    logger.info("Reusing the result saved in %s", folder)
+    return saved

@@ -220,6 +220,14 @@ def test_unusable_rows_go_to_quarantine(spark, tmp_path):
     assert_same_rows(aside.to_pylist(), [(1, "no_entity"), (2, "no_query")])
 
 
+def test_undeclared_csv_gets_inferred_types(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("whole,a.fraction,flag,mixed,empty\n1,1.5,True,1,\nNA,2e1,false,x,null\n")
+    assert cli.main(["load-csv", "--files", str(tmp_path / "any.csv"), "--output", str(tmp_path / "out")]) == 0
+    table = spark.read.parquet(str(tmp_path / "out" / "table"))
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert_same_rows(table, [(1, 1.5, True, "1", None), (None, 20.0, False, "x", None)])
+
+
 def test_the_command_line_reports_bad_input(spark, tmp_path, capsys):
     assert cli.main(["export-people", "--pages", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
     assert cli.main(["reconcile", "--repo-saved", "state", "--output", str(tmp_path / "out")]) == 1

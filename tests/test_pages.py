@@ -58,8 +58,10 @@ def test_a_class_spelled_with_entities_is_still_found(spark):
 
 def test_roster_text_becomes_seats(spark):
     body = "Ada Quill (Chair), Bo Reed\r\nCy Dunn, x, Co-chair Di Moss,\xa0Ed Fay (Chair, ex officio), Gil\nHo (guest)"
-    seats = explode_roster(spark.createDataFrame([(body,)], "body string"))
-    assert_same_rows(seats, enumerate(["Ada Quill", "Bo Reed", "Cy Dunn", "Ed Fay", "Gil\nHo (guest)"]))
+    section = spark.createDataFrame([(body,)], "body string")
+    names = ["Ada Quill", "Bo Reed", "Cy Dunn", "Ed Fay", "Gil\nHo (guest)"]
+    assert_same_rows(explode_roster(section), enumerate(names))
+    assert explode_roster(section, retrim=False).first().committee_member == "Ada Quill "
 
 
 def test_research_areas(spark, folder, crawl):
