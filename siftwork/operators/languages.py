@@ -63,7 +63,7 @@ def detect_missing(hits: DataFrame, detector: DataFrame) -> DataFrame:
     pending = flagged.where("newly_detected").drop("detected_language", CONFIDENCE)
     found = detect_languages(pending.select("entity_text").distinct(), detector)
     detected = lookup_join(pending, found.withColumnRenamed("confidence", CONFIDENCE), ["entity_text"], ["ord"])
-    return flagged.where("not newly_detected").unionByName(detected)
+    return flagged.where("not newly_detected").unionByName(materialize(detected))
 
 
 def finalize_language(hits: DataFrame, trusted: Sequence[str] = TRUSTED_LANGUAGES) -> DataFrame:
@@ -102,7 +102,7 @@ def reject_empty_repositories(hits: DataFrame) -> DataFrame:
 
 def label_incrementally(hits: DataFrame, detector: DataFrame) -> DataFrame:
     """Detect what is still unlabelled, then apply all rules. ``hits`` is read several times, so should be stored."""
-    return reject_empty_repositories(finalize_language(materialize(detect_missing(hits, detector))))
+    return reject_empty_repositories(finalize_language(detect_missing(hits, detector)))
 
 
 def _identified(texts: DataFrame) -> DataFrame:

@@ -7,16 +7,9 @@ from siftwork.functions.literals import as_variant, parse_literal, typed_item, t
 from siftwork.operators import profiling, triage
 from siftwork.operators.columns import filter_values, melt, require_columns, union_by_name
 from siftwork.operators.profiling import CORPORA, RECORD_COLUMNS
-from siftwork.runtime import materialize
+from siftwork.runtime import materialize, spread_if_small
 from siftwork.sources.files import require_separate
-from siftwork.sources.tables import (
-    COLUMN_MAPPING,
-    COLUMN_PROFILES,
-    FEATURE_DECISIONS,
-    SERIAL_RECORDS,
-    spread_if_small,
-    write_table,
-)
+from siftwork.sources.tables import COLUMN_MAPPING, COLUMN_PROFILES, FEATURE_DECISIONS, SERIAL_RECORDS, write_table
 from siftwork.sources.versions import Versions, load_or_build
 
 
@@ -66,7 +59,7 @@ def type_records(spark: SparkSession, records: str, output: str) -> DataFrame:
     shapes = {"f041_a": "list", "f650": "list", "f260": "dict", "f362_a": "tuple", "f866_open": "boolean"}
     catalogue = SERIAL_RECORDS.read(spark, records)
     require_columns(catalogue.columns, shapes, records)
-    cells = spread_if_small(catalogue.select("record_id", *shapes), records)
+    cells = spread_if_small(catalogue).select("record_id", *shapes)
     parsed = cells.withColumns({name: as_variant(parse_literal(F.col(name)), kind) for name, kind in shapes.items()})
     imprint, years = F.col("f260"), F.col("f362_a")
     is_span = F.array_size(F.try_variant_get(years, "$", "array<variant>")) == 2
@@ -90,7 +83,7 @@ def keep_features(spark: SparkSession, records: str, mapping: str, decisions: st
     Kept names that have no column in the catalogue are reported under ``unmapped``.
     """
     require_separate(spark, output, [records, mapping, decisions])
-    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records), records)
+    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records))
     kept = triage.kept_names(FEATURE_DECISIONS.read(spark, decisions))
     names = materialize(triage.with_corpus_column(kept, COLUMN_MAPPING.read(spark, mapping)))
     sources = triage.feature_sources(names, catalogue)

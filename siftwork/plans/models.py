@@ -12,7 +12,7 @@ from siftwork.functions.text import column, words
 from siftwork.operators import classifier, languages, profiling, review, triage
 from siftwork.operators.columns import union_by_name
 from siftwork.operators.hits import clean_labels, ensure_labels
-from siftwork.runtime import deal_out, materialize
+from siftwork.runtime import deal_out, materialize, spread_if_small
 from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import ACCOUNT, REPOSITORY
 from siftwork.sources.tables import (
@@ -21,7 +21,6 @@ from siftwork.sources.tables import (
     FEATURE_DECISIONS,
     REPO_RESULTS,
     SERIAL_RECORDS,
-    spread_if_small,
     write_table,
 )
 
@@ -68,7 +67,7 @@ def score_repositories(spark: SparkSession, repos: str, model: str, output: str)
 def learn_corpora(spark: SparkSession, records: str, mapping: str, decisions: str, output: str) -> DataFrame:
     """Save a ``model`` that tells the corpora apart by the kept features, held-out ``scores``, and a ``report``."""
     require_separate(spark, output, [records, mapping, decisions])
-    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records), records)
+    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records))
     kept = triage.kept_names(FEATURE_DECISIONS.read(spark, decisions))
     features = triage.features_among(triage.with_corpus_column(kept, COLUMN_MAPPING.read(spark, mapping)), catalogue)
     corpus = F.col("classification")
@@ -82,7 +81,7 @@ def learn_corpora(spark: SparkSession, records: str, mapping: str, decisions: st
 def score_records(spark: SparkSession, records: str, model: str, output: str) -> DataFrame:
     """Save as ``scores`` how likely each record is to belong to the ``tw`` corpus, by a model of an earlier run."""
     require_separate(spark, output, [records, model])
-    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records), records)
+    catalogue = spread_if_small(SERIAL_RECORDS.read(spark, records))
     # The model gives no weight to the features that were not kept.
     documents = materialize(_record_tokens(catalogue, profiling.feature_names(catalogue)))
     sightings = classifier.sight_tokens(documents, ["record_id"], F.col("tokens"))

@@ -12,10 +12,16 @@ TILE_SIDE = "spark.siftwork.tileSide"
 IN_MEMORY_ROWS = "spark.siftwork.inMemoryRows"
 SMALL_BYTES = "spark.siftwork.smallBytes"
 
+PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+# A Parquet input below this size may be a single row group, which only one task can read.
+SINGLE_SPLIT_BYTES = 128 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A job has many short stages, and these settings lower the cost of planning and compiling each.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,19 +49,24 @@ def in_memory_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(IN_MEMORY_ROWS, "1000000"))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate, the one behind its own broadcasts, is too low for any key to be worth splitting.
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's size estimate, the one behind its own broadcasts.
 
-    The estimate comes from file sizes and runs no job. It is huge for joins and for sources of unknown size.
+    It comes from file sizes and runs no job. It is huge for joins and for sources of unknown size.
     """
-    limit = int(frame.sparkSession.conf.get(SMALL_BYTES, str(10 << 20)))
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast, in which case none of its keys is worth splitting either."""
+    return estimated_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_BYTES, str(10 << 20)))
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input, which adaptive coalescing would undersize."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    configured = [int(spark.conf.get(setting, None) or 0) for setting in PARTITION_SETTINGS]
+    # A cluster that grows on demand has few cores to begin with.
+    return max(*configured, spark.sparkContext.defaultParallelism, 0 if _is_local(spark) else 200)
 
 
 def deal_out(frame: DataFrame, *by: Column | str) -> DataFrame:
@@ -67,12 +78,19 @@ def deal_out(frame: DataFrame, *by: Column | str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*by))
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Give every core a share of a table, which starts with its id, if it is too small for its scan to be split."""
+    if estimated_bytes(table) >= SINGLE_SPLIT_BYTES:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="siftwork-")
     if context.getCheckpointDir() is None:
@@ -99,3 +117,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the partitions and the order within them."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

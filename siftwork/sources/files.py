@@ -45,11 +45,6 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    system, path = _open(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def file_stamp(spark: SparkSession, location: str) -> int | None:
     """A number that changes when a file at or below a location is added, removed or rewritten. No file is opened."""
     if not exists(spark, location):

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftwork.operators.columns import require_columns
+from siftwork.runtime import spread_if_small
 from siftwork.sources.csv import MISSING_TOKENS, read_csv
-from siftwork.sources.files import exists, first_data_file, replacing, total_bytes
-
-# A Parquet input below this size may be a single row group, which only one task can read.
-SINGLE_SPLIT_BYTES = 128 << 20
+from siftwork.sources.files import exists, first_data_file, replacing
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class Table:
     def load(self, spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
         """Read the table from a folder of Parquet tables. ``spread`` deals a small input out before costly steps."""
         rows = spark.read.schema(self.ddl).parquet(self.location(folder))
-        return spread_if_small(rows, self.location(folder)) if spread else rows
+        return spread_if_small(rows) if spread else rows
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Read the table from a Parquet or CSV file or folder, after checking that it has the required columns."""
@@ -76,6 +74,7 @@ class Table:
         """Follow a folder into which Parquet files are delivered. A single file is a stream of one delivery."""
         if not exists(spark, location):
             raise FileNotFoundError(f"There is no {self.name} table at {location}.")
+        # By default, a file that is a week older than the newest one would be skipped.
         reader = spark.readStream.schema(self.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -84,14 +83,6 @@ class Table:
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
-    """Give every core a share of an input that is too small for its scan to be split."""
-    spark = rows.sparkSession
-    if total_bytes(spark, location) >= SINGLE_SPLIT_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-
-
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write Parquet, replacing an earlier result, and return the stored table."""
     replacing(rows, folder).parquet(folder)

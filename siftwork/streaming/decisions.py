@@ -4,7 +4,6 @@ A snapshot is always derived from the untouched table and all answers so far, ne
 repeated and replayed answers therefore give the same result as one batch job over the whole log.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,9 +20,7 @@ from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import ACCOUNT, REPOSITORY
 from siftwork.sources.tables import ENTITY_DECISIONS, FEATURE_DECISIONS, PEOPLE_ROWS, ROW_DECISIONS
 from siftwork.sources.versions import Versions
-from siftwork.streaming.runner import MergedTable, Pace, run_stream
-
-Step = Callable[[DataFrame], DataFrame]
+from siftwork.streaming.runner import MergedTable, Pace, Step, run_stream
 
 
 def follow_entity_decisions(
@@ -65,9 +62,7 @@ def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: P
     kept in a table rather than in the executors' state stores.
     """
     require_separate(spark, output, [decisions])
-    day = ["entity_kind", "stage", "decided_on"]
-    totals = [F.sum(name).alias(name) for name in ("decisions", "rejections")]
-    daily = MergedTable(spark, f"{output}/daily", lambda rows: rows.groupBy(*day).agg(*totals))
+    seen, daily = MergedTable(spark, f"{output}/seen"), _daily_table(spark, output)
     answers = ENTITY_DECISIONS.read_stream(spark, decisions, pace.files_per_batch).select(
         "seq",
         "entity_kind",
@@ -76,7 +71,6 @@ def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: P
         F.lit(1).alias("decisions"),
         F.col("keep_answer").eqNullSafe(review.NO).cast("int").alias("rejections"),
     )
-    seen = MergedTable(spark, f"{output}/seen", lambda rows: rows)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         new, earlier = batch.distinct(), seen.read(number - 1)
@@ -86,8 +80,19 @@ def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: P
         daily.add(seen.add(new, number), number)
 
     run_stream(answers, output, apply_batch, daily.changes, pace)
+    return read_review_pace(spark, output)
+
+
+def read_review_pace(spark: SparkSession, output: str) -> DataFrame:
+    """The daily counts of ``follow_review_pace`` as of its last saved batch, also while it runs."""
     so_far = F.sum("decisions").over(Window.partitionBy("entity_kind", "stage").orderBy("decided_on"))
-    return daily.read().withColumn("decisions_so_far", so_far)
+    return _daily_table(spark, output).current().withColumn("decisions_so_far", so_far)
+
+
+def _daily_table(spark: SparkSession, output: str) -> MergedTable:
+    day = ["entity_kind", "stage", "decided_on"]
+    totals = [F.sum(name).alias(name) for name in ("decisions", "rejections")]
+    return MergedTable(spark, f"{output}/daily", lambda rows: rows.groupBy(*day).agg(*totals))
 
 
 def _follow(stream: DataFrame, output: str, reduce_log: Step, apply_log: Step, pace: Pace) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Keep tables current as search results, crawled pages and loan events are delivered."""
+"""Keep tables current as search results, crawled pages and loan events are delivered.
+
+Each ``follow_`` job has a ``read_`` function that gives its table as of the last saved batch, also while it runs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,15 @@ from siftwork.streaming.runner import MergedTable, Pace, run_stream
 def follow_results(spark: SparkSession, kind: EntityKind, results: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Upsert each batch into ``latest``, the newest hit per entity and search with its number of ``hits``."""
     require_separate(spark, output, [results])
-    latest = MergedTable(spark, f"{output}/latest", lambda rows: newest_per_search(rows, F.sum("hits").alias("hits")))
+    latest = _latest_table(spark, output)
     arriving = kind.to_hits(kind.table.read_stream(spark, results, pace.files_per_batch))
     counted = normalize_searches(named(arriving)).withColumn("hits", F.lit(1))
     run_stream(counted, output, latest.add, latest.changes, pace)
-    return latest.read()
+    return read_results(spark, output)
+
+
+def read_results(spark: SparkSession, output: str) -> DataFrame:
+    return _latest_table(spark, output).current()
 
 
 def follow_directory(spark: SparkSession, pages: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -34,7 +41,7 @@ def follow_directory(spark: SparkSession, pages: str, output: str, pace: Pace =
     """
     require_separate(spark, output, [pages])
     parsed = MergedTable(spark, f"{output}/parsed", lambda rows: keep_last(rows, ["site", "url"], "page_id"))
-    listed = MergedTable(spark, f"{output}/directory", _latest_editions)
+    listed = _directory_table(spark, output)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         touched = parsed.add(directory.parse_pages(batch).drop("paragraphs"), number).select("site").distinct()
@@ -44,16 +51,17 @@ def follow_directory(spark: SparkSession, pages: str, output: str, pace: Pace =
         listed.add(edition.withColumn("edition", F.lit(number)), number)
 
     run_stream(SITE_PAGES.read_stream(spark, pages, pace.files_per_batch), output, apply_batch, listed.changes, pace)
-    return listed.read().dropna(subset=["person_index"]).drop("edition")
+    return read_directory(spark, output)
+
+
+def read_directory(spark: SparkSession, output: str) -> DataFrame:
+    return _directory_table(spark, output).current().dropna(subset=["person_index"]).drop("edition")
 
 
 def follow_co_borrowing(spark: SparkSession, events: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the weighted network of members under ``edges``. A batch pairs only its first-time loans."""
     require_separate(spark, output, [events])
-    loans = MergedTable(spark, f"{output}/loans", lambda rows: rows)
-    edges = MergedTable(
-        spark, f"{output}/edges", lambda rows: rows.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    )
+    loans, edges = MergedTable(spark, f"{output}/loans"), _edge_table(spark, output)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         new, known = memberships(batch, "member_id", "item_uri"), loans.read(number - 1)
@@ -63,10 +71,26 @@ def follow_co_borrowing(spark: SparkSession, events: str, output: str, pace: Pac
         edges.add(added_links(loans.add(new, number), known), number)
 
     run_stream(BORROW_EVENTS.read_stream(spark, events, pace.files_per_batch), output, apply_batch, edges.changes, pace)
-    return edges.read()
+    return read_co_borrowing(spark, output)
+
+
+def read_co_borrowing(spark: SparkSession, output: str) -> DataFrame:
+    return _edge_table(spark, output).current()
+
+
+def _latest_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, f"{output}/latest", lambda rows: newest_per_search(rows, F.sum("hits").alias("hits")))
+
+
+def _directory_table(spark: SparkSession, output: str) -> MergedTable:
+    def latest_editions(rows: DataFrame) -> DataFrame:
+        editions = rows.groupBy("site").agg(F.max("edition").alias("edition"))
+        placed = rows.withColumn("_place", F.struct("area_index", "person_index"))
+        return semi_join(placed, editions, ["site", "edition"], "_place").select(*rows.columns)
+
+    return MergedTable(spark, f"{output}/directory", latest_editions)
 
 
-def _latest_editions(rows: DataFrame) -> DataFrame:
-    editions = rows.groupBy("site").agg(F.max("edition").alias("edition"))
-    placed = rows.withColumn("_place", F.struct("area_index", "person_index"))
-    return semi_join(placed, editions, ["site", "edition"], "_place").select(*rows.columns)
+def _edge_table(spark: SparkSession, output: str) -> MergedTable:
+    weight = F.sum("weight").alias("weight")
+    return MergedTable(spark, f"{output}/edges", lambda rows: rows.groupBy("source", "target").agg(weight))

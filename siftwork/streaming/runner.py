@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwork.sources.files import exists
 from siftwork.sources.versions import Versions
 
+Step = Callable[[DataFrame], DataFrame]
 ApplyBatch = Callable[[DataFrame, int], None]
 
 
@@ -46,9 +47,7 @@ class MergedTable:
     Every ``compact_every`` batches the merged table is saved, and later reads start from there.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, folder: str, merge: Step = lambda rows: rows, compact_every: int = 16):
         self.changes = Versions(spark, f"{folder}/changes")
         self._compacted = Versions(spark, f"{folder}/compacted")
         self._merge = merge
@@ -61,7 +60,14 @@ class MergedTable:
             self._compacted.write(self.read(number), number)
         return saved
 
-    def read(self, through: float = float("inf")) -> DataFrame | None:
+    def current(self) -> DataFrame:
+        """The table after its last completely saved batch."""
+        numbers = self.changes.complete()
+        if not numbers:
+            raise FileNotFoundError(f"No batch has been saved in {self.changes.folder} yet.")
+        return self.read(max(numbers))
+
+    def read(self, through: int) -> DataFrame | None:
         """The table after batch ``through``, or ``None`` if no batch had been added by then."""
         compacted = [version for version in self._compacted.complete().items() if version[0] <= through][-1:]
         start = compacted[0][0] if compacted else -1

@@ -10,7 +10,9 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
     }
     session = runtime.build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

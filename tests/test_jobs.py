@@ -1,4 +1,4 @@
-"""The jobs as a user runs them: what they save, and what a second run does."""
+"""The jobs as a user runs them: what they save, and what a second run does. All accounts here are made up."""
 
 import csv
 import shutil
