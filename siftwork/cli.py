@@ -99,6 +99,7 @@ COMMANDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of ``COMMANDS``, described by its job's docstring."""
     parser = argparse.ArgumentParser(prog="siftwork", description="Clean, reconcile and link messy tables on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, command in COMMANDS.items():
@@ -108,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status. Bad input gives a one-line message instead of a traceback."""
     options = build_parser().parse_args(arguments)
     command = COMMANDS[options.command]
     logging.basicConfig(format="%(asctime)s %(message)s")

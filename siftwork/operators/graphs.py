@@ -19,6 +19,8 @@ PEOPLE_SIDE, AFFILIATION_SIDE = 0, 1
 
 
 class Graph(NamedTuple):
+    """An undirected graph. Nodes without edges are part of it."""
+
     nodes: DataFrame
     edges: DataFrame
 

@@ -16,6 +16,7 @@ MEMBER = ["site", "committee_member"]
 
 
 def title_untitled(seats: DataFrame, title: str = UNTITLED_COMMITTEE) -> DataFrame:
+    """Name the committee whose title is empty. A null title stays null."""
     return conditional_update(seats, F.col("committee_title") == "", {"committee_title": F.lit(title)})
 
 

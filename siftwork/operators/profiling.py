@@ -26,6 +26,7 @@ SKETCH_BITS = 14
 
 
 def feature_names(records: DataFrame) -> list[str]:
+    """All columns of a catalogue but its id and its classification."""
     return [name for name in records.columns if name not in RECORD_COLUMNS]
 
 

@@ -30,10 +30,12 @@ def compare_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def disputed_names(combined: DataFrame) -> DataFrame:
+    """The distinct names that have at least one disputed pair of profiles."""
     return combined.where("disputed").select(*NAME).distinct()
 
 
 def undecided(names: DataFrame, log: DataFrame) -> DataFrame:
+    """The names that nobody has answered yet."""
     return names.join(log.select(*NAME).distinct(), NAME, "left_anti")
 
 
@@ -43,6 +45,7 @@ def current_answers(log: DataFrame) -> DataFrame:
 
 
 def kept_names(log: DataFrame) -> DataFrame:
+    """The names whose last answer is a plain yes, whether they were disputed or not."""
     return current_answers(log).where(F.col("keep_answer") == "y").select(*NAME)
 
 

@@ -67,6 +67,7 @@ def reconcile(
 
 
 def write_per_kind(hits: DataFrame, inputs: Sequence[Snapshots], output: str) -> None:
+    """Save the hits of each kind as CSV under its name, in its own table's columns."""
     for source in inputs:
         write_csv(source.kind.from_hits(hits), f"{output}/{source.kind.name}")
 

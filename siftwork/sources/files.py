@@ -19,6 +19,7 @@ def _open(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
     system, path = _open(spark, location)
     return system.exists(path)
 

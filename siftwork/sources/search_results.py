@@ -51,6 +51,8 @@ KINDS = (REPOSITORY, ACCOUNT)
 
 
 class SnapshotHits(NamedTuple):
+    """The hits of each snapshot that exists, and ``everything`` that was read, from which a detector can learn."""
+
     saved: DataFrame | None
     older: DataFrame | None
     fresh: DataFrame
@@ -86,6 +88,7 @@ class Snapshots:
 
 
 def locations_of(inputs: Sequence[Snapshots]) -> list[str]:
+    """Every location that the inputs name, once each."""
     return sorted({place for source in inputs for place in (source.saved, source.older, source.fresh) if place})
 
 

@@ -30,6 +30,7 @@ def follow_results(spark: SparkSession, kind: EntityKind, results: str, output:
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
+    """The newest hits that ``follow_results`` keeps under ``output``."""
     return _latest_table(spark, output).current()
 
 
@@ -55,6 +56,7 @@ def follow_directory(spark: SparkSession, pages: str, output: str, pace: Pace =
 
 
 def read_directory(spark: SparkSession, output: str) -> DataFrame:
+    """The listings that ``follow_directory`` keeps under ``output``."""
     return _directory_table(spark, output).current().dropna(subset=["person_index"]).drop("edition")
 
 
@@ -75,6 +77,7 @@ def follow_co_borrowing(spark: SparkSession, events: str, output: str, pace: Pac
 
 
 def read_co_borrowing(spark: SparkSession, output: str) -> DataFrame:
+    """The ``(source, target, weight)`` edges that ``follow_co_borrowing`` keeps under ``output``."""
     return _edge_table(spark, output).current()
 
 
