@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CODE_TAGS = frozenset({"script", "style"})
 
-# A character number this long is no character, and is more than Python agrees to convert.
+# Without its leading zeros, a character number this long is no character, and more than Python agrees to convert.
+_PADDED_NUMBER = re.compile(r"&#00+")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
 _CLASS_WITH_ENTITY = r"""(?i)class\s*=\s*(?:"[^"&]*+|'[^'&]*+|[^\s>&]*+)&"""
@@ -61,7 +62,22 @@ class _Element:
     end: float = float("inf")
 
 
-class _Outline(HTMLParser):
+class TolerantParser(HTMLParser):
+    """The standard parser, made to get through any page."""
+
+    def parse(self, page: str) -> None:
+        self.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", _PADDED_NUMBER.sub("&#0", page)))
+        self.close()
+
+    def parse_marked_section(self, i, report=1):
+        """Skip a broken ``<![`` section as a comment, where the base class would give up on the page."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
+
+class _Outline(TolerantParser):
     """The wanted elements of a page in document order.
 
     An end tag closes the nearest open element of its name, or is ignored. An unclosed element ends with its parent.
@@ -74,8 +90,7 @@ class _Outline(HTMLParser):
         self._wanted = wanted
         self._open: list[tuple[str, _Element | None]] = []
         self._open_counts: Counter[str] = Counter()
-        self.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", page))
-        self.close()
+        self.parse(page)
 
     def handle_starttag(self, tag, attrs):
         element = None
@@ -99,13 +114,6 @@ class _Outline(HTMLParser):
         if not (self._open and self._open[-1][0] in CODE_TAGS):
             self.pieces.append(data)
 
-    def parse_marked_section(self, i, report=1):
-        """Skip a broken ``<![`` section as a comment, where the base class would give up on the page."""
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i)
-
     def positions(self, selector: Selector) -> list[int]:
         return [at for at, element in enumerate(self.elements) if selector.matches(element.tag, element.attributes)]
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ TILE_SIDE = "spark.siftwork.tileSide"
 IN_MEMORY_ROWS = "spark.siftwork.inMemoryRows"
 SMALL_BYTES = "spark.siftwork.smallBytes"
 
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 # A Parquet input below this size may be a single row group, which only one task can read.
@@ -69,6 +71,11 @@ def task_count(spark: SparkSession) -> int:
     return max(*configured, spark.sparkContext.defaultParallelism, 0 if _is_local(spark) else 200)
 
 
+def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
+    """Tasks for a counted amount of work: enough to keep each under ``per_task``, and at least one per core."""
+    return max(-(-work // per_task), spark.sparkContext.defaultParallelism)
+
+
 def deal_out(frame: DataFrame, *by: Column | str) -> DataFrame:
     """Spread rows evenly over ``task_count`` tasks, ahead of a step that is costly per row.
 
@@ -107,9 +114,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, where it outlives the loss of any executor.
 
     Unlike a checkpoint, a Parquet table has a known size and lets each later step read only the columns it needs.
+    The shuffle files that led to it are freed at once, since nothing can need them again.
     """
     location = workspace(frame.sparkSession, "stage")
-    frame.write.parquet(location)
+    with _setting(frame.sparkSession, FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
@@ -119,5 +128,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
