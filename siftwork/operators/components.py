@@ -1,21 +1,22 @@
 """Connected components and two-colouring of an undirected graph.
 
-The graph shrinks by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): in each pass every node merges into
-the neighbour with the lowest hash. A pass removes a constant share of the nodes whatever the diameter, and needs only
-an aggregate and salted joins, so hubs do no harm. Once each group's remaining edges are counted to be few, tasks finish
-them in memory. Every edge carries the parity of the path that it stands for, which is what reveals odd cycles.
+The graph shrinks by contraction. In each pass the edges are dealt out evenly, every task finds the components of its
+own share, and each node merges into the root with the lowest hash among those that it was given (after Bögeholz, Brand
+and Todor, ICDE 2020). The number of passes does not depend on the diameter, and hubs do no harm. Only a contracted
+remainder, or a graph of one ``within`` group, that is counted to be small is finished by a single task. Every edge
+carries the parity of the path that it stands for, which is what reveals odd cycles.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.operators.groups import apply_to_small_groups, dense_ids, large_groups, split_by_size
 from siftwork.operators.skew import hot_keys, lookup_join
-from siftwork.runtime import in_memory_rows, materialize
+from siftwork.runtime import in_memory_rows, materialize, tasks_for
 
 
 def connected_components(edges: DataFrame, source: str, target: str, within: Sequence[str] = ()) -> DataFrame:
@@ -27,10 +28,13 @@ def connected_components(edges: DataFrame, source: str, target: str, within: Seq
     ends = F.least(source, target).alias("a"), F.greatest(source, target).alias("b")
     complete = edges.dropna(subset=[source, target])
     links = materialize(complete.select(*within, *ends, F.lit(True).alias("flip")).distinct())
-    small, large = split_by_size(links, within, ["a", "b"], in_memory_rows(edges.sparkSession))
-    nodes = _solve_small_graphs(small, within)
-    if large is not None:
-        nodes = nodes.unionByName(_solve_by_contraction(large, within))
+    if within:
+        small, large = split_by_size(links, within, ["a", "b"], in_memory_rows(edges.sparkSession))
+        nodes = _solve_small_graphs(small, within).drop("degree")
+        if large is not None:
+            nodes = nodes.unionByName(_solve_by_contraction(large, within))
+    else:
+        nodes = _solve_by_contraction(links, within)
     return nodes.select(
         *within,
         "node",
@@ -53,17 +57,14 @@ def _solve_by_contraction(links: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def _choose_merges(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
     """Per node: the ``root`` it merges into, whether that is on the other side, and whether it has an odd loop."""
-
-    def option(node: str, root: str) -> Column:
-        flip = F.col("flip") & (F.col(node) != F.col(root))
-        return F.struct(F.col(node).alias("node"), F.col(root).alias("root"), flip.alias("flip"))
-
-    options = F.inline(F.array(*(option(node, root) for node in "ab" for root in "ab")))
+    spark = links.sparkSession
+    shares = tasks_for(spark, links.count(), in_memory_rows(spark))
+    dealt = links.withColumn("_share", F.pmod(F.xxhash64(F.lit(seed), "a", "b"), F.lit(shares)))
     choice = F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root", "flip"))
     return (
-        links.select(*within, options, (F.col("a") == F.col("b")).alias("odd"))
+        _solve_small_graphs(dealt, [*within, "_share"])
         .groupBy(*within, "node")
-        .agg(choice.alias("choice"), F.bool_or("odd").alias("odd"), F.count("*").alias("degree"))
+        .agg(choice.alias("choice"), F.bool_or("odd").alias("odd"), F.sum("degree").alias("degree"))
         .select(*within, "node", "choice.root", "choice.flip", "odd", "degree")
     )
 
@@ -112,9 +113,10 @@ def _solve_small_graphs(links: DataFrame, within: Sequence[str]) -> DataFrame:
         lowest = _lowest_connected(2 * len(examples), np.r_[2 * a, 2 * a + 1], np.r_[2 * b + flip, 2 * b + ~flip])
         nodes = ends.take(examples)
         found = {"root": nodes["node"].take(lowest[::2] // 2), "flip": lowest[::2] % 2 == 1}
-        return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **found, "odd": lowest[::2] == lowest[1::2]})
+        found |= {"odd": lowest[::2] == lowest[1::2], "degree": np.bincount(ids)}
+        return pa.table({**dict(zip(nodes.column_names, nodes.columns)), **found})
 
-    shape = links.selectExpr(*within, "a as node", "a as root", "flip", "flip as odd")
+    shape = links.selectExpr(*within, "a as node", "a as root", "flip", "flip as odd", "0L as degree")
     return apply_to_small_groups(links, within, solve, shape.schema.toNullable())
 
 
