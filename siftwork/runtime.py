@@ -1,23 +1,28 @@
 """The session, its sizing settings and the shared folder for intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwork.sources.files import open_location
+
 ROWS_PER_TASK = "spark.siftwork.rowsPerTask"
 TILE_SIDE = "spark.siftwork.tileSide"
 IN_MEMORY_ROWS = "spark.siftwork.inMemoryRows"
 SMALL_BYTES = "spark.siftwork.smallBytes"
+STATE_BUCKETS = "spark.siftwork.stateBuckets"
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
-# A Parquet input below this size may be a single row group, which only one task can read.
-SINGLE_SPLIT_BYTES = 128 << 20
+# A Parquet input of up to this many times the small size may be a single row group, which only one task can read.
+SINGLE_SPLIT_FACTOR = 12
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
@@ -51,6 +58,11 @@ def in_memory_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(IN_MEMORY_ROWS, "1000000"))
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new streaming job divides its state. A batch reads only those that it touches."""
+    return int(spark.conf.get(STATE_BUCKETS, "32"))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's size estimate, the one behind its own broadcasts.
 
@@ -60,15 +72,24 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether a table is small enough to broadcast, in which case none of its keys is worth splitting either."""
-    return estimated_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_BYTES, str(10 << 20)))
+    """Whether a table is small enough to broadcast, in which case none of its keys is worth splitting either.
+
+    Spark's estimate overlooks the rows that an ``explode`` adds, so such a table must be stored to count as small.
+    """
+    if estimated_bytes(frame) > _small_bytes(frame.sparkSession):
+        return False
+    return not re.search(r"(?m)^[ :+-]*Generate ", frame._jdf.queryExecution().optimizedPlan().treeString())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that Spark gives a shuffle, and the fewest that it accepts for a join without shuffling again."""
+    return max(int(spark.conf.get(setting, None) or 0) for setting in PARTITION_SETTINGS)
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input, which adaptive coalescing would undersize."""
-    configured = [int(spark.conf.get(setting, None) or 0) for setting in PARTITION_SETTINGS]
     # A cluster that grows on demand has few cores to begin with.
-    return max(*configured, spark.sparkContext.defaultParallelism, 0 if _is_local(spark) else 200)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, 0 if _is_local(spark) else 200)
 
 
 def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
@@ -87,7 +108,7 @@ def deal_out(frame: DataFrame, *by: Column | str) -> DataFrame:
 
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Give every core a share of a table, which starts with its id, if it is too small for its scan to be split."""
-    if estimated_bytes(table) >= SINGLE_SPLIT_BYTES:
+    if estimated_bytes(table) >= SINGLE_SPLIT_FACTOR * _small_bytes(table.sparkSession):
         return table
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
 
@@ -107,7 +128,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A new location in this application's part of the shared folder, which can be expired once it has ended."""
-    return f"{shared_folder(spark)}/siftwork-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch.get() or f"{shared_folder(spark)}/siftwork-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in one new folder, and remove that folder when the block ends."""
+    folder = workspace(spark, "scratch")
+    outside = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outside)
+        system, path = open_location(spark, folder)
+        system.delete(path, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -138,5 +173,9 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def _small_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_BYTES, str(10 << 20)))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ logger = logging.getLogger(__name__)
 WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def _open(spark: SparkSession, location: str):
+def open_location(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
-    system, path = _open(spark, location)
+    system, path = open_location(spark, location)
     return system.exists(path)
 
 
@@ -31,13 +33,13 @@ def escape_glob(location: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that a glob pattern matches."""
-    system, path = _open(spark, pattern)
+    system, path = open_location(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of some visible file at or below a location."""
-    system, path = _open(spark, location)
+    system, path = open_location(spark, location)
     files = system.listFiles(path, True)
     while files.hasNext():
         name = files.next().getPath().getName()
@@ -46,19 +48,33 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def list_files(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+    """``(path, length, modificationTime)`` of the visible files at or below the locations. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(escape_glob, locations)))
+    return files.select("path", "length", "modificationTime")
+
+
+def first_line(spark: SparkSession, file: str) -> str:
+    """The text of a UTF-8 file, which may be compressed, up to its first line feed. The rest is not read."""
+    system, path = open_location(spark, file)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, stream = codecs.getCodec(path), system.open(path)
+    with closing(spark._jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, "UTF-8")) as text:
+        return text.findWithinHorizon(r"[^\n]*", 0) or ""
+
+
 def file_stamp(spark: SparkSession, location: str) -> int | None:
     """A number that changes when a file at or below a location is added, removed or rewritten. No file is opened."""
     if not exists(spark, location):
         return None
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(location))
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return list_files(spark, [location]).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def require_separate(spark: SparkSession, output: str, inputs: Iterable[str | None]) -> None:
     """Refuse an output location that is, contains or lies inside one of the inputs."""
 
     def full_name(location: str) -> str:
-        system, path = _open(spark, location)
+        system, path = open_location(spark, location)
         return system.makeQualified(path).toString().rstrip("/") + "/"
 
     target = full_name(output)
@@ -69,7 +85,7 @@ def require_separate(spark: SparkSession, output: str, inputs: Iterable[str | No
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier result in ``folder``, but refuses a location that holds anything else."""
-    system, path = _open(rows.sparkSession, folder)
+    system, path = open_location(rows.sparkSession, folder)
     if system.exists(path):
         for status in system.listStatus(path):
             if not status.getPath().getName().startswith(WRITER_FILES):
