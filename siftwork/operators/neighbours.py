@@ -1,7 +1,7 @@
-"""Degrees and best neighbours in a projected network, without listing the pairs inside its largest groups.
+"""Degrees and best neighbours in a projected network, without listing the pairs inside its large groups.
 
-The largest groups are *hubs*. Nodes that belong to exactly the same hubs form a *class*, and are interchangeable as far
-as hubs go, so hub links are worked out between classes rather than between nodes. Only the other groups are paired.
+Every group larger than a tile is a *hub*. Nodes that belong to exactly the same hubs form a *class*, and are
+interchangeable as far as hubs go, so hub links are worked out between classes. Only the other groups are paired.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwork.operators.ordering import top_per_group
 from siftwork.operators.projection import pair_members, weighted_projection
-from siftwork.operators.skew import MAX_HOT_KEYS, lookup_join, tiled_join
+from siftwork.operators.skew import hot_keys, lookup_join, tiled_join
 from siftwork.runtime import materialize, tile_side
 
 # 2^13 registers keep the standard error of a distinct count near 1%.
@@ -49,14 +49,13 @@ def estimate_neighbours(members: DataFrame) -> DataFrame:
 
     The large sketches of hubs are merged once per class, and are never shuffled once per member.
     """
-    hubs = _hubs(members, ())
-    sketches = members.groupBy("group").agg(F.hll_sketch_agg("node", SKETCH_BITS).alias("sketch"))
-    sketches = materialize(_mark(sketches, hubs))
+    is_hub = (F.count("*") > tile_side(members.sparkSession)).alias("is_hub")
+    sketches = materialize(members.groupBy("group").agg(F.hll_sketch_agg("node", SKETCH_BITS).alias("sketch"), is_hub))
     sketched = lookup_join(members, sketches.withColumn("sketch", _unless_hub("sketch")), ["group"], ["node"])
     own = F.hll_union_agg("sketch").alias("own")
     nodes = materialize(sketched.groupBy("node").agg(F.count("*").alias("groups"), _hub_list(), own))
     classes = nodes.select("hubs").distinct().withColumn("group", F.explode("hubs"))
-    merged = classes.join(F.broadcast(sketches.where("is_hub")), "group").groupBy("hubs")
+    merged = lookup_join(classes, sketches.where("is_hub"), ["group"], ["hubs"], "inner").groupBy("hubs")
     reached = lookup_join(nodes, merged.agg(F.hll_union_agg("sketch").alias("shared")), ["hubs"], ["node"])
     everyone = (
         F.when(F.size("hubs") == 0, F.col("own"))
@@ -66,17 +65,6 @@ def estimate_neighbours(members: DataFrame) -> DataFrame:
     return reached.select("node", "groups", F.greatest(F.hll_sketch_estimate(everyone) - 1, F.lit(0)).alias("estimate"))
 
 
-def _hubs(members: DataFrame, within: Sequence[str]) -> DataFrame:
-    on = [*within, "group"]
-    large = members.groupBy(*on).count().where(F.col("count") > tile_side(members.sparkSession))
-    return large.orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS).select(*on)
-
-
-def _mark(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    flags = F.broadcast(hubs.withColumn("is_hub", F.lit(True)))
-    return rows.join(flags, hubs.columns, "left").fillna({"is_hub": False})
-
-
 def _unless_hub(name: str) -> Column:
     return F.when(~F.col("is_hub"), F.col(name))
 
@@ -87,10 +75,13 @@ def _hub_list() -> Column:
 
 def _with_hubs(members: DataFrame, within: Sequence[str]) -> DataFrame | None:
     """Memberships with ``is_hub`` and the node's class, ``hubs``, null outside all hubs; ``None`` without hubs."""
-    hubs = _hubs(members, within)
+    on = [*within, "group"]
+    hubs = members.groupBy(*on).count().where(F.col("count") > tile_side(members.sparkSession))
     if hubs.isEmpty():
         return None
-    marked = materialize(_mark(members, hubs))
+    hubs = materialize(hubs)
+    sized = lookup_join(members, hubs, on, ["node"], hot=hot_keys(hubs, on, F.col("count")))
+    marked = materialize(sized.withColumn("is_hub", F.isnotnull("count")).drop("count"))
     classes = marked.where("is_hub").groupBy(*within, "node").agg(_hub_list())
     return materialize(lookup_join(marked, classes, [*within, "node"], ["group"]))
 

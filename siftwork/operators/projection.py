@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwork.operators.columns import prefix_columns, project_columns, union_by_name
-from siftwork.operators.groups import split_by_size
+from siftwork.operators.columns import project_columns, union_by_name
 from siftwork.operators.skew import lookup_join, tiled_join
 from siftwork.runtime import is_small, materialize, task_count, tile_side
 
@@ -22,17 +21,34 @@ def memberships(rows: DataFrame, node: str, group: str, within: Sequence[str] =
 
 
 def pair_members(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per group and two of its nodes, ``source < target``. Further columns appear once per end, prefixed."""
-    on = [*within, "group"]
-    if is_small(members):
-        pairs = _pair_by_join(members, on)
-    else:
-        small, large = split_by_size(members, on, ["node"], tile_side(members.sparkSession))
-        pairs = _pair_in_one_tile(small, on)
-        if large is not None:
-            pairs = pairs.unionByName(_pair_by_join(materialize(large), on))
-    named = pairs.withColumnsRenamed({"source_node": "source", "target_node": "target"})
-    return named.where(F.col("source") < F.col("target"))
+    """One row per group and two of its nodes, ``source < target``. Further columns appear once per end, prefixed.
+
+    A large group is dealt into slices, and every two of them meet in one tile. No pair is made twice.
+    """
+    spark, on = members.sparkSession, [*within, "group"]
+    names = ["node", *members.drop(*on, "node").columns]
+    large = members.groupBy(*on).agg(F.count("*").alias("_size")).where(F.col("_size") > tile_side(spark))
+    sized = lookup_join(members, large if is_small(large) else materialize(large), on, ["node"])
+    slices = F.ceil(F.coalesce("_size", F.lit(1)) / tile_side(spark))
+    placed = sized.select(
+        *on,
+        F.struct(*names).alias("_member"),
+        F.pmod(F.xxhash64("node"), slices).alias("_own"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("_other"),
+    ).withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
+    tile, is_low = [*on, "_low", "_high"], F.col("_own") == F.col("_low")
+    lower = F.sort_array(F.collect_list(F.when(is_low, F.col("_member")))).alias("_lower")
+    higher = F.collect_list(F.when(~is_low, F.col("_member"))).alias("_higher")
+    tiles = placed.repartition(task_count(spark), *tile).groupBy(*tile).agg(lower, higher)
+    later = F.when(F.col("_low") == F.col("_high"), F.slice("_lower", F.col("_at") + 2, F.size("_lower")))
+    pairs = tiles.select("*", F.posexplode("_lower").alias("_at", "_a"))
+    pairs = pairs.select(*on, "_a", F.explode(F.coalesce(later, "_higher")).alias("_b"))
+    ends = [
+        F.when(F.col("_a.node") < F.col("_b.node"), F.col(a)[name]).otherwise(F.col(b)[name]).alias(f"{end}_{name}")
+        for end, a, b in (("source", "_a", "_b"), ("target", "_b", "_a"))
+        for name in names
+    ]
+    return pairs.select(*on, *ends).withColumnsRenamed({"source_node": "source", "target_node": "target"})
 
 
 def weighted_projection(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -83,23 +99,8 @@ def isolated_nodes(nodes: DataFrame, members: DataFrame, within: Sequence[str] =
 
 def added_links(new: DataFrame, known: DataFrame | None) -> DataFrame:
     """The weight that ``new`` memberships add to the projection of the ``known`` ones, which must not include them."""
-    partners = new.select("group", F.col("node").alias("partner"), F.lit(True).alias("is_new"))
+    pairs = pair_members(new).select("source", "target")
     if known is not None:
-        partners = partners.union(known.select("group", "node", F.lit(False)))
-    pairs = tiled_join(new, partners, ["group"]).where("not is_new or node < partner")
-    ends = F.least("node", "partner").alias("source"), F.greatest("node", "partner").alias("target")
-    return pairs.groupBy(*ends).agg(F.count("*").alias("weight"))
-
-
-def _pair_by_join(members: DataFrame, on: Sequence[str]) -> DataFrame:
-    return tiled_join(prefix_columns(members, "source_", on), prefix_columns(members, "target_", on), on)
-
-
-def _pair_in_one_tile(members: DataFrame, on: Sequence[str]) -> DataFrame:
-    """For groups counted to fit into a tile, one shuffle does what a join needs two shuffles and two sorts for."""
-    names = members.drop(*on).columns
-    groups = members.repartition(task_count(members.sparkSession), *on).groupBy(*on)
-    pairs = groups.agg(F.collect_list(F.struct(*names)).alias("_members"))
-    for end in ("source", "target"):
-        pairs = pairs.select("*", F.inline("_members").alias(*(f"{end}_{name}" for name in names)))
-    return pairs.drop("_members")
+        met = tiled_join(new, known.withColumnRenamed("node", "partner"), ["group"])
+        pairs = pairs.union(met.select(F.least("node", "partner"), F.greatest("node", "partner")))
+    return pairs.groupBy("source", "target").agg(F.count("*").alias("weight"))

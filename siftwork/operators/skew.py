@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Keys are counted with a map-side aggregate, and the heaviest ``MAX_HOT_KEYS`` are broadcast with the number of slices
-to cut them into. Any other key is lighter than all of those, so it holds under a thousandth of the work. A row's slice
-is a hash of its own values, so a retried task deals its rows out the same way. No row is ever dropped.
+Keys are counted with a map-side aggregate, and the hashes of the heaviest ``MAX_HOT_KEYS`` are broadcast with the
+number of slices to cut them into. Any other key is lighter than all of those, so a lookup cannot be held up by it. The
+work of a many-to-many join grows faster, so there every large key is cut up, however many they are. A row's slice is a
+hash of its own values, so a retried task deals its rows out the same way. No row is ever dropped.
 
 The count is skipped where ``is_small`` shows that a side cannot need it.
 """
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.text import column
 from siftwork.runtime import deal_out, is_small, materialize, rows_per_task, task_count, tile_side
 
-MAX_HOT_KEYS = 1024
-MAX_SLICES = 8192
+MAX_HOT_KEYS = 100_000
 
 
 def lookup_join(
@@ -43,17 +43,19 @@ def lookup_join(
     elif not is_small(rows):
         hot = hot_keys(rows, on) if hot is None else hot
         slices = F.coalesce("_slices", F.lit(1))
-        left = _attach(left, hot).withColumn("_slice", _slice_of(spread_by, slices))
-        right = _attach(right, hot).withColumn("_slice", _every_slice(slices))
+        key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
+        left = _attach(left, key_hash, hot).withColumn("_slice", _slice_of(spread_by, slices))
+        right = _attach(right, key_hash, hot).withColumn("_slice", _every_slice(slices))
         keys.append("_slice")
     return left.join(right.drop(*on) if nulls_match else right, keys, how).drop("_key", "_slices", "_slice")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], size: Column | None = None) -> DataFrame:
     """The keys with more rows than one task should take. ``size`` is what a row counts for, if not for one."""
-    counted = rows.groupBy(*on).agg(F.sum(F.lit(1) if size is None else size).alias("_work"))
-    sliced = counted.withColumn("_slices", _slice_count(F.col("_work"), rows_per_task(rows.sparkSession)))
-    return _heaviest(sliced.where(F.col("_slices") > 1), on, ["_slices"])
+    work = F.sum(F.lit(1) if size is None else size)
+    slices = _slice_count(work, rows_per_task(rows.sparkSession)).alias("_slices")
+    sliced = rows.groupBy(F.xxhash64(*map(column, on)).alias("_hot")).agg(slices).where("_slices > 1")
+    return sliced.orderBy(F.desc("_slices"), "_hot").limit(MAX_HOT_KEYS)
 
 
 def stored_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
@@ -81,7 +83,7 @@ def tiled_join(
             unmatched = sides[1].join(F.broadcast(sides[0].select(*keys)), keys, "left_anti")
             joined = joined.unionByName(unmatched, allowMissingColumns=True)
     else:
-        joined = _join_in_tiles(*sides, keys, how, _hot_grids(left, right, on, nulls_match))
+        joined = _join_in_tiles(left, right, on, keys, how, materialize(_grids(left, right, on, nulls_match)))
     payload = [column(name) for name in (*left.columns, *right.columns) if name not in on]
     return joined.select(*(["_key.*"] if nulls_match else on), *payload)
 
@@ -96,8 +98,8 @@ def gather_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     sizes = _side_sizes(left, right, on).where(F.least("_left", "_right") > 0)
     grids = sizes.select(
         *on,
-        F.ceil(F.col("_left") / tile_side(spark)).cast("int").alias("_rows"),
-        F.ceil(F.col("_right") / tile_side(spark)).cast("int").alias("_columns"),
+        _slice_count(F.col("_left"), tile_side(spark)).alias("_rows"),
+        _slice_count(F.col("_right"), tile_side(spark)).alias("_columns"),
     )
     hot = hot_keys(sizes, on, F.col("_left") + F.col("_right"))
     items = lookup_join(_both_sides(left, right, [*on, "item"]), grids, on, ["item"], "inner", hot=hot)
@@ -118,24 +120,27 @@ def gather_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     )
 
 
-def _hot_grids(left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool) -> DataFrame:
     side = tile_side(left.sparkSession)
     grids = _side_sizes(left, right, on).withColumns(
         {
-            "_work": (F.col("_left") + 1.0) * (F.col("_right") + 1.0),
+            "_size": F.greatest("_left", "_right"),
             "_rows": _slice_count(F.col("_left"), side),
             "_columns": _slice_count(F.col("_right"), side),
             "_paired": (F.least("_left", "_right") > 0) & (F.lit(nulls_match) | _all_present(on)),
         }
     )
-    return _heaviest(grids.where(F.greatest("_rows", "_columns") > 1), on, ["_rows", "_columns", "_paired"])
+    return grids.where(F.col("_size") > side).drop("_left", "_right")
 
 
-def _join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, grids: DataFrame) -> DataFrame:
-    tile = [*keys, "_rows", "_columns"]
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], keys: list[str], how: str, grids: DataFrame
+) -> DataFrame:
+    tile, hot = [*keys, "_rows", "_columns"], hot_keys(grids, on, F.col("_size"))
 
     def in_tiles(side: DataFrame, own: str, other: str, paired: str) -> DataFrame:
-        placed = _attach(side, grids).withColumns(
+        sized = lookup_join(side, grids.drop("_size"), on, side.columns, nulls_match=True, hot=hot)
+        placed = _keyed(sized, on).withColumns(
             {own: _slice_of(side.columns, F.coalesce(own, F.lit(1))), paired: F.coalesce("_paired", F.lit(False))}
         )
         copied = placed.withColumn(other, _every_slice(F.when(F.col(paired), F.col(other)).otherwise(1)))
@@ -160,17 +165,13 @@ def _side_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return _both_sides(left, right, on).groupBy(*on).agg(*counts)
 
 
-def _heaviest(keys: DataFrame, on: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    return keys.orderBy(F.desc("_work"), *on).limit(MAX_HOT_KEYS).select(F.struct(*on).alias("_key"), *payload)
-
-
 def _keyed(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys are also kept as a struct, in which null equals null, because null is often the hottest key."""
     return rows.withColumn("_key", F.struct(*on))
 
 
-def _attach(keyed: DataFrame, hot: DataFrame) -> DataFrame:
-    return keyed.join(F.broadcast(hot), "_key", "left")
+def _attach(rows: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    return rows.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left").drop("_hot")
 
 
 def _all_present(names: Sequence[str]) -> Column:
@@ -178,7 +179,7 @@ def _all_present(names: Sequence[str]) -> Column:
 
 
 def _slice_count(rows: Column, per_slice: int) -> Column:
-    return F.greatest(F.least(F.ceil(rows / per_slice), F.lit(MAX_SLICES)), F.lit(1)).cast("int")
+    return F.greatest(F.ceil(rows / per_slice), F.lit(1)).cast("int")
 
 
 def _slice_of(names: Sequence[str], slices: Column) -> Column:

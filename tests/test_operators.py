@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.search import normalize_query, parse_timestamp
 from siftwork.functions.text import sentinels_to_null, trim_space
-from siftwork.operators import columns, dedupe, joins, ordering
+from siftwork.operators import columns, dedupe, joins, ordering, skew
 from siftwork.operators.languages import finalize_language
 from siftwork.operators.skew import gather_tiles, lookup_join, tiled_join
+from siftwork.runtime import is_small, materialize
 from tests.helpers import assert_same_rows
 
 
@@ -119,6 +120,24 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, tiny_tasks, shuffles_as_plann
     assert largest_share(tiled_join(rows, rows.withColumnRenamed("id", "other"), ["key"])) < 0.15
 
 
+def test_large_keys_are_tiled_even_if_too_many_to_broadcast(spark, tiny_tasks, shuffles_as_planned, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
+    rows = spark.range(1100 * 12).selectExpr("id % 1100 as key", "id")
+    pairs = tiled_join(rows, rows.withColumnRenamed("id", "other"), ["key"]).withColumn("task", F.spark_partition_id())
+    keys = pairs.groupBy("key").agg(F.count("*").alias("pairs"), F.count_distinct("task").alias("tasks")).collect()
+    assert len(keys) == 1100 and all(key.pairs == 144 and key.tasks > 1 for key in keys)
+
+
+def test_a_hot_key_finds_its_lookup_in_a_narrower_type(spark, tiny_tasks):
+    rows, lookup = spark.range(50).selectExpr("7L as key", "id"), spark.range(1).selectExpr("7 as key")
+    assert lookup_join(rows, lookup, ["key"], ["id"], "inner").count() == 50
+
+
+def test_exploded_rows_are_small_only_once_stored(spark):
+    exploded = spark.range(10).select(F.explode(F.sequence("id", F.lit(99))).alias("at")).where("at > 3")
+    assert not is_small(exploded) and is_small(materialize(exploded))
+
+
 def test_tiles_are_small_and_hold_each_pair_once(spark, tiny_tasks):
     items = spark.range(60).selectExpr("if(id < 50, 0, id) as key", "id as item")
     tiles = gather_tiles(items, items.where("item % 2 = 0"), ["key"]).collect()
