@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.operators.columns import union_by_name
 from siftwork.operators.groups import apply_to_small_groups, dense_ids, split_by_size
 from siftwork.operators.neighbours import count_neighbours
 from siftwork.operators.skew import lookup_join, stored_hot_keys
@@ -25,7 +26,8 @@ def centrality(
 ) -> DataFrame:
     """``(within..., node, degree, strength, centrality)`` for each distinct node; centrality sums to 1 in ``within``.
 
-    Networks that are counted to be small are solved inside tasks, the others by distributed passes.
+    Networks that are counted to be small are solved inside tasks, the others by distributed passes. Either way, each
+    network stops at the first pass in which its own residuals are within ``tolerance``, so the numbers are the same.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
@@ -55,15 +57,19 @@ def _visits_in_tasks(members: DataFrame, within: Sequence[str], damping: float,
         node, examples = dense_ids(*scope, table["node"])
         group, _ = dense_ids(*scope, table["group"])
         strength = np.bincount(node, np.bincount(group)[group] - 1)
+        network = dense_ids(table["_bundle"], *scope)[0][examples]
         visits = before = np.ones(len(examples))
+        final = np.full(len(examples), np.nan)
         for weight in _chebyshev_weights(damping):
             sent = (visits / np.maximum(strength, 1))[node]
             stepped = 1 + damping * np.bincount(node, np.bincount(group, sent)[group] - sent)
-            if np.abs(stepped - visits).max() <= tolerance / 100:
+            settled = np.bincount(network, np.abs(stepped - visits) > tolerance)[network] == 0
+            final = np.where(settled & np.isnan(final), stepped, final)
+            if not np.isnan(final).any():
                 break
             visits, before = before + weight * (stepped - before), visits
         solved = table.select([*within, "node"]).take(examples)
-        return solved.append_column("strength", [strength.astype(np.int64)]).append_column("visits", [stepped])
+        return solved.append_column("strength", [strength.astype(np.int64)]).append_column("visits", [final])
 
     shape = members.select(*within, "node", F.lit(0).cast("long").alias("strength"), F.lit(0.0).alias("visits"))
     return apply_to_small_groups(members, within, solve, shape.schema.toNullable())
@@ -84,6 +90,7 @@ def _visits_in_passes(members: DataFrame, within: Sequence[str], damping: float,
     state = materialize(strengths.withColumns({"visits": F.lit(1.0), "before": F.lit(1.0)}))
     sent = (F.col("visits") / F.col("strength")).alias("sent")
     stepped = 1 + damping * (F.col("received") - F.col("groups") * sent)
+    finished = []
     for weight in _chebyshev_weights(damping):
         senders = lookup_join(members, state.select(*by_node, sent), by_node, ["group"], "inner", hot=hot_nodes)
         state = materialize(
@@ -95,6 +102,13 @@ def _visits_in_passes(members: DataFrame, within: Sequence[str], damping: float,
                 F.col("visits").alias("before"),
             )
         )
-        if state.where(F.abs(F.col("stepped") - F.col("before")) > tolerance).isEmpty():
+        residual = F.max(F.abs(F.col("stepped") - F.col("before")))
+        networks = state.groupBy(*within).agg((residual <= tolerance).alias("settled"))
+        settled, unsettled = networks.agg(F.count_if("settled"), F.count_if(~F.col("settled"))).first()
+        if not unsettled:
             break
-    return state.select(*by_node, "strength", F.col("stepped").alias("visits"))
+        if settled:
+            marked = lookup_join(state, materialize(networks), within, ["node"])
+            finished.append(marked.where("settled").drop("settled"))
+            state = marked.where("not settled").drop("settled")
+    return union_by_name(state, *finished).select(*by_node, "strength", F.col("stepped").alias("visits"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwork.operators.bisection import divide
 from siftwork.operators.components import connected_components
-from siftwork.operators.ordering import with_position
 from siftwork.operators.skew import hot_keys, lookup_join, stored_hot_keys
 from siftwork.runtime import materialize
 
@@ -24,30 +24,26 @@ def membership_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return lookup_join(placed.drop("groups"), sizes, ["component"], ["node"]).select("node", *sizes.columns)
 
 
-def find_communities(
-    nodes: DataFrame, members: DataFrame, max_size: int = 500, max_passes: int = 10, settled_share: float = 0.02
-) -> DataFrame:
+def find_communities(nodes: DataFrame, members: DataFrame, max_size: int = 500) -> DataFrame:
     """``(node, community, community_size)`` for each distinct node; ``community`` is its smallest member.
 
-    Labels propagate between the two sides: each group takes the most common label of its members, and each node the
-    label to which its groups give most weight, until under ``settled_share`` of the nodes move. A community that ends
-    up above ``max_size`` is cut along the smaller communities that it grew from. The result is repeatable.
+    Labels propagate between the two sides until no node moves: each group takes the most common label of its members,
+    and each node the label to which its groups give most weight. That always ends, because each pass either raises the
+    groups' agreement or moves ties to a greater label. A community above ``max_size`` is then divided where its own
+    links are weakest. The result is repeatable.
     """
+    if max_size < 1:
+        raise ValueError(f"A community needs room for at least one member, not {max_size}.")
     hot_nodes, hot_groups = stored_hot_keys(members, ["node"]), stored_hot_keys(members, ["group"])
     # Labels compare by their first node's number of groups, so ties gather around well-connected nodes.
-    own_label = F.struct(F.count("*").alias("groups"), F.xxhash64("node").alias("seed"))
-    labels = members.groupBy("node").agg(F.array(own_label).alias("history"))
-    for _ in range(max_passes):
-        labels = materialize(_propagate(labels, members, max_size, hot_nodes, hot_groups))
-        moved = labels.agg(F.avg((F.col("history")[0] != F.col("history")[1]).cast("int"))).first()[0]
-        if (moved or 0) < settled_share:
-            break
-    everyone = nodes.dropna().select("node").distinct().join(labels, "node", "left")
-    labelled = everyone.withColumn("label", F.coalesce(F.col("history")[0]["seed"], F.xxhash64("node")))
-    ordered = with_position(labelled, ["history", "node"], ["label"], "position", "size")
-    part = F.floor(F.col("position") * F.ceil(F.col("size") / max_size) / F.col("size"))
-    parts = ordered.groupBy("label", part).agg(F.collect_list("node").alias("nodes"))
-    return parts.select(
+    labels = members.groupBy("node").agg(F.struct(F.count("*").alias("groups"), "node").alias("label"))
+    while "moved" not in labels.columns or not labels.where("moved").isEmpty():
+        labels = materialize(_propagate(labels.select("node", "label"), members, hot_nodes, hot_groups))
+    parts = divide(labels.select("node", F.col("label.node").alias("part")), members, max_size)
+    everyone = nodes.dropna().select("node").distinct().join(parts, "node", "left")
+    alone = F.when(F.isnull("part"), F.col("node"))
+    communities = everyone.groupBy("part", alone).agg(F.collect_list("node").alias("nodes"))
+    return communities.select(
         F.explode("nodes").alias("node"),
         F.array_min("nodes").alias("community"),
         F.size("nodes").cast("long").alias("community_size"),
@@ -69,15 +65,14 @@ def modularity(communities: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    labels: DataFrame, members: DataFrame, max_size: int, hot_nodes: DataFrame | None, hot_groups: DataFrame | None
+    labels: DataFrame, members: DataFrame, hot_nodes: DataFrame | None, hot_groups: DataFrame | None
 ) -> DataFrame:
-    """Put each node's next label before its ``history``."""
-    current = labels.select("node", F.col("history")[0].alias("label"))
-    tallies = lookup_join(members, current, ["node"], ["group"], hot=hot_nodes).groupBy("group", "label").count()
+    """Each node's next ``label``, and whether it ``moved``."""
+    tallies = lookup_join(members, labels, ["node"], ["group"], hot=hot_nodes).groupBy("group", "label").count()
     leaders = tallies.groupBy("group").agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("size"))
-    # A group that no community could hold would flood the network, so it only breaks ties.
-    weight = F.col("top.count") / F.when(F.col("size") > max_size, F.col("size")).otherwise(1)
-    votes = leaders.select("group", "top.label", weight.cast("decimal(24, 9)").alias("weight"))
+    # Votes grow more slowly than groups do, so that one bestseller does not outweigh all of a member's other books.
+    weight = F.col("top.count") / F.sqrt("size")
+    votes = leaders.select("group", "top.label", weight.cast("decimal(24, 12)").alias("weight"))
     offers = lookup_join(members, votes, ["group"], ["node"], hot=hot_groups).groupBy("node", "label").sum("weight")
-    chosen = offers.groupBy("node").agg(F.max(F.struct("sum(weight)", "label"))["label"].alias("label"))
-    return labels.join(chosen, "node").select("node", F.array_prepend("history", F.col("label")).alias("history"))
+    chosen = offers.groupBy("node").agg(F.max(F.struct("sum(weight)", "label"))["label"].alias("next"))
+    return labels.join(chosen, "node").selectExpr("node", "next as label", "next != label as moved")

@@ -6,15 +6,19 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from siftwork.operators import communities, projection
+from siftwork import runtime
+from siftwork.operators import communities, neighbours, projection
+from siftwork.operators.bisection import divide
+from siftwork.operators.centrality import centrality
 from siftwork.operators.columns import MissingColumnsError
 from siftwork.operators.components import connected_components
 from siftwork.operators.cooccurrence import cooccurrence_edges
 from siftwork.operators.graphs import Side, bipartite_from_events, unipartite_graph
-from siftwork.operators.neighbours import estimate_neighbours
+from siftwork.operators.neighbours import count_neighbours, estimate_neighbours
 from siftwork.queries import loans, loans_sql, people, people_sql
 from siftwork.sources.tables import BORROW_EVENTS
-from tests.helpers import assert_same_rows, run_sql, stored
+from tests.conftest import data_folder
+from tests.helpers import assert_same_rows, configured, run_sql, stored
 
 
 def co_borrowers(folder: str) -> list[tuple[int, int, int]]:
@@ -114,11 +118,13 @@ def test_communities_cover_every_member_once(spark, folder):
         assert (community, size) == (min(members[community]), len(members[community]))
 
 
-def test_communities_hold_most_of_the_weight(spark, sample_folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_communities_hold_most_of_the_weight(spark, scale):
+    sample_folder = data_folder(scale)
     found = loans.member_communities(spark, sample_folder).withColumnRenamed("member_id", "node")
     exact = exact_modularity(co_borrowers(sample_folder), {row.node: row.community for row in found.collect()})
     members = projection.memberships(BORROW_EVENTS.load(spark, sample_folder), "member_id", "item_uri")
-    assert exact > 0.7
+    assert exact > 0.7 and found.where("community_size > 500").isEmpty()
     assert communities.modularity(found, members).first().modularity == pytest.approx(exact)
 
 
@@ -129,4 +135,44 @@ def test_a_bestseller_does_not_merge_branches_and_large_branches_are_cut(spark):
     members = spark.createDataFrame(ties + [(member, "bestseller") for member in branch], "node long, group string")
     found = communities.find_communities(members.select("node"), members, max_size=50).collect()
     assert all(branch[row.node] == branch[row.community] for row in found)
-    assert sorted(Counter(row.community for row in found).values()) == [20, 20, 20, 35, 35]
+    *whole, first, second = (size for _, size in sorted(Counter(row.community for row in found).items()))
+    assert whole == [20, 20, 20] and first + second == 70 and max(first, second) <= 50
+
+
+def test_an_oversized_community_is_divided_along_its_links_in_tasks_and_in_passes(spark):
+    dice = random.Random(4)
+    circle = {member: dice.random() < 0.3 for member in range(120)}
+    ties = [(member, f"{circle[member]}-{book}") for member in circle for book in dice.sample(range(8), 4)]
+    ties += [(member, "read by both") for member in dice.sample(range(120), 30)]
+    members = runtime.materialize(spark.createDataFrame(ties, "node long, group string"))
+    whole = runtime.materialize(spark.range(120).selectExpr("id as node", "0L as part"))
+    in_tasks = divide(whole, members, 100).collect()
+    assert len({row.part for row in in_tasks}) == len({(row.part, circle[row.node]) for row in in_tasks}) == 2
+    with configured(spark, {runtime.IN_MEMORY_ROWS: 100}):
+        assert_same_rows(divide(whole, members, 100), in_tasks)
+
+
+def test_members_who_are_all_alike_still_fit_the_limit(spark):
+    members = runtime.materialize(spark.range(30).selectExpr("id as node", "'the one book' as group"))
+    found = communities.find_communities(members.select("node"), members, max_size=25).collect()
+    assert len(found) == 30 and all(1 < row.community_size <= 25 for row in found)
+
+
+def test_centrality_does_not_depend_on_the_size_of_a_task(spark):
+    ties = [("path", at + step, at) for at in range(6) for step in (0, 1)] + [("clique", at, 0) for at in range(9)]
+    ties += [("clique", 8, 1), ("clique", 9, 1)]
+    members = runtime.materialize(spark.createDataFrame(ties, "site string, node long, group long"))
+    in_tasks = centrality(members, members, ["site"], tolerance=0.03).collect()
+    with configured(spark, {runtime.IN_MEMORY_ROWS: 5}):
+        assert_same_rows(centrality(members, members, ["site"], tolerance=0.03), in_tasks)
+
+
+def test_no_large_group_is_paired_however_many_there_are(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(
+        neighbours, "pair_members", lambda rows, within: paired.append(rows) or projection.pair_members(rows, within)
+    )
+    members = runtime.materialize(spark.range(1500 * 6).selectExpr("id as node", "id div 6 as group"))
+    with configured(spark, {runtime.TILE_SIDE: 4}):
+        assert count_neighbours(members).groupBy("degree").count().collect() == [(5, 9000)]
+    assert paired[0].isEmpty()
