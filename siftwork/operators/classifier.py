@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.operators.columns import union_by_name
+from siftwork.operators.ordering import with_position
 from siftwork.operators.skew import hot_keys, lookup_join
 from siftwork.runtime import is_small, materialize
 
@@ -28,8 +29,6 @@ MAX_LABEL_COLUMNS = 64
 # A token that every document holds. Its weights are the labels' priors.
 _PRIOR_TOKEN = 0
 
-_AUC_BINS = 10_000
-
 
 def sight_tokens(documents: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
     """The sightings of documents whose distinct tokens are an array expression."""
@@ -97,15 +96,15 @@ def probability_of_true(documents: DataFrame, sightings: DataFrame, key: str, mo
 
 
 def area_under_roc(scores: DataFrame) -> DataFrame:
-    """One row ``(positives, negatives, auc)``. Scores are binned first, so the window sees a bounded number of rows."""
-    positive, negative = F.col("positives"), F.col("negatives")
-    bins = scores.groupBy(F.round(F.col("probability") * _AUC_BINS).alias("bin")).agg(
-        F.count_if("label").alias("positives"), F.count_if(~F.col("label")).alias("negatives")
+    """One row ``(positives, negatives, auc)``, from the exact ranks of the scores. Tied scores share their ranks."""
+    ranked = with_position(scores.dropna(subset=["label"]), ["probability", F.xxhash64(*scores.columns)])
+    ties = ranked.groupBy("probability").agg(
+        F.count_if("label").alias("right"), F.count_if(~F.col("label")).alias("wrong"), F.avg("position").alias("rank")
     )
-    beaten = bins.withColumn("beaten", F.sum(negative).over(Window.orderBy("bin")) - negative / 2)
-    auc = F.try_divide(F.sum(positive * F.col("beaten")), F.sum(positive).cast("double") * F.sum(negative))
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives")]
-    return beaten.agg(*totals, auc.alias("auc"))
+    positives, negatives = F.zeroifnull(F.sum("right")), F.zeroifnull(F.sum("wrong"))
+    beaten = F.sum(F.col("right") * F.col("rank")) - positives / 2 * (positives - 1)
+    auc = F.try_divide(beaten, positives.cast("double") * negatives)
+    return ties.agg(positives.alias("positives"), negatives.alias("negatives"), auc.alias("auc"))
 
 
 def precision_and_recall(rows: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -114,7 +114,7 @@ def test_held_out_scores_separate_the_classes_as_reported(spark, sample_folder,
     keys, labels, scores = zip(*learn(spark, *places, str(tmp_path)).collect())
     (report,) = records(spark.read.parquet(str(tmp_path / "report")))
     assert auc(labels, scores) > 0.75
-    assert report["auc"] == pytest.approx(auc(labels, scores), abs=0.005)
+    assert report["auc"] == pytest.approx(auc(labels, scores), abs=1e-12)
     by_saved_model = dict(score(spark, places[0], str(tmp_path / "model"), str(tmp_path / "later")).collect())
     assert auc(labels, [by_saved_model[key] for key in keys]) > auc(labels, scores)
 
