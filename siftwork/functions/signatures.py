@@ -9,69 +9,84 @@ other name *offers* all its subsets.
 the alphabet into d + 2 groups; at least two are untouched, so both names read the same in the letters of those two.
 Such a signature draws on the whole name, so a common first name does not make a large block.
 
-Both enumerate subsets, so they serve *short* keys. A long key offers its single tokens and all their fragments
-instead, and its partner needs one of its own longest tokens, or one of d + 1 disjoint fragments.
+Both enumerate subsets, so they serve *short* keys. A long key offers its single tokens instead, and its partner needs
+one of its own longest. And a key that is long, or could match a long one, is also read without regard to order, as the
+counts of its letters. Keys of over about 65 characters have too many edits to spare any group, and meet by length.
+
+Names that meet by chance are then told apart by two bit masks, before their pair is stored or scored.
 """
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import accumulate, combinations
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 SHORT_TOKENS, SHORT_LENGTH = 4, 40
-LONGEST_FRAGMENT = 4
+LARGEST_SPLIT_BUDGET = 12
 
-# Below this, names may differ in so many places that they have too few fragments to spare.
+# Below this, names may differ in so many places that no signature tells them apart.
 LOWEST_THRESHOLD = 80
 
 # Vowels, then consonants from common to rare. Dealing them back and forth gives groups of similar weight.
 LETTERS = "aeiournlstdhmckgbypvwfjzxq"
 
+ROLES = ("shared", "unordered", "needed", "offered")
+
 
 class Signatures(NamedTuple):
-    """Shared signatures meet the other name's shared ones, and needed ones meet its offered ones."""
+    """Shared signatures meet the other name's shared ones, and needed ones meet its offered ones.
+
+    Unordered ones meet each other if either key is long, which shows in its having no shared ones.
+
+    Every insertion or deletion flips exactly one bit of ``letters``, in whatever order the tokens are. ``tokens`` has
+    a bit per token, and a name that is contained in another has at most ``spare`` tokens that the other lacks.
+    """
 
     shared: list[str]
+    unordered: list[str]
     needed: list[str]
     offered: list[str]
+    letters: int
+    tokens: int
+    spare: int
 
 
 class NameSigner:
-    """Signatures of token keys for one threshold.
-
-    With ``max_edits``, names have fewer signatures, but a pair that is further apart than this, or that involves a
-    long key, is found only by luck. Names with equal keys always share a signature.
-    """
+    """Signatures of token keys for one threshold."""
 
-    def __init__(self, threshold: int, max_edits: int | None = None):
+    def __init__(self, threshold: int):
         # A rounded score above the threshold is at least ``bar / 2`` before rounding.
         self._bar = 2 * threshold + 1
-        self._max_edits = max_edits
         self._ignored: dict[int, list[bytes]] = {}
 
     def sign(self, key: str) -> Signatures:
-        tokens, length = key.split(), len(key)
+        tokens, length, slack = key.split(), len(key), self._most_edits(len(key))
         anchors = list(self._anchors(tokens, length))
-        needed = {f"long:{token}" for token in anchors}
+        shared, unordered, needed = set(), set(), {f"long:{token}" for token in anchors}
         if len(tokens) <= SHORT_TOKENS and length <= SHORT_LENGTH:
-            subsets = [" ".join(subset) for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
-            shared = set(self._readings(tokens, length)) if tokens else set()
-            needed.update(f"set:{subset}" for subset in subsets if self._is_heavy(len(subset), length))
-            offered = {f"set:{subset}" for subset in subsets}
+            subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+            orders = {"".join(sorted(tokens, key=lambda token: token not in common)) for common in subsets}
+            shared.update(self._readings(set(map(_latin, orders)), length, min(length + slack, SHORT_LENGTH)))
+            needed.update(f"set:{part}" for part in map(" ".join, subsets) if self._is_heavy(len(part), length))
+            offered = {f"set:{part}" for part in map(" ".join, subsets)}
         else:
-            shared = set()
             needed.update(f"set:{token}" for token in anchors)
             offered = {f"long:{token}" for token in tokens}
-            if self._max_edits is None:
-                offered.update(self._all_fragments(tokens, length))
-        slack = self._most_edits(length)
-        if self._max_edits is None and (len(tokens) + slack > SHORT_TOKENS or length + slack > SHORT_LENGTH):
-            needed.update(self._disjoint_fragments(tokens, length))
-        return Signatures(list(shared), list(needed), list(offered))
+        if len(tokens) + slack > SHORT_TOKENS or length + slack > SHORT_LENGTH:
+            counted = self._readings({"".join(sorted(_latin("".join(tokens))))}, length, length + slack)
+            unordered = {f"bag{reading}" for reading in counted}
+        losses = accumulate(sorted(len(token) + 1 for token in tokens))
+        spare = sum(self._is_heavy(length - lost, length) for lost in losses)
+        letters = Counter(_bit(letter, seen) for letter, count in Counter(key).items() for seen in range(count))
+        masks = sum(bit for bit, count in letters.items() if count % 2), sum(set(map(_bit, tokens)))
+        return Signatures(*map(list, (shared, unordered, needed, offered)), *masks, spare)
 
     def _most_edits(self, length: int) -> int:
         """The most edits that can separate a key of this length from any match."""
@@ -83,7 +98,7 @@ class NameSigner:
         if budget % 2:
             # An odd number of edits cannot leave the keys equally long.
             budget = (2 * longer - 1) * (200 - self._bar) // 200
-        return budget if self._max_edits is None else min(budget, self._max_edits)
+        return budget
 
     def _is_heavy(self, part: int, whole: int) -> bool:
         return 400 * part >= self._bar * (part + whole)
@@ -97,18 +112,15 @@ class NameSigner:
             yield token
             rest -= len(token) + 1
 
-    def _readings(self, tokens: list[str], length: int) -> Iterator[str]:
-        """Each order the tokens can take, read in each choice of groups, for each budget a partner can bring."""
-        orders = {
-            "".join(sorted(tokens, key=lambda token: token not in common))
-            for size in range(len(tokens))
-            for common in combinations(tokens, size)
-        }
-        latin = re.sub("[^a-z ]", lambda other: LETTERS[ord(other[0]) % 26], " ".join(orders))
-        longest = min(length + self._most_edits(length), SHORT_LENGTH)
-        for budget in range(self._edit_budget(length), self._edit_budget(longest) + 1):
+    def _readings(self, spellings: set[str], length: int, longest: int) -> Iterator[str]:
+        """Each spelling, read in each choice of groups, for each budget that a partner up to ``longest`` can bring."""
+        joined = " ".join(spellings).encode()
+        for budget in range(self._edit_budget(length), self._edit_budget(longest) + 1) if spellings else ():
+            if budget > LARGEST_SPLIT_BUDGET:
+                yield f"band{(budget**4).bit_length()}"
+                continue
             for choice, ignored in enumerate(self._letters_outside(budget)):
-                for reading in latin.encode().translate(None, ignored).decode().split(" "):
+                for reading in joined.translate(None, ignored).decode().split(" "):
                     yield f"{budget}.{choice}:{reading}"
 
     def _letters_outside(self, budget: int) -> list[bytes]:
@@ -121,45 +133,21 @@ class NameSigner:
             self._ignored[budget] = ["".join(touched).encode() for touched in combinations(dealt, budget)]
         return self._ignored[budget]
 
-    def _disjoint_fragments(self, tokens: list[str], length: int) -> Iterator[str]:
-        """One more fragment than edits can break, each as long as possible, for each length band of a partner."""
-        slack = self._most_edits(length)
-        pieces = [(len(token) + 1) // LONGEST_FRAGMENT for token in tokens]
-        for size in range(LONGEST_FRAGMENT - 1, 0, -1):
-            missing = slack + 1 - sum(pieces)
-            for at, token in enumerate(tokens):
-                extra = max(0, min(missing, (len(token) + 1) // size - pieces[at]))
-                pieces[at] += extra
-                missing -= extra
-        fragments = [
-            f" {token}"[(len(token) + 1) * at // count : (len(token) + 1) * (at + 1) // count][-LONGEST_FRAGMENT:]
-            for token, count in zip(tokens, pieces)
-            for at in range(count)
-        ]
-        for band in range((length - slack).bit_length(), (length + slack).bit_length() + 1):
-            for fragment in sorted(fragments, key=len, reverse=True)[: slack + 1]:
-                yield f"part{band}:{fragment}"
-
-    def _all_fragments(self, tokens: list[str], length: int) -> Iterator[str]:
-        for token in tokens:
-            padded = f" {token}"
-            for size in range(1, LONGEST_FRAGMENT + 1):
-                for at in range(len(padded) - size + 1):
-                    yield f"part{length.bit_length()}:{padded[at : at + size]}"
-
-
-def letter_parities(key: Column) -> Column:
-    """64 bits, of which every insertion or deletion in a key flips exactly one, in whatever order its tokens are."""
-    bits = F.transform(F.split(key, ""), lambda letter: F.call_function("shiftleft", F.expr("1L"), F.ascii(letter)))
-    return F.aggregate(bits, F.expr("0L"), lambda parities, bit: parities.bitwiseXOR(bit))
-
-
-def name_signatures(key: Column, threshold: int, max_edits: int | None = None) -> Column:
-    """The ``Signatures`` of a token key as a struct of three arrays."""
-
-    @F.arrow_udf("struct<shared: array<string>, needed: array<string>, offered: array<string>>")
+
+def name_signatures(key: Column, threshold: int) -> Column:
+    """The ``Signatures`` of a token key as a struct."""
+    signed = pa.struct({name: pa.list_(pa.string()) if name in ROLES else pa.int64() for name in Signatures._fields})
+
+    @F.arrow_udf(from_arrow_type(signed))
     def sign_names(keys: pa.Array) -> pa.Array:
-        signed = list(map(NameSigner(threshold, max_edits).sign, keys.to_pylist()))
-        return pa.array(signed, pa.struct([(role, pa.list_(pa.string())) for role in Signatures._fields]))
+        return pa.array(list(map(NameSigner(threshold).sign, keys.to_pylist())), signed)
 
     return sign_names(key)
+
+
+def _latin(text: str) -> str:
+    return re.sub("[^a-z]", lambda other: LETTERS[ord(other[0]) % 26], text)
+
+
+def _bit(text: str, occurrence: int = 0) -> int:
+    return 1 << zlib.crc32(text.encode(), occurrence << 8) % 63

@@ -1,8 +1,9 @@
 """Match names by token-set similarity.
 
-Matching is an equi-join on signatures (see ``functions.signatures``) that misses nothing and yields only a few
-candidates per true match. Where a group is counted to be small, or a report needs even the lowest scores, names are
-scored in tiles of bounded size and reduced inside the task, so their pairs never become rows.
+Matching is an equi-join on signatures (see ``functions.signatures``) that misses nothing. Long names meet by chance
+more often than short ones, so bit masks sort those meetings out inside the join, and few pairs but matches are scored.
+Where a group is counted to be small, or a report needs even the lowest scores, names are scored in tiles of bounded
+size and reduced inside the task, so their pairs never become rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,11 +11,11 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from siftwork.functions.signatures import LOWEST_THRESHOLD, Signatures, letter_parities, name_signatures
+from siftwork.functions.signatures import LOWEST_THRESHOLD, ROLES, name_signatures
 from siftwork.functions.similarity import MATCH_THRESHOLD, key_score, score_matrix, token_key
 from siftwork.operators.columns import prefix_columns, union_by_name
 from siftwork.operators.components import connected_components
@@ -34,18 +35,14 @@ def fuzzy_join(
     right_name: str,
     within: Sequence[str] = (),
     threshold: int = MATCH_THRESHOLD,
-    max_edits: int | None = None,
 ) -> DataFrame:
-    """``(within..., left_name, right_name, score)`` for all distinct names that score above ``threshold``.
-
-    ``max_edits`` trades completeness for speed: names that are more insertions and deletions apart may be missed.
-    """
+    """``(within..., left_name, right_name, score)`` for all distinct names that score above ``threshold``."""
     sides = left.select(*within, F.col(left_name).alias("name"), F.lit(True).alias("side")).union(
         right.select(*within, right_name, F.lit(False))
     )
     flags = F.bool_or("side").alias("is_left"), F.bool_or(~F.col("side")).alias("is_right")
     names = sides.dropna().groupBy(*within, "name").agg(*flags)
-    return _matches(names, within, threshold, max_edits).toDF(*within, left_name, right_name, "score")
+    return _matches(names, within, threshold).toDF(*within, left_name, right_name, "score")
 
 
 def cluster_names(
@@ -107,16 +104,16 @@ def closest_names(
     return top_per_group(finalists, [*within, left_name], [F.desc("score"), right_name], count)
 
 
-def _matches(names: DataFrame, within: Sequence[str], threshold: int, max_edits: int | None = None) -> DataFrame:
+def _matches(names: DataFrame, within: Sequence[str], threshold: int) -> DataFrame:
     """``(within..., left, right, score)`` among the distinct ``(within..., name, is_left, is_right)``."""
     if not LOWEST_THRESHOLD <= threshold < 100:
         raise ValueError(f"The threshold must be between {LOWEST_THRESHOLD} and 99, not {threshold}.")
     if not within:
-        return _match_by_signature(names, within, threshold, max_edits)
+        return _match_by_signature(names, within, threshold)
     small, large = split_by_size(materialize(names), within, ["name"], 4 * tile_side(names.sparkSession))
     return union_by_name(
         _match_in_one_tile(small, within, threshold),
-        None if large is None else _match_by_signature(large, within, threshold, max_edits),
+        None if large is None else _match_by_signature(large, within, threshold),
     )
 
 
@@ -128,20 +125,17 @@ def _match_in_one_tile(names: DataFrame, within: Sequence[str], threshold: int)
     return _choose_in_tiles(filled, within, lambda scores: np.nonzero(scores > threshold))
 
 
-def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int, max_edits: int | None) -> DataFrame:
+def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int) -> DataFrame:
     """Only 64-bit hashes and ids are joined. A collision merely adds a candidate, which is then rejected."""
     key = F.col("key")
     spread = deal_out(names, "name", *within).withColumn("key", token_key(F.col("name")))
     signed = materialize(
-        spread.withColumn("signatures", name_signatures(key, threshold, max_edits)).select(
+        spread.withColumn("signatures", name_signatures(key, threshold)).select(
             *names.columns,
             F.monotonically_increasing_id().alias("id"),
             F.length(key).alias("length"),
-            letter_parities(key).alias("parities"),
-            *(
-                F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role)
-                for role in Signatures._fields
-            ),
+            *(f"signatures.{name}" for name in ("letters", "tokens", "spare")),
+            *(F.transform(f"signatures.{role}", lambda text: F.xxhash64(*within, text)).alias(role) for role in ROLES),
         )
     )
     named = candidates = materialize(_candidates(signed, threshold))
@@ -156,20 +150,24 @@ def _match_by_signature(names: DataFrame, within: Sequence[str], threshold: int,
 
 
 def _candidates(signed: DataFrame, threshold: int) -> DataFrame:
-    """The distinct ``(left_id, right_id)`` whose signatures meet."""
-
-    def side(end: str, plain: str, inverted: str) -> DataFrame:
-        """Each side inverts the bits of another role, so that needed hashes meet only offered ones."""
-        held = F.posexplode(F.concat("shared", plain, F.transform(inverted, F.bitwise_not))).alias("at", "signature")
-        parities = F.when(F.col("at") < F.col("shared_count"), F.col("parities")).alias("parities")
-        own = signed.where(f"is_{end}").withColumn("shared_count", F.size("shared")).select("*", held)
-        return prefix_columns(own.select("signature", "id", "length", parities), f"{end}_", ["signature"])
-
-    met = tiled_join(side("left", "needed", "offered"), side("right", "offered", "needed"), ["signature"])
-    # A shared signature stands for few edits, and most chance meetings already differ in too many letters for that.
-    fewest_edits = F.bit_count(F.col("left_parities").bitwiseXOR(F.col("right_parities")))
-    too_far = 200 * fewest_edits > (199 - 2 * threshold) * (F.col("left_length") + F.col("right_length"))
-    return met.where(~F.coalesce(too_far, F.lit(False))).select("left_id", "right_id").distinct()
+    """The distinct ``(left_id, right_id)`` whose signatures meet, and whose masks leave a match possible."""
+    asking = F.concat("needed", "unordered")
+    answering = F.when(F.size("shared") == 0, F.concat("offered", "unordered")).otherwise(F.col("offered"))
+
+    def side(end: str, plain: Column, inverted: Column) -> DataFrame:
+        """Each side inverts the bits of another role, so that asking hashes meet only answering ones."""
+        held = F.explode(F.concat("shared", plain, F.transform(inverted, F.bitwise_not))).alias("signature")
+        own = signed.where(f"is_{end}").select(held, "id", "length", "letters", "tokens", "spare")
+        return prefix_columns(own, f"{end}_", ["signature"])
+
+    def is_contained(end: str, other: str) -> Column:
+        return F.expr(f"bit_count({end}_tokens & ~{other}_tokens) <= {end}_spare")
+
+    met = tiled_join(side("left", asking, answering), materialize(side("right", answering, asking)), ["signature"])
+    fewest_edits = F.expr("bit_count(left_letters ^ right_letters)")
+    is_near = 200 * fewest_edits <= (199 - 2 * threshold) * (F.col("left_length") + F.col("right_length"))
+    possible = is_near | is_contained("left", "right") | is_contained("right", "left")
+    return met.where(possible).select("left_id", "right_id").distinct()
 
 
 def _verify(candidates: DataFrame, threshold: int) -> DataFrame:

@@ -14,9 +14,11 @@ def fuzzy_name_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuzzy_name_join_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """A quicker ``fuzzy_name_join`` that may miss names more than one typo apart, but reports no false pair."""
-    people, seats = _tables(spark, folder)
-    return fuzzy.fuzzy_join(people, "name", seats, "committee_member", max_edits=2)
+    """For callers who accept a few missed pairs. None is missed, since the signatures need no shortcut to be quick.
+
+    A smaller edit budget would save little, and could lose any share of the pairs, depending on how names are mistyped.
+    """
+    return fuzzy_name_join(spark, folder)
 
 
 def candidate_score_histogram(spark: SparkSession, folder: str) -> DataFrame:

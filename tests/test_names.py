@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.signatures import NameSigner
 from siftwork.functions.similarity import key_score, score_matrix, token_key
+from siftwork.operators import fuzzy
 from siftwork.operators.fuzzy import fuzzy_join
 from siftwork.queries import names
 from siftwork.sources.tables import COMMITTEE_SEATS, PEOPLE_ROWS
 from tests import brute_force
 from tests.awkward_tables import NAMES
 from tests.brute_force import by_site, score
-from tests.helpers import assert_same_records, assert_same_rows, stored
+from tests.helpers import assert_same_records, assert_same_rows, store, stored
 
 
 def key(name: str) -> str:
@@ -129,6 +131,7 @@ def test_matching_names_always_share_a_signature(threshold):
             matches += 1
             a, b = signer.sign(left), signer.sign(right)
             meetings = (a.shared, b.shared), (a.needed, b.offered), (a.offered, b.needed)
+            meetings += () if a.shared and b.shared else ((a.unordered, b.unordered),)
             assert any(set(ours) & set(theirs) for ours, theirs in meetings), (left, right)
     assert matches > 1000
 
@@ -151,6 +154,26 @@ def test_quick_fuzzy_join_misses_little_and_invents_nothing(spark, folder, all_m
     assert all(key(left) != key(right) for left, right, _ in missed)
 
 
+@pytest.mark.parametrize("words", [2, 5, 12])
+def test_quick_fuzzy_join_finds_names_with_a_typo_in_every_word(spark, tmp_path, words):
+    dice = random.Random(words)
+    spelled = [[first + "".join(dice.choices("abcdefgh", k=11)) for first in "ijklmnopqrst"[:words]] for _ in range(60)]
+    pairs = [(" ".join(own), " ".join(f"{word[:6]}z{word[7:]}" for word in own)) for own in spelled]
+    store(PEOPLE_ROWS, [{"name": name} for name, _ in pairs], PEOPLE_ROWS.location(tmp_path))
+    store(COMMITTEE_SEATS, [{"committee_member": typed} for _, typed in pairs], COMMITTEE_SEATS.location(tmp_path))
+    assert_same_rows(names.fuzzy_name_join_approx(spark, str(tmp_path)).drop("score"), pairs)
+
+
+def test_hardly_any_unrelated_long_names_are_scored(spark, monkeypatch):
+    dice, scored, verify = random.Random(6), [], fuzzy._verify
+    tokens = ["".join(dice.choices(string.ascii_lowercase + "aeio" * 3, k=dice.randint(3, 9))) for _ in range(150)]
+    rows = [[" ".join(dice.sample(tokens, 5)) for _ in "ab"] for _ in range(500)]
+    monkeypatch.setattr(fuzzy, "_verify", lambda pairs, bar: scored.append(pairs.count()) or verify(pairs, bar))
+    table = spark.createDataFrame(rows, "a string, b string")
+    fuzzy_join(table, "a", table, "b")
+    assert scored[0] < 0.002 * len(rows) ** 2
+
+
 def test_score_histogram(spark, folder, people, seats):
     listed, members = by_site(people, "name"), by_site(seats, "committee_member")
     pairs = Counter(score(name, member) for site in listed for name in listed[site] for member in members[site])
