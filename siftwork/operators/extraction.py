@@ -1,25 +1,24 @@
 """From a table of fetched pages to tables of records."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwork.functions.html import Field, Selector, html_records
 from siftwork.functions.text import ROLE_MARKERS, strip_markers, trim_space
-from siftwork.runtime import task_count
+from siftwork.operators.dedupe import keep_last
+from siftwork.runtime import spread_if_small
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, site, url, html)`` of each page's latest successful fetch.
+def parse_current_pages(pages: DataFrame, records: Mapping[str, Column]) -> DataFrame:
+    """``(site, url, page_id, records...)`` of each page's latest successful fetch.
 
-    Fetches are compared by id alone. The markup moves once, spread evenly by ``page_id`` for the parsing to come.
+    Every fetch is parsed where it is read, and the latest is then chosen among the records, which are far smaller.
     """
-    fetched = pages.select("page_id", "site", "url", "html").dropna(subset=["html"])
-    latest = fetched.groupBy("site", "url").agg(F.max("page_id").alias("page_id")).select("page_id")
-    tasks = task_count(pages.sparkSession)
-    return fetched.repartition(tasks, "page_id").join(latest.repartition(tasks, "page_id"), "page_id", "left_semi")
+    fetched = spread_if_small(pages.select("page_id", "site", "url", "html").dropna(subset=["html"]))
+    return keep_last(fetched.withColumns(dict(records)).drop("html"), ["site", "url"], "page_id")
 
 
 def explode_records(rows: DataFrame, keep: Sequence[str], records: Column | str, position: str) -> DataFrame:

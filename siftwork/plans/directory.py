@@ -10,14 +10,14 @@ from siftwork.functions.html import Field, Selector, html_records
 from siftwork.functions.similarity import MATCH_THRESHOLD
 from siftwork.functions.text import absolute_url, trim_space
 from siftwork.operators.extraction import (
-    current_pages,
     explode_records,
     explode_roster,
     follow_links,
     paragraphs,
+    parse_current_pages,
     split_sections,
 )
-from siftwork.operators.graphs import affiliation_graph
+from siftwork.operators.graphs import Graph, affiliation_graph
 from siftwork.operators.linkage import link_records, title_untitled
 from siftwork.plans.networks import person_links, write_affiliation_graph, write_person_network
 from siftwork.runtime import materialize
@@ -45,19 +45,18 @@ ROSTER_TITLE = Selector("strong")
 
 LISTING_COLUMNS = ("name", "description", "url", "research_area", "research_url", "research_description")
 PEOPLE_COLUMNS = ("site", *LISTING_COLUMNS, "committee_member", "score", "committee_title")
+ROW_ORDER = ("site", "area_index", "person_index", "section_index", "seat_index", "name")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each page with the ``areas``, ``people`` and ``paragraphs`` on it, in one pass."""
+def parse_pages(pages: DataFrame, *wanted: str) -> DataFrame:
+    """The latest fetch of each page with its ``areas``, ``people`` and ``paragraphs``, or the ``wanted`` of those."""
     html = F.col("html")
-    return current_pages(pages).select(
-        "site",
-        "url",
-        "page_id",
-        html_records(F.when(is_at(INDEX_PATH), html), AREA, AREA_FIELDS).alias("areas"),
-        html_records(html, PERSON, PERSON_FIELDS).alias("people"),
-        paragraphs(F.when(is_at(ROSTER_PATH), html), ROSTER, ROSTER_TITLE).alias("paragraphs"),
-    )
+    records = {
+        "areas": html_records(F.when(is_at(INDEX_PATH), html), AREA, AREA_FIELDS),
+        "people": html_records(html, PERSON, PERSON_FIELDS),
+        "paragraphs": paragraphs(F.when(is_at(ROSTER_PATH), html), ROSTER, ROSTER_TITLE),
+    }
+    return parse_current_pages(pages, {name: records[name] for name in wanted or records})
 
 
 def is_at(path: str) -> Column:
@@ -82,7 +81,7 @@ def listings(parsed: DataFrame) -> DataFrame:
 
 def crawl_gaps(pages: DataFrame) -> DataFrame:
     """The areas that yield no people, with the ``reason`` and the number of ``fetches`` of their page."""
-    parsed = materialize(parse_pages(pages).select("site", "url", "areas", F.size("people").alias("listed")))
+    parsed = materialize(parse_pages(pages, "areas", "people").withColumn("listed", F.size("people")).drop("people"))
     fetches = pages.groupBy("site", "url").agg(F.count("*").alias("fetches"))
     areas = follow_links(research_areas(parsed), "research_url", parsed, "listed")
     reason = (
@@ -116,6 +115,7 @@ def build_network(spark: SparkSession, pages: str, output: str, threshold: int =
     """Save ``people`` as CSV, ``affiliation_graph`` and ``person_network`` as GEXF, and return the network's edges."""
     people = _save_people(spark, pages, output, threshold)
     graph = affiliation_graph(people.withColumn("place", F.struct("area_index", "person_index")), "place")
+    graph = Graph(*map(materialize, graph))
     links = materialize(person_links(graph))
     write_affiliation_graph(graph, f"{output}/affiliation_graph")
     write_person_network(graph.nodes, links, f"{output}/person_network")
@@ -126,5 +126,6 @@ def _save_people(spark: SparkSession, location: str, output: str, threshold: int
     require_separate(spark, output, [location])
     parsed = materialize(parse_pages(SITE_PAGES.read(spark, location)))
     people = materialize(link_records(materialize(listings(parsed)), roster_seats(parsed), threshold))
-    write_csv(people.select(*PEOPLE_COLUMNS), f"{output}/people")
+    # Answers name a row by its position in this file, so the same pages must always give the same order.
+    write_csv(people.orderBy(*ROW_ORDER).select(*PEOPLE_COLUMNS), f"{output}/people")
     return people

@@ -23,8 +23,8 @@ from siftwork.sources.tables import PEOPLE_ROWS
 
 
 def person_links(graph: Graph) -> DataFrame:
-    """``(site, source, target, weight)``: the people of an ``affiliation_graph`` by the affiliations they share."""
-    return weighted_projection(materialize(graph.edges.toDF("site", "node", "group")), ["site"])
+    """``(site, source, target, weight)``: the people of a stored ``affiliation_graph`` by their shared affiliations."""
+    return weighted_projection(graph.edges.toDF("site", "node", "group"), ["site"])
 
 
 def write_affiliation_graph(graph: Graph, folder: str) -> None:
@@ -79,7 +79,8 @@ def _exportable_graph(spark: SparkSession, people: str) -> Graph:
     """What XML forbids is deleted first, so that names differing only in such characters become one node."""
     rows = PEOPLE_ROWS.read(spark, people)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return affiliation_graph(rows.withColumns({name: xml_safe(F.col(name)) for name in texts}))
+    graph = affiliation_graph(rows.withColumns({name: xml_safe(F.col(name)) for name in texts}))
+    return Graph(*map(materialize, graph))
 
 
 def _node_id(side: int | Column, label: str) -> Column:

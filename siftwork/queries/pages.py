@@ -13,22 +13,22 @@ from siftwork.streaming.deliveries import follow_directory
 
 def research_area_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's research areas in page order, with description and absolute link."""
-    return directory.research_areas(_parsed_at(spark, folder, directory.INDEX_PATH))
+    return directory.research_areas(_parsed_at(spark, folder, directory.INDEX_PATH, "areas"))
 
 
 def directory_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The people listed on the page that each research area links to."""
-    return directory.listings(materialize(directory.parse_pages(SITE_PAGES.load(spark, folder)).drop("paragraphs")))
+    return directory.listings(materialize(directory.parse_pages(SITE_PAGES.load(spark, folder), "areas", "people")))
 
 
 def roster_sections(spark: SparkSession, folder: str) -> DataFrame:
     """The paragraphs of each site's committee page, split into title and body."""
-    return directory.roster_sections(_parsed_at(spark, folder, directory.ROSTER_PATH))
+    return directory.roster_sections(_parsed_at(spark, folder, directory.ROSTER_PATH, "paragraphs"))
 
 
 def committee_roster_extract(spark: SparkSession, folder: str) -> DataFrame:
     """One row per committee seat, with role markers removed from the names."""
-    return directory.roster_seats(_parsed_at(spark, folder, directory.ROSTER_PATH))
+    return directory.roster_seats(_parsed_at(spark, folder, directory.ROSTER_PATH, "paragraphs"))
 
 
 def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,5 +58,5 @@ def directory_stream(spark: SparkSession, folder: str) -> DataFrame:
     return listings.drop("research_url", "research_description")
 
 
-def _parsed_at(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    return directory.parse_pages(SITE_PAGES.load(spark, folder).where(directory.is_at(path)))
+def _parsed_at(spark: SparkSession, folder: str, path: str, records: str) -> DataFrame:
+    return directory.parse_pages(SITE_PAGES.load(spark, folder).where(directory.is_at(path)), records)

@@ -7,7 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from siftwork.plans import directory
 from siftwork.queries import catalogue, pages, results, review
+from siftwork.sources.tables import SITE_PAGES
 
 
 def plan(frame: DataFrame) -> str:
@@ -52,3 +54,10 @@ def test_normalizing_reads_three_columns_and_shuffles_nothing(spark, small_folde
 
 def test_the_term_filter_reaches_the_scan(spark, small_folder):
     assert "EqualTo(search_term_source,Digital Humanities)" in plan(results.merge_history(spark, small_folder))
+
+
+def test_markup_is_read_once_and_never_shuffled(spark, small_folder, tiny_tasks):
+    explained = plan(directory.parse_pages(SITE_PAGES.load(spark, small_folder)))
+    exchanges = re.findall(r"\) Exchange\nInput (.*)", explained)
+    assert exchanges and not any("html" in columns for columns in exchanges)
+    assert len(re.findall("ReadSchema: .*html", explained)) == 1
