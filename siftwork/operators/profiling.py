@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from siftwork.functions.literals import parse_literal
 from siftwork.functions.text import BLANKS, column, sentinels_to_null
@@ -82,6 +83,30 @@ def column_profile(records: DataFrame) -> DataFrame:
     return every_feature.join(measures, FEATURE, "left").fillna(0)
 
 
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Per column of a flat table: its place and type, its filled, missing and distinct cells, and a numeric mean."""
+    # Adding zero makes -0.0 and 0.0 the same text.
+    texts = [(column(name) + 0.0 if kind == "double" else column(name)).cast("string") for name, kind in table.dtypes]
+    cells = table.select(F.posexplode(F.array(*texts)).alias("column_index", "value"))
+    values = cells.groupBy(*cells.columns).count()
+    filled = F.sum(F.when(F.isnotnull("value"), F.col("count")))
+    measures = values.groupBy("column_index").agg(
+        filled.alias("filled"),
+        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("missing"),
+        F.count("value").alias("unique_values"),
+        (F.sum(F.col("value").try_cast("double") * F.col("count")) / filled).alias("mean"),
+    )
+    declared = [
+        F.struct(*map(F.lit, (own.name, at, own.dataType.simpleString(), isinstance(own.dataType, NumericType))))
+        for at, own in enumerate(table.schema)
+    ]
+    shape = "array<struct<column_name: string, column_index: bigint, inferred_type: string, numeric: boolean>>"
+    columns = table.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*declared).cast(shape)))
+    counts = ["filled", "missing", "unique_values"]
+    described = columns.join(measures, "column_index", "left").fillna(0, counts)
+    return described.select(*columns.columns[:3], *counts, F.when(F.col("numeric"), F.col("mean")).alias("mean_value"))
+
+
 def distribution_gap(records: DataFrame) -> DataFrame:
     """Per feature, the total variation distance between its value distributions in the two corpora."""
     per_corpus = [

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwork.operators.profiling import describe_columns
 from siftwork.sources.csv import scan_csv
 from siftwork.sources.files import require_separate
 from siftwork.sources.tables import write_table
 
 
-def load_csv(spark: SparkSession, files: Sequence[str], output: str) -> DataFrame:
-    """Load any CSV files with a header, infer their column types, save them as ``table`` and return it."""
+def load_csv(spark: SparkSession, files: Sequence[str], output: str, multiline: bool = True) -> DataFrame:
+    """Load any CSV files as ``table``, with inferred types. Save and return a report on its ``columns``."""
     require_separate(spark, output, files)
-    return write_table(scan_csv(spark, files), f"{output}/table")
+    table = write_table(scan_csv(spark, files, multiline), f"{output}/table")
+    return write_table(describe_columns(table), f"{output}/columns")

@@ -9,7 +9,6 @@ from siftwork.functions.search import parse_timestamp
 from siftwork.operators.columns import ensure_columns, union_by_name
 from siftwork.operators.hits import ensure_labels, named, newest_per_search, normalize_searches, upsert_hits
 from siftwork.operators.ordering import largest_first, with_position
-from siftwork.runtime import materialize
 from siftwork.sources.csv import read_written_csv, write_csv
 from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import EntityKind, Snapshots, locations_of
@@ -17,15 +16,19 @@ from siftwork.sources.tables import write_table
 from siftwork.sources.versions import Versions, load_or_build
 
 
-def ingest_csv(spark: SparkSession, kind: EntityKind, files: Sequence[str], output: str) -> DataFrame:
+def ingest_csv(
+    spark: SparkSession, kind: EntityKind, files: Sequence[str], output: str, multiline: bool = True
+) -> DataFrame:
     """Load raw CSV files into the typed table ``results``, setting unusable rows aside in ``quarantine``.
 
-    Returns the rows of both, with their ``problem``.
+    Returns the rows of both, with their ``problem``. ``misfits`` counts the cells that did not fit their column's type.
     """
     require_separate(spark, output, files)
     absent = {field.name: F.lit(None).cast(field.dataType) for field in kind.table.schema}
     problem = F.when(F.isnull(kind.key), "no_entity").when(F.isnull("search_query"), "no_query")
-    checked = materialize(ensure_columns(kind.table.read_csv(spark, files), absent).withColumn("problem", problem))
+    rows, misfits = kind.table.read_csv(spark, files, multiline=multiline)
+    write_table(misfits, f"{output}/misfits")
+    checked = ensure_columns(rows, absent).withColumn("problem", problem)
     usable = write_table(checked.where("problem is null").drop("problem"), f"{output}/results")
     return union_by_name(usable, write_table(checked.where("problem is not null"), f"{output}/quarantine"))
 
@@ -41,7 +44,8 @@ def export_csv(spark: SparkSession, kind: EntityKind, results: str, output: str)
 def upsert_results(spark: SparkSession, inputs: Sequence[Snapshots], output: str) -> DataFrame:
     """Merge the fresh crawl into the next version of ``stored``, which starts out as the saved snapshot."""
     require_separate(spark, output, locations_of(inputs))
-    snapshots = [source.read(spark) for source in inputs]
+    before = Versions(spark, f"{output}/stored").latest()
+    snapshots = [source.read(spark, before) for source in inputs]
     crawl = union_by_name(*(hits.fresh for hits in snapshots))
 
     def first_version() -> DataFrame:

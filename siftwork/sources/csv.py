@@ -2,7 +2,8 @@
 
 import csv
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,15 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, S
 from siftwork.functions.text import column, nan_to_null, sentinels_to_null
 from siftwork.operators.columns import require_columns, union_by_name
 from siftwork.operators.ordering import with_position
-from siftwork.sources.files import escape_glob, exists, replacing
+from siftwork.sources.files import escape_glob, exists, first_line, list_files, replacing
 
 # What spreadsheet and data frame tools write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "None", "NaN", "nan", "NULL", "null")
 
 # The types that a column without a declared one can take, and how their cells look.
 INFERRED_TYPES = {
-    "bigint": r"\A[-+]?\d{1,18}\z",
-    "double": r"\A[-+]?(\d{1,18}(\.\d*)?|\.\d+)([eE][-+]?\d+)?\z",
+    "bigint": r"\A[-+]?\d+\z",
+    "double": r"\A[-+]?((\d++(\.\d*+)?|\.\d++)([eE][-+]?\d+)?|Infinity)\z",
     "boolean": r"(?i)\A(true|false)\z",
 }
 
@@ -31,12 +32,23 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's own formats stop at milliseconds.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+TIME_FORMATS = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
+
+# Marks, in a column's metadata, a row id that no file held.
+NUMBERED = "numbered_in_file_order"
+
+# The files of one Spark write differ only in their number, and all have the same header.
+_PART_NUMBER = r"(?<=/part-)\d+(?=-[0-9a-f-]{36}[^/]*\z)"
+_HEADER_READERS = 16
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a folder of CSV files, replacing an earlier one. Null, empty text and NaN become an empty field."""
     fractional = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
     rows = rows.withColumns({name: nan_to_null(column(name)) for name in fractional})
-    replacing(rows, folder).options(**DIALECT, emptyValue="", nullValue="", lineSep="\n").csv(folder)
+    replacing(rows, folder).options(**DIALECT, **TIME_FORMATS, emptyValue="", nullValue="", lineSep="\n").csv(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -53,12 +65,15 @@ def read_csv(
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     row_id: str | None = None,
     keep_undeclared: bool = False,
+    multiline: bool = True,
+    misfits: str | None = None,
 ) -> DataFrame:
     """Read CSV files by column name against a declared schema, although their headers may differ.
 
     A cell that is a missing token or does not fit its type becomes null. An ``optional`` column is null for the files
     that lack it, and absent if all do. If no file has the ``row_id`` column, the rows are numbered in file order.
-    With ``keep_undeclared``, further named columns follow as text. Fields may span lines, so a file is one task.
+    With ``keep_undeclared``, further named columns follow as text. ``misfits`` names one more column, which lists the
+    columns whose cell did not fit. A file is one task, unless no field spans lines and ``multiline`` is turned off.
     """
     layouts = _layouts(spark, locations)
     found = dict.fromkeys(name for names, _, _ in layouts for name in names if name)
@@ -70,44 +85,58 @@ def read_csv(
     for names, line_end, files in layouts:
         require_columns(names, required, files[0])
         cells = StructType([StructField(_cell_name(names, at, schema), StringType()) for at in range(len(names))])
-        reader = spark.read.schema(cells).options(**DIALECT, multiLine=True, lineSep=line_end)
-        text = reader.csv(list(map(escape_glob, files)))
-        place = [F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("_place")] if numbered else []
-        parts.append(text.select(*(_typed(field, missing_tokens) for field in schema if field.name in names), *place))
+        reader = spark.read.schema(cells).options(**DIALECT, recursiveFileLookup=True)
+        text = (reader.options(multiLine=True, lineSep=line_end) if multiline else reader).csv(files)
+        fields = [field for field in schema if field.name in names]
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        added = [place.alias("_place")] if numbered else []
+        added += [_misfits(fields, missing_tokens).alias(misfits)] if misfits else []
+        parts.append(text.select(*(_typed(field, missing_tokens).alias(field.name) for field in fields), *added))
     rows = union_by_name(*parts)
     if numbered:
-        rows = with_position(rows, ["_place"], position=row_id)
-    return rows.select(*(column(name) for name in schema.names if name in rows.columns))
+        rows = with_position(rows, ["_place"], position=row_id).withMetadata(row_id, {NUMBERED: True})
+    return rows.select(*(column(name) for name in (*schema.names, misfits) if name in rows.columns))
+
 
+def count_misfits(rows: DataFrame, misfits: str) -> DataFrame:
+    """``(column_name, cells)`` from the ``misfits`` column of ``read_csv``."""
+    return rows.select(F.explode(misfits).alias("column_name")).groupBy("column_name").agg(F.count("*").alias("cells"))
 
-def scan_csv(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+
+def scan_csv(spark: SparkSession, locations: Sequence[str], multiline: bool = True) -> DataFrame:
     """``read_csv`` for files without a declared schema. A column takes the first type that all its cells fit."""
-    text = read_csv(spark, locations, StructType(), keep_undeclared=True)
-    fitting = [
-        F.coalesce(*(F.when(F.bool_and(column(name).rlike(form)), kind) for kind, form in INFERRED_TYPES.items()))
-        for name in text.columns
-    ]
+    text = read_csv(spark, locations, StructType(), keep_undeclared=True, multiline=multiline)
+
+    def all_fit(cell: Column, kind: str) -> Column:
+        return F.bool_and(cell.rlike(INFERRED_TYPES[kind]) & (cell.isNull() | cell.try_cast(kind).isNotNull()))
+
+    fitting = [F.coalesce(*(F.when(all_fit(column(n), kind), kind) for kind in INFERRED_TYPES)) for n in text.columns]
     kinds = zip(text.columns, text.agg(*fitting).first())
     return text.withColumns({name: column(name).cast(kind) for name, kind in kinds if kind})
 
 
 def _layouts(spark: SparkSession, locations: Sequence[str]) -> list[tuple[list[str], str, list[str]]]:
-    """``(column names, line ending, files)`` per distinct header. Tasks find the headers, one row per file."""
+    """``(column names, line ending, file patterns)`` per distinct header.
+
+    One line is read of each file, and of all the files that one Spark job wrote, only one is opened.
+    """
     for location in locations:
         if not exists(spark, location):
             raise FileNotFoundError(f"There is no CSV input at {location}.")
-    lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(list(map(escape_glob, locations)))
-    opening = lines.where("_metadata.file_block_start = 0").select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("line")
-    )
-    files_by_header: dict[str, list[str]] = {}
-    for file, header in opening.groupBy("file_path").agg(F.min_by("value", "line")).collect():
-        files_by_header.setdefault(header, []).append(unquote(file))
-    if not files_by_header:
+    files = list_files(spark, locations).where("length > 0")
+    writes = files.groupBy(F.split("path", _PART_NUMBER)).agg(F.min("path")).collect()
+    with ThreadPoolExecutor(_HEADER_READERS) as readers:
+        headers = list(readers.map(partial(first_line, spark), (example for _, example in writes)))
+    patterns: dict[str, list[str]] = {}
+    for (name, _), header in zip(writes, headers):
+        patterns.setdefault(header, []).append("*".join(map(escape_glob, name)))
+    if not patterns:
         raise ValueError(f"There is no CSV header in {', '.join(locations)}.")
+    if len(patterns) == 1:
+        patterns = {headers[0]: list(map(escape_glob, locations))}
     return [
-        (_names(header, files[0]), "\r\n" if header.endswith("\r") else "\n", files)
-        for header, files in sorted(files_by_header.items())
+        (_names(header, own[0]), "\r\n" if header.endswith("\r") else "\n", own)
+        for header, own in sorted(patterns.items())
     ]
 
 
@@ -128,4 +157,13 @@ def _typed(field: StructField, missing_tokens: Sequence[str]) -> Column:
     if isinstance(field.dataType, IntegralType):
         # Tools without nullable integers write 12 as 12.0 in a column that has gaps.
         cell = F.regexp_replace(cell, r"\.0+\z", "")
-    return cell.try_cast(field.dataType).alias(field.name)
+    return cell.try_cast(field.dataType)
+
+
+def _misfits(fields: Sequence[StructField], missing_tokens: Sequence[str]) -> Column:
+    lost = [
+        F.when(_typed(field, missing_tokens).isNull() & ~column(field.name).isin(list(missing_tokens)), field.name)
+        for field in fields
+        if field.dataType != StringType()
+    ]
+    return F.array_compact(F.array(*lost).cast("array<string>"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siftwork.functions.text import column
 from siftwork.operators.columns import union_by_name
 from siftwork.sources.files import exists
-from siftwork.sources.tables import REPO_RESULTS, USER_RESULTS, Table
+from siftwork.sources.tables import REPO_RESULTS, USER_RESULTS, Table, number_after
 
 # The columns that a curator sees for every kind of entity.
 SHARED_EVIDENCE = "html_url natural_language detected_language search_query search_term search_term_source".split()
@@ -76,10 +76,15 @@ class Snapshots:
     def in_one_table(cls, kind: EntityKind, location: str) -> "Snapshots":
         return cls(kind, location, location, location, tagged=True)
 
-    def read(self, spark: SparkSession) -> SnapshotHits:
+    def read(self, spark: SparkSession, stored: DataFrame | None = None) -> SnapshotHits:
+        """The hits, whose ``ord`` runs on from one location to the next, and from any ``stored`` by an earlier run."""
         saved = self.saved if self.saved and exists(spark, self.saved) else None
-        roles = {"saved": saved, "older": self.older, "fresh": self.fresh}
-        tables = {place: self.kind.read_hits(spark, place) for place in dict.fromkeys(roles.values()) if place}
+        roles, tables = {"saved": saved, "older": self.older, "fresh": self.fresh}, {}
+        before = [] if stored is None or self.tagged else [stored.where(F.col("kind") == self.kind.name)]
+        for place in filter(None, dict.fromkeys(roles.values())):
+            hits = self.kind.read_hits(spark, place)
+            earlier = [own.select("ord") for own in (*before, *tables.values())]
+            tables[place] = number_after(hits, union_by_name(*earlier), "ord") if earlier else hits
         picked = [self._pick(tables[location], role) if location else None for role, location in roles.items()]
         return SnapshotHits(*picked, union_by_name(*tables.values()))
 

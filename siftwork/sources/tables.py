@@ -1,17 +1,21 @@
 """The declared input tables, and how they are read and written."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftwork.operators.columns import require_columns
-from siftwork.runtime import spread_if_small
-from siftwork.sources.csv import MISSING_TOKENS, read_csv
+from siftwork.runtime import materialize, spread_if_small
+from siftwork.sources.csv import MISSING_TOKENS, NUMBERED, count_misfits, read_csv
 from siftwork.sources.files import exists, first_data_file, replacing
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,7 +51,7 @@ class Table:
         if file is None:
             raise FileNotFoundError(f"There is no {self.name} table at {location}.")
         if "csv" in file.lower().split(".")[1:]:
-            return self.read_csv(spark, [location], missing_tokens=[""])
+            return self.read_csv(spark, [location], missing_tokens=[""])[0]
         try:
             actual = spark.read.parquet(location).schema
         except Py4JJavaError as error:
@@ -65,10 +69,19 @@ class Table:
         return self.read(spark, location)
 
     def read_csv(
-        self, spark: SparkSession, locations: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS
-    ) -> DataFrame:
-        rows = read_csv(spark, locations, self.schema, self.optional, missing_tokens, self.row_id, self.extensible)
-        return rows.fillna("", list(self.meaningful_blanks))
+        self,
+        spark: SparkSession,
+        locations: Sequence[str],
+        missing_tokens: Sequence[str] = MISSING_TOKENS,
+        multiline: bool = True,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of CSV files, parsed once, and the cells per column that became null for not fitting its type."""
+        shape = self.schema, self.optional, missing_tokens, self.row_id, self.extensible
+        rows = materialize(read_csv(spark, locations, *shape, multiline, "_misfits"))
+        misfits = count_misfits(rows, "_misfits")
+        for name, cells in misfits.collect():
+            logger.warning("%d cells of %s in %s do not fit its type and became null.", cells, name, locations[0])
+        return rows.drop("_misfits").fillna("", list(self.meaningful_blanks)), misfits
 
     def read_stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a folder into which Parquet files are delivered. A single file is a stream of one delivery."""
@@ -83,6 +96,16 @@ class Table:
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
+def number_after(rows: DataFrame, earlier: DataFrame, row_id: str) -> DataFrame:
+    """Move the row ids past those of ``earlier``, unless the rows came with ids that no earlier row has."""
+    if not rows.schema[row_id].metadata.get(NUMBERED) and rows.join(earlier, row_id, "left_semi").isEmpty():
+        return rows
+    (lowest,), (highest,) = rows.agg(F.min(row_id)).first(), earlier.agg(F.max(row_id)).first()
+    if lowest is None or highest is None or lowest > highest:
+        return rows
+    return rows.withColumn(row_id, F.col(row_id) + (highest + 1 - lowest))
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write Parquet, replacing an earlier result, and return the stored table."""
     replacing(rows, folder).parquet(folder)
@@ -136,6 +159,11 @@ COLUMN_PROFILES = Table(
     "profile_id bigint, corpus string, column_name string, unique_values bigint, category string",
     row_id="profile_id",
 )
+CORPUS_PROFILE = Table(
+    "corpus_profile",
+    "profile_id bigint, column_name string, unique_values bigint, category string",
+    row_id="profile_id",
+)
 COLUMN_MAPPING = Table(
     "column_mapping", "mapping_id bigint, cleaned_column_name string, column_name string", row_id="mapping_id"
 )

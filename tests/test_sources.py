@@ -1,8 +1,10 @@
 """Readers, writers and saved versions. The damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import os
 from datetime import datetime
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -10,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from siftwork.operators.columns import MissingColumnsError
 from siftwork.runtime import materialize, shared_folder
+from siftwork.sources import files
 from siftwork.sources.csv import read_csv, write_csv
 from siftwork.sources.files import file_stamp, require_separate
 from siftwork.sources.gexf import read_gexf, write_gexf
 from siftwork.sources.tables import COMMITTEE_SEATS, FEATURE_DECISIONS, PEOPLE_ROWS
 from siftwork.sources.versions import Versions, load_or_build
-from tests.helpers import assert_same_rows, csv_rows, gexf_document
+from tests.helpers import assert_same_rows, configured, csv_rows, gexf_document
 
 TEXTS = ["a\r\nb", "a\rb", "\n", " padded ", "  ", "\t", '"', 'a\\"b', "\\", "#hash", "a,b", "\U0001f600", "None"]
 
@@ -39,6 +42,30 @@ def test_csv_of_other_tools_is_read_exactly(spark, tmp_path, schema, line_end, e
     assert_same_rows(read_csv(spark, [str(tmp_path)], schema, ["keep"], missing_tokens=[""]), enumerate(TEXTS))
 
 
+def test_times_keep_their_microseconds_in_csv(spark, tmp_path):
+    time = "2024-01-02 03:04:05.123456"
+    rows = spark.range(1).selectExpr(f"timestamp_ntz'{time}' as local", f"timestamp'{time}' as zoned")
+    write_csv(rows, str(tmp_path / "out"))
+    assert read_csv(spark, [str(tmp_path / "out")], rows.schema).collect() == rows.collect()
+
+
+def test_one_header_is_read_for_all_files_of_a_write(spark, tmp_path, schema, monkeypatch):
+    write_csv(spark.range(8, numPartitions=8).selectExpr("id", "'a' as text"), str(tmp_path / "many"))
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(b"text,id\nb,8\n"))
+    opened = Mock(wraps=files.first_line)
+    monkeypatch.setattr("siftwork.sources.csv.first_line", opened)
+    assert_same_rows(read_csv(spark, [str(tmp_path)], schema, ["keep"]), enumerate("aaaaaaaab"))
+    assert opened.call_count == 2
+
+
+def test_a_file_without_line_breaks_in_fields_is_split_and_still_numbered(spark, tmp_path, schema):
+    (tmp_path / "long.csv").write_text("text\r\n" + "".join(f'"row, {at}"\r\n' for at in range(900)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        read = partial(read_csv, spark, [str(tmp_path)], schema, ["id", "keep"], multiline=False)
+        assert read().selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_same_rows(read(row_id="id"), [(at, f"row, {at}") for at in range(900)])
+
+
 def test_csv_files_are_matched_by_column_name(spark, tmp_path, schema):
     (tmp_path / "a.csv").write_text(",keep,text,id\n0,True,NA,1.0\n1,maybe,na,2\n")
     (tmp_path / "b.csv").write_text("id,text,unknown\n3,null,x\n")
