@@ -70,10 +70,10 @@ def merge_history(
     return union_by_name(saved, older, filter_values(fresh, scope))
 
 
-def entity_labels(hits: DataFrame, order: Column | str = "ord") -> DataFrame:
+def entity_labels(hits: DataFrame, order: Column | str = "ord", *extras: Column) -> DataFrame:
     """Per entity, its first detected language, first final language, first keep flag and highest confidence."""
     firsts = [first_present(n, order).alias(n) for n in ("detected_language", "finalized_language", "keep_resource")]
-    return named(hits).groupBy(*ENTITY).agg(*firsts, F.max(CONFIDENCE).alias(CONFIDENCE))
+    return named(hits).groupBy(*ENTITY).agg(*firsts, F.max(CONFIDENCE).alias(CONFIDENCE), *extras)
 
 
 def harmonize(hits: DataFrame, order: Column | str = "ord") -> DataFrame:

@@ -1,29 +1,28 @@
 """Reports on how complete and how consistent the labels of search hits are."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.operators.hits import CONFIDENCE, ENTITY, entity_labels, named
 
+_COUNTED = {"detected_labels": "detected_language", "final_labels": "finalized_language", "keep_flags": "keep_resource"}
 
-def consistency_report(hits: DataFrame) -> DataFrame:
-    """The entities that lack a final language, or whose rows disagree on a label or on the keep flag."""
-    counted = {
-        "detected_labels": "detected_language",
-        "final_labels": "finalized_language",
-        "keep_flags": "keep_resource",
-    }
+
+def label_summary(hits: DataFrame, order: Column | str = "ord") -> DataFrame:
+    """Per entity, its ``entity_labels``, its number of ``hits``, and how many distinct values each label has."""
     combinations = (
         named(hits)
-        .groupBy(*ENTITY, *counted.values())
-        .agg(F.count("*").alias("hits"), F.max(CONFIDENCE).alias("max_confidence"))
-    )
-    entities = combinations.groupBy(*ENTITY).agg(
-        F.sum("hits").alias("hits"),
-        *(F.count_distinct(source).alias(name) for name, source in counted.items()),
-        F.max("max_confidence").alias("max_confidence"),
+        .groupBy(*ENTITY, *_COUNTED.values())
+        .agg(F.count("*").alias("hits"), F.max(CONFIDENCE).alias(CONFIDENCE), F.min(order).alias("first"))
     )
-    return entities.where((F.col("final_labels") == 0) | (F.greatest(*counted) > 1))
+    counts = [F.size(F.collect_set(source)).cast("long").alias(name) for name, source in _COUNTED.items()]
+    return entity_labels(combinations, "first", F.sum("hits").alias("hits"), *counts)
+
+
+def consistency_report(summary: DataFrame) -> DataFrame:
+    """The entities of a ``label_summary`` that lack a final language, or whose rows disagree on a label or flag."""
+    flawed = summary.where((F.col("final_labels") == 0) | (F.greatest(*_COUNTED) > 1))
+    return flawed.select(*ENTITY, "hits", *_COUNTED, F.col(CONFIDENCE).alias("max_confidence"))
 
 
 def language_coverage(hits: DataFrame) -> DataFrame:

@@ -32,28 +32,25 @@ def language_tokens(text: Column) -> Column:
 
 def label_texts(hits: DataFrame) -> DataFrame:
     """``(entity_text, label)``: each distinct text's most frequent final language, the first among equals."""
-    votes = hits.dropna(subset=["entity_text"]).groupBy("entity_text", "finalized_language").count()
-    rank = F.when(F.isnotnull("finalized_language"), F.struct(-F.col("count"), "finalized_language"))
-    return votes.groupBy("entity_text").agg(F.min_by("finalized_language", rank).alias("label"))
+    label = F.mode("finalized_language", deterministic=True).alias("label")
+    return hits.dropna(subset=["entity_text"]).groupBy("entity_text").agg(label)
 
 
 def train_detector(texts: DataFrame) -> DataFrame:
     """A detector, which is a table, learned from the result of ``label_texts``."""
-    return classifier.train(_sightings(texts), SMOOTHING)
+    return classifier.train(_sightings(_spread(texts)), SMOOTHING)
 
 
 def detect_languages(texts: DataFrame, detector: DataFrame) -> DataFrame:
     """Add ``detected_language`` and ``confidence`` to distinct texts. A text without a letter gets nulls."""
-    found = classifier.predict(_sightings(texts), "_text_id", detector, TEMPERATURE)
-    found = found.select("_text_id", F.col("prediction").alias("detected_language"), "confidence")
-    return _identified(texts).join(found, "_text_id", "left").drop("_text_id")
+    return _identified(texts).join(_predict(_spread(texts), detector), "_text_id", "left").drop("_text_id")
 
 
 def cross_validate_detector(texts: DataFrame) -> DataFrame:
     """Give each labelled text a ``fold`` and the answer of a detector that learned only from the other folds."""
     known = texts.where(F.isnotnull("label") & has_letter(F.col("entity_text")))
     folded = materialize(known.withColumn("fold", classifier.assign_fold("entity_text")))
-    return detect_languages(folded, classifier.train_folds(_sightings(folded), SMOOTHING))
+    return detect_languages(folded, classifier.train_folds(_sightings(_spread(folded)), SMOOTHING))
 
 
 def detect_missing(hits: DataFrame, detector: DataFrame) -> DataFrame:
@@ -61,8 +58,9 @@ def detect_missing(hits: DataFrame, detector: DataFrame) -> DataFrame:
     unlabelled = F.isnull("detected_language") & F.isnull("finalized_language") & has_letter(F.col("entity_text"))
     flagged = hits.withColumn("newly_detected", unlabelled)
     pending = flagged.where("newly_detected").drop("detected_language", CONFIDENCE)
-    found = detect_languages(pending.select("entity_text").distinct(), detector)
-    detected = lookup_join(pending, found.withColumnRenamed("confidence", CONFIDENCE), ["entity_text"], ["ord"])
+    texts = _spread(pending.select("entity_text")).dropDuplicates(["_text_id"])
+    found = _predict(texts, detector).withColumnRenamed("confidence", CONFIDENCE)
+    detected = lookup_join(_identified(pending), found, ["_text_id"], ["ord"]).drop("_text_id")
     return flagged.where("not newly_detected").unionByName(materialize(detected))
 
 
@@ -110,8 +108,16 @@ def _identified(texts: DataFrame) -> DataFrame:
     return texts.withColumn("_text_id", F.sha1("entity_text"))
 
 
-def _sightings(texts: DataFrame) -> DataFrame:
+def _spread(texts: DataFrame) -> DataFrame:
     lettered = _identified(texts.where(has_letter(F.col("entity_text"))))
-    spread = lettered.repartition(task_count(texts.sparkSession), "_text_id")
+    return lettered.repartition(task_count(texts.sparkSession), "_text_id")
+
+
+def _sightings(spread: DataFrame) -> DataFrame:
     keep = [name for name in spread.columns if name != "entity_text"]
     return classifier.sight_tokens(spread, keep, language_tokens(F.col("entity_text")))
+
+
+def _predict(spread: DataFrame, detector: DataFrame) -> DataFrame:
+    found = classifier.predict(_sightings(spread), "_text_id", detector, TEMPERATURE)
+    return found.select("_text_id", F.col("prediction").alias("detected_language"), "confidence")

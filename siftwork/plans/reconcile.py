@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from siftwork.operators import hits as hit_steps
 from siftwork.operators.columns import union_by_name
-from siftwork.operators.hits import SOURCE_TERMS, clean_labels, ensure_labels, newest_per_search
-from siftwork.operators.label_reports import consistency_report
+from siftwork.operators.hits import ENTITY, SOURCE_TERMS, clean_labels, ensure_labels, newest_per_search
+from siftwork.operators.label_reports import consistency_report, label_summary
 from siftwork.operators.languages import label_incrementally, label_texts, train_detector
 from siftwork.runtime import materialize
 from siftwork.sources.csv import write_csv
@@ -38,7 +38,7 @@ def reconcile_results(
     one is learned from the inputs and saved.
     """
     require_separate(spark, output, [detector, *locations_of(inputs)])
-    reconciled = reconcile(spark, inputs, output, terms, trigger, detector, keep_stored_labels)
+    reconciled = materialize(reconcile(spark, inputs, output, terms, trigger, detector, keep_stored_labels))
     write_per_kind(reconciled, inputs, output)
     return reconciled
 
@@ -55,14 +55,15 @@ def reconcile(
     """``reconcile_results`` without the CSV files, as the first stage of a longer job."""
     snapshots = [source.read(spark) for source in inputs]
     merged = materialize(union_by_name(*(_merge(hits, terms, keep_stored_labels) for hits in snapshots)))
-    write_table(consistency_report(merged), f"{output}/inconsistencies")
+    summary = materialize(label_summary(merged, _order()))
+    write_table(consistency_report(summary), f"{output}/inconsistencies")
     if detector:
         model = spark.read.parquet(detector)
     else:
         examples = clean_labels(ensure_labels(union_by_name(*(hits.everything for hits in snapshots))))
         model = write_table(train_detector(label_texts(examples)), f"{output}/detector")
     # The labels come from all rows but are written only onto the kept ones, which spares the others a shuffle.
-    kept = hit_steps.relabel(_newest(merged, terms, trigger), hit_steps.entity_labels(merged, _order()))
+    kept = hit_steps.relabel(_newest(merged, terms, trigger), summary.select(*ENTITY, *LABEL_COLUMNS))
     return label_incrementally(materialize(kept.drop("snapshot_rank")), model)
 
 

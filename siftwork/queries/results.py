@@ -69,7 +69,7 @@ def label_incrementally(spark: SparkSession, folder: str) -> DataFrame:
 
 def consistency_report(spark: SparkSession, folder: str) -> DataFrame:
     """The entities that lack a final language or whose rows disagree."""
-    return label_reports.consistency_report(_labels(spark, folder))
+    return label_reports.consistency_report(label_reports.label_summary(_labels(spark, folder)))
 
 
 def language_coverage(spark: SparkSession, folder: str) -> DataFrame:
