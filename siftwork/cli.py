@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from siftwork.operators.hits import SOURCE_TERMS
+from siftwork.operators.profiling import CORPORA
 from siftwork.plans import directory, features, loans, models, networks, people, reconcile, results_store, review
 from siftwork.plans.preview import load_csv
 from siftwork.runtime import build_session
@@ -27,7 +28,7 @@ LOCATIONS = {
     "repos": "table of repository search results",
     "users": "table of account search results",
     "records": "table of catalogue records",
-    "profiles": "table of column profiles",
+    "cleaned": "output folder of clean-results",
     "mapping": "table from cleaned names to catalogue columns",
     "decisions": "log of the curators' answers",
     "output": "folder for the results",
@@ -70,8 +71,10 @@ COMMANDS = {
     "resume": Command(review.resume_state, "add a crawl's new entities to the review's state"),
     "review": Command(review.review_results, "apply answers, double-check, and list what is still open"),
     "clean-results": Command(review.clean_search_results, "reconcile and review in one restartable job"),
+    "publish-entities": Command(review.publish_kept_entities, "save the repositories and accounts that stay in"),
     "profile-corpora": Command(features.profile_corpora, "profile every catalogue feature per corpus"),
     "triage-features": Command(features.triage_features, "gather evidence on disputed columns and apply answers"),
+    "feature-sheets": Command(features.lay_out_disputes, "lay out each disputed column for its curator"),
     "type-records": Command(features.type_records, "turn list, dict and tuple cells into typed columns"),
     "keep-features": Command(features.keep_features, "reduce the catalogue to the kept features"),
     "loan-graph": Command(loans.build_loan_graph, "build the member-book graph"),
@@ -136,6 +139,14 @@ def _add_options(parser: argparse.ArgumentParser, parameters: Mapping[str, objec
             group = parser.add_argument_group(f"{kind.name} results, in one table or in one place per snapshot")
             for role in ("table", "fresh", "older", "saved"):
                 group.add_argument(f"--{kind.name}-{role}", metavar="PATH")
+    if "profiles" in parameters:
+        group = parser.add_argument_group("column profiles, in one table or in one place per corpus")
+        for name in ("profiles", *(f"{corpus}-profile" for corpus in CORPORA)):
+            group.add_argument(f"--{name}", metavar="PATH")
+    if "multiline" in parameters:
+        parser.add_argument(
+            "--single-line", dest="multiline", action="store_false", help="no field spans lines, so split large files"
+        )
     if "kind" in parameters:
         parser.add_argument("--kind", required=True, choices=[kind.name for kind in KINDS])
     if "files" in parameters:
@@ -159,6 +170,8 @@ def _job_arguments(options: argparse.Namespace, parameters: Mapping[str, object]
     values = {name: value for name, value in vars(options).items() if name in parameters}
     if "inputs" in parameters:
         values["inputs"] = _snapshots(vars(options))
+    if "profiles" in parameters:
+        values["profiles"] = _profiles(vars(options))
     if "kind" in parameters:
         values["kind"] = next(kind for kind in KINDS if kind.name == options.kind)
     if "pace" in parameters:
@@ -166,6 +179,13 @@ def _job_arguments(options: argparse.Namespace, parameters: Mapping[str, object]
     return values
 
 
+def _profiles(given: dict[str, str | None]) -> features.Profiles:
+    places = {corpus: given[f"{corpus}_profile"] for corpus in CORPORA}
+    if any(places.values()) if given["profiles"] else not all(places.values()):
+        raise ValueError(f"Give either --profiles alone, or {' and '.join(f'--{name}-profile' for name in CORPORA)}.")
+    return given["profiles"] or places
+
+
 def _snapshots(given: dict[str, str | None]) -> list[Snapshots]:
     inputs = []
     for kind in KINDS:

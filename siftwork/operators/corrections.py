@@ -18,6 +18,18 @@ def mismatch_queue(people: DataFrame) -> DataFrame:
     return queue.select("row_id", "queue_position", "queue_length", *shown)
 
 
+def area_queue(people: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows for which nobody has said yet whether they need more areas, in row order, with a progress count.
+
+    Any ``additional_areas`` answers the question, even an empty one. Names are shown as corrected.
+    """
+    shown = ["site", "name", "research_area", "research_url"]
+    answered = log.dropna(subset=["additional_areas"]).select("row_id").distinct()
+    waiting = correct_names(people, log).join(answered, "row_id", "left_anti").select("row_id", *shown)
+    others = (people.agg(F.count("*")).scalar() - F.col("queue_length")).alias("answered_rows")
+    return as_queue(waiting, ["row_id"]).select("row_id", "queue_position", "queue_length", others, *shown)
+
+
 def correct_names(people: DataFrame, log: DataFrame) -> DataFrame:
     """On each mismatching row, write its last ``corrected_name`` to both name columns."""
     typed = log.dropna(subset=["corrected_name"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwork.functions.text import sentinels_to_null
 from siftwork.operators.columns import union_by_name
-from siftwork.operators.dedupe import keep_last
+from siftwork.operators.dedupe import keep_last, recency
 from siftwork.operators.hits import ENTITY, LANGUAGE_COLUMNS, named
 from siftwork.operators.joins import anti_join, semi_join, update_by_key
 from siftwork.operators.ordering import as_queue, position_in_groups
@@ -109,14 +109,47 @@ def conflict_evidence(hits: DataFrame, summary: DataFrame) -> DataFrame:
     return numbered.select("kind", "ord", "entity", "row_index", "hits", *LANGUAGE_COLUMNS)
 
 
-def resume_review(saved: DataFrame | None, fresh: DataFrame) -> DataFrame:
+def conflict_sheets(hits: DataFrame, queue: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+    """All that the second pass shows about a stored ``conflict_queue``, one ``(field, ord, value)`` per row.
+
+    Links, searches and texts appear once per distinct value, and languages once per hit. ``texts`` holds the name of
+    each kind's text field.
+    """
+    place = [*ENTITY, "queue_position", "queue_length"]
+    names = ["html_url", "search_query", "search_term", "search_term_source", *LANGUAGE_COLUMNS]
+    text_field = F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, name in texts.items()))
+    fields = F.map_from_arrays(F.array(text_field, *map(F.lit, names)), F.array("entity_text", *names))
+    queued = lookup_join(hits, queue.select(*place), ENTITY, ["ord"], "inner")
+    cells = queued.select(*place, "ord", F.explode(fields).alias("field", "value"))
+    per_hit = F.when(F.col("field").isin(*LANGUAGE_COLUMNS), F.col("ord"))
+    shown = cells.groupBy(*place, "field", "value", per_hit).agg(F.min("ord").alias("ord"))
+    return shown.select(*place, "field", "ord", "value")
+
+
+def kept_entities(hits: DataFrame) -> DataFrame:
+    """One row per entity with hits that were not rejected: the newest of them, their number and their common label."""
+    label = F.col("finalized_language")
+    unanimous = (F.count(label) == F.count("*")) & (F.min(label) == F.max(label))
+    kept = named(hits).where(F.coalesce("keep_resource", F.lit(True)))
+    return keep_last(
+        kept.select(*ENTITY, "ord", "query_time", "html_url", "entity_text", label),
+        ENTITY,
+        recency("query_time", "ord"),
+        F.count("*").alias("searches"),
+        F.when(unanimous, F.min(label)).alias("finalized_language"),
+    )
+
+
+def resume_review(saved: DataFrame | None, fresh: DataFrame, same_numbering: bool = True) -> DataFrame:
     """The saved hits, and the fresh hits of entities that were not saved, so that nothing settled is asked again.
 
-    A hit without an entity stands for itself and is known by its position and search, so resuming twice adds it once.
+    A hit without an entity stands for itself, so that resuming twice adds it once. It is known by its search, and
+    under the ``same_numbering`` also by its position.
     """
     if saved is None:
         return fresh
-    alone = F.when(F.isnull("entity"), F.struct("ord", "html_url", "search_query", "search_query_time"))
+    identity = ["html_url", "search_query", "search_query_time", *(["ord"] if same_numbering else [])]
+    alone = F.when(F.isnull("entity"), F.struct(*identity))
     sides = fresh.withColumn("_alone", alone), saved.withColumn("_alone", alone)
     return union_by_name(saved, anti_join(*sides, [*ENTITY, "_alone"], "ord", nulls_match=True).drop("_alone"))
 
@@ -178,13 +211,22 @@ def resolve_conflicts(hits: DataFrame, verdicts: DataFrame) -> DataFrame:
     return joined.withColumn("finalized_language", settled).drop("language")
 
 
-def review_and_double_check(hits: DataFrame, summary: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def unapplied_answers(asked: DataFrame, summary: DataFrame, log: DataFrame) -> DataFrame:
+    """The current first-pass answers about other entities than those ``asked``, with the ``reason``."""
+    left_out = answers(log, REVIEW_STAGE).join(asked, ENTITY, "left_anti")
+    known = summary.select(*ENTITY, F.lit("not_queued").alias("reason"))
+    return left_out.join(known, ENTITY, "left").fillna({"reason": "unknown_entity"})
+
+
+def review_and_double_check(
+    hits: DataFrame, summary: DataFrame, asked: DataFrame, log: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The hits after both passes, and the summary of the conflicts that stay open.
 
-    The first pass applies answers to queued entities only. It leaves those with one label, so the second pass concerns
-    other entities and both can be written at once.
+    The first pass applies the answers about the ``asked`` part of the summary. It leaves those entities with one label,
+    so the second pass concerns others and both can be written at once.
     """
-    reviewed = review_verdicts(summary.where("open_rows > 0"), log)
+    reviewed = review_verdicts(asked, log)
     conflicts = conflict_verdicts(summary.join(reviewed, ENTITY, "left_anti"), log)
     updates = union_by_name(
         reviewed.select(*ENTITY, "finalized_language", F.col("keep_resource").alias("_keep")),

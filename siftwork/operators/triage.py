@@ -7,7 +7,7 @@ from siftwork.functions.text import differs
 from siftwork.operators.columns import filter_nulls, filter_values, prefix_columns
 from siftwork.operators.dedupe import keep_last
 from siftwork.operators.joins import map_through
-from siftwork.operators.ordering import as_queue
+from siftwork.operators.ordering import as_queue, with_position
 from siftwork.operators.profiling import CORPORA, feature_names, filled_counts
 from siftwork.operators.skew import lookup_join, tiled_join
 
@@ -112,3 +112,25 @@ def feature_queue(names: DataFrame, counts: DataFrame) -> DataFrame:
     values = counts.withColumnRenamed("feature", "corpus_column")
     queue = tiled_join(as_queue(names, NAME), values, ["corpus_column"], "left")
     return queue.select(*NAME, "queue_position", "queue_length", "corpus_column", "classification", "value", "records")
+
+
+def review_sheets(
+    combined: DataFrame, names: DataFrame, ranked: DataFrame, features: list[str], log: DataFrame
+) -> DataFrame:
+    """One sheet per disputed pair: for each corpus its category, once per value of ``ranked`` or once with nulls.
+
+    ``filled`` is null only if the name maps to no feature. A sheet is ``pending`` while its name has no answer.
+    """
+    pending = undecided(names, log).select(*NAME, F.lit(True).alias("pending"))
+    described = lookup_join(combined.where("disputed"), names.join(pending, NAME, "left"), NAME, PAIR)
+    sheets = with_position(described, [*NAME, *PAIR], position="sheet_position", total="sheets")
+    sides = [
+        F.struct(F.lit(label).alias("classification"), F.col(f"{corpus}_category").alias("category"))
+        for corpus, label in CORPORA.items()
+    ]
+    heading = [*PAIR, *NAME, "sheet_position", "sheets", "pending", "corpus_column"]
+    laid_out = sheets.fillna({"pending": False}).select(*heading, F.inline(F.array(*sides)))
+    values = ranked.withColumnRenamed("feature", "corpus_column")
+    filled = F.coalesce("filled", F.when(F.col("corpus_column").isin(features), 0)).alias("filled")
+    joined = tiled_join(laid_out, values, ["corpus_column", "classification"], "left")
+    return joined.select(*laid_out.columns, filled, "value", "records", "value_rank")

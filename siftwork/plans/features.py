@@ -1,5 +1,7 @@
 """Profile a serials catalogue, triage its disputed columns, and keep the features that curators chose."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,39 +11,51 @@ from siftwork.operators.columns import filter_values, melt, require_columns, uni
 from siftwork.operators.profiling import CORPORA, RECORD_COLUMNS
 from siftwork.runtime import materialize, spread_if_small
 from siftwork.sources.files import require_separate
-from siftwork.sources.tables import COLUMN_MAPPING, COLUMN_PROFILES, FEATURE_DECISIONS, SERIAL_RECORDS, write_table
+from siftwork.sources.tables import (
+    COLUMN_MAPPING,
+    COLUMN_PROFILES,
+    CORPUS_PROFILE,
+    FEATURE_DECISIONS,
+    SERIAL_RECORDS,
+    write_table,
+)
 from siftwork.sources.versions import Versions, load_or_build
 
+# One table of both corpora's profiles, or one location for each corpus by its short name.
+Profiles = str | Mapping[str, str]
+
 
-def combined_profile(spark: SparkSession, profiles: str, output: str) -> DataFrame:
+def combined_profile(spark: SparkSession, profiles: Profiles, output: str) -> DataFrame:
     """The two corpora's profiles side by side, built once under ``combined`` and reused from then on."""
-    require_separate(spark, output, [profiles])
-    return load_or_build(
-        spark, f"{output}/combined", lambda: triage.compare_profiles(COLUMN_PROFILES.read(spark, profiles))
-    )
+    require_separate(spark, output, [profiles] if isinstance(profiles, str) else profiles.values())
+    return load_or_build(spark, f"{output}/combined", lambda: triage.compare_profiles(_read_profiles(spark, profiles)))
 
 
 def triage_features(
-    spark: SparkSession, profiles: str, mapping: str, records: str, decisions: str | None, output: str
+    spark: SparkSession, profiles: Profiles, mapping: str, records: str, decisions: str | None, output: str
 ) -> DataFrame:
     """Apply the answers to the combined profile, save it as a new CSV version under ``classified``, and return it.
 
-    Also saves the ranked ``value_counts`` of all disputed columns and the ``queue`` of those still undecided.
+    Also saves the ranked ``value_counts`` of all disputed columns, the ``queue`` of those still undecided, and their
+    ``sheets`` as ``lay_out_disputes`` does.
     """
-    require_separate(spark, output, [mapping, records, decisions])
-    combined = combined_profile(spark, profiles, output)
-    log = FEATURE_DECISIONS.read_if_given(spark, decisions)
-    catalogue = SERIAL_RECORDS.read(spark, records)
-    names = materialize(triage.with_corpus_column(triage.disputed_names(combined), COLUMN_MAPPING.read(spark, mapping)))
-    features = triage.features_among(names, catalogue)
-    counts = materialize(profiling.value_counts(catalogue, features))
-    write_table(profiling.rank_values(counts).orderBy(*profiling.FEATURE, "value_rank"), f"{output}/value_counts")
+    disputes = _Disputes(spark, profiles, mapping, records, decisions, output)
+    names, counts, log = disputes.names, disputes.counts, disputes.log
+    disputes.save_sheets(output)
     write_table(triage.feature_queue(triage.undecided(names, log), counts), f"{output}/queue")
-    classified = materialize(triage.with_evidence(triage.classify_features(combined, log), names, counts, features))
+    classified = triage.classify_features(disputes.combined, log)
+    classified = materialize(triage.with_evidence(classified, names, counts, disputes.features))
     Versions(spark, f"{output}/classified").write_csv(classified)
     return classified
 
 
+def lay_out_disputes(
+    spark: SparkSession, profiles: Profiles, mapping: str, records: str, decisions: str | None, output: str
+) -> DataFrame:
+    """Return a sheet per disputed column, with both categories and counts, and save the pending ones as ``sheets``."""
+    return _Disputes(spark, profiles, mapping, records, decisions, output).save_sheets(output)
+
+
 def profile_corpora(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Save one column profile per corpus under its short name, and return both."""
     require_separate(spark, output, [records])
@@ -96,6 +110,34 @@ def keep_features(spark: SparkSession, records: str, mapping: str, decisions: st
     return cells.dropna(subset=["value"]).select("record_id", "column_name", "classification", "value")
 
 
+class _Disputes:
+    """The disputed columns with their catalogue columns, value counts and answers."""
+
+    def __init__(
+        self, spark: SparkSession, profiles: Profiles, mapping: str, records: str, decisions: str | None, output: str
+    ):
+        require_separate(spark, output, [mapping, records, decisions])
+        self.combined = combined_profile(spark, profiles, output)
+        self.log = FEATURE_DECISIONS.read_if_given(spark, decisions)
+        catalogue, targets = SERIAL_RECORDS.read(spark, records), COLUMN_MAPPING.read(spark, mapping)
+        self.names = materialize(triage.with_corpus_column(triage.disputed_names(self.combined), targets))
+        self.features = triage.features_among(self.names, catalogue)
+        self.counts = materialize(profiling.value_counts(catalogue, self.features))
+
+    def save_sheets(self, output: str) -> DataFrame:
+        ranked = profiling.rank_values(self.counts).orderBy(*profiling.FEATURE, "value_rank")
+        ranked = write_table(ranked, f"{output}/value_counts")
+        sheets = materialize(triage.review_sheets(self.combined, self.names, ranked, self.features, self.log))
+        write_table(sheets.where("pending"), f"{output}/sheets")
+        return sheets
+
+
+def _read_profiles(spark: SparkSession, profiles: Profiles) -> DataFrame:
+    if isinstance(profiles, str):
+        return COLUMN_PROFILES.read(spark, profiles)
+    return union_by_name(*(CORPUS_PROFILE.read(spark, profiles[c]).withColumn("corpus", F.lit(c)) for c in CORPORA))
+
+
 def _distinct_headers(names: list[str]) -> list[str]:
     """Column names ignore case, so a name that is already taken gets underscores."""
     taken, headers = set(RECORD_COLUMNS), []

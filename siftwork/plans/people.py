@@ -1,8 +1,9 @@
 """Review the linked people table: show what needs a look, and apply the answers given so far."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from siftwork.operators.corrections import apply_row_decisions, mismatch_queue
+from siftwork.operators.corrections import apply_row_decisions, area_queue, mismatch_queue
 from siftwork.operators.ordering import preview_rows
 from siftwork.runtime import materialize
 from siftwork.sources.csv import write_csv
@@ -12,14 +13,30 @@ from siftwork.sources.versions import Versions
 
 
 def clean_people(spark: SparkSession, people: str, decisions: str | None, output: str) -> DataFrame:
-    """Save a ``preview``, the ``mismatches`` and a new CSV version under ``cleaned``, and return the cleaned table.
+    """Save a ``preview``, two queues and a new CSV version under ``cleaned``, and return the cleaned table.
 
-    Each run derives its result from the untouched table and the whole log, so it can be stopped and repeated freely.
+    ``mismatches`` asks about names and ``area_queue`` about research areas. Each run derives its result from the
+    untouched table and the whole log, so it can be stopped and repeated freely.
     """
     require_separate(spark, output, [people, decisions])
-    rows = PEOPLE_ROWS.read(spark, people)
-    cleaned = materialize(apply_row_decisions(rows, ROW_DECISIONS.read_if_given(spark, decisions)))
+    rows, log = PEOPLE_ROWS.read(spark, people), ROW_DECISIONS.read_if_given(spark, decisions)
+    require_same_rows(rows, log, output)
+    cleaned = materialize(apply_row_decisions(rows, log))
     write_csv(preview_rows(rows, ["row_id"]), f"{output}/preview")
     write_table(mismatch_queue(rows), f"{output}/mismatches")
+    write_table(area_queue(rows, log), f"{output}/area_queue")
     Versions(spark, f"{output}/cleaned").write_csv(cleaned)
     return cleaned
+
+
+def require_same_rows(people: DataFrame, log: DataFrame, output: str) -> None:
+    """Refuse answers whose ``row_id`` named another row when a job last showed the table under ``output``."""
+    shown = Versions(people.sparkSession, f"{output}/shown_rows")
+    content = F.xxhash64("site", "name", "research_area", "committee_member", "committee_title")
+    now, before = people.select("row_id", content.alias("content")), shown.latest()
+    if before is not None:
+        answered = before.join(log.select("row_id").distinct(), "row_id", "left_semi")
+        moved = answered.toDF("row_id", "earlier").join(now, "row_id").where("earlier != content").count()
+        if moved:
+            raise ValueError(f"{moved} answered rows have changed; the answers belong to another version of the table.")
+    shown.write(now)

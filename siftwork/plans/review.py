@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwork.operators import review
-from siftwork.operators.columns import union_by_name
-from siftwork.operators.hits import SOURCE_TERMS, clean_labels, ensure_labels
+from siftwork.operators.columns import filter_values, union_by_name
+from siftwork.operators.hits import SOURCE_TERMS, clean_labels, ensure_labels, normalize_searches
 from siftwork.plans.reconcile import reconcile, write_per_kind
 from siftwork.runtime import materialize
-from siftwork.sources.files import file_stamp, require_separate
-from siftwork.sources.search_results import Snapshots, locations_of
+from siftwork.sources.files import exists, file_stamp, require_separate
+from siftwork.sources.search_results import KINDS, Snapshots, locations_of
 from siftwork.sources.tables import ENTITY_DECISIONS, write_table
 from siftwork.sources.versions import Versions, load_or_build
 
@@ -29,11 +29,13 @@ def resume_state(spark: SparkSession, inputs: Sequence[Snapshots], output: str)
 def review_results(spark: SparkSession, inputs: Sequence[Snapshots], decisions: str | None, output: str) -> DataFrame:
     """Resume from the saved state, apply the answers, and save each kind as a new CSV version under its name.
 
-    What still needs a curator is saved as ``queue``, ``evidence`` and ``conflicts``. Each run derives its result from
-    the untouched inputs and the whole log, so it can be stopped and repeated freely.
+    What still needs a curator is saved as ``queue`` with its ``evidence``, and as ``conflicts`` with their
+    ``conflict_evidence``. Only answers about queued entities apply; the others are listed under ``unapplied``. Each run
+    derives its result from the untouched inputs and the whole log, so it can be stopped and repeated freely.
     """
     require_separate(spark, output, [decisions, *locations_of(inputs)])
-    reviewed = _review(_resumed(spark, inputs), ENTITY_DECISIONS.read_if_given(spark, decisions), inputs, output)
+    log = ENTITY_DECISIONS.read_if_given(spark, decisions)
+    reviewed = _review(_resumed(spark, inputs), log, inputs, output, queued_only=True)
     for source in inputs:
         Versions(spark, f"{output}/{source.kind.name}").write_csv(source.kind.from_hits(reviewed))
     return reviewed
@@ -50,38 +52,55 @@ def clean_search_results(
 ) -> DataFrame:
     """Reconcile, review and double-check in one go, and save each kind's final rows as CSV under its name.
 
-    The reconciled rows are kept for as long as the results and options stay the same, so a restart, or a run with more
-    answers, only repeats the review.
+    Every current answer applies, also where a rule has since settled the entity. The reconciled rows are kept for as
+    long as the results and options stay the same, so a restart, or a run with more answers, only repeats the review.
     """
     require_separate(spark, output, [decisions, detector, *locations_of(inputs)])
     log = ENTITY_DECISIONS.read_if_given(spark, decisions)
     options = list(terms), trigger, detector
     stage = f"{output}/reconciled/{_fingerprint(spark, inputs, *options)}"
     reconciled = load_or_build(spark, f"{stage}/hits", lambda: reconcile(spark, inputs, stage, *options))
-    reviewed = _review(reconciled, log, inputs, output)
+    reviewed = _review(reconciled, log, inputs, output, queued_only=False)
     write_per_kind(reviewed, inputs, output)
     return reviewed
 
 
+def publish_kept_entities(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
+    """Save one table per kind with the entities that a cleaning job left in, and return both."""
+    require_separate(spark, output, [cleaned])
+    if not exists(spark, f"{cleaned}/reviewed"):
+        raise FileNotFoundError(f"There are no cleaned search results in {cleaned}.")
+    kept = materialize(review.kept_entities(normalize_searches(spark.read.parquet(f"{cleaned}/reviewed"))))
+    return union_by_name(*(write_table(kept.where(kept.kind == kind.name), f"{output}/{kind.name}") for kind in KINDS))
+
+
 def _fingerprint(spark: SparkSession, inputs: Sequence[Snapshots], *options: object) -> str:
     stamps = [file_stamp(spark, location) for location in locations_of(inputs)]
     return hashlib.sha256(repr((list(inputs), stamps, options)).encode()).hexdigest()[:16]
 
 
 def _resumed(spark: SparkSession, inputs: Sequence[Snapshots], state: DataFrame | None = None) -> DataFrame:
-    snapshots = [source.read(spark) for source in inputs]
+    snapshots = [source.read(spark, state) for source in inputs]
     if state is None:
-        parts = [review.resume_review(hits.saved, hits.fresh) for hits in snapshots]
+        parts = [review.resume_review(hits.saved, hits.fresh, source.tagged) for hits, source in zip(snapshots, inputs)]
     else:
-        parts = [review.resume_review(state, union_by_name(*(hits.fresh for hits in snapshots)))]
+        fresh = union_by_name(*(hits.fresh for hits in snapshots))
+        parts = [review.resume_review(state, fresh, all(source.tagged for source in inputs))]
     return materialize(clean_labels(union_by_name(*map(ensure_labels, parts))))
 
 
-def _review(hits: DataFrame, log: DataFrame, inputs: Sequence[Snapshots], output: str) -> DataFrame:
-    fields = {source.kind.name: source.kind.evidence for source in inputs}
-    reviewed, conflicts = review.review_and_double_check(hits, materialize(review.summarize_entities(hits)), log)
-    reviewed = materialize(reviewed)
+def _review(hits: DataFrame, log: DataFrame, inputs: Sequence[Snapshots], output: str, queued_only: bool) -> DataFrame:
+    kinds = [source.kind for source in inputs]
+    log = filter_values(log, {"entity_kind": [kind.name for kind in kinds]})
+    summary = materialize(review.summarize_entities(hits))
+    asked = summary.where("open_rows > 0") if queued_only else summary
+    reviewed, conflicts = review.review_and_double_check(hits, summary, asked, log)
+    reviewed = write_table(reviewed, f"{output}/reviewed")
+    write_table(review.unapplied_answers(asked, summary, log), f"{output}/unapplied")
     queue = write_table(review.review_queue(review.summarize_entities(reviewed)), f"{output}/queue")
-    write_table(review.entity_evidence(reviewed, queue, fields), f"{output}/evidence")
-    write_table(review.conflict_queue(conflicts), f"{output}/conflicts")
+    evidence = review.entity_evidence(reviewed, queue, {kind.name: kind.evidence for kind in kinds})
+    write_table(evidence, f"{output}/evidence")
+    conflicts = write_table(review.conflict_queue(conflicts), f"{output}/conflicts")
+    sheets = review.conflict_sheets(reviewed, conflicts, {kind.name: kind.text for kind in kinds})
+    write_table(sheets, f"{output}/conflict_evidence")
     return reviewed

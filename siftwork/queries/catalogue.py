@@ -68,6 +68,12 @@ def feature_triage(spark: SparkSession, folder: str) -> DataFrame:
     return classified.select(*triage.PAIR, *names.split(), "keep_feature", "feature_type")
 
 
+def feature_review_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each disputed column laid out for its curator: both categories, non-null counts and value counts."""
+    places = [table.location(folder) for table in (COLUMN_PROFILES, COLUMN_MAPPING, SERIAL_RECORDS, FEATURE_DECISIONS)]
+    return features.lay_out_disputes(spark, *places, workspace(spark, "sheets"))
+
+
 def feature_decisions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The classified profile as a streaming job saves it while answers arrive."""
     places = FEATURE_DECISIONS.location(folder), COLUMN_PROFILES.location(folder), workspace(spark, "triage")

@@ -33,6 +33,12 @@ def name_mismatch_queue(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(corrections.mismatch_queue(PEOPLE_ROWS.load(spark, folder)), workspace(spark, "mismatches"))
 
 
+def research_area_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved queue of rows that still await an answer about their research areas."""
+    queue = corrections.area_queue(PEOPLE_ROWS.load(spark, folder), ROW_DECISIONS.load(spark, folder))
+    return write_table(queue, workspace(spark, "areas"))
+
+
 def people_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """The people table with the curators' corrected names and added research areas, saved as a new snapshot."""
     return clean_people(spark, PEOPLE_ROWS.location(folder), ROW_DECISIONS.location(folder), workspace(spark, "people"))

@@ -126,3 +126,8 @@ GRAPH_SIDES = f"""{_WITH_GRAPH}, arcs AS (
 )
 SELECT site, label, start AS component, if(count(*) = 1, min(side), NULL)::BIGINT AS side, count(*) = 1 AS is_bipartite
 FROM walks GROUP BY site, label, start QUALIFY start = min(start) OVER (PARTITION BY site, label)"""
+
+AREA_QUEUE = f"""WITH {_CORRECTED}
+SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS queue_position, count(*) OVER () AS queue_length,
+    (SELECT count(*) FROM people_rows) - count(*) OVER () AS answered_rows, site, name, research_area, research_url
+FROM corrected WHERE added IS NULL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftwork.operators import review
 from siftwork.operators.hits import ENTITY, clean_labels
-from siftwork.plans.review import clean_search_results, resume_state, review_results
+from siftwork.plans.review import clean_search_results, publish_kept_entities, resume_state, review_results
 from siftwork.runtime import materialize, workspace
 from siftwork.sources.search_results import ACCOUNT, KINDS, REPOSITORY, EntityKind, Snapshots, load_hits
 from siftwork.sources.tables import ENTITY_DECISIONS, LABEL_COLUMNS, REPO_RESULTS, USER_RESULTS, write_table
@@ -102,6 +102,20 @@ def search_results_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(*ENTITY, "cleaned_search_query", "ord", "snapshot", "query_time", *LABEL_COLUMNS)
 
 
+def conflict_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved language conflicts that the answers leave open, worst first, with all that a curator must see."""
+    output = workspace(spark, "review")
+    review_results(spark, _inputs(folder, *KINDS), ENTITY_DECISIONS.location(folder), output)
+    return spark.read.parquet(f"{output}/conflict_evidence")
+
+
+def kept_entity_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The published dataset: one row per repository or account that cleaning leaves in."""
+    cleaned = workspace(spark, "cleaning")
+    clean_search_results(spark, _inputs(folder, *KINDS), ENTITY_DECISIONS.location(folder), cleaned)
+    return publish_kept_entities(spark, cleaned, workspace(spark, "dataset"))
+
+
 def _hits(spark: SparkSession, folder: str) -> DataFrame:
     return clean_labels(load_hits(spark, folder))
 

@@ -143,3 +143,26 @@ SELECT entity_kind, stage, decided_on, count(*) AS decisions, count(*) FILTER (k
     (sum(count(*)) OVER (PARTITION BY entity_kind, stage ORDER BY decided_on))::BIGINT AS decisions_so_far
 FROM (SELECT DISTINCT *, decided_at::DATE AS decided_on FROM entity_decisions)
 GROUP BY entity_kind, stage, decided_on"""
+
+OPEN_CONFLICT_SHEETS = f"""{_WITH_REVIEWED}, conflicts AS (
+    SELECT kind, entity, count(*) OVER (PARTITION BY kind) AS queue_length,
+        row_number() OVER (PARTITION BY kind ORDER BY count(DISTINCT [finalized_language]) DESC, min(ord)) - 1 AS place
+    FROM reviewed WHERE entity IS NOT NULL GROUP BY kind, entity HAVING count(DISTINCT [finalized_language]) > 1
+), cells AS (
+    FROM (
+        SELECT kind, reviewed.entity, ord, html_url, search_query, search_term, search_term_source, entity_text,
+            natural_language, detected_language, reviewed.finalized_language
+        FROM reviewed JOIN under_review USING (kind, ord)
+    ) UNPIVOT INCLUDE NULLS (value FOR name IN (
+        html_url, search_query, search_term, search_term_source, entity_text,
+        natural_language, detected_language, finalized_language
+    ))
+)
+SELECT kind, entity, place AS queue_position, queue_length,
+    if(name = 'entity_text', if(kind = 'repo', 'description', 'bio'), name) AS field, ord, value
+FROM cells JOIN conflicts USING (kind, entity)
+QUALIFY ends_with(name, '_language') OR ord = min(ord) OVER (PARTITION BY kind, entity, name, value)"""
+
+# The review in which every answer applies, not only those about queued entities.
+FULLY_REVIEWED = _WITH_REVIEWED.replace("open_rows > 0 AND ", "") + """
+SELECT ord, entity, finalized_language, keep_resource, kind FROM reviewed"""

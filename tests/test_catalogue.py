@@ -171,6 +171,23 @@ def test_disputed_feature_queue(spark, folder, counts, targets):
     assert_same_rows(catalogue.disputed_feature_queue(spark, folder), expected)
 
 
+def test_review_sheets(spark, folder, counts, targets):
+    disputed = f"FROM ({catalogue_sql.COMBINED_PROFILE}) WHERE disputed ORDER BY column_name, 1, 2"
+    pairs, expected = run_sql(disputed, folder).to_pylist(), []
+    answered = {row["column_name"] for row in stored(FEATURE_DECISIONS, folder)}
+    for position, pair in enumerate(pairs):
+        target, pending = targets.get(pair["column_name"]), pair["column_name"] not in answered
+        sheet = {**pair, "sheet_position": position, "sheets": len(pairs), "pending": pending, "corpus_column": target}
+        for corpus, category in zip(CORPORA, (pair["tw_category"], pair["serials_category"])):
+            values = counts.get((corpus, target))
+            side = {**sheet, "classification": corpus, "category": category}
+            side["filled"] = None if values is None else values.total()
+            ranked = enumerate(sorted((-count, value) for value, count in (values or {}).items()), start=1)
+            expected += [dict(side, value=value, records=-n, value_rank=at) for at, (n, value) in ranked] or [side]
+    assert expected
+    assert_same_records(catalogue.feature_review_sheets(spark, folder), expected)
+
+
 def test_feature_triage(spark, folder, counts, targets):
     both = f"FROM ({catalogue_sql.COMBINED_PROFILE}) NATURAL JOIN ({catalogue_sql.CLASSIFIED_PROFILE})"
     expected = run_sql(both, folder).to_pylist()

@@ -2,7 +2,7 @@
 
 import csv
 import shutil
-from collections import Counter
+from collections import Counter, defaultdict
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -10,13 +10,14 @@ import pytest
 
 from siftwork import cli
 from siftwork.plans import features, results_store, review
-from siftwork.plans.directory import build_network
+from siftwork.plans.directory import build_network, export_people
 from siftwork.plans.people import clean_people
+from siftwork.plans.preview import load_csv
 from siftwork.queries import people_sql, results, results_sql, review_sql
 from siftwork.sources import tables
 from siftwork.sources.search_results import ACCOUNT, KINDS, REPOSITORY, Snapshots
 from siftwork.sources.versions import Versions
-from tests.helpers import assert_same_rows, csv_rows, gexf_document, records, run_sql, store, stored
+from tests.helpers import assert_same_rows, configured, csv_rows, gexf_document, records, run_sql, store, stored
 
 # The rows that reconciling keeps, with their harmonized labels, before the detector and the rules have run.
 KEPT_ROWS = f"""{results_sql.WITH_HITS}, merged AS (
@@ -124,13 +125,53 @@ def test_cleaning_is_a_review_of_the_reconciled_rows_and_restarts_after_them(
     shutil.copy(log, folder)
     monkeypatch.setattr(review, "reconcile", Mock(side_effect=AssertionError("reconciled again")))
     assert_same_rows(review.clean_search_results(spark, all_inputs(awkward_folder), log, str(output)), cleaned)
-    for kind, sql in ((REPOSITORY, review_sql.REVIEWED_REPOSITORIES), (ACCOUNT, review_sql.REVIEWED_ACCOUNTS)):
+    for kind in KINDS:
         own = [row for row in cleaned if row["kind"] == kind.name]
         verdicts = [(row["ord"], row["entity"], row["finalized_language"], row["keep_resource"]) for row in own]
-        assert_same_rows(verdicts, run_sql(sql, folder).to_pylist())
+        expected = run_sql(f"{review_sql.FULLY_REVIEWED} WHERE kind = '{kind.name}'", folder)
+        assert_same_rows(verdicts, expected.drop_columns("kind").to_pylist())
         assert sorted(int(row["ord"]) for row in csv_rows(output / kind.name)) == sorted(row["ord"] for row in own)
 
 
+def test_the_published_entities_are_those_that_nobody_rejected(spark, folder, tmp_path):
+    log = tables.ENTITY_DECISIONS.location(folder)
+    cleaned = records(review.clean_search_results(spark, all_inputs(folder), log, str(tmp_path / "cleaned")))
+    published = records(review.publish_kept_entities(spark, str(tmp_path / "cleaned"), str(tmp_path / "out")))
+    entities, expected = defaultdict(list), []
+    for row in cleaned:
+        if row["keep_resource"] is not False:
+            entities[row["kind"], row["entity"]].append(row)
+    for entity, rows in entities.items():
+        newest = max(rows, key=lambda row: (bool(row["query_time"]), row["query_time"] or 0, -row["ord"]))
+        labels = {row["finalized_language"] for row in rows}
+        shown = map(newest.get, ("ord", "query_time", "html_url", "entity_text"))
+        expected.append((*entity, *shown, len(rows), labels.pop() if len(labels) == 1 else None))
+    assert_same_rows(published, expected)
+    answers = sorted(stored(tables.ENTITY_DECISIONS, folder), key=lambda row: row["seq"])
+    last = {(row["entity_kind"], row["entity_key"]): row["keep_answer"] for row in answers if row["stage"] == "review"}
+    assert "n" in last.values() and "n" not in map(last.get, entities)
+
+
+def test_an_answer_that_a_review_does_not_apply_is_listed(spark, tmp_path):
+    hits = [{"ord": 0, "login": "open"}, {"ord": 1, "login": "settled", "finalized_language": "en"}]
+    answer = {"entity_kind": "user", "stage": "review", "keep_answer": "n"}
+    log = [{**answer, "seq": seq, "entity_key": key} for seq, key in enumerate(["open", "settled", "stranger"])]
+    inputs = [Snapshots(ACCOUNT, store(tables.USER_RESULTS, hits, tmp_path / "hits.parquet"))]
+    review.review_results(spark, inputs, store(tables.ENTITY_DECISIONS, log, tmp_path / "log"), str(tmp_path / "out"))
+    unapplied = pq.read_table(tmp_path / "out" / "unapplied", columns=["entity", "reason"])
+    assert_same_rows(unapplied.to_pylist(), [("settled", "not_queued"), ("stranger", "unknown_entity")])
+
+
+def test_positions_run_on_across_separate_files_and_runs(spark, tmp_path):
+    required = [name for name in tables.USER_RESULTS.schema.names[1:] if name not in tables.USER_RESULTS.optional]
+    for name, logins in {"saved": "ab", "fresh": ["c", "a", ""], "later": "d"}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(required), *(f"{login},bio" for login in logins)]))
+    for fresh in ("fresh", "fresh", "later"):
+        inputs = [Snapshots(ACCOUNT, str(tmp_path / f"{fresh}.csv"), saved=str(tmp_path / "saved.csv"))]
+        state = review.resume_state(spark, inputs, str(tmp_path / "out")).orderBy("ord").collect()
+    assert [row.entity for row in state] == ["a", "b", "c", None, "d"] and len({row.ord for row in state}) == 5
+
+
 def test_a_review_hands_back_what_is_still_open(spark, awkward_folder, tmp_path):
     unsaved = [Snapshots(kind, kind.table.location(awkward_folder), tagged=True) for kind in KINDS]
     log = tables.ENTITY_DECISIONS.location(awkward_folder)
@@ -189,6 +230,24 @@ def test_the_directory_job_saves_a_table_and_two_graphs_once(spark, small_folder
     assert_same_rows(links, [(a["site"], a["label"], b["label"], int(weight)) for a, b, weight in edges])
 
 
+def test_exported_rows_keep_their_ids_under_other_partitions(spark, small_folder, tmp_path):
+    exports = []
+    for tasks in (4, 7):
+        settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with configured(spark, settings):
+            export_people(spark, tables.SITE_PAGES.location(small_folder), str(tmp_path))
+            exports.append(records(tables.PEOPLE_ROWS.read(spark, str(tmp_path / "people"))))
+    assert_same_rows(*exports)
+
+
+def test_answers_about_another_version_of_the_people_table_are_refused(spark, tmp_path):
+    log = store(tables.ROW_DECISIONS, [{"seq": 1, "row_id": 0, "corrected_name": "Ada"}], tmp_path / "log.parquet")
+    first, second = (store(tables.PEOPLE_ROWS, [{"row_id": 0, "name": n}], tmp_path / n) for n in ("Adda", "Bo"))
+    clean_people(spark, first, None, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="another version"):
+        clean_people(spark, second, log, str(tmp_path / "out"))
+
+
 def test_people_are_cleaned_from_csv_into_new_snapshots(spark, small_folder, tmp_path):
     rows = stored(tables.PEOPLE_ROWS, small_folder)
     with (tmp_path / "people.csv").open("w", newline="", encoding="utf-8") as file:
@@ -212,12 +271,13 @@ def test_a_saved_combined_profile_needs_no_profiles(spark, small_folder, tmp_pat
 
 def test_unusable_rows_go_to_quarantine(spark, tmp_path):
     header = "full_name,search_query,description,size,html_url,search_query_time,search_term,search_term_source"
-    (tmp_path / "raw.csv").write_text(f"{header},natural_language\na/b,q,,3.0\nNone,q\nc/d,N/A\n")
+    (tmp_path / "raw.csv").write_text(f"{header},natural_language\na/b,q,,3.0\nNone,q,,large\nc/d,N/A\n")
     results_store.ingest_csv(spark, REPOSITORY, [str(tmp_path / "raw.csv")], str(tmp_path / "out"))
     usable = pq.read_table(tmp_path / "out" / "results", columns=["ord", "full_name", "size", "keep_resource"])
     aside = pq.read_table(tmp_path / "out" / "quarantine", columns=["ord", "problem"])
     assert_same_rows(usable.to_pylist(), [(0, "a/b", 3, None)])
     assert_same_rows(aside.to_pylist(), [(1, "no_entity"), (2, "no_query")])
+    assert_same_rows(pq.read_table(tmp_path / "out" / "misfits").to_pylist(), [("size", 1)])
 
 
 def test_undeclared_csv_gets_inferred_types(spark, tmp_path):
@@ -228,6 +288,30 @@ def test_undeclared_csv_gets_inferred_types(spark, tmp_path):
     assert_same_rows(table, [(1, 1.5, True, "1", None), (None, 20.0, False, "x", None)])
 
 
+def test_long_numbers_are_inferred_by_their_range_and_reported(spark, tmp_path):
+    (tmp_path / "any.csv").write_text(f"id,huge,zero,padded\n{2**63 - 1},{2**63},-0.0, 1\n,-Infinity,0.0,1\n")
+    expected = [
+        ("id", 0, "bigint", 1, 1, 1, 2.0**63),
+        ("huge", 1, "double", 2, 0, 2, float("-inf")),
+        ("zero", 2, "double", 2, 0, 1, 0.0),
+        ("padded", 3, "string", 2, 0, 2, None),
+    ]
+    assert_same_rows(load_csv(spark, [str(tmp_path / "any.csv")], str(tmp_path / "out")), expected)
+
+
+def test_profiles_may_come_as_one_file_per_corpus(spark, small_folder, tmp_path):
+    options = ["--output", str(tmp_path / "out")]
+    for corpus, rows in {"tw": "same,1,low\nsize,5,low", "serials": "size,900,high\nsame,2,low"}.items():
+        (tmp_path / f"{corpus}.csv").write_text(f"column_name,unique_values,category\n{rows}")
+        options += [f"--{corpus}-profile", str(tmp_path / f"{corpus}.csv")]
+    for option, table in {"--mapping": tables.COLUMN_MAPPING, "--records": tables.SERIAL_RECORDS}.items():
+        options += [option, table.location(small_folder)]
+    assert cli.main(["feature-sheets", *options]) == 0
+    shown = ["tw_profile_id", "serials_profile_id", "column_name", "category"]
+    sheets = pq.read_table(tmp_path / "out" / "sheets", columns=shown)
+    assert_same_rows(sheets.to_pylist(), [(1, 0, "size", "low"), (1, 0, "size", "high")])
+
+
 def test_the_command_line_reports_bad_input(spark, tmp_path, capsys):
     assert cli.main(["export-people", "--pages", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
     assert cli.main(["reconcile", "--repo-saved", "state", "--output", str(tmp_path / "out")]) == 1

@@ -26,6 +26,7 @@ STATED_IN_SQL = [
     (people.person_network_export, people_sql.EXPORTED_PERSON_LINKS),
     (people.missing_affiliation_links, people_sql.LINKS_THROUGH_MISSING),
     (people.name_mismatch_queue, people_sql.MISMATCH_QUEUE),
+    (people.research_area_queue, people_sql.AREA_QUEUE),
     (people.people_cleaning, people_sql.CLEANED_PEOPLE),
     (people.row_decisions_stream, people_sql.CORRECTED_COLUMNS),
     (people.affiliation_nodes, people_sql.AFFILIATION_NODES),
@@ -70,6 +71,7 @@ STATED_IN_SQL = [
     (review.decision_log_audit, review_sql.AUDITED_DECISIONS),
     (review.review_repo_results, review_sql.REVIEWED_REPOSITORIES),
     (review.review_user_results, review_sql.REVIEWED_ACCOUNTS),
+    (review.conflict_review_queue, review_sql.OPEN_CONFLICT_SHEETS),
     (catalogue.compare_profiles, catalogue_sql.COMBINED_PROFILE),
     (catalogue.feature_decisions_stream, catalogue_sql.CLASSIFIED_PROFILE),
 ]
