@@ -3,7 +3,7 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,13 +41,14 @@ class Versions:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*locations)
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save Parquet as the next version, or as version ``number`` unless that is complete, and return it."""
         self._schema = rows.schema
         location = self.complete().get(number)
         if location is None:
             location = self._new_location(number)
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.partitionBy(*partition_by).parquet(location)
         return self.read(location)
 
     def write_csv(self, rows: DataFrame) -> str:

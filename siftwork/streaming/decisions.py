@@ -14,13 +14,16 @@ from siftwork.operators.columns import union_by_name
 from siftwork.operators.corrections import apply_row_decisions
 from siftwork.operators.hits import clean_labels, ensure_labels
 from siftwork.operators.joins import semi_join
-from siftwork.plans.features import combined_profile
+from siftwork.plans.features import Profiles, combined_profile
 from siftwork.runtime import materialize
 from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import ACCOUNT, REPOSITORY
 from siftwork.sources.tables import ENTITY_DECISIONS, FEATURE_DECISIONS, PEOPLE_ROWS, ROW_DECISIONS
 from siftwork.sources.versions import Versions
-from siftwork.streaming.runner import MergedTable, Pace, Step, run_stream
+from siftwork.streaming.runner import KeyedState, MergedTable, Pace, Step, run_stream
+
+# Answers arrive roughly in order, so a batch touches few buckets if this many consecutive ones share a bucket.
+ANSWERS_PER_RANGE = 1 << 16
 
 
 def follow_entity_decisions(
@@ -46,10 +49,10 @@ def follow_row_decisions(
 
 
 def follow_feature_decisions(
-    spark: SparkSession, decisions: str, profiles: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, decisions: str, profiles: Profiles, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Save the classified column profile under ``snapshots`` after each batch; return the last."""
-    require_separate(spark, output, [decisions, profiles])
+    require_separate(spark, output, [decisions])
     combined = combined_profile(spark, profiles, output)
     stream = FEATURE_DECISIONS.read_stream(spark, decisions, pace.files_per_batch)
     return _follow(stream, output, triage.current_answers, partial(triage.classify_features, combined), pace)
@@ -62,7 +65,8 @@ def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: P
     kept in a table rather than in the executors' state stores.
     """
     require_separate(spark, output, [decisions])
-    seen, daily = MergedTable(spark, f"{output}/seen"), _daily_table(spark, output)
+    seen = KeyedState(spark, f"{output}/seen", F.expr(f"seq div {ANSWERS_PER_RANGE}"))
+    daily = _daily_table(spark, output)
     answers = ENTITY_DECISIONS.read_stream(spark, decisions, pace.files_per_batch).select(
         "seq",
         "entity_kind",
@@ -73,11 +77,12 @@ def follow_review_pace(spark: SparkSession, decisions: str, output: str, pace: P
     )
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        new, earlier = batch.distinct(), seen.read(number - 1)
+        new = materialize(batch.distinct())
+        earlier = seen.around(new, number - 1)
         if earlier is not None:
-            new = materialize(new)
-            new = new.join(semi_join(earlier, new, ["seq"], "seq"), "seq", "left_anti")
-        daily.add(seen.add(new, number), number)
+            new = materialize(new.join(semi_join(earlier, new, ["seq"], "seq"), "seq", "left_anti"))
+        seen.add(new, number)
+        daily.add(new, number)
 
     run_stream(answers, output, apply_batch, daily.changes, pace)
     return read_review_pace(spark, output)

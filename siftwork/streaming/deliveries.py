@@ -3,6 +3,8 @@
 Each ``follow_`` job has a ``read_`` function that gives its table as of the last saved batch, also while it runs.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from siftwork.runtime import materialize
 from siftwork.sources.files import require_separate
 from siftwork.sources.search_results import EntityKind
 from siftwork.sources.tables import BORROW_EVENTS, SITE_PAGES
-from siftwork.streaming.runner import MergedTable, Pace, run_stream
+from siftwork.streaming.runner import KeyedState, MergedTable, Pace, run_stream
 
 
 def follow_results(spark: SparkSession, kind: EntityKind, results: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -41,12 +43,16 @@ def follow_directory(spark: SparkSession, pages: str, output: str, pace: Pace =
     batch then rewrites the listings of the sites that it touched, which is how removed people disappear.
     """
     require_separate(spark, output, [pages])
-    parsed = MergedTable(spark, f"{output}/parsed", lambda rows: keep_last(rows, ["site", "url"], "page_id"))
+    latest_fetches = partial(keep_last, keys=["site", "url"], order="page_id")
+    parsed = KeyedState(spark, f"{output}/parsed", F.col("site"), latest_fetches)
     listed = _directory_table(spark, output)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        touched = parsed.add(directory.parse_pages(batch).drop("paragraphs"), number).select("site").distinct()
-        stored = materialize(semi_join(parsed.read(number), touched, ["site"], "page_id"))
+        stored = new = materialize(directory.parse_pages(batch, "areas", "people"))
+        touched, known = new.select("site").distinct(), parsed.around(new, number - 1)
+        if known is not None:
+            stored = materialize(latest_fetches(new.unionByName(semi_join(known, touched, ["site"], "page_id"))))
+        parsed.add(new, number)
         # A row without a person marks the edition of a site, even one that lists nobody any more.
         edition = union_by_name(directory.listings(stored), touched)
         listed.add(edition.withColumn("edition", F.lit(number)), number)
@@ -63,14 +69,16 @@ def read_directory(spark: SparkSession, output: str) -> DataFrame:
 def follow_co_borrowing(spark: SparkSession, events: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep the weighted network of members under ``edges``. A batch pairs only its first-time loans."""
     require_separate(spark, output, [events])
-    loans, edges = MergedTable(spark, f"{output}/loans"), _edge_table(spark, output)
+    loans, edges = KeyedState(spark, f"{output}/loans", F.col("group")), _edge_table(spark, output)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        new, known = memberships(batch, "member_id", "item_uri"), loans.read(number - 1)
+        new = memberships(batch, "member_id", "item_uri")
+        known = loans.around(new, number - 1)
         if known is not None:
             known = materialize(semi_join(known, new, ["group"], "node"))
-            new = new.join(known, ["node", "group"], "left_anti")
-        edges.add(added_links(loans.add(new, number), known), number)
+            new = materialize(new.join(known, ["node", "group"], "left_anti"))
+        loans.add(new, number)
+        edges.add(added_links(new, known), number)
 
     run_stream(BORROW_EVENTS.read_stream(spark, events, pace.files_per_batch), output, apply_batch, edges.changes, pace)
     return read_co_borrowing(spark, output)

@@ -1,11 +1,15 @@
-"""What all streaming jobs share: how they are paced, and a table that takes each batch exactly once."""
+"""What all streaming jobs share: how they are paced, and tables that take each batch exactly once."""
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from siftwork.sources.files import exists
+from siftwork.runtime import scratch, state_buckets
+from siftwork.sources.files import escape_glob, exists, matching
 from siftwork.sources.versions import Versions
 
 Step = Callable[[DataFrame], DataFrame]
@@ -24,12 +28,18 @@ def run_stream(stream: DataFrame, output: str, apply_batch: ApplyBatch, result:
     """Call ``apply_batch`` with each batch and its number, from 1, resuming from the progress saved under ``output``.
 
     After a stop the last batch may come again, so ``apply_batch`` must save by that number. If nothing has ever
-    arrived, it is called once with no rows as number 0, so that there always is a ``result`` to read.
+    arrived, it is called once with no rows as number 0, so that there always is a ``result`` to read. A batch's
+    intermediate tables are removed when it ends.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch(stream.sparkSession):
+            apply_batch(batch, batch_id + 1)
+
     progress = f"{output}/progress"
     if result.complete() and not exists(stream.sparkSession, progress):
         raise FileNotFoundError(f"{output} holds results but no progress, so new batches would pass for saved ones.")
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id + 1))
+    writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", progress).start()
     try:
@@ -76,3 +86,60 @@ class MergedTable:
             return None
         rows = self.changes.read(*(location for _, location in parts))
         return self._merge(rows) if len(parts) > 1 else rows
+
+
+class KeyedState:
+    """What a job must remember of earlier batches, in buckets by ``key``, so that a batch costs what it touches.
+
+    A batch reads, adds to and compacts only the buckets of its own keys. The number of buckets is fixed by the first
+    batch, whose folder names record it. ``merge`` is as for ``MergedTable``, and must keep equal keys together.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Column, merge: Step = lambda rows: rows, compact_every: int = 16
+    ):
+        self._changes, self._compacted = Versions(spark, f"{folder}/changes"), Versions(spark, f"{folder}/compacted")
+        if matching(spark, f"{escape_glob(self._changes.folder)}/v*/part-*"):
+            raise ValueError(f"{folder} holds state without buckets. Start the job again with a new output folder.")
+        recorded = matching(spark, f"{escape_glob(self._changes.folder)}/v*/bucket_of_*")
+        count = int(re.findall(r"bucket_of_(\d+)", recorded[0])[-1]) if recorded else state_buckets(spark)
+        self._name, self._bucket = f"bucket_of_{count}", F.pmod(F.xxhash64(key), F.lit(count))
+        self._merge, self._compact_every = merge, compact_every
+
+    def around(self, rows: DataFrame, through: int) -> DataFrame | None:
+        """The state after batch ``through`` in the buckets of ``rows``, or ``None`` if they hold nothing."""
+        if not any(number <= through for number in self._changes.complete()):
+            return None
+        buckets = [row[0] for row in rows.select(self._bucket).distinct().collect()]
+        return self._read(self._parts(buckets, through).values())
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Save the rows of one batch, unless they were saved before."""
+        self._changes.write(self._bucketed(rows), number, [self._name])
+        touched = matching(rows.sparkSession, f"{escape_glob(self._changes.complete()[number])}/{self._name}=*")
+        parts = self._parts([location.rpartition("=")[2] for location in touched], number)
+        crowded = self._read(own for own in parts.values() if len(own) >= self._compact_every)
+        if crowded is not None:
+            self._compacted.write(self._bucketed(crowded), number, [self._name])
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._name, self._bucket).hint("rebalance", self._name)
+
+    def _parts(self, buckets: list, through: int) -> dict[str, list[str]]:
+        """Per bucket, the folders of its latest compacted version and of the changes since."""
+        found = []
+        for is_whole, versions in enumerate((self._changes, self._compacted) if buckets else ()):
+            numbers = {location: number for number, location in versions.complete().items() if number <= through}
+            pattern = f"{escape_glob(versions.folder)}/v*/{self._name}={{{','.join(map(str, buckets))}}}"
+            for location in matching(versions.spark, pattern):
+                version, _, bucket = location.rpartition("/")
+                if version in numbers:
+                    found.append((numbers[version], is_whole, bucket, location))
+        parts = defaultdict(list)
+        for _, is_whole, bucket, location in sorted(found):
+            parts[bucket] = [location] if is_whole else [*parts[bucket], location]
+        return parts
+
+    def _read(self, parts: Iterable[list[str]]) -> DataFrame | None:
+        locations = [escape_glob(location) for own in parts for location in own]
+        return self._merge(self._changes.spark.read.parquet(*locations)) if locations else None

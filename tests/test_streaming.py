@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from siftwork import runtime
 from siftwork.queries import catalogue_sql, loans_sql, people_sql, results_sql, review_sql
 from siftwork.sources import tables
+from siftwork.sources.files import exists
 from siftwork.sources.search_results import REPOSITORY
 from siftwork.sources.versions import Versions
 from siftwork.streaming import decisions, deliveries
-from siftwork.streaming.runner import MergedTable, Pace, run_stream
+from siftwork.streaming.runner import KeyedState, MergedTable, Pace, run_stream
 from tests.brute_force import Crawl
-from tests.helpers import assert_same_records, assert_same_rows, run_sql, store, stored
+from tests.helpers import assert_same_records, assert_same_rows, configured, run_sql, store, stored
 
 
 @pytest.fixture
@@ -119,3 +121,34 @@ def test_compaction_changes_no_result(spark, tmp_path):
         table.add(spark.range(number, number + 1), number)
     assert list(Versions(spark, str(tmp_path / "compacted")).complete()) == [2, 4]
     assert [table.read(number).first().id for number in range(1, 6)] == [1, 3, 6, 10, 15]
+
+
+def test_a_batch_reads_and_compacts_only_the_state_of_its_keys(spark, tmp_path):
+    open_state = partial(KeyedState, spark, str(tmp_path), F.col("key"), compact_every=3)
+    with configured(spark, {runtime.STATE_BUCKETS: 8}):
+        open_state().add(spark.range(100).selectExpr("id as key", "0 as batch"), 0)
+    state = open_state()
+    for number in (1, 2, 2, 3, 4, 5):
+        batch = spark.range(1).selectExpr("7L as key", f"{number} as batch")
+        known = state.around(batch, number - 1)
+        assert sorted(row.batch for row in known.where("key = 7").collect()) == list(range(number))
+        assert len({file.split("/")[-2] for file in known.inputFiles()}) == 1 and len(known.inputFiles()) < 3
+        state.add(batch, number)
+    (compacted,) = {folder.name for folder in tmp_path.glob("compacted/*/bucket_*")}
+    assert compacted.startswith("bucket_of_8=")
+
+
+def test_the_intermediate_tables_of_a_batch_are_gone_before_the_next(spark, tmp_path):
+    for seq in range(3):
+        store(tables.ROW_DECISIONS, [{"seq": seq}], tmp_path / "inbox" / f"{seq}.parquet")
+    saved, stages, left_over = Versions(spark, str(tmp_path / "out" / "saved")), [], []
+
+    def apply_batch(batch, number):
+        left_over.extend(file for file in stages if exists(spark, file))
+        stored_batch = runtime.materialize(batch)
+        stages.extend(stored_batch.inputFiles())
+        saved.write(stored_batch, number)
+
+    stream = tables.ROW_DECISIONS.read_stream(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    run_stream(stream, str(tmp_path / "out"), apply_batch, saved, Pace())
+    assert len(stages) == len(saved.complete()) == 3 and not left_over
