@@ -5,7 +5,6 @@ epoch. A part of the sample that no task trained on then sets the softmax's temp
 prediction is rejected. The model's size depends on its parameters alone, so it can be broadcast.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np

@@ -16,7 +16,8 @@ UNSEEN_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr
+    ul""".split()
 )
 LAYOUT_TAGS = frozenset(
     "address article body center details div fieldset form h1 header hgroup hr html legend main section summary".split()
@@ -130,7 +131,8 @@ class _Subtree:
         self.at, self.tag, self.in_content = at, tag, in_content
         self.digest = xxhash.xxh64(tag)
         self.children: dict[tuple, int] = {}
-        self.length, self.has_title, self.has_main = 0, tag == "h1", tag == "main"
+        self.length = self.body_length = 0
+        self.has_title, self.has_main = tag == "h1", tag == "main"
 
 
 class _OutlineParser(TolerantParser):
@@ -184,7 +186,7 @@ class _OutlineParser(TolerantParser):
         page = self._blocks[0]
         self._outline.hashes[0] = page.digest.intdigest() >> 1
         for subtree in self._suspects:
-            wraps_the_article = subtree.has_main or subtree.has_title and 2 * subtree.length > page.length
+            wraps_the_article = subtree.has_main or subtree.has_title and 2 * subtree.body_length > page.body_length
             if not wraps_the_article:
                 self._outline.roles[subtree.at] = Role.FURNITURE
         return self._outline
@@ -214,6 +216,7 @@ class _OutlineParser(TolerantParser):
         if subtree.length:
             parent.digest.update(subtree.digest.digest())
             parent.length += subtree.length
+            parent.body_length += subtree.body_length
             parent.has_title |= subtree.has_title
             parent.has_main |= subtree.has_main
 
@@ -222,6 +225,7 @@ class _OutlineParser(TolerantParser):
             owner = self._blocks[-1]
             owner.digest.update(text)
             owner.length += len(text)
+            owner.body_length += 0 if owner.tag == "h1" else max(len(text) - self._linked, 0)
             self._outline.texts.append(text)
             self._outline.owners.append(owner.at)
             self._outline.linked.append(self._linked)
