@@ -6,9 +6,10 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from siftwork.operators.hits import SOURCE_TERMS
 from siftwork.operators.profiling import CORPORA
@@ -112,14 +113,25 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status. Bad input gives a one-line message instead of a traceback."""
+    """Run one job and return the exit status."""
     options = build_parser().parse_args(arguments)
     command = COMMANDS[options.command]
+    job = partial(command.job, **command.fixed)
+    return run_job(lambda spark: job(spark, **_job_arguments(options, command.parameters)), options)
+
+
+def add_session_options(parser: argparse.ArgumentParser) -> None:
+    """The options that ``run_job`` reads."""
+    parser.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+
+
+def run_job(job: Callable[[SparkSession], object], options: argparse.Namespace) -> int:
+    """Call a job with a session and return the exit status. Bad input gives a one-line message, not a traceback."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("siftwork").setLevel(logging.INFO)
     try:
-        values = _job_arguments(options, command.parameters)
-        result = command.job(build_session(options.master), **values, **command.fixed)
+        result = job(build_session(options.master))
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"siftwork {options.command}: {error}", file=sys.stderr)
         return 1
@@ -162,8 +174,7 @@ def _add_options(parser: argparse.ArgumentParser, parameters: Mapping[str, objec
     if "pace" in parameters:
         parser.add_argument("--files-per-batch", type=int, metavar="N")
         parser.add_argument("--interval", help="keep running and look for new files this often, such as '1 minute'")
-    parser.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
-    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    add_session_options(parser)
 
 
 def _job_arguments(options: argparse.Namespace, parameters: Mapping[str, object]) -> dict[str, object]:

@@ -108,9 +108,9 @@ def deal_out(frame: DataFrame, *by: Column | str) -> DataFrame:
 
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Give every core a share of a table, which starts with its id, if it is too small for its scan to be split."""
-    if estimated_bytes(table) >= SINGLE_SPLIT_FACTOR * _small_bytes(table.sparkSession):
-        return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_large = estimated_bytes(table) >= SINGLE_SPLIT_FACTOR * _small_bytes(table.sparkSession)
+    return table if is_large or len(table.inputFiles()) >= cores else table.repartition(cores, table.columns[0])
 
 
 def shared_folder(spark: SparkSession) -> str:
