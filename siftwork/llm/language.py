@@ -59,14 +59,14 @@ def train_language_model(
     dimensions: int = 16,
     epochs: int = 3,
     learning_rate: float = 0.2,
-    precision: float = 0.99,
+    error_cost: float = 2.0,
     min_score: float = 0.5,
 ) -> LanguageModel:
     """Learn from about ``sample_size`` whole texts at most, an equal number per language, chosen by their hash.
 
-    The threshold is the lowest, from ``min_score`` up, at which accepted calibration texts are right with
-    ``precision``. Rows without a label or a letter teach nothing, and repeated rows count once. Without any usable
-    row the model knows no language.
+    Accepting a wrong language costs ``error_cost`` times as much as rejecting a right one, and the threshold is the
+    cheapest on the calibration texts, from ``min_score`` up. Rows without a label or a letter teach nothing, and
+    repeated rows count once. Without any usable row the model knows no language.
     """
     usable = labelled.select(column(text).alias("text"), column(label).alias("label")).where("label is not null")
     counts = dict(usable.groupBy("label").count().collect())
@@ -89,7 +89,7 @@ def train_language_model(
     training = sample.where(~set_aside).withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks)))
     for epoch in range(epochs):
         model = _train_epoch(training, model, learning_rate * (1 - epoch / epochs), epoch)
-    return _calibrate(sample.where(set_aside), model, precision)
+    return _calibrate(sample.where(set_aside), model, error_cost)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -166,7 +166,7 @@ def _train_epoch(training: DataFrame, model: LanguageModel, rate: float, epoch:
     return replace(model, embeddings=average("embeddings"), weights=average("weights"))
 
 
-def _calibrate(unseen: DataFrame, model: LanguageModel, precision: float) -> LanguageModel:
+def _calibrate(unseen: DataFrame, model: LanguageModel, error_cost: float) -> LanguageModel:
     shared = unseen.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("array<float>")
@@ -183,22 +183,17 @@ def _calibrate(unseen: DataFrame, model: LanguageModel, precision: float) -> Lan
     targets = (np.eye(len(model.languages))[labels] * len(rows) + 1) / (len(rows) + len(model.languages))
     scale = min(np.geomspace(0.1, 10, 81), key=lambda by: -np.sum(targets * np.log(_softmax(by * logits) + 1e-300)))
     scores = _softmax(scale * logits).max(axis=1)
-    threshold = rejection_threshold(scores, logits.argmax(axis=1) == labels, precision, model.threshold)
+    threshold = rejection_threshold(scores, logits.argmax(axis=1) == labels, error_cost, model.threshold)
     return replace(model, weights=np.float32(scale) * model.weights, threshold=threshold)
 
 
-def rejection_threshold(scores: np.ndarray, right: np.ndarray, precision: float, floor: float) -> float:
-    """The lowest threshold from ``floor`` up whose accepted predictions are not clearly less right than ``precision``.
+def rejection_threshold(scores: np.ndarray, right: np.ndarray, error_cost: float, floor: float) -> float:
+    """The lowest threshold from ``floor`` up that minimises the cost of wrong acceptances and needless rejections."""
 
-    Clearly means by two standard deviations. If no threshold that accepts half of the predictions is that precise, the
-    labels are too noisy to ask for it, and ``floor`` is returned.
-    """
-    for threshold in np.arange(floor, 1, 0.01):
-        accepted = scores >= threshold
-        allowed = (1 - precision) * accepted.sum()
-        if accepted.mean() >= 0.5 and np.sum(accepted & ~right) <= allowed + 2 * np.sqrt(allowed):
-            return float(threshold)
-    return floor
+    def cost(threshold: float) -> float:
+        return error_cost * np.sum(~right & (scores >= threshold)) + np.sum(right & (scores < threshold))
+
+    return float(min(np.linspace(floor, 1, 50, endpoint=False), key=cost))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -57,10 +57,10 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
     assert np.mean([noisy.predict(prose(dice, 60, own))[1] for own in spoken[:200]]) == pytest.approx(0.8, abs=0.05)
 
 
-def test_the_threshold_rises_until_accepted_predictions_are_precise():
-    scores, right = np.repeat([0.6, 0.95], [200, 800]), np.repeat([False, True], [100, 900])
-    assert 0.6 < rejection_threshold(scores, right, 0.99, 0.5) < 0.62
-    assert rejection_threshold(scores, right, 0.85, 0.5) == 0.5
+def test_only_unreliable_scores_are_rejected():
+    scores, right = np.repeat([0.605, 0.955], [200, 800]), np.repeat([False, True, False], [100, 880, 20])
+    assert rejection_threshold(scores, right, error_cost=2, floor=0.5) == pytest.approx(0.61)
+    assert rejection_threshold(scores, right, error_cost=0.5, floor=0.5) == 0.5
 
 
 def test_odd_rows(spark, model):
