@@ -32,10 +32,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe topbar
-    widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo rail recommended related replies reply responses share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Words that only say where or what shape an element is, words that name the content, and words that describe the page.
 PLACE_WORDS = frozenset(
@@ -93,7 +93,10 @@ class Outline(NamedTuple):
         ]
 
     def _article_roots(self, weights: list[int]) -> set[int]:
-        """The marked articles and their title, or else the smallest subtree around the title that has real text."""
+        """The marked articles and their title.
+
+        Failing that, the smallest subtree around the title that has real text, or the box with nearly all the text.
+        """
         titles, articles, mains = (
             [at for at, own in enumerate(self.roles) if own == role and weights[at]]
             for role in (Role.TITLE, Role.ARTICLE, Role.MAIN)
@@ -109,7 +112,8 @@ class Outline(NamedTuple):
         if scope in path:
             body = weights[scope] - weights[path[0]]
             return {next(at for at in path if 4 * (weights[at] - weights[path[0]]) >= body)}
-        return {scope, *path[:1]}
+        boxes = (at for at in self.parents if self.roles[at] == Role.LAYOUT and weights[at] >= 0.75 * weights[0])
+        return {scope or max(boxes, default=0), *path[:1]}
 
     def _inherited(self, flags: list[bool]) -> list[bool]:
         for at, parent in enumerate(self.parents):

@@ -34,6 +34,7 @@ def alone(page: str) -> str:
         ("<article><p>a <i hidden>h</i><span style='display: none'>i</span><a href=x>link</a></article>", "a link"),
         ("<article><h1>T</h1><p>a</article><section id=comments><article><p>long reader comment</section>", "T|a"),
         ("<div><a>Home</a> | <a>About</a></div><div><h1>T</h1><p>the story</div><div>by the way</div>", "T|the story"),
+        ("<div><div><p>a story<p>without any title</div><div>remark</div></div>", "a story|without any title"),
         ("<form><div class='with-sidebar ad-free'><h1>T</h1><p>the story</p><div id=sidebar>s</div>", "T|the story"),
         ("<main><h1>T</h1><article><h2 id=related-work>R</h2><table><tr><td>a<td>b</table></article>", "T|R|a|b"),
         ("<div>" * 5000 + "deep" + "&#" + "0" * 5000 + "33;<![oops", "deep!"),
