@@ -40,7 +40,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(DOCUMENTS.load(spark, folder)).select(
+    return scan_secrets(_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
@@ -55,25 +55,25 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a 4,096-token sequence, and a checksum of its ids."""
-    pieces = pack_corpus(DOCUMENTS.load(spark, folder)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_corpus(_documents(spark, folder)).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of five-word shingles, its group of near copies, and its class of equal sets."""
-    return jaccard_join(DOCUMENTS.load(spark, folder)).groups
+    return jaccard_join(_documents(spark, folder)).groups
 
 
 def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its tokens, the probability of each domain, and the rate and copies that meet the weights."""
-    rates = mix_domains(DOCUMENTS.load(spark, folder), domain_labels(LABELS.load(spark, folder)), DOMAIN_WEIGHTS).rates
+    rates = mix_domains(_documents(spark, folder), domain_labels(LABELS.load(spark, folder)), DOMAIN_WEIGHTS).rates
     posteriors = [F.coalesce(F.col("posterior")[name], F.lit(0.0)).alias(f"p_{name}") for name in DOMAIN_WEIGHTS]
     return rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its predicted language, by a model that has not seen the third of them that is ``held_out``."""
-    docs = DOCUMENTS.load(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    docs = _documents(spark, folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = train_language_model(docs.where("not held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
@@ -82,7 +82,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts of its words and repetitions, and whether it passes the rules of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judge_quality(DOCUMENTS.load(spark, folder)).select("doc_id", *counts, "base_failed", "kept", failed)
+    return judge_quality(_documents(spark, folder)).select("doc_id", *counts, "base_failed", "kept", failed)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its article on one line, and how many blocks of the site's template were deleted."""
-    extracted = extract_main_text(PAGES.load(spark, folder), separator=" ")
+    extracted = extract_main_text(PAGES.load(spark, folder, spread=True), separator=" ")
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_blocks")
 
 
@@ -122,3 +122,7 @@ def domain_labels(labels: DataFrame) -> DataFrame:
     harmless = F.when(F.col("quality") == 1, "clean").when(F.col("quality") == 0, "low_quality")
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, harmless)
     return labels.select("doc_id", domain.alias("domain"))
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return DOCUMENTS.load(spark, folder, spread=True)
