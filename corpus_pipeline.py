@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads the Parquet table of the one before it."""
-    docs = DOCUMENTS.load(spark, sf_dir)
+    docs = DOCUMENTS.load(spark, sf_dir, spread=True)
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
