@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwork.functions.text import column
-from siftwork.runtime import materialize, rows_per_task, tasks_for
+from siftwork.runtime import materialize, rows_per_task, shuffle_partitions, tasks_for
 
 # A group is large if a shard holds fewer than this many of its size.
 GROUPS_PER_SHARD = 64
@@ -52,7 +52,7 @@ def assign_shards(docs: DataFrame, shards: int, group: str = "text", size: Colum
     placed = _schedule_groups(pieces.groupBy("key").agg(F.sum("size").alias("size")), shards, total, count)
 
     # Slots follow the task that will hold a piece, so that each task has one run of slots in each shard.
-    tasks = max(tasks_for(spark, total, BYTES_PER_TASK), tasks_for(spark, count, 4 * rows_per_task(spark)))
+    tasks = max(tasks_for(spark, total, BYTES_PER_TASK), count // (4 * rows_per_task(spark)), shuffle_partitions(spark))
     firsts = _first_slots(pieces.join(placed, "key").withColumn("task", F.pmod(F.hash(*piece), F.lit(tasks))))
     joined = rows.drop("size").repartition(tasks, *piece).join(firsts.repartition(tasks, *piece).hint("merge"), piece)
     slot = F.col("first") + F.row_number().over(Window.partitionBy(*piece).orderBy("row.doc_id")) - 1
