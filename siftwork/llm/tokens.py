@@ -1,32 +1,47 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siftwork.llm.arrays import portions, ranges, split_words
+from siftwork.llm.arrays import portions, split_words
 
 ID_TYPE = np.dtype("<u4")
-SHARED_VOCABULARY_BYTES = 16 << 20
-WORDS_PER_CALL = 1000
+SHARED_VOCABULARY_BYTES = 48 << 20
+WORDS_PER_CALL = 200
+
+# A Latin-1 letter and the punctuation that ends a word after it.
+_BEFORE_PUNCTUATION = "([a-zß-öø-ÿ])([!#$%&)*,.:;?]+)$"
 
 
 class Encoder:
     """Turns whole texts into ids that end with ``end_id``; a null text is empty.
 
     With ``by_word``, each distinct word of many texts is encoded once, which is several times faster. That gives the
-    same ids only for a tokenizer that splits at white space and drops it.
+    same ids only for a BPE tokenizer that lower-cases, drops white space, parts letters from punctuation, and marks
+    the last token of each word.
     """
 
     def __init__(self, definition: str, end_id: int, by_word: bool = False):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE)
         self._by_word = by_word
+        if by_word:
+            suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+            if not suffix:
+                raise ValueError("This tokenizer does not mark word ends, so it cannot encode by word.")
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         encode = self._encode_words if self._by_word else self._encode_texts
@@ -34,19 +49,36 @@ class Encoder:
             for ids in encode(texts[rows]):
                 yield np.concatenate([ids, self._end])
 
+    def _encode_text(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
     def _encode_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for text in texts:
-            yield np.array(self._tokenizer.encode(text.as_py() or "", add_special_tokens=False).ids, ID_TYPE)
+        return (self._encode_text(text.as_py() or "") for text in texts)
 
     def _encode_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = split_words(texts)
-        pieces, lengths = [], [[0]]
-        for at in range(0, len(words.vocabulary), WORDS_PER_CALL):
-            some = words.vocabulary[at : at + WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            pieces.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        ids, bounds = np.concatenate(pieces), np.cumsum(np.concatenate(lengths))
-        for start, end in pairwise(words.offsets):
-            own = words.ids[start:end]
-            yield ids[ranges(bounds[own], bounds[own + 1])]
+        parted = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), _BEFORE_PUNCTUATION, r"\1 \2")
+        parts = split_words(parted)
+        by_part = self._encode_distinct(parts.vocabulary).take(parts.ids)
+        by_word = pa.ListArray.from_arrays(by_part.offsets.take(parts.offsets), by_part.values)
+        for start, end in pairwise(words.offsets.tolist()):
+            yield by_word.take(words.ids[start:end]).values.to_numpy()
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        only_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        order = np.argsort(only_letters, kind="stable")
+        calls = np.array_split(order, -(-len(order) // WORDS_PER_CALL))
+        encoded = [self._encode_some(words.take(some), only_letters[some].all()) for some in calls]
+        return pa.concat_arrays(encoded).take(np.argsort(order))
+
+    def _encode_some(self, some: pa.Array, only_letters: bool) -> pa.ListArray:
+        words = some.to_numpy(zero_copy_only=False).tolist()
+        # A word of letters has at least one end mark. If none has more, the marks spare the costly tracking of offsets.
+        if only_letters:
+            ids = self._encode_text(" ".join(words))
+            bounds = np.flatnonzero(np.append(True, self._ends_word[ids]))
+            if len(bounds) == len(words) + 1:
+                return pa.ListArray.from_arrays(bounds, ids)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, ID_TYPE))
