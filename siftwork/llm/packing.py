@@ -71,10 +71,13 @@ def pack_documents(
         return pa.Table.from_batches(_as_batches(merge_windows(_as_windows(leftovers, length), length)), _PIECES)
 
     schema = from_arrow_schema(_PIECES)
-    pieces = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema))
-    group = F.expr(f"sequence_id div {SEQUENCES_PER_TASK * TASKS_PER_MERGE}")
-    merged = pieces.where("leftover").withColumn("group", group).groupBy("group").applyInArrow(merge, schema)
-    return pieces.where("not leftover").union(merged).drop("leftover")
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
+    # In a column of their own, the leftovers can be read back without the bulk of the tokens.
+    apart = "if(leftover, null, struct(*)) as done", "if(leftover, struct(*), null) as open"
+    stored = materialize(pieces.selectExpr(*apart))
+    done, leftovers = (stored.where(f"{name}.length > 0").select(f"{name}.*") for name in stored.columns)
+    grouped = leftovers.withColumn("group", F.expr(f"sequence_id div {SEQUENCES_PER_TASK * TASKS_PER_MERGE}"))
+    return done.union(grouped.groupBy("group").applyInArrow(merge, schema)).drop("leftover")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 4096) -> DataFrame:
@@ -123,6 +126,8 @@ def best_fit(
             whole = Window(next(numbers))
             piece = whole.take(piece, length)
             yield whole
+        if not len(piece.ids):
+            continue
         at = _tightest(room, len(piece.ids))
         if at is None:
             at = room.argmin()
