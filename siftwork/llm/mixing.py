@@ -2,7 +2,7 @@
 
 A naive Bayes classifier, learned from a labelled table, gives each document a posterior over the domains. Projected
 gradient descent then fits one sampling rate per document, so that the expected tokens of each domain meet their target.
-Only a few sums per pass reach the session. Everything here is a DataFrame operation.
+All work on documents is DataFrame operations, and only a few sums per pass reach the session.
 """
 
 import logging
@@ -12,6 +12,7 @@ from functools import reduce
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +24,20 @@ logger = logging.getLogger(__name__)
 # A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[a-z\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 TERM_BUCKETS = 1 << 18
-# Each domain's counts are blended with this many terms drawn from the whole sample.
-PRIOR_TERMS = 1000
-# A term is evidence if its G statistic across the domains reaches this much per degree of freedom.
-MIN_SIGNIFICANCE = 10.0
-# The step lengths that each pass tries. The first always lowers the error.
-STEP_LENGTHS = (1, 2, 4, 16, 64, 256, 1024)
+# Each domain's counts are blended with this many average documents of the whole sample.
+PRIOR_DOCUMENTS = 2
+# A term is evidence if its G statistic reaches this much per degree of freedom, and if it is this many times likelier
+# in one domain than in another. Weaker terms mostly repeat each other, and would add up to a false certainty.
+MIN_SIGNIFICANCE = 7.0
+MIN_LIFT = 10.0
+# The steps that each pass tries along the plain gradient, of which the first always helps, and along the whitened one.
+PLAIN_STEPS = (1, 4, 16, 64)
+WHITENED_STEPS = (1, 0.25)
 STEPS_PER_TABLE = 5
 
 
 class DomainModel(NamedTuple):
-    """The log prior of each domain, and a stored table ``(term, evidence)`` of at most ``TERM_BUCKETS`` rows."""
+    """Each domain's log odds for an empty text, and a table ``(term, evidence)`` of at most ``TERM_BUCKETS`` rows."""
 
     priors: dict[str, float]
     terms: DataFrame
@@ -85,16 +89,21 @@ def train_domain_model(docs: DataFrame, labels: DataFrame, sample_size: int = 30
     sizes = dict(sorted(labelled.groupBy("domain").count().collect()))
     occurrences = labelled.select("domain", F.explode(F.array_distinct(_tokens())).alias("token"))
     counts = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes)).cast("array<long>")
-    terms = materialize(occurrences.groupBy(_term().alias("term")).agg(counts.alias("seen"), F.count("*").alias("all")))
-    overall, *totals = terms.agg(F.sum("all"), *(F.sum(F.col("seen")[at]) for at in range(len(sizes)))).first()
-    evidence, surprise = [], F.lit(0.0)
-    for at, total in enumerate(totals):
-        seen, usual = F.col("seen")[at], F.col("all") / overall
-        evidence.append(F.log((seen + PRIOR_TERMS * usual) / (usual * total + PRIOR_TERMS * usual)))
-        surprise += F.when(seen > 0, 2 * seen * F.log(seen / (usual * total))).otherwise(0)
-    telling = terms.where(surprise >= MIN_SIGNIFICANCE * max(len(sizes) - 1, 1))
-    table = materialize(telling.select("term", F.array(*evidence).cast("array<double>").alias("evidence")))
-    return DomainModel({domain: math.log(size / sum(sizes.values())) for domain, size in sizes.items()}, table)
+    terms = occurrences.groupBy(_term().alias("term")).agg(counts.alias("seen"), F.count("*").alias("all"))
+    documents, usual = F.lit(list(sizes.values())).cast("array<long>"), F.col("all") / (sum(sizes.values()) + 1)
+
+    def chance(seen: Column, size: Column) -> Column:
+        # Tokens that share a bucket can make it count more often than there are documents.
+        return F.least(seen + PRIOR_DOCUMENTS * usual, size + 1) / (size + PRIOR_DOCUMENTS)
+
+    surprises = F.zip_with("seen", documents, lambda seen, size: F.zeroifnull(2 * seen * F.log(seen / (usual * size))))
+    significant = _total(surprises) >= MIN_SIGNIFICANCE * (len(sizes) - 1)
+    chances = terms.where(significant).select("term", F.zip_with("seen", documents, chance).alias("chances"))
+    telling = materialize(chances.where(F.array_max("chances") >= MIN_LIFT * F.array_min("chances")))
+    absent = telling.agg(F.count("*"), *(F.sum(F.log1p(-F.col("chances")[at])) for at in range(len(sizes)))).first()[1:]
+    priors = {domain: math.log(size) + (own or 0.0) for (domain, size), own in zip(sizes.items(), absent)}
+    evidence = F.transform("chances", lambda own: F.log(own / (1 - own)))
+    return DomainModel(priors, telling.select("term", evidence.alias("evidence")))
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -109,7 +118,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         F.array(*sums).cast("array<double>").alias("logits"),
     )
     odds = scored.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
-    shares = F.transform("odds", lambda own: own / F.aggregate("odds", F.lit(0.0), lambda total, more: total + more))
+    shares = F.transform("odds", lambda own: own / _total(F.col("odds")))
     posterior = F.map_from_arrays(F.lit(list(model.priors)).cast("array<string>"), shares)
     return odds.select("doc_id", "n_tokens", posterior.alias("posterior"))
 
@@ -133,8 +142,7 @@ def fit_rates(
     if max_rate < 1 or any(weight < 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Mixing needs a max_rate of at least 1, no negative weight, and a positive one.")
     state = materialize(posteriors.select("doc_id", "n_tokens", "posterior", F.lit(1.0).alias("rate")))
-    rate = F.col("rate")
-    available = {domain: tokens for domain, tokens in _expected(state, [rate], domains)[0].items() if tokens > 0}
+    available = {domain: tokens for domain, tokens in _expected(state, [F.lit(1.0)], domains)[0].items() if tokens > 0}
     wanted = {domain: weights[domain] for domain in available if weights.get(domain)}
     targets = expected = available
     if wanted:
@@ -150,19 +158,39 @@ def fit_rates(
 
     steps = 0
     while any(abs(error) > tolerance for error in errors(expected).values()):
-        gradient = reduce(add, (_share(domain) * error for domain, error in errors(expected).items()))
-        tried = [F.least(F.greatest(rate - step * gradient, F.lit(0.0)), F.lit(max_rate)) for step in STEP_LENGTHS]
+        tried = _projected_steps(state, errors(expected), available, max_rate)
         before = loss(expected)
         rate, expected = min(zip(tried, _expected(state, tried, list(available))), key=lambda trial: loss(trial[1]))
+        state = state.withColumn("rate", rate)
         if loss(expected) > (1 - 10 * tolerance) * before:
             logger.warning("The targets %s are out of reach; the closest mix has %s tokens.", targets, expected)
             break
         steps += 1
         if steps % STEPS_PER_TABLE == 0:
-            state, rate = materialize(state.withColumn("rate", rate)), F.col("rate")
+            state = materialize(state)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32) / 2.0**32
-    rates = state.withColumn("rate", F.round(rate, 9)).withColumn("copies", F.floor(F.col("rate") + draw))
-    return Mixture(rates, targets, expected)
+    rates = state.withColumn("rate", F.when(F.col("n_tokens") > 0, F.round("rate", 9)).otherwise(1.0))
+    return Mixture(rates.withColumn("copies", F.floor(F.col("rate") + draw)), targets, expected)
+
+
+def _projected_steps(
+    state: DataFrame, errors: dict[str, float], available: dict[str, float], max_rate: float
+) -> list[Column]:
+    """The rates after each step worth trying.
+
+    Where many rates sit at a bound, the plain gradient zigzags. So it is also whitened by how much the domains overlap
+    among the documents that can still move.
+    """
+
+    def step(residuals: np.ndarray) -> Column:
+        gradient = reduce(add, (_share(domain) * float(own) for domain, own in zip(available, residuals)))
+        return F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
+
+    plain, tokens = np.array(list(errors.values())), np.array(list(available.values()))
+    movable = (step(plain) != F.col("rate")).cast("double")
+    overlaps = _expected(state, [movable * _share(domain) for domain in available], list(available))
+    whitened = np.linalg.solve([list(row.values()) for row in overlaps] + 1e-6 * np.diag(tokens), plain * tokens)
+    return [step(length * plain) for length in PLAIN_STEPS] + [step(length * whitened) for length in WHITENED_STEPS]
 
 
 def _expected(state: DataFrame, rates: Sequence[Column], domains: Sequence[str]) -> list[dict[str, float]]:
@@ -173,6 +201,10 @@ def _expected(state: DataFrame, rates: Sequence[Column], domains: Sequence[str])
     return [{domain: tokens or 0.0 for domain, tokens in zip(domains, own)} for own in tried.agg(*sums).first()]
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def _share(domain: str) -> Column:
     return F.coalesce(F.col("posterior")[domain], F.lit(0.0))
 
