@@ -18,6 +18,9 @@ from siftwork.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that make a host a blocked seed when its name has them.
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts match without a host, so that the links inside them are passed over.
 _LINKED_HOST = (
@@ -43,20 +46,27 @@ class UrlRule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], seeds: DataFrame | None = None, threshold: float = 0.2
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    seeds: DataFrame | None = None,
+    spam_words: Sequence[str] = SPAM_WORDS,
+    threshold: float = 0.15,
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, url, trust, distrust)`` for every row of ``(page_id, url, html)``.
 
     The longest fitting rule decides; among equally long ones, blocking wins. Any other page is blocked if its host's
-    distrust reaches ``threshold`` and exceeds its trust. A host is a seed with the shares of its pages that rules allow
-    and block, and ``seeds`` may add rows of ``(host, trust, distrust)``, where 1 is a whole host.
+    distrust exceeds its trust and reaches ``threshold``, by default the least that a blocked seed keeps for itself.
+    A host is a blocked seed if rules block most of its pages or its name has one of the ``spam_words``, and otherwise
+    a trusted one if rules allow most. ``seeds`` may add rows of ``(host, trust, distrust)``, where 1 is one host.
 
     A null URL, or one without ``://``, has an empty host and path, no reputation, and is allowed. Null markup has no
     links. Repeated rows are each returned, and other columns are ignored.
     """
     ruled = apply_rules(pages.select("page_id", "url"), rules)
-    shares = [F.avg(F.col("verdict").eqNullSafe(verdict).cast("int")) for verdict in (ALLOW, BLOCK)]
-    all_seeds = ruled.groupBy("host").agg(*shares).toDF("host", "trust", "distrust")
+    allowed, blocked = (2 * F.count_if(F.col("verdict") == verdict) > F.count("*") for verdict in (ALLOW, BLOCK))
+    blocked |= F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
+    weights = (allowed & ~blocked).cast("double").alias("trust"), blocked.cast("double").alias("distrust")
+    all_seeds = ruled.groupBy("host").agg(*weights)
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(*all_seeds.columns))
     reputation = host_reputation(host_links(pages), all_seeds.where("host != ''"))

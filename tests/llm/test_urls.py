@@ -1,6 +1,7 @@
 """URL rules and host reputation. All sites here are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -75,6 +76,8 @@ def test_no_pages_and_no_rules(spark):
 def test_the_report_agrees_with_sql_and_runs_no_python(spark, sample_folder):
     rows = []
     assert not python_steps(spark, lambda: rows.extend(queries.url_verdicts(spark, sample_folder).collect()))
-    assert {row.verdict for row in rows} == {ALLOW, BLOCK}
+    unruled = {row.host: row.verdict for row in rows if row.rule is None}
+    assert {verdict for host, verdict in unruled.items() if re.search("casino|pills|bets", host)} == {BLOCK}
+    assert list(unruled.values()).count(ALLOW) > 0.7 * len(unruled)
     ruled = [(*row[:4], row.rule and row.verdict) for row in rows]
     assert_same_rows(ruled, run_sql(queries_sql.URL_RULE_MATCHES, sample_folder).to_pylist())
