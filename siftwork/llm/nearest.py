@@ -102,8 +102,10 @@ class _Vectors:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    # Looking for a value that is absent gives null, not false, if the array holds a null.
+    complete = ~F.array_contains("embedding", F.lit(float("nan")).cast("float"))
+    usable = F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < float("inf"))
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(usable)
 
 
