@@ -33,7 +33,7 @@ def pair_members(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     placed = sized.select(
         *on,
         F.struct(*names).alias("_member"),
-        F.pmod(F.xxhash64("node"), slices).alias("_own"),
+        F.pmod(F.xxhash64(*names), slices).alias("_own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("_other"),
     ).withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
     tile, is_low = [*on, "_low", "_high"], F.col("_own") == F.col("_low")
@@ -42,7 +42,7 @@ def pair_members(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     tiles = placed.repartition(task_count(spark), *tile).groupBy(*tile).agg(lower, higher)
     later = F.when(F.col("_low") == F.col("_high"), F.slice("_lower", F.col("_at") + 2, F.size("_lower")))
     pairs = tiles.select("*", F.posexplode("_lower").alias("_at", "_a"))
-    pairs = pairs.select(*on, "_a", F.explode(F.coalesce(later, "_higher")).alias("_b"))
+    pairs = pairs.select(*on, "_a", F.explode(F.coalesce(later, "_higher")).alias("_b")).where("_a.node != _b.node")
     ends = [
         F.when(F.col("_a.node") < F.col("_b.node"), F.col(a)[name]).otherwise(F.col(b)[name]).alias(f"{end}_{name}")
         for end, a, b in (("source", "_a", "_b"), ("target", "_b", "_a"))
