@@ -37,7 +37,7 @@ def pair_members(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("_other"),
     ).withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
     tile, is_low = [*on, "_low", "_high"], F.col("_own") == F.col("_low")
-    lower = F.sort_array(F.collect_list(F.when(is_low, F.col("_member")))).alias("_lower")
+    lower = F.collect_list(F.when(is_low, F.col("_member"))).alias("_lower")
     higher = F.collect_list(F.when(~is_low, F.col("_member"))).alias("_higher")
     tiles = placed.repartition(task_count(spark), *tile).groupBy(*tile).agg(lower, higher)
     later = F.when(F.col("_low") == F.col("_high"), F.slice("_lower", F.col("_at") + 2, F.size("_lower")))
