@@ -35,6 +35,8 @@ from siftwork.runtime import in_memory_rows, materialize, tasks_for
 ENTRIES_PER_SIGNATURE = 1000
 LONGEST_LIST = 5000
 LARGEST_BOUNDARY = 4096
+# The work in a chunk can grow with the square of its size, so it holds only this part of what a task could.
+CHUNKS_PER_TASK = 8
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 
@@ -66,18 +68,17 @@ def jaccard_join(
     docs = _one_text_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     summary = summarize_sets(docs, width)
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    classes = materialize(summary.where(linkable).groupBy("fingerprint", "size").agg(F.min("doc_id").alias("doc_id")))
+    classes = summary.where(linkable).groupBy("fingerprint", "size")
+    classes = materialize(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     sets = shared_tokens(docs, summary, classes, width, plan.threshold)
     signatures = plan.signatures(sets, plan.cheapest_boundary(sets) if boundary is None else boundary)
     links, components = _connect(plan.blocks(signatures), sets, plan.threshold)
 
+    copied = materialize(classes.where("copies > 1").selectExpr("fingerprint", "doc_id as node"))
     members = summary.select("doc_id", "size", F.when(linkable, F.col("fingerprint")).alias("fingerprint"))
-    members = lookup_join(members, classes.selectExpr("fingerprint", "doc_id as node"), ["fingerprint"], ["doc_id"])
-    groups = lookup_join(members, components, ["node"], ["doc_id"]).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "node", "doc_id").alias("component_id"),
-        F.coalesce("node", "doc_id").alias("class_id"),
+    members = lookup_join(members, copied, ["fingerprint"], ["doc_id"]).withColumn("node", F.coalesce("node", "doc_id"))
+    groups = lookup_join(members, components, ["node"], ["doc_id"]).selectExpr(
+        "doc_id", "size as n_shingles", "coalesce(component, node) as component_id", "node as class_id"
     )
     return NearDuplicates(groups, links)
 
@@ -156,7 +157,7 @@ class _Filters:
 def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """The links within all blocks, and their ``(node, component)``."""
     spark = members.sparkSession
-    limit = in_memory_rows(spark)
+    limit = -(-in_memory_rows(spark) // CHUNKS_PER_TASK)
     sizes = members.groupBy("block").agg(F.sum("weight").alias("total"), F.count("*").alias("sets"))
     blocks = materialize(sizes.where("sets > 1").select("block", "total"))
     total, largest = (value or 0 for value in blocks.agg(F.sum("total"), F.max("total")).first())
@@ -167,7 +168,7 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[
     deals = [F.pmod(F.xxhash64("doc_id", F.lit(deal)), chunks) + deal * chunks for deal in range(2)]
     tile = F.explode(F.when(chunks > 1, F.array(*deals)).otherwise(F.array(deals[0])))
     dealt = members.select("block", tile.alias("tile"), "doc_id", F.col("doc_id").alias("component"))
-    bundle = F.pmod(F.xxhash64("block", "tile"), F.lit(4 * tasks_for(spark, total, limit)))
+    bundle = F.pmod(F.xxhash64("block", "tile"), F.lit(4 * tasks_for(spark, total, in_memory_rows(spark))))
     links = _link_tiles(dealt.withColumn("bundle", bundle), sets, threshold)
     components = _components(links)
     if largest > limit:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,7 +32,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SUMMARY = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "fingerprint": pa.binary(), "frequent": pa.list_(pa.int64())}
 )
-_BLOCKS = pa.schema({"bucket": pa.int64(), "values": pa.binary(), "owners": pa.binary()})
+_BLOCKS = pa.schema({"bucket": pa.int32(), "values": pa.binary(), "owners": pa.binary()})
 _SETS = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "tokens": pa.list_(pa.int64())})
 
 
@@ -110,10 +110,13 @@ def shared_tokens(docs: DataFrame, summary: DataFrame, wanted: DataFrame, width:
         lists = [np.sort(tokens[order[starts[at] : ends[at]]]) for at in kept]
         return pa.table([ids[kept], sizes[kept], lists], schema=_SETS)
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
     blocks = from_arrow_schema(_BLOCKS)
-    counted = docs.where("doc_id is not null").mapInArrow(post, blocks).groupBy("bucket").applyInArrow(count, blocks)
-    homes = wanted.select(_home(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "size").groupBy("bucket")
-    return materialize(counted.groupBy("bucket").cogroup(homes).applyInArrow(assemble, from_arrow_schema(_SETS)))
+    counted = by_bucket(docs.where("doc_id is not null").mapInArrow(post, blocks)).applyInArrow(count, blocks)
+    homes = by_bucket(wanted.select(_home(F.col("doc_id"), buckets).cast("int").alias("bucket"), "doc_id", "size"))
+    return materialize(by_bucket(counted).cogroup(homes).applyInArrow(assemble, from_arrow_schema(_SETS)))
 
 
 def token_frequency(token: Column) -> Column:
