@@ -59,7 +59,7 @@ def train_language_model(
     dimensions: int = 16,
     epochs: int = 3,
     learning_rate: float = 0.2,
-    error_cost: float = 2.0,
+    error_cost: float = 1.0,
     min_score: float = 0.5,
 ) -> LanguageModel:
     """Learn from about ``sample_size`` whole texts at most, an equal number per language, chosen by their hash.
