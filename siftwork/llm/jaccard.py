@@ -60,7 +60,8 @@ def jaccard_join(
     shingles are light; it is chosen by cost unless given, and never changes the groups.
 
     A null or wordless text links with nothing. Rows that share an id are one document, with the smallest of their
-    texts. A row without an id is returned, with no group. Other columns are ignored.
+    texts. A row without an id is returned, with no group. Other columns are ignored. Texts of any length are compared
+    whole. An empty table gives an empty result.
     """
     if width < 1 or subset_size < 1 or not 0 < threshold <= 1:
         raise ValueError("The join needs a positive width and subset size, and a threshold above 0 and up to 1.")

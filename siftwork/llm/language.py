@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     Only the text, all of it, decides. A text that is null or has no letter, and any text under a model without
     languages, is ``und`` with score 0 and rejected. Repeated rows get equal answers, and columns with the three new
-    names are replaced. Nothing is shuffled.
+    names are replaced. Nothing is shuffled. A tie goes to the first language in sorted order. An empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -64,7 +64,8 @@ def mix_domains(
     A null or empty text has no tokens, so it keeps its rate of 1. Rows that share an id, null included, are one
     document with all their tokens. Domains without a weight get none of the mix, and weights of domains that no
     labelled document has are shared out among the rest. Without any such domain all rates are 1. Other columns are
-    ignored. See ``fit_rates`` for the sizes.
+    ignored. See ``fit_rates`` for the sizes. Texts of any length are classified whole, and equal posteriors get equal
+    rates. An empty table gives an empty result.
     """
     model = train_domain_model(docs, labels)
     return fit_rates(domain_posteriors(docs, model), list(model.priors), weights, total_tokens, max_rate, seed)

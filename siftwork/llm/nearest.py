@@ -58,7 +58,8 @@ def search(index: VectorIndex, queries: DataFrame, count: int = 5, recall: float
 
     Each true neighbour is found with a probability of at least ``recall``. The score is the cosine in double precision,
     and ties go to the smaller id. Candidates are the vectors of the query's length with another id; if they are few,
-    all are returned. Queries that the index would leave out have no rows. A repeated id counts once, at its best.
+    all are returned. Queries that the index would leave out have no rows. A repeated id counts once, at its best. An
+    empty index or no queries give an empty result.
     """
     tables, seed = index.tables, index.seed
 

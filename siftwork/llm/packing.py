@@ -51,7 +51,7 @@ def pack_documents(
 
     A null or empty text is the single token ``end_id``. Every row is packed, also if its id is null or repeated, and
     other columns are ignored. Ties go to the first window. Sequence ids are unique but not consecutive, and the layout
-    follows the input's partitions and order.
+    follows the input's partitions and order. An empty table gives an empty result.
     """
     if length < 1 or open_windows < 1 or not 0 <= max_padding <= 1:
         raise ValueError("Packing needs a positive length and number of windows, and a padding share from 0 to 1.")

@@ -57,9 +57,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``, the matches in each whole text, and ``redacted_text``, with ``mask`` in place of each secret.
 
-    A match is ``(kind, start, secret_start, end)`` in code points, the end excluded. They are ordered by start, then
-    by rule. Secrets that overlap share one mask. Each row is scanned on its own, repeated or not, without a shuffle.
-    A null or empty text has no matches and stays as it is. Columns with the two new names are replaced.
+    A match is ``(kind, start, secret_start, end)`` in code points, the end excluded. They are ordered by start, then by
+    rule. Secrets that overlap share one mask. Each row is scanned on its own, repeated or not, without a shuffle. A
+    null or empty text has no matches and stays as it is. Columns with the two new names are replaced. No text is too
+    long. An empty table gives an empty result.
     """
     scanner = _Scanner(rules)
 

@@ -33,10 +33,11 @@ def text_size(text: str = "text") -> Column:
 def assign_shards(docs: DataFrame, shards: int, group: str = "text", size: Column | None = None) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, counted from 0 without gaps. The rows are shuffled once.
 
-    Rows with an equal ``group`` column share a shard, and null is a group like any other. Shards are
-    balanced by ``size``, by default ``text_size()``, as far as whole groups allow; a null or negative size counts as 0.
-    Groups of equal size are taken in the order of their hashes. Every row gets a slot of its own, even if it is
-    repeated or its ``doc_id`` is null. Columns with the two new names are replaced, and all others are carried along.
+    Rows with an equal ``group`` column share a shard, and null is a group like any other. Shards are balanced by
+    ``size``, by default ``text_size()``, as far as whole groups allow; a null or negative size counts as 0. Groups of
+    equal size are taken in the order of their hashes. Every row gets a slot of its own, even if it is repeated or its
+    ``doc_id`` is null. Columns with the two new names are replaced, and all others are carried along. An empty text
+    differs from null, and a long one is never cut. An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

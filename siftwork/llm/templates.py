@@ -42,7 +42,8 @@ def extract_main_text(
     ``template_blocks`` counts the blocks deleted as part of the template; see ``site_templates``.
 
     Null or empty markup gives an empty text. A page without a host belongs to no site. Repeated rows are each returned,
-    but copies of an article count as one page, so they do not make it a template. Other columns are ignored.
+    but copies of an article count as one page, so they do not make it a template. Other columns are ignored. Pages of
+    any length are parsed whole, and a share exactly at its limit counts. An empty table gives an empty result.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

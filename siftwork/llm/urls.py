@@ -60,7 +60,8 @@ def judge_urls(
     a trusted one if rules allow most. ``seeds`` may add rows of ``(host, trust, distrust)``, where 1 is one host.
 
     A null URL, or one without ``://``, has an empty host and path, no reputation, and is allowed. Null markup has no
-    links. Repeated rows are each returned, and other columns are ignored.
+    links. Repeated rows are each returned, and other columns are ignored. Pages of any length are searched whole. An
+    empty table gives an empty result.
     """
     ruled = apply_rules(pages.select("page_id", "url"), rules)
     allowed, blocked = (2 * F.count_if(F.col("verdict") == verdict) > F.count("*") for verdict in (ALLOW, BLOCK))
