@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences, in five stages that each save their result.
 
 A stage takes the session, the documents that the stage before it kept, and the folder with the corpus's other tables.
-All but the last return the columns that they were given. An empty table passes through every stage as an empty table.
+All but the last return the columns that they were given, whatever their names. Texts of any length are processed whole,
+and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
