@@ -21,6 +21,8 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# A quartile is off by at most one in this many ranks.
+SKETCH_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ def judge_quality(
 
     A document is kept unless it is ``base_failed`` or beyond a bound of ``fit_thresholds``; a value on a bound passes.
     A null text has no words and fails. A null language or source is a group like any other. Every row is returned and
-    counted, repeated or not. Other columns than ``(doc_id, text, lang, source)`` are ignored.
+    counted, repeated or not. Other columns than ``(doc_id, text, lang, source)`` are ignored. Texts of any length are
+    measured whole. An empty table gives an empty result.
     """
     measured = materialize(measure_texts(docs))
     thresholds = materialize(fit_thresholds(measured, measures, reach, min_documents))
@@ -111,7 +114,7 @@ def fit_thresholds(
     """
 
     def bounds(measure: Measure) -> Column:
-        quartiles = F.percentile_approx(measure.value, [0.25, 0.75])
+        quartiles = F.percentile_approx(measure.value, [0.25, 0.75], SKETCH_ACCURACY)
         margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(measure.resolution))
         low = F.when(F.lit(measure.low_fails), quartiles[0] - margin)
         high = F.when(F.lit(measure.high_fails), quartiles[1] + margin)
