@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -42,6 +43,8 @@ class Encoder:
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            self._special = "|".join(re.escape(token.content.lower()) for token in added) or "^$"
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         encode = self._encode_words if self._by_word else self._encode_texts
@@ -57,8 +60,10 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = split_words(texts)
-        parted = pc.replace_substring_regex(pc.ascii_lower(words.vocabulary), _BEFORE_PUNCTUATION, r"\1 \2")
-        parts = split_words(parted)
+        lowered = pc.ascii_lower(words.vocabulary)
+        parted = pc.replace_substring_regex(lowered, _BEFORE_PUNCTUATION, r"\1 \2")
+        # Special tokens are recognised before the tokenizer lower-cases, so their look-alikes must stay as they are.
+        parts = split_words(pc.if_else(pc.match_substring_regex(lowered, self._special), words.vocabulary, parted))
         by_part = self._encode_distinct(parts.vocabulary).take(parts.ids)
         by_word = pa.ListArray.from_arrays(by_part.offsets.take(parts.offsets), by_part.values)
         for start, end in pairwise(words.offsets.tolist()):

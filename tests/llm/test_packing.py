@@ -56,6 +56,12 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text():
     assert [ids.tolist() for ids in encoded] == plain_ids(vocabulary(), texts)
 
 
+def test_only_the_exact_spelling_of_a_special_token_is_one():
+    texts = ["<|ENDOFTEXT|>", "A<|StartOfText|>b!", "<|endoftext|> <|EndOfText|>Word. Word."]
+    encoded = Encoder(Path(vocabulary()).read_text("utf-8"), 2, by_word=True).encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == plain_ids(vocabulary(), texts)
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_leaves():
     assert layout(best_fit(pieces_of([5, 7, 2, 6, 4]), count(), 10, 2, slack=10)) == [[7, 2], [5], [6, 4]]
 
