@@ -63,12 +63,24 @@ class _Element:
 
 
 class TolerantParser(HTMLParser):
-    """The standard parser, made to get through any page."""
+    """The standard parser, made to get through any page.
+
+    Markup that never ends is text. The base class would search the rest of the page again for each piece of it.
+    """
+
+    _no_comment_ends = False
 
     def parse(self, page: str) -> None:
+        closed, last, rest = page.rpartition(">")
+        page = closed + last + rest.replace("<", "&lt;")
         self.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", _PADDED_NUMBER.sub("&#0", page)))
         self.close()
 
+    def parse_comment(self, i, report=1):
+        end = -1 if self._no_comment_ends else super().parse_comment(i, report)
+        self._no_comment_ends = end < 0
+        return end
+
     def parse_marked_section(self, i, report=1):
         """Skip a broken ``<![`` section as a comment, where the base class would give up on the page."""
         try:

@@ -1,5 +1,6 @@
 """Extraction from stored pages. All markup here is made up for the tests, much of it broken on purpose."""
 
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -39,6 +40,13 @@ def test_paragraph_text_of_malformed_pages(page, texts):
     assert [row["text"] for row in page_records(page, Selector("p"), {"text": Field()})] == texts
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "<!-- >"])
+def test_markup_that_never_ends_is_passed_in_linear_time(unfinished):
+    start = time.process_time()
+    (row,) = page_records(f"<p>kept{unfinished * 50_000}", Selector("p"), {"text": Field()})
+    assert row["text"].startswith("kept") and time.process_time() - start < 5
+
+
 def test_a_field_comes_from_the_first_descendant_only():
     page = '<li class="a item"><a>none</a><a href="/2">two</a></li>'
     page += '<li class="items"></li><li class=item></li><a href=x>'
