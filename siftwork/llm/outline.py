@@ -45,6 +45,7 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 STATE_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -122,9 +123,13 @@ class Outline(NamedTuple):
 
 
 def outline_page(page: str | None) -> Outline:
-    """Parse any markup. A subtree's hash covers its tags and text, but no attribute, since those vary within a site."""
-    parser = _OutlineParser()
-    parser.parse(page or "")
+    """Parse any markup. A subtree's hash covers its tags and text, but no attribute, since those vary within a site.
+
+    As in a browser, the tag or comment in which a truncated page ends is not text.
+    """
+    page, parser = page or "", _OutlineParser()
+    unfinished = _TAG_START.search(page, page.rfind(">") + 1)
+    parser.parse(page[: unfinished.start()] if unfinished else page)
     return parser.finish()
 
 
@@ -183,6 +188,12 @@ class _OutlineParser(TolerantParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._depths["a"] else 0
 
+    def parse_comment(self, i, report=1):
+        if self.rawdata.startswith(("<!-->", "<!--->"), i):
+            return self.rawdata.index(">", i) + 1
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def finish(self) -> Outline:
         while self._stack:
             self.handle_endtag(self._stack[-1][0])

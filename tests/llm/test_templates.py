@@ -42,7 +42,12 @@ def alone(page: str) -> str:
     ids=lambda value: value[:20],
 )
 def test_a_page_on_its_own(page, expected):
-    assert alone(page).removesuffix("<![oops") == expected
+    assert alone(page) == expected
+
+
+@pytest.mark.parametrize("cut", ['<a href="/ne', "</di", "<!-- old <b>menu</b>", "<a ", "<!--", "<!-- >"])
+def test_the_markup_in_which_a_page_breaks_off_is_not_text(cut):
+    assert alone(f"<p>1 < 2 <!-->holds{cut}") == alone(f"<p>1 < 2 holds{cut * 50_000}") == "1 < 2 holds"
 
 
 @settings(deadline=None, database=None)
