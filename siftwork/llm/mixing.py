@@ -58,6 +58,7 @@ def mix_domains(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     seed: int = 0,
+    keep_whole: str | None = None,
 ) -> Mixture:
     """Rates for all ``(doc_id, text)`` that mix the domains of the ``(doc_id, domain)`` labels in the given weights.
 
@@ -68,7 +69,8 @@ def mix_domains(
     rates. An empty table gives an empty result.
     """
     model = train_domain_model(docs, labels)
-    return fit_rates(domain_posteriors(docs, model), list(model.priors), weights, total_tokens, max_rate, seed)
+    posteriors = domain_posteriors(docs, model)
+    return fit_rates(posteriors, list(model.priors), weights, total_tokens, max_rate, seed, keep_whole=keep_whole)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -132,6 +134,7 @@ def fit_rates(
     max_rate: float = 4.0,
     seed: int = 0,
     tolerance: float = 1e-3,
+    keep_whole: str | None = None,
 ) -> Mixture:
     """Least-squares rates from 0 to ``max_rate`` for ``(doc_id, n_tokens, posterior)``, starting at 1.
 
@@ -139,14 +142,22 @@ def fit_rates(
     error is divided by the tokens that it has. The descent ends when every domain is within ``tolerance`` of its
     tokens, or, with a warning, when the error stops falling because no rates can meet the targets. ``copies`` rounds
     the rate up or down by a hash of the id and ``seed``, so that its expected value is the rate.
+
+    By default the scarcest domain thus shrinks the whole mix. Instead of ``total_tokens``, a domain to ``keep_whole``
+    can set the size with all its tokens; any other that is then too scarce for its weight gives what it has.
     """
     if max_rate < 1 or any(weight < 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Mixing needs a max_rate of at least 1, no negative weight, and a positive one.")
+    if keep_whole is not None and (total_tokens is not None or not weights.get(keep_whole)):
+        raise ValueError("A domain that is kept whole needs a weight, and sets the size in place of total_tokens.")
     state = materialize(posteriors.select("doc_id", "n_tokens", "posterior", F.lit(1.0).alias("rate")))
     available = {domain: tokens for domain, tokens in _expected(state, [F.lit(1.0)], domains)[0].items() if tokens > 0}
     wanted = {domain: weights[domain] for domain in available if weights.get(domain)}
     targets = expected = available
-    if wanted:
+    if keep_whole in wanted:
+        unit = available[keep_whole] / wanted[keep_whole]
+        targets = {domain: min(unit * wanted.get(domain, 0.0), tokens) for domain, tokens in available.items()}
+    elif wanted:
         largest = min(available[domain] / weight for domain, weight in wanted.items())
         unit = largest if total_tokens is None else total_tokens / sum(wanted.values())
         targets = {domain: unit * wanted.get(domain, 0.0) for domain in available}

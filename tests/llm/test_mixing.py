@@ -38,6 +38,14 @@ def test_targets_out_of_reach_give_the_closest_rates_and_a_warning(spark, caplog
     assert "out of reach" in caplog.text
 
 
+def test_a_domain_kept_whole_is_not_thinned_for_a_scarce_one(spark):
+    posteriors, weights = soft_documents(spark, np.eye(3), np.array([800, 10, 500])), {"a": 8, "b": 1, "c": 1}
+    rates = fit_rates(posteriors, "abc", weights, max_rate=1, keep_whole="a").rates.orderBy("doc_id").collect()
+    assert [row.rate for row in rates] == pytest.approx([1, 1, 0.2], abs=1e-3)
+    with pytest.raises(ValueError, match="kept whole"):
+        fit_rates(posteriors, "abc", weights, total_tokens=100, keep_whole="a")
+
+
 def test_the_classifier_is_right_on_labels_that_it_has_not_seen(spark, sample_folder):
     docs, labels = DOCUMENTS.load(spark, sample_folder), queries.domain_labels(LABELS.load(spark, sample_folder))
     model = train_domain_model(docs, labels.where("doc_id % 3 > 0"))
