@@ -44,10 +44,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that exceed their weight. Nothing is repeated, since copies have just been removed.
 
-    Texts without tokens stay, rows that share an id stay or go together, and without labels nothing changes.
+    The clean text sets the size of the mix, so none of it goes because another domain is scarce. Texts without tokens
+    stay, rows that share an id stay or go together, and without labels nothing changes.
     """
     labels = domain_labels(LABELS.load(spark, sf_dir))
-    return draw_mixture(docs, mix_domains(docs, labels, DOMAIN_WEIGHTS, max_rate=1.0))
+    return draw_mixture(docs, mix_domains(docs, labels, DOMAIN_WEIGHTS, max_rate=1.0, keep_whole="clean"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
