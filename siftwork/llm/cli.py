@@ -13,6 +13,7 @@ JOBS = {
     "identify-languages": jobs.identify_languages,
     "judge-quality": jobs.judge_quality,
     "deduplicate": jobs.deduplicate,
+    "link-similar": jobs.link_similar,
     "redact": jobs.redact,
     "mix": jobs.mix,
     "find-neighbours": jobs.find_neighbours,

@@ -9,10 +9,12 @@
    costs about n comparisons.
 4. A block too large for a task is cut into chunks. Sets that are then outside its largest group meet all others in
    tiles, so that no link is lost.
+
+Where the similar pairs themselves are wanted, each chunk of a block meets each other one, and no set is left out.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from math import factorial, prod
@@ -28,7 +30,7 @@ from siftwork.llm.arrays import ranges, runs
 from siftwork.llm.shingles import shared_tokens, summarize_sets, token_frequency
 from siftwork.operators.components import connected_components
 from siftwork.operators.skew import hot_keys, lookup_join
-from siftwork.runtime import in_memory_rows, materialize, tasks_for
+from siftwork.runtime import in_memory_rows, materialize, tasks_for, tile_side
 
 # For the cost estimate: a shuffled signature costs as much as scanning this many list entries, a task's share of a
 # list is at most this long, and larger sets than this are never cheaper as light ones.
@@ -44,7 +46,7 @@ _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 class NearDuplicates(NamedTuple):
     """``groups`` is ``(doc_id, n_shingles, component_id, class_id)``, where a class holds equal sets.
 
-    ``links`` is ``(a, b, jaccard)`` between classes: enough verified pairs to connect every group.
+    ``links`` is ``(a, b, jaccard)`` between classes: enough verified pairs to connect every group, or all of them.
     """
 
     groups: DataFrame
@@ -52,13 +54,21 @@ class NearDuplicates(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, subset_size: int = 2, boundary: int | None = None
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    subset_size: int = 2,
+    boundary: int | None = None,
+    all_links: bool = False,
 ) -> NearDuplicates:
     """Group the ``(doc_id, text)`` whose sets of ``width``-word shingles are linked by a similarity of ``threshold``.
 
     A group is named after its smallest id, and a similarity exactly at the threshold links. Sets under ``boundary``
     shingles are light; it is chosen by cost unless given, and never changes the groups.
 
+    With ``all_links``, every similar pair of classes is a link, and the groups gain ``n_links``: how many other
+    documents are similar to each, its copies included. Copies are never paired, but n mutually near texts make n² work.
+
     A null or wordless text links with nothing. Rows that share an id are one document, with the smallest of their
     texts. A row without an id is returned, with no group. Other columns are ignored. Texts of any length are compared
     whole. An empty table gives an empty result.
@@ -73,7 +83,7 @@ def jaccard_join(
     classes = materialize(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     sets = shared_tokens(docs, summary, classes, width, plan.threshold)
     signatures = plan.signatures(sets, plan.cheapest_boundary(sets) if boundary is None else boundary)
-    links, components = _connect(plan.blocks(signatures), sets, plan.threshold)
+    links, components = (_link_all if all_links else _connect)(plan.blocks(signatures), sets, plan.threshold)
 
     copied = materialize(classes.where("copies > 1").selectExpr("fingerprint", "doc_id as node"))
     members = summary.select("doc_id", "size", F.when(linkable, F.col("fingerprint")).alias("fingerprint"))
@@ -81,6 +91,8 @@ def jaccard_join(
     groups = lookup_join(members, components, ["node"], ["doc_id"]).selectExpr(
         "doc_id", "size as n_shingles", "coalesce(component, node) as component_id", "node as class_id"
     )
+    if all_links:
+        groups = lookup_join(groups, _link_counts(classes, links), ["class_id"], ["doc_id"]).fillna(0, ["n_links"])
     return NearDuplicates(groups, links)
 
 
@@ -170,17 +182,47 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[
     tile = F.explode(F.when(chunks > 1, F.array(*deals)).otherwise(F.array(deals[0])))
     dealt = members.select("block", tile.alias("tile"), "doc_id", F.col("doc_id").alias("component"))
     bundle = F.pmod(F.xxhash64("block", "tile"), F.lit(4 * tasks_for(spark, total, in_memory_rows(spark))))
-    links = _link_tiles(dealt.withColumn("bundle", bundle), sets, threshold)
+    links = _link_tiles(dealt.withColumn("bundle", bundle), sets, threshold, _spanning_links)
     components = _components(links)
     if largest > limit:
         tiles = _remaining_tiles(members.where(chunks > 1), components, limit)
-        more = _link_tiles(tiles.withColumn("bundle", F.xxhash64("block", "tile")), sets, threshold)
+        more = _link_tiles(tiles.withColumn("bundle", F.xxhash64("block", "tile")), sets, threshold, _spanning_links)
         if not more.isEmpty():
             links = links.union(more)
             components = _components(links)
     return links.distinct(), components
 
 
+def _link_all(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every similar pair and the ``(node, component)``, from tiles that are bounded both in tokens and in sets."""
+    spark = members.sparkSession
+    needed = F.greatest(F.sum("weight") * CHUNKS_PER_TASK / in_memory_rows(spark), F.count("*") / tile_side(spark))
+    work = F.sum("weight") + F.count("*") * F.count("*")
+    sizes = members.groupBy("block").agg(F.ceil(needed).alias("chunks"), work.alias("work"), F.count("*").alias("sets"))
+    blocks = materialize(sizes.where("sets > 1"))
+    uncut = blocks.where("chunks = 1").agg(F.zeroifnull(F.sum("work"))).first()[0]
+    members = lookup_join(members, blocks.select("block", "chunks"), ["block"], ["doc_id"], "inner")
+
+    chunks, own = F.col("chunks"), F.pmod(F.xxhash64("doc_id"), "chunks")
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    met = met.withColumn("tile", F.least(own, "other") * chunks + F.greatest(own, "other"))
+    # Sets with different labels are compared: all of them where a chunk meets itself, and otherwise only across.
+    label = F.when(own == F.col("other"), F.col("doc_id")).otherwise(own)
+    shared = F.pmod(F.xxhash64("block"), F.lit(4 * tasks_for(spark, uncut, in_memory_rows(spark))))
+    bundle = F.when(chunks > 1, F.xxhash64("block", "tile")).otherwise(shared)
+    tiles = met.select("block", "tile", "doc_id", label.alias("component"), bundle.alias("bundle"))
+    links = materialize(_link_tiles(tiles, sets, threshold, _similar_pairs).distinct())
+    return links, _components(links)
+
+
+def _link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored ``(class_id, n_links)``: a member's own copies, and all members of the linked classes."""
+    ends = links.selectExpr("stack(2, a, b, b, a) as (class_id, doc_id)")
+    partners = lookup_join(ends, classes.select("doc_id", "copies"), ["doc_id"], ["class_id"], "inner")
+    linked = partners.select("class_id", "copies").union(classes.where("copies > 1").selectExpr("doc_id", "copies - 1"))
+    return materialize(linked.groupBy("class_id").agg(F.sum("copies").alias("n_links")))
+
+
 def _remaining_tiles(members: DataFrame, components: DataFrame, limit: int) -> DataFrame:
     """Tiles in which each *stray*, a set outside its block's largest group, meets every other set of the block."""
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -197,7 +239,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, limit: int) -> D
     return met.where(own != F.col("other")).select("block", tile.alias("tile"), "doc_id", "component")
 
 
-def _link_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction, find_links: Callable) -> DataFrame:
     def link(bundle: pa.Table) -> pa.Table:
         bundle = bundle.sort_by([(name, "ascending") for name in ("block", "tile", "doc_id")])
         ids, labels, sizes = (bundle[name].to_numpy() for name in ("doc_id", "component", "size"))
@@ -206,13 +248,43 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         links = [
             dict(zip(_LINKS.names, (*sorted(ids[tile][[a, b]]), similarity)))
             for tile in runs(bundle["block"].to_numpy(), bundle["tile"].to_numpy())
-            for a, b, similarity in _spanning_links(tokens[tile], sizes[tile], labels[tile], threshold)
+            for a, b, similarity in find_links(tokens[tile], sizes[tile], labels[tile], threshold)
         ]
         return pa.Table.from_pylist(links, _LINKS)
 
     return materialize(tiles.join(sets, "doc_id").groupBy("bundle").applyInArrow(link, from_arrow_schema(_LINKS)))
 
 
+class _InvertedLists:
+    """For each token, which of the ``members`` of a tile's sets have it."""
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, members: np.ndarray):
+        tokens = np.concatenate([sets[at] for at in members])
+        order = np.argsort(tokens)
+        self.members, self._sizes, self._tokens = members, sizes[members], tokens[order]
+        self._owners = np.repeat(np.arange(len(members)), [len(sets[at]) for at in members])[order]
+
+    def similar(self, tokens: np.ndarray, size: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """The members that reach the threshold with a set, and their similarities."""
+        entries = ranges(self._tokens.searchsorted(tokens, "left"), self._tokens.searchsorted(tokens, "right"))
+        overlap = np.bincount(self._owners[entries], minlength=len(self.members))
+        union = size + self._sizes - overlap
+        hits = np.flatnonzero(overlap * threshold.denominator >= union * threshold.numerator)
+        return self.members[hits], overlap[hits] / union[hits]
+
+
+def _similar_pairs(
+    sets: list[np.ndarray], sizes: np.ndarray, labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, int, float]]:
+    """Each similar pair of sets with different labels, once."""
+    if labels.min() < labels.max():
+        lists = _InvertedLists(sets, sizes, np.flatnonzero(labels > labels.min()))
+        for probe in np.flatnonzero(labels < labels.max()):
+            partners, scores = lists.similar(sets[probe], sizes[probe], threshold)
+            later = labels[partners] > labels[probe]
+            yield from ((probe, partner, score) for partner, score in zip(partners[later], scores[later]))
+
+
 def _spanning_links(
     sets: list[np.ndarray], sizes: np.ndarray, labels: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, int, float]]:
@@ -220,7 +292,7 @@ def _spanning_links(
     waiting = defaultdict(list)
     for at, label in enumerate(labels.tolist()):
         waiting[label].append(at)
-    unreached, frontier, indexed = np.ones(len(sets), bool), [], None
+    unreached, frontier, lists = np.ones(len(sets), bool), [], None
 
     def reach(members: list[int]) -> None:
         unreached[members] = False
@@ -229,20 +301,14 @@ def _spanning_links(
     while len(waiting) > (0 if frontier else 1):
         if not frontier:
             reach(waiting.popitem()[1])
-        if indexed is None or 2 * np.count_nonzero(unreached) < len(indexed):
-            indexed = np.flatnonzero(unreached)
-            tokens = np.concatenate([sets[at] for at in indexed])
-            order = np.argsort(tokens)
-            tokens, owners = tokens[order], np.repeat(np.arange(len(indexed)), [len(sets[at]) for at in indexed])[order]
+        if lists is None or 2 * np.count_nonzero(unreached) < len(lists.members):
+            lists = _InvertedLists(sets, sizes, np.flatnonzero(unreached))
         probe = frontier.pop()
-        entries = ranges(tokens.searchsorted(sets[probe], "left"), tokens.searchsorted(sets[probe], "right"))
-        overlap = np.bincount(owners[entries], minlength=len(indexed))
-        union = sizes[probe] + sizes[indexed] - overlap
-        similar = overlap * threshold.denominator >= union * threshold.numerator
-        for hit in np.flatnonzero(similar & unreached[indexed]):
-            if unreached[indexed[hit]]:
-                reach(waiting.pop(labels[indexed[hit]]))
-                yield probe, indexed[hit], overlap[hit] / union[hit]
+        partners, scores = lists.similar(sets[probe], sizes[probe], threshold)
+        for hit in np.flatnonzero(unreached[partners]):
+            if unreached[partners[hit]]:
+                reach(waiting.pop(labels[partners[hit]]))
+                yield probe, partners[hit], scores[hit]
 
 
 def _components(links: DataFrame) -> DataFrame:

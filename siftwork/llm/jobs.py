@@ -47,6 +47,16 @@ def deduplicate(spark: SparkSession, documents: str, output: str, width: int = 5
     return write_table(kept, f"{output}/documents")
 
 
+def link_similar(
+    spark: SparkSession, documents: str, output: str, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """Save all similar pairs of different texts as ``links``, and each document's class and count as ``groups``."""
+    require_separate(spark, output, [documents])
+    found = jaccard.jaccard_join(TEXTS.read(spark, documents), width, threshold, all_links=True)
+    write_table(found.links, f"{output}/links")
+    return write_table(found.groups, f"{output}/groups")
+
+
 def redact(spark: SparkSession, documents: str, output: str) -> DataFrame:
     """Save the ``documents`` with their secrets masked, and with the spans at which these stood."""
     require_separate(spark, output, [documents])

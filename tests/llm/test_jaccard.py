@@ -76,6 +76,18 @@ def test_blocks_too_large_for_a_task_lose_no_link(spark):
         assert_exact(jaccard_join(documents(spark, enumerate(texts))), texts)
 
 
+def test_all_links_are_the_similar_pairs_of_classes_and_count_every_document(spark):
+    texts = [*families(5), None, ""]
+    sets = [shingles(text, 5) for text in texts]
+    scores = [{at: len(a & b) / len(a | b) for at, b in enumerate(sets) if a & b} for a in sets]
+    partners = [[b for b, score in own.items() if score >= 0.75 and b != a] for a, own in enumerate(scores)]
+    firsts = {sets.index(own) for own in sets}
+    with configured(spark, {runtime.TILE_SIDE: 6, runtime.SMALL_BYTES: 0}):
+        found = jaccard_join(documents(spark, [*enumerate(texts), (None, texts[0])]), all_links=True)
+        assert_same_rows(found.links, [(a, b, scores[a][b]) for a in firsts for b in firsts & {*partners[a]} if a < b])
+        assert_same_rows(found.groups.select("doc_id", "n_links"), [*enumerate(map(len, partners)), (None, 0)])
+
+
 def test_small_sets_of_common_tokens_are_light_and_large_sets_heavy(spark):
     dice = random.Random(2)
     texts = [" ".join(dice.sample("abcdefghijklmnopqrstuvwx", 12)) for _ in range(9000)]
@@ -105,8 +117,9 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in set(groups.values())])
 
 
-def test_no_documents(spark):
-    assert jaccard_join(documents(spark, [])).groups.collect() == []
+@pytest.mark.parametrize("all_links", [False, True])
+def test_no_documents(spark, all_links):
+    assert jaccard_join(documents(spark, []), all_links=all_links).groups.collect() == []
 
 
 def test_the_report_agrees_with_sql(spark, sample_folder):
