@@ -17,6 +17,7 @@ from tests.llm.test_packing import vocabulary
         ("identify-languages --documents {docs} --labelled {labelled}", "documents", "lang_pred", ["en"] * 3),
         ("judge-quality --documents {labelled}", "verdicts", "n_words", [2]),
         ("deduplicate --documents {docs}", "documents", "doc_id", [0, 2]),
+        ("link-similar --documents {docs}", "groups", "n_links", [0, 1, 1]),
         ("redact --documents {docs}", "documents", "text", ["A b", "a b", "token=[REDACTED]"]),
         ("mix --documents {docs} --labels {labels} --weights web=1", "rates", "copies", [1, 1, 1]),
         ("find-neighbours --vectors {vectors} --queries {vectors} --count 1", "neighbours", "vec_id", [0, 1]),
