@@ -15,8 +15,9 @@ from siftwork.operators.corrections import apply_row_decisions
 from siftwork.operators.hits import clean_labels, ensure_labels
 from siftwork.operators.joins import semi_join
 from siftwork.plans.features import Profiles, combined_profile
+from siftwork.plans.people import require_same_rows
 from siftwork.runtime import materialize
-from siftwork.sources.files import require_separate
+from siftwork.sources.files import first_data_file, require_separate
 from siftwork.sources.search_results import ACCOUNT, REPOSITORY
 from siftwork.sources.tables import ENTITY_DECISIONS, FEATURE_DECISIONS, PEOPLE_ROWS, ROW_DECISIONS
 from siftwork.sources.versions import Versions
@@ -41,10 +42,15 @@ def follow_entity_decisions(
 def follow_row_decisions(
     spark: SparkSession, decisions: str, people: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Save the people table with all corrections so far under ``snapshots`` after each batch; return the last."""
+    """Save the people table with all corrections so far under ``snapshots`` after each batch; return the last.
+
+    A restart is refused if an answered ``row_id`` names another row than it did at the start before.
+    """
     require_separate(spark, output, [decisions, people])
     rows = PEOPLE_ROWS.read(spark, people)
     stream = ROW_DECISIONS.read_stream(spark, decisions, pace.files_per_batch)
+    answered = ROW_DECISIONS.read_if_given(spark, decisions if first_data_file(spark, decisions) else None)
+    require_same_rows(rows, answered, output)
     return _follow(stream, output, lambda log: log.distinct(), partial(apply_row_decisions, rows), pace)
 
 

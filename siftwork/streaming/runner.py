@@ -54,20 +54,23 @@ class MergedTable:
     """A stored table to which a batch adds only its own changes, so that its cost does not grow with the table.
 
     ``merge`` combines the changes when the table is read, and must give the same result however they are grouped.
-    Every ``compact_every`` batches the merged table is saved, and later reads start from there.
+    Every ``compact_every`` batches are merged into one run, as many runs into a longer one, and so on. So both the
+    rewrites of a row and the parts of a read grow only with the logarithm of the number of batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, merge: Step = lambda rows: rows, compact_every: int = 16):
+        if compact_every < 2:
+            raise ValueError("A run merges at least two parts.")
         self.changes = Versions(spark, f"{folder}/changes")
-        self._compacted = Versions(spark, f"{folder}/compacted")
+        self._runs = Versions(spark, f"{folder}/runs_of_{compact_every}")
         self._merge = merge
         self._compact_every = compact_every
 
     def add(self, rows: DataFrame, number: int) -> DataFrame:
         """Save and return the merged changes of one batch, unless they were saved before."""
         saved = self.changes.write(self._merge(rows), number)
-        if number and number % self._compact_every == 0:
-            self._compacted.write(self.read(number), number)
+        if (length := self._run_length(number)) > 1:
+            self._runs.write(self.read(number, after=number - length), number)
         return saved
 
     def current(self) -> DataFrame:
@@ -77,16 +80,25 @@ class MergedTable:
             raise FileNotFoundError(f"No batch has been saved in {self.changes.folder} yet.")
         return self.read(max(numbers))
 
-    def read(self, through: int) -> DataFrame | None:
-        """The table after batch ``through``, or ``None`` if no batch had been added by then."""
-        compacted = [version for version in self._compacted.complete().items() if version[0] <= through][-1:]
-        start = compacted[0][0] if compacted else -1
-        parts = compacted + [version for version in self.changes.complete().items() if start < version[0] <= through]
+    def read(self, through: int, after: int = -1) -> DataFrame | None:
+        """The merged batches up to ``through`` that came ``after`` a number, or ``None`` if there are none."""
+        changes, runs, parts = self.changes.complete(), self._runs.complete(), []
+        while through > after:
+            parts.append(runs.get(through) or changes.get(through))
+            through -= self._run_length(through) if through in runs else 1
+        parts = [location for location in reversed(parts) if location]
         if not parts:
             return None
-        rows = self.changes.read(*(location for _, location in parts))
+        rows = self.changes.read(*parts)
         return self._merge(rows) if len(parts) > 1 else rows
 
+    def _run_length(self, number: int) -> int:
+        """The batches in the run that ends with ``number``: the highest power of ``compact_every`` dividing it."""
+        length = 1
+        while number and number % (length * self._compact_every) == 0:
+            length *= self._compact_every
+        return length
+
 
 class KeyedState:
     """What a job must remember of earlier batches, in buckets by ``key``, so that a batch costs what it touches.

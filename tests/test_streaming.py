@@ -119,10 +119,33 @@ def test_compaction_changes_no_result(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), compact_every=2)
     for number in (1, 2, 2, 3, 4, 5):
         table.add(spark.range(number, number + 1), number)
-    assert list(Versions(spark, str(tmp_path / "compacted")).complete()) == [2, 4]
+    assert list(Versions(spark, str(tmp_path / "runs_of_2")).complete()) == [2, 4]
     assert [table.read(number).first().id for number in range(1, 6)] == [1, 3, 6, 10, 15]
 
 
+def test_compaction_leaves_longer_runs_alone(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), compact_every=2)
+    for number in range(8):
+        table.add(spark.range(number, number + 1), number)
+    assert sorted(Versions(spark, str(tmp_path / "runs_of_2")).latest().collect()) == [(5,), (6,)]
+    assert sorted(row.id for row in table.current().collect()) == list(range(8))
+    assert len({file.rpartition("/")[0] for file in table.current().inputFiles()}) == 4
+
+
+def test_a_restart_on_renumbered_people_is_refused(spark, tmp_path):
+    store(tables.ROW_DECISIONS, [{"seq": 1, "row_id": 0, "corrected_name": "Ada L"}], tmp_path / "inbox" / "1.parquet")
+
+    def follow(*names: str):
+        people = tmp_path / f"{'-'.join(names)}.parquet"
+        store(tables.PEOPLE_ROWS, [{"row_id": at, "name": name} for at, name in enumerate(names)], people)
+        return decisions.follow_row_decisions(spark, str(tmp_path / "inbox"), str(people), str(tmp_path / "out"))
+
+    follow("Ada", "Bo")
+    follow("Ada", "Cy")
+    with pytest.raises(ValueError, match="1 answered rows have changed"):
+        follow("Bo", "Ada")
+
+
 def test_a_batch_reads_and_compacts_only_the_state_of_its_keys(spark, tmp_path):
     open_state = partial(KeyedState, spark, str(tmp_path), F.col("key"), compact_every=3)
     with configured(spark, {runtime.STATE_BUCKETS: 8}):
