@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from siftwork.llm.arrays import ranges, runs
+from siftwork.llm.arrays import ranges, run_bounds, runs
 from siftwork.llm.shingles import shared_tokens, summarize_sets, token_frequency
 from siftwork.operators.components import connected_components
 from siftwork.operators.skew import hot_keys, lookup_join
@@ -39,6 +39,8 @@ LONGEST_LIST = 5000
 LARGEST_BOUNDARY = 4096
 # The work in a chunk can grow with the square of its size, so it holds only this part of what a task could.
 CHUNKS_PER_TASK = 8
+# A token that one in this many sets of a tile has is cheaper as a bit of every set than as a list.
+DENSE_ONE_IN = 32
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 
@@ -77,7 +79,7 @@ def jaccard_join(
         raise ValueError("The join needs a positive width and subset size, and a threshold above 0 and up to 1.")
     plan = _Filters(Fraction(threshold).limit_denominator(10**6), subset_size)
     docs = _one_text_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    summary = summarize_sets(docs, width)
+    summary = summarize_sets(docs, width, plan.threshold)
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     classes = summary.where(linkable).groupBy("fingerprint", "size")
     classes = materialize(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
@@ -256,18 +258,35 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction, find_lin
 
 
 class _InvertedLists:
-    """For each token, which of the ``members`` of a tile's sets have it."""
+    """For each token, which of the ``members`` of a tile's sets have it.
+
+    Among near copies almost every list holds almost every set, so the long lists are kept as bits, 64 tokens a word.
+    """
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, members: np.ndarray):
         tokens = np.concatenate([sets[at] for at in members])
         order = np.argsort(tokens)
-        self.members, self._sizes, self._tokens = members, sizes[members], tokens[order]
+        self._bounds = run_bounds(tokens[order])
+        self.members, self._sizes, self._tokens = members, sizes[members], tokens[order[self._bounds[:-1]]]
         self._owners = np.repeat(np.arange(len(members)), [len(sets[at]) for at in members])[order]
+        lengths = np.diff(self._bounds)
+        self._dense = lengths * DENSE_ONE_IN >= len(members)
+        self._bit = np.cumsum(self._dense) - 1
+        has = np.zeros((len(members), (np.count_nonzero(self._dense) // 64 + 1) * 64), bool)
+        entries = np.repeat(self._dense, lengths)
+        has[self._owners[entries], np.repeat(self._bit, lengths)[entries]] = True
+        self._words = np.packbits(has, axis=1).view(np.uint64).T.copy()
 
     def similar(self, tokens: np.ndarray, size: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """The members that reach the threshold with a set, and their similarities."""
-        entries = ranges(self._tokens.searchsorted(tokens, "left"), self._tokens.searchsorted(tokens, "right"))
-        overlap = np.bincount(self._owners[entries], minlength=len(self.members))
+        places = self._tokens.searchsorted(tokens)
+        places = places[self._tokens.take(places, mode="clip") == tokens]
+        dense, has = self._dense[places], np.zeros(64 * len(self._words), bool)
+        has[self._bit[places[dense]]] = True
+        overlap = np.bitwise_count(self._words & np.packbits(has).view(np.uint64)[:, None]).sum(axis=0, dtype=np.int64)
+        if len(listed := places[~dense]):
+            entries = ranges(self._bounds[listed], self._bounds[listed + 1])
+            overlap += np.bincount(self._owners[entries], minlength=len(self.members))
         union = size + self._sizes - overlap
         hits = np.flatnonzero(overlap * threshold.denominator >= union * threshold.numerator)
         return self.members[hits], overlap[hits] / union[hits]
@@ -292,6 +311,8 @@ def _spanning_links(
     waiting = defaultdict(list)
     for at, label in enumerate(labels.tolist()):
         waiting[label].append(at)
+    # The largest group is started from last, which spares all its sets the search if nothing has reached it.
+    waiting = dict(sorted(waiting.items(), key=lambda group: -len(group[1])))
     unreached, frontier, lists = np.ones(len(sets), bool), [], None
 
     def reach(members: list[int]) -> None:

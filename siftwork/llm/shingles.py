@@ -3,6 +3,10 @@
 A corpus has about as many shingles as words, and most occur once. So they are shuffled as packed blocks of 64-bit
 hashes instead of rows, counted bucket by bucket, and only the shared ones travel back to their documents. Each returns
 as a *token*: a number of its own whose high bits say how common it is, so that sorted tokens are rarest first.
+
+Every bucket of the census answers to every other, so a much cheaper screen first finds the sets that cannot have a
+partner. It counts *marks*, the shortened hashes of the shingles in one range of hash values. A mark that occurs once
+proves its shingle unshared. Any other shingle is taken for shared, so no set that has a partner is screened out.
 """
 
 from collections.abc import Iterator
@@ -13,25 +17,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from siftwork.llm.arrays import distinct, portions, run_bounds, runs, split_words
+from siftwork.operators.skew import lookup_join
 from siftwork.runtime import in_memory_rows, materialize, tasks_for
 
 HASHED_BYTES = 4 << 20
 MAX_HOT_SHINGLES = 1 << 18
 # A shingle is reported as frequent by each portion of text in which this many documents have it.
 FREQUENT_IN_PORTION = 3
+# The marked range of hash values is wider by this much than the part of a set that may be unshared.
+MARKED_MARGIN = Fraction(1, 8)
+# Counting this many marks takes about the memory of one narrow row.
+MARKS_PER_ROW = 2
 
 # A token holds, from the top: whether the shingle is hot, twice the binary logarithm of its count, a serial number.
 _HOT_BIT, _SERIAL_BITS = 62, 54
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A mark's lane chooses its bucket, so only the key has to travel there.
+_MARK = np.dtype([("key", "<u4"), ("lane", "<u2")])
 
 _SUMMARY = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "fingerprint": pa.binary(), "frequent": pa.list_(pa.int64())}
+    {
+        "doc_id": pa.int64(),
+        "size": pa.int64(),
+        "fingerprint": pa.binary(),
+        "frequent": pa.list_(pa.int64()),
+        "marked": pa.int64(),
+        "marks": pa.binary(),
+    }
 )
+_REPEATS = pa.schema({"doc_id": pa.int64(), "repeated": pa.int64()})
 _BLOCKS = pa.schema({"bucket": pa.int32(), "values": pa.binary(), "owners": pa.binary()})
 _SETS = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "tokens": pa.list_(pa.int64())})
 
@@ -55,8 +75,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def summarize_sets(docs: DataFrame, width: int) -> DataFrame:
-    """The stored ``(doc_id, size, fingerprint, frequent)`` of each set; equal sets have equal 128-bit fingerprints."""
+def summarize_sets(docs: DataFrame, width: int, share: Fraction = Fraction(3, 4)) -> DataFrame:
+    """The stored ``(doc_id, size, fingerprint, frequent, marked, marks)`` of each set.
+
+    Equal sets have equal 128-bit fingerprints. The ``marked`` many ``marks`` are enough to screen for ``share``.
+    """
+    last_marked = int(min(1 - share + MARKED_MARGIN, 1) * (2**64 - 1)) - 2**63
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _hashed(batches, width):
@@ -66,19 +90,24 @@ def summarize_sets(docs: DataFrame, width: int) -> DataFrame:
             found = np.flatnonzero(_places(shingles, repeated) >= 0)
             frequent = pa.ListArray.from_arrays(np.searchsorted(found, np.r_[0, np.cumsum(sizes)]), shingles[found])
             fingerprints = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
-            yield pa.record_batch([ids, sizes, fingerprints, frequent], schema=_SUMMARY)
+            chosen = np.flatnonzero(shingles <= last_marked)
+            bounds, packed = np.searchsorted(chosen, np.r_[0, np.cumsum(sizes)]), _marks(shingles[chosen])
+            marks = [packed[start:end] for start, end in pairwise((bounds * _MARK.itemsize).tolist())]
+            yield pa.record_batch([ids, sizes, fingerprints, frequent, np.diff(bounds), marks], schema=_SUMMARY)
 
     return materialize(docs.mapInArrow(summarize, from_arrow_schema(_SUMMARY)))
 
 
 def shared_tokens(docs: DataFrame, summary: DataFrame, wanted: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """The stored ``(doc_id, size, tokens)`` of the ``wanted`` ``(doc_id, size)`` that share ``share`` of their set.
+    """The stored ``(doc_id, size, tokens)`` of the ``wanted`` ids that share ``share`` of their set among themselves.
 
     Hot shingles are known to be shared, so they are dealt out by document and never meet in one bucket.
     """
     spark = docs.sparkSession
-    buckets = tasks_for(spark, summary.agg(F.sum("size")).first()[0] or 0, in_memory_rows(spark))
     hot = spark.sparkContext.broadcast(_hot_shingles(summary))
+    wanted = _screen(summary, wanted, hot, share)
+    docs = lookup_join(docs, wanted.select("doc_id"), ["doc_id"], ["doc_id"], "left_semi")
+    buckets = tasks_for(spark, wanted.agg(F.sum("size")).first()[0] or 0, in_memory_rows(spark))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _hashed(batches, width):
@@ -110,13 +139,11 @@ def shared_tokens(docs: DataFrame, summary: DataFrame, wanted: DataFrame, width:
         lists = [np.sort(tokens[order[starts[at] : ends[at]]]) for at in kept]
         return pa.table([ids[kept], sizes[kept], lists], schema=_SETS)
 
-    def by_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
-
     blocks = from_arrow_schema(_BLOCKS)
-    counted = by_bucket(docs.where("doc_id is not null").mapInArrow(post, blocks)).applyInArrow(count, blocks)
-    homes = by_bucket(wanted.select(_home(F.col("doc_id"), buckets).cast("int").alias("bucket"), "doc_id", "size"))
-    return materialize(by_bucket(counted).cogroup(homes).applyInArrow(assemble, from_arrow_schema(_SETS)))
+    counted = _by_bucket(docs.mapInArrow(post, blocks), buckets).applyInArrow(count, blocks)
+    homes = wanted.select(_home(F.col("doc_id"), buckets).cast("int").alias("bucket"), "doc_id", "size")
+    met = _by_bucket(counted, buckets).cogroup(_by_bucket(homes, buckets))
+    return materialize(met.applyInArrow(assemble, from_arrow_schema(_SETS)))
 
 
 def token_frequency(token: Column) -> Column:
@@ -124,6 +151,44 @@ def token_frequency(token: Column) -> Column:
     return F.pow(2.0, F.shiftright(token, _SERIAL_BITS) % (1 << _HOT_BIT - _SERIAL_BITS) / 2)
 
 
+def _screen(summary: DataFrame, wanted: DataFrame, hot: Broadcast, share: Fraction) -> DataFrame:
+    """The stored ``(doc_id, size)`` of the ``wanted`` ids, except those proven to share less than ``share``."""
+    spark = summary.sparkSession
+    summary, at_once = summary.where("doc_id is not null"), MARKS_PER_ROW * in_memory_rows(spark)
+    buckets = tasks_for(spark, summary.agg(F.sum("marked")).first()[0] or 0, at_once)
+
+    def is_hot(keys: np.ndarray) -> np.ndarray:
+        return _places(keys, hot.value[0].astype(np.uint32)) >= 0
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["marks"], at_once * _MARK.itemsize):
+                marks = np.frombuffer(b"".join(batch["marks"][rows].to_pylist()), _MARK)
+                owners = np.repeat(batch["doc_id"][rows].to_numpy(), batch["marked"][rows].to_numpy())
+                keys, bucket = marks["key"].copy(), marks["lane"].astype(np.int32) % buckets
+                salted = np.flatnonzero(is_hot(keys))
+                bucket[salted] = _home(owners[salted], buckets)
+                yield _pack(bucket, keys, owners)
+
+    def count(blocks: pa.Table) -> pa.Table:
+        keys, owners = _unpack(blocks, np.uint32)
+        # Sorting keys with their places in the low half is several times faster than ``np.argsort``.
+        placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+        keys = (placed >> 32).astype(np.uint32)
+        again = keys[1:] == keys[:-1]
+        repeated = np.r_[False, again] | np.r_[again, False] | is_hot(keys)
+        ids, counts = np.unique(owners[placed[repeated].astype(np.uint32)], return_counts=True)
+        return pa.table([ids, counts], schema=_REPEATS)
+
+    blocks = summary.select("doc_id", "marked", "marks").mapInArrow(post, from_arrow_schema(_BLOCKS))
+    counted = _by_bucket(blocks, buckets).applyInArrow(count, from_arrow_schema(_REPEATS))
+    repeats = counted.groupBy("doc_id").agg(F.sum("repeated").alias("repeated"))
+    sets = summary.join(wanted.select("doc_id"), "doc_id", "left_semi").join(repeats, "doc_id", "left")
+    most_shared = F.col("size") - F.col("marked") + F.zeroifnull("repeated")
+    possible = most_shared * share.denominator >= F.col("size") * share.numerator
+    return materialize(sets.where(possible).select("doc_id", "size"))
+
+
 def _hot_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that could overfill a bucket, and their tokens. The counts are lower bounds, so the bar is low."""
     counts = summary.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
@@ -132,6 +197,12 @@ def _hot_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return top["shingle"].to_numpy(), _tokens(top["count"].to_numpy(), np.arange(len(top))[::-1]) | 1 << _HOT_BIT
 
 
+def _marks(shingles: np.ndarray) -> bytes:
+    marks = np.empty(len(shingles), _MARK)
+    marks["key"], marks["lane"] = shingles, shingles >> 32
+    return marks.tobytes()
+
+
 def _tokens(counts: np.ndarray, serials: np.ndarray) -> np.ndarray:
     return (2 * np.log2(counts)).astype(np.int64) << _SERIAL_BITS | serials
 
@@ -152,6 +223,10 @@ def _home(doc_id: Column | np.ndarray, buckets: int) -> Column | np.ndarray:
     return (doc_id % prime + prime) * 950_706_376 % prime % buckets
 
 
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
 def _pack(buckets: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     """One block per bucket. The order within it is kept, since runs of one owner compress to almost nothing."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
@@ -160,5 +235,6 @@ def _pack(buckets: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.Rec
     return pa.record_batch([[buckets[rows[0]] for rows in blocks], *packed], schema=_BLOCKS)
 
 
-def _unpack(blocks: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(blocks[name].to_pylist()), np.int64) for name in ("values", "owners")]
+def _unpack(blocks: pa.Table, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    values, owners = (b"".join(blocks[name].to_pylist()) for name in ("values", "owners"))
+    return np.frombuffer(values, kind), np.frombuffer(owners, np.int64)

@@ -4,12 +4,15 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from siftwork import runtime
 from siftwork.llm import jaccard, queries, queries_sql
+from siftwork.llm.arrays import ranges
 from siftwork.llm.jaccard import drop_near_duplicates, jaccard_join
 from siftwork.llm.shingles import shared_tokens, shingle_sets, summarize_sets
 from tests import brute_force
@@ -105,6 +108,38 @@ def test_a_large_group_of_near_copies_needs_few_links(spark):
     assert found.links.count() < 10 * 3000
 
 
+def test_texts_without_a_partner_add_no_bucket_to_the_census(spark):
+    texts = [" ".join(f"{text}-{word}" for word in range(200)) for text in range(300)]
+    docs = documents(spark, enumerate([*texts, f"{texts[0]} more"]))
+    watched = mock.patch.object(type(docs), "repartitionById", autospec=True, side_effect=type(docs).repartitionById)
+    with configured(spark, {runtime.IN_MEMORY_ROWS: 2000}), watched as dealt:
+        summary = summarize_sets(docs, 5)
+        sets = shared_tokens(docs, summary, summary, 5, Fraction(3, 4))
+    assert_same_rows(sets.selectExpr("doc_id", "size", "size(tokens)"), [(0, 196, 196), (300, 197, 196)])
+    assert dealt.call_args.args[1] == spark.sparkContext.defaultParallelism
+
+
+def test_the_screen_keeps_a_set_whose_unshared_shingles_are_all_marked(spark):
+    words = [f"word{at}" for at in range(400)]
+    by_hash = [word for _, word in sorted(zip(np.concatenate(shingle_sets(pa.array(words), 1)), words))]
+    for unshared, kept in [(100, [(0,), (1,)]), (101, [])]:
+        docs = documents(spark, enumerate([" ".join(by_hash), " ".join(by_hash[unshared:])]))
+        summary = summarize_sets(docs, 1)
+        assert_same_rows(shared_tokens(docs, summary, summary, 1, Fraction(3, 4)).select("doc_id"), kept)
+
+
+def test_overlaps_of_near_copies_are_exact_without_scanning_their_common_tokens():
+    dice = random.Random(5)
+    sets = [{*dice.sample(range(300), 270), *dice.sample(range(300, 3000), 10)} for _ in range(200)]
+    tokens, sizes = [np.array(sorted(own)) for own in sets], np.full(200, 280)
+    lists = jaccard._InvertedLists(tokens, sizes, np.arange(1, 200))
+    with mock.patch.object(jaccard, "ranges", side_effect=ranges) as scans:
+        found = dict(zip(*lists.similar(tokens[0], 280, Fraction(3, 4))))
+    scores = {at: len(sets[0] & sets[at]) / len(sets[0] | sets[at]) for at in range(1, 200)}
+    assert found and found == {at: score for at, score in scores.items() if score >= 0.75}
+    assert sum(len(ranges(*scan.args)) for scan in scans.call_args_list) < 200
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(4), 100_000)
     rows = [(1, None), (2, ""), (3, " "), (4, "A b"), (5, "a\tB"), (5, "a\tB"), (6, "z"), (6, "a b"), (None, "a b")]
