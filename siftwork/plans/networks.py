@@ -41,13 +41,18 @@ def write_person_network(nodes: DataFrame, links: DataFrame, folder: str) -> Non
 
 
 def read_edges(spark: SparkSession, folder: str, attributes: Sequence[str] = ()) -> DataFrame:
-    """``(source, target, weight)`` of a written graph, each end a struct of its site, label and text ``attributes``."""
-    nodes, edges = map(materialize, read_gexf(spark, folder, dict.fromkeys(["site", *attributes], "string")))
-    joined = edges
-    for end in ("source", "target"):
-        described = nodes.select(F.col("id").alias(end), F.struct("site", "label", *attributes).alias(f"{end}_node"))
-        joined = lookup_join(joined, described, [end], ["id"], hot=hot_keys(edges, [end]))
-    return joined.selectExpr("source_node as source", "target_node as target", "weight")
+    """``(source, target, weight)`` of a written graph, each end a struct of its site, label and text ``attributes``.
+
+    Edges far outnumber nodes, so an edge is stored and shuffled as no more than two packed ends and its weight.
+    """
+    nodes, edges = read_gexf(spark, folder, dict.fromkeys(["site", *attributes], "string"))
+    nodes, names = materialize(nodes.withColumn("id", _packed("id"))), ["site", "label", *attributes]
+    joined = edges = materialize(edges.select(_packed("source"), _packed("target"), "weight"))
+    for end, other in (("target", "source"), ("source", "target_label")):
+        described = nodes.select(F.col("id").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in names))
+        joined = lookup_join(joined, described, [end], [other], hot=hot_keys(edges, [end]))
+    ends = {end: F.struct(*(F.col(f"{end}_{name}").alias(name) for name in names)) for end in ("source", "target")}
+    return joined.withColumns(ends).select(*ends, "weight")
 
 
 def export_affiliation_graph(spark: SparkSession, people: str, output: str) -> DataFrame:
@@ -87,5 +92,11 @@ def _node_id(side: int | Column, label: str) -> Column:
     return element_id("site", F.lit(side).cast("long"), label)
 
 
+def _packed(name: str) -> Column:
+    """The 16 bytes that an ``element_id`` spells out."""
+    halves = (F.lpad(F.substring_index(name, "-", half), 16, "0") for half in (1, -1))
+    return F.unhex(F.concat(*halves)).alias(name)
+
+
 def _identified(nodes: DataFrame) -> DataFrame:
     return nodes.select(_node_id(F.col("bipartite"), "label").alias("id"), "*")

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from siftwork import runtime
@@ -15,6 +17,7 @@ from siftwork.operators.components import connected_components
 from siftwork.operators.cooccurrence import cooccurrence_edges
 from siftwork.operators.graphs import Side, bipartite_from_events, unipartite_graph
 from siftwork.operators.neighbours import count_neighbours, estimate_neighbours
+from siftwork.plans import networks
 from siftwork.queries import loans, loans_sql, people, people_sql
 from siftwork.sources.tables import BORROW_EVENTS
 from tests.conftest import data_folder
@@ -128,6 +131,18 @@ def test_communities_hold_most_of_the_weight(spark, scale):
     assert communities.modularity(found, members).first().modularity == pytest.approx(exact)
 
 
+def test_edges_read_back_from_a_document_are_stored_compactly(spark, tmp_path):
+    sites = spark.range(20_000).selectExpr("string(id) as site")
+    nodes = sites.selectExpr("site", "0L as bipartite", "explode(array('a', 'b')) as label", "'' description", "'' url")
+    links = sites.selectExpr("site", "'a' as source", "'b' as target", "1 + int(site) % 3 as weight")
+    networks.write_person_network(nodes, links, str(tmp_path / "graph"))
+    edges = networks.read_edges(spark, str(tmp_path / "graph"))
+    found = edges.selectExpr("target.site", "source.label as a", "target.label as b", "int(weight)")
+    assert_same_rows(found, links.collect())
+    files = [Path(file.removeprefix("file:")) for file in edges.inputFiles()]
+    assert 0 < sum(file.stat().st_size for file in files if "weight" in pq.read_schema(file).names) < 50 * 20_000
+
+
 def test_a_bestseller_does_not_merge_branches_and_large_branches_are_cut(spark):
     dice = random.Random(3)
     branch = {member: min(member // 20, 3) for member in range(130)}
