@@ -70,8 +70,8 @@ def _propagate(
     """Each node's next ``label``, and whether it ``moved``."""
     tallies = lookup_join(members, labels, ["node"], ["group"], hot=hot_nodes).groupBy("group", "label").count()
     leaders = tallies.groupBy("group").agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("size"))
-    # Votes grow more slowly than groups do, so that one bestseller does not outweigh all of a member's other books.
-    weight = F.col("top.count") / F.sqrt("size")
+    # Votes grow with the logarithm of a group's size, so that one bestseller does not outweigh a member's other books.
+    weight = F.col("top.count") / F.col("size") * F.log1p("size")
     votes = leaders.select("group", "top.label", weight.cast("decimal(24, 12)").alias("weight"))
     offers = lookup_join(members, votes, ["group"], ["node"], hot=hot_groups).groupBy("node", "label").sum("weight")
     chosen = offers.groupBy("node").agg(F.max(F.struct("sum(weight)", "label"))["label"].alias("next"))
