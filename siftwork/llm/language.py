@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,6 +23,8 @@ TRAINING_TASKS = 8
 MIN_STEPS_PER_EPOCH = 1000
 # One distinct text in this many is set aside for calibration.
 CALIBRATION_FOLDS = 5
+# The tasks' models are averaged in slices of this many parameters, so that no process holds them all.
+SLICE_PARAMETERS = 1 << 14
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -86,7 +88,7 @@ def train_language_model(
     if not outside:
         return model
     tasks = min(TRAINING_TASKS, 1 + sum(outside.values()) // (50 * len(outside)))
-    training = sample.where(~set_aside).withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks)))
+    training = sample.where(~set_aside).withColumn("task", F.pmod(F.xxhash64("draw"), F.lit(tasks)).cast("int"))
     for epoch in range(epochs):
         model = _train_epoch(training, model, learning_rate * (1 - epoch / epochs), epoch)
     return _calibrate(sample.where(set_aside), model, error_cost)
@@ -155,16 +157,28 @@ def _train_epoch(training: DataFrame, model: LanguageModel, rate: float, epoch:
             # The step is normalised, so that a text's mean embedding moves equally far whatever its length.
             embeddings[buckets] = rows - np.outer(rate * shares / (shares @ shares), weights @ error)
             weights -= np.outer(rate * hidden / max(hidden @ hidden, 1), error)
-        return pa.table({"embeddings": [embeddings.tobytes()], "weights": [weights.tobytes()]})
-
-    trained = training.groupBy("task").applyInArrow(descend, "embeddings binary, weights binary").collect()
+        parameters = np.concatenate([embeddings, weights], axis=None)
+        starts = range(0, len(parameters), SLICE_PARAMETERS)
+        slices = [parameters[start : start + SLICE_PARAMETERS].tobytes() for start in starts]
+        numbers = np.arange(len(slices), dtype=np.int32)
+        return pa.table({"task": pa.repeat(share["task"][0], len(slices)), "slice": numbers, "values": slices})
+
+    def average(copies: pa.Table) -> pa.Table:
+        values = [np.frombuffer(own, np.float32) for own in copies.sort_by("task")["values"].to_pylist()]
+        mean = np.mean(values, axis=0, dtype=float).astype(np.float32)
+        return pa.table({"slice": copies["slice"][:1], "values": [mean.tobytes()]})
+
+    trained = _by_number(training, "task").applyInArrow(descend, "task int, slice int, values binary")
+    averaged = _by_number(trained, "slice").applyInArrow(average, "slice int, values binary").collect()
     shared.unpersist()
+    parameters = np.concatenate([np.frombuffer(values, np.float32) for _, values in sorted(averaged)])
+    embeddings = parameters[: model.embeddings.size].reshape(model.embeddings.shape)
+    return replace(model, embeddings=embeddings, weights=parameters[embeddings.size :].reshape(model.weights.shape))
 
-    def average(name: str) -> np.ndarray:
-        mean = np.mean([np.frombuffer(row[name], np.float32) for row in trained], axis=0, dtype=float)
-        return mean.astype(np.float32).reshape(getattr(model, name).shape)
 
-    return replace(model, embeddings=average("embeddings"), weights=average("weights"))
+def _by_number(rows: DataFrame, number: str) -> GroupedData:
+    """Numbered groups, dealt to the training tasks in turn. A hash would give some tasks several and most none."""
+    return rows.repartitionById(TRAINING_TASKS, number).groupBy(number)
 
 
 def _calibrate(unseen: DataFrame, model: LanguageModel, error_cost: float) -> LanguageModel:

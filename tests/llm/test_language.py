@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -49,6 +50,20 @@ def test_training_does_not_depend_on_the_partitions(examples, model):
     assert train_language_model(examples.repartition(7)).weights == pytest.approx(model.weights)
 
 
+def test_only_the_averaged_model_is_collected(examples, model):
+    received, collect = [], type(examples).collect
+
+    def watch(frame):
+        rows = collect(frame)
+        received.append(sum(len(value) for row in rows for value in row if isinstance(value, (bytes, bytearray))))
+        return rows
+
+    with mock.patch.object(type(examples), "collect", watch):
+        again = train_language_model(examples)
+    assert np.array_equal(again.embeddings, model.embeddings)
+    assert max(received) == model.embeddings.nbytes + model.weights.nbytes
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     dice = random.Random(5)
     spoken = dice.choices(["kal", "vør"], k=3000)
