@@ -7,6 +7,8 @@ as a *token*: a number of its own whose high bits say how common it is, so that
 Every bucket of the census answers to every other, so a much cheaper screen first finds the sets that cannot have a
 partner. It counts *marks*, the shortened hashes of the shingles in one range of hash values. A mark that occurs once
 proves its shingle unshared. Any other shingle is taken for shared, so no set that has a partner is screened out.
+A bucket answers with one bit per mark, and the bits are added up per document only once they are back together. Sums
+per document from each bucket would grow with the documents times the buckets.
 """
 
 from collections.abc import Iterator
@@ -51,7 +53,11 @@ _SUMMARY = pa.schema(
         "marks": pa.binary(),
     }
 )
-_REPEATS = pa.schema({"doc_id": pa.int64(), "repeated": pa.int64()})
+# The sets of a portion, how many marks each has sent, and the bucket of every mark. One block per portion carries it.
+_ROSTER = pa.struct({**dict.fromkeys(("ids", "sizes", "sent"), pa.list_(pa.int64())), "routes": pa.binary()})
+_MARK_BLOCKS = pa.schema({"bucket": pa.int32(), "portion": pa.int64(), "roster": _ROSTER, "keys": pa.binary()})
+_ANSWERS = pa.schema({"bucket": pa.int32(), "portion": pa.int64(), "roster": _ROSTER, "once": pa.binary()})
+_SIZES = pa.schema({"doc_id": pa.int64(), "size": pa.int64()})
 _BLOCKS = pa.schema({"bucket": pa.int32(), "values": pa.binary(), "owners": pa.binary()})
 _SETS = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "tokens": pa.list_(pa.int64())})
 
@@ -152,41 +158,65 @@ def token_frequency(token: Column) -> Column:
 
 
 def _screen(summary: DataFrame, wanted: DataFrame, hot: Broadcast, share: Fraction) -> DataFrame:
-    """The stored ``(doc_id, size)`` of the ``wanted`` ids, except those proven to share less than ``share``."""
+    """The stored ``(doc_id, size)`` of the ``wanted`` ids, except those proven to share less than ``share``.
+
+    Marks are posted in portions of whole sets, each named after its first id. No id occurs twice in ``summary``.
+    """
     spark = summary.sparkSession
     summary, at_once = summary.where("doc_id is not null"), MARKS_PER_ROW * in_memory_rows(spark)
     buckets = tasks_for(spark, summary.agg(F.sum("marked")).first()[0] or 0, at_once)
-
-    def is_hot(keys: np.ndarray) -> np.ndarray:
-        return _places(keys, hot.value[0].astype(np.uint32)) >= 0
+    route = np.min_scalar_type(buckets - 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["marks"], at_once * _MARK.itemsize):
+                ids, sizes, marked = (batch[name][rows].to_numpy() for name in ("doc_id", "size", "marked"))
                 marks = np.frombuffer(b"".join(batch["marks"][rows].to_pylist()), _MARK)
-                owners = np.repeat(batch["doc_id"][rows].to_numpy(), batch["marked"][rows].to_numpy())
-                keys, bucket = marks["key"].copy(), marks["lane"].astype(np.int32) % buckets
-                salted = np.flatnonzero(is_hot(keys))
-                bucket[salted] = _home(owners[salted], buckets)
-                yield _pack(bucket, keys, owners)
+                # Hot shingles are known to be shared, so their marks need not be counted.
+                unknown = np.flatnonzero(_places(marks["key"], hot.value[0].astype(np.uint32)) < 0)
+                sent = np.diff(np.searchsorted(unknown, np.r_[0, np.cumsum(marked)]))
+                routes = (marks["lane"][unknown].astype(np.int32) % buckets).astype(route)
+                roster = {"ids": ids, "sizes": sizes, "sent": sent, "routes": routes.tobytes()}
+                order = np.argsort(routes, kind="stable")
+                keys, routes, carrier = marks["key"][unknown[order]], routes[order], int(_home(ids[0], buckets))
+                packed = {carrier: b""} | {int(routes[run.start]): keys[run].tobytes() for run in runs(routes)}
+                rosters = [roster if bucket == carrier else None for bucket in packed]
+                columns = [list(packed), np.full(len(packed), ids[0]), rosters, list(packed.values())]
+                yield pa.record_batch(columns, schema=_MARK_BLOCKS)
 
     def count(blocks: pa.Table) -> pa.Table:
-        keys, owners = _unpack(blocks, np.uint32)
-        # Sorting keys with their places in the low half is several times faster than ``np.argsort``.
-        placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
-        keys = (placed >> 32).astype(np.uint32)
-        again = keys[1:] == keys[:-1]
-        repeated = np.r_[False, again] | np.r_[again, False] | is_hot(keys)
-        ids, counts = np.unique(owners[placed[repeated].astype(np.uint32)], return_counts=True)
-        return pa.table([ids, counts], schema=_REPEATS)
-
-    blocks = summary.select("doc_id", "marked", "marks").mapInArrow(post, from_arrow_schema(_BLOCKS))
-    counted = _by_bucket(blocks, buckets).applyInArrow(count, from_arrow_schema(_REPEATS))
-    repeats = counted.groupBy("doc_id").agg(F.sum("repeated").alias("repeated"))
-    sets = summary.join(wanted.select("doc_id"), "doc_id", "left_semi").join(repeats, "doc_id", "left")
-    most_shared = F.col("size") - F.col("marked") + F.zeroifnull("repeated")
-    possible = most_shared * share.denominator >= F.col("size") * share.numerator
-    return materialize(sets.where(possible).select("doc_id", "size"))
+        keys = [np.frombuffer(own, np.uint32) for own in blocks["keys"].to_pylist()]
+        once = np.split(_occurs_once(np.concatenate(keys)), np.cumsum([len(own) for own in keys[:-1]], dtype=int))
+        answers = pa.array([np.packbits(own).tobytes() for own in once], pa.binary())
+        return blocks.drop_columns("keys").append_column("once", answers).cast(_ANSWERS)
+
+    def tally(answers: pa.Table) -> pa.Table:
+        roster, answers = answers["roster"].drop_null()[0], answers.select(["bucket", "once"]).sort_by("bucket")
+        ids, sizes, sent = (roster[name].values.to_numpy() for name in ("ids", "sizes", "sent"))
+        routes = np.frombuffer(roster["routes"].as_py(), route)
+        lengths = np.bincount(routes, minlength=buckets)[answers["bucket"].to_numpy()]
+        bits = (np.frombuffer(own, np.uint8) for own in answers["once"].to_pylist())
+        once = np.concatenate([np.unpackbits(own, count=length) for own, length in zip(bits, lengths)]).view(bool)
+        owners = np.repeat(np.arange(len(ids)), sent)[np.argsort(routes, kind="stable")]
+        most_shared = sizes - np.bincount(owners[once], minlength=len(ids))
+        possible = most_shared * share.denominator >= sizes * share.numerator
+        return pa.table([ids[possible], sizes[possible]], schema=_SIZES)
+
+    blocks = summary.select("doc_id", "size", "marked", "marks").mapInArrow(post, from_arrow_schema(_MARK_BLOCKS))
+    answers = _by_bucket(blocks, buckets).applyInArrow(count, from_arrow_schema(_ANSWERS))
+    returned = answers.withColumn("home", _home(F.col("portion"), buckets).cast("int")).repartitionById(buckets, "home")
+    possible = returned.groupBy("home", "portion").applyInArrow(tally, from_arrow_schema(_SIZES))
+    return materialize(possible.join(wanted.select("doc_id"), "doc_id", "left_semi"))
+
+
+def _occurs_once(keys: np.ndarray) -> np.ndarray:
+    # Sorting keys with their places in the low half is several times faster than ``np.argsort``.
+    placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    ordered, places = (placed >> 32).astype(np.uint32), placed.astype(np.uint32)
+    again = np.flatnonzero(ordered[1:] == ordered[:-1])
+    once = np.ones(len(keys), bool)
+    once[places[again]] = once[places[again + 1]] = False
+    return once
 
 
 def _hot_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:

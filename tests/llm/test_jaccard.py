@@ -9,6 +9,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from siftwork import runtime
 from siftwork.llm import jaccard, queries, queries_sql
@@ -128,6 +129,30 @@ def test_the_screen_keeps_a_set_whose_unshared_shingles_are_all_marked(spark):
         assert_same_rows(shared_tokens(docs, summary, summary, 1, Fraction(3, 4)).select("doc_id"), kept)
 
 
+def test_the_screen_makes_no_row_per_text_and_bucket(spark):
+    texts = [" ".join(f"{text // 2 if word < 30 else text}-{word}" for word in range(200)) for text in range(400)]
+    docs = documents(spark, enumerate([*texts, f"{texts[0]} more"]))
+    steps, apply = [], GroupedData.applyInArrow
+
+    def watch(*arguments):
+        steps.append(apply(*arguments))
+        return steps[-1]
+
+    with configured(spark, {runtime.IN_MEMORY_ROWS: 2000}), mock.patch.object(GroupedData, "applyInArrow", watch):
+        summary = summarize_sets(docs, 5)
+        sets = shared_tokens(docs, summary, summary, 5, Fraction(3, 4))
+    assert_same_rows(sets.select("doc_id"), [(0,), (400,)])
+    assert max(step.count() for step in steps) < len(texts)
+
+
+def test_the_screen_keeps_sets_whose_shingles_are_all_hot(spark):
+    docs = documents(spark, enumerate([prose(random.Random(6), 50)] * 6)).coalesce(1)
+    with configured(spark, {runtime.IN_MEMORY_ROWS: 2000}):
+        summary = summarize_sets(docs, 5)
+        sets = shared_tokens(docs, summary, summary, 5, Fraction(3, 4))
+    assert_same_rows(sets.selectExpr("doc_id", "size(tokens)"), [(at, 46) for at in range(6)])
+
+
 def test_overlaps_of_near_copies_are_exact_without_scanning_their_common_tokens():
     dice = random.Random(5)
     sets = [{*dice.sample(range(300), 270), *dice.sample(range(300, 3000), 10)} for _ in range(200)]
